@@ -31,6 +31,9 @@ def nfc(col: Column) -> Column:
     Spark has no normalisation function, so this is an Arrow-batched pandas
     helper (one vectorised call per batch, no per-row Python dispatch).
     """
+    from finpanel.session import ship_package
+
+    ship_package()
     return _nfc(col)
 
 

@@ -162,6 +162,10 @@ def display_panel(panel: DataFrame) -> DataFrame:
     )
 
 
+def _field(name: str):
+    return lambda p: p[name]
+
+
 def trend_arrays(display: DataFrame) -> DataFrame:
     """Year-ordered arrays per company: years (as text), revenue, net income and
     four ratios. A company holds at most one row per fiscal year, so each array
@@ -172,5 +176,5 @@ def trend_arrays(display: DataFrame) -> DataFrame:
     return df.select(
         "symbol",
         F.transform("_p", lambda p: p["year"].cast("string")).alias("years"),
-        *[F.transform("_p", lambda p, s=s: p[s]).alias(s) for s in series],
+        *[F.transform("_p", _field(s)).alias(s) for s in series],
     )

@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from finpanel.operators import panel as P
+from finpanel.operators import reports as R
 from finpanel.operators import scoring as S
 from finpanel.operators import statements as ST
 from finpanel.session import work_dir
@@ -229,3 +230,27 @@ def risk_buckets_from_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
     return spark.read.parquet(run.paths["buckets"]).select(
         "symbol", "name", "health_score", "risk_level", F.col("bucket")
     )
+
+
+def trend_series_from_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return R.trend_series(panel_of(spark, tables_dir))
+
+
+def ratio_series_from_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return R.ratio_series(panel_of(spark, tables_dir))
+
+
+def benchmark_comparison_from_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return R.benchmark_comparison(panel_of(spark, tables_dir))
+
+
+def growth_series_from_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return R.growth_series(panel_of(spark, tables_dir))
+
+
+def radar_profile_from_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return R.radar_profile(company_indicators_from_tables(spark, tables_dir))
+
+
+def financial_structure_from_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return R.financial_structure(panel_of(spark, tables_dir))

@@ -56,3 +56,32 @@ def work_dir(spark: SparkSession, job: str) -> str:
     if "://" not in base:
         os.makedirs(base, exist_ok=True)
     return f"{base}/finpanel-work/{job}/{uuid.uuid4().hex}"
+
+
+_SHIPPED: set[str] = set()
+
+
+def ship_package(spark: SparkSession | None = None) -> None:
+    """Make this package importable in executor Python workers.
+
+    Operators that run Python inside tasks (HTML parsing, NFC normalisation)
+    call this; the package is zipped once per application and distributed
+    with `addPyFile`.
+    """
+    spark = spark or SparkSession.getActiveSession()
+    if spark is None:
+        return
+    sc = spark.sparkContext
+    if sc.applicationId in _SHIPPED:
+        return
+    import zipfile
+    from pathlib import Path
+
+    pkg = Path(__file__).resolve().parent
+    archive = Path(tempfile.mkdtemp(prefix="finpanel-pkg-")) / "finpanel.zip"
+    with zipfile.ZipFile(archive, "w", zipfile.ZIP_DEFLATED) as zf:
+        for path in pkg.rglob("*"):
+            if path.is_file() and "__pycache__" not in path.parts:
+                zf.write(path, Path("finpanel") / path.relative_to(pkg))
+    sc.addPyFile(str(archive))
+    _SHIPPED.add(sc.applicationId)
