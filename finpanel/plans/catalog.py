@@ -5,7 +5,7 @@ Each value takes (spark, tables_dir) and returns the job's result DataFrame.
 
 from __future__ import annotations
 
-from finpanel.plans import extraction, models, statements
+from finpanel.plans import extraction, files, models, statements
 
 JOBS = {
     "statements_to_leaderboard": statements.statements_to_leaderboard_from_tables,
@@ -75,4 +75,9 @@ JOBS = {
     "company_page_urls": extraction.company_page_urls_from_tables,
     "extract_and_merge_statements": extraction.extract_and_merge_statements_from_tables,
     "ingest_company_listing": extraction.ingest_company_listing_from_tables,
+    "statement_files_round_trip": files.statement_files_round_trip_from_tables,
+    "metric_matrix_round_trip": files.metric_matrix_round_trip_from_tables,
+    "assignment_file_round_trip": files.assignment_file_round_trip_from_tables,
+    "published_round_trip": files.published_round_trip_from_tables,
+    "write_model_results": files.write_model_results_from_tables,
 }
