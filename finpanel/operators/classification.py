@@ -77,6 +77,8 @@ def forest(num_trees: int = 100, max_depth: int = 10, seed: int = 42, weighted:
         featureSubsetStrategy="sqrt",
         impurity="gini",
         seed=seed,
+        maxMemoryInMB=1024,
+        cacheNodeIds=True,
     )
     if weighted:
         params["weightCol"] = "weight"

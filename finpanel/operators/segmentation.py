@@ -8,6 +8,7 @@ arithmetic.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
 import numpy as np
@@ -91,7 +92,13 @@ def lloyd_refine(
 
 
 def kmeans_segments(
-    points: DataFrame, k: int = 3, starts: int = 10, seed: int = 42, features: list[str] = FEATURES, max_iter: int = 50
+    points: DataFrame,
+    k: int = 3,
+    starts: int = 10,
+    seed: int = 42,
+    features: list[str] = FEATURES,
+    max_iter: int = 50,
+    parallelism: int = 4,
 ) -> KMeansResult:
     """Best of `starts` k-means fits (seeds seed, seed+1, ...) by within-cluster
     sum of squares, each polished to an exact Lloyd fixed point, so every
@@ -99,13 +106,20 @@ def kmeans_segments(
 
     The caller should persist or write `points`: every start re-reads them.
     """
-    data = assemble(points.select("symbol", *features), features)
-    best = None
-    for i in range(starts):
-        model = KMeans(k=k, seed=seed + i, maxIter=max_iter, tol=1e-6, featuresCol="features").fit(data)
+    data = assemble(points.select("symbol", *features), features).persist()
+    points = points.persist()
+
+    def one_start(start_seed: int):
+        model = KMeans(k=k, seed=start_seed, maxIter=max_iter, tol=1e-6, featuresCol="features").fit(data)
         centers, cost = lloyd_refine(points, [np.asarray(c) for c in model.clusterCenters()], features)
-        if best is None or cost < best[0]:
-            best = (cost, centers, seed + i)
+        return cost, centers, start_seed
+
+    # Starts are independent Spark jobs; run them concurrently (as ML tuning
+    # does with its parallelism setting) and keep the lowest cost, earliest seed on ties.
+    with ThreadPoolExecutor(max_workers=min(parallelism, starts)) as pool:
+        results = list(pool.map(one_start, [seed + i for i in range(starts)]))
+    best = min(results, key=lambda r: (r[0], r[2]))
+    data.unpersist()
     cost, centers, used_seed = best
     mapping = stable_ids(centers, features)
     cluster, _ = nearest_center(centers, features)
@@ -211,15 +225,20 @@ def choose_k(
     n = points.count()
     data = assemble(points.select("symbol", *features), features)
     evaluator = ClusteringEvaluator(featuresCol="features", predictionCol="prediction")
-    rows = []
-    for k in range(2, min(max_k, n - 1) + 1):
+    data = data.persist()
+
+    def sweep(k: int):
         best = None
         for i in range(starts):
             model = KMeans(k=k, seed=seed + i, maxIter=30, tol=1e-6).fit(data)
             if best is None or model.summary.trainingCost < best.summary.trainingCost:
                 best = model
         sil = evaluator.evaluate(best.transform(data))
-        rows.append((k, float(best.summary.trainingCost), float(sil)))
+        return k, float(best.summary.trainingCost), float(sil)
+
+    with ThreadPoolExecutor(max_workers=4) as pool:
+        rows = list(pool.map(sweep, range(2, min(max_k, n - 1) + 1)))
+    data.unpersist()
     best_k = max(rows, key=lambda r: (r[2], -r[0]))[0] if rows else None
     return spark.createDataFrame(
         [(k, inertia, sil, k == best_k) for k, inertia, sil in rows],

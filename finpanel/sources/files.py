@@ -136,7 +136,7 @@ def write_metric_matrices(spark: SparkSession, panel: DataFrame, out_dir: str, s
 def read_metric_matrices(spark: SparkSession, folder: str) -> DataFrame:
     """Read per-company metric matrices back into the panel; years come from
     each file's own header, the symbol from its name."""
-    raw = spark.read.option("wholetext", True).option("pathGlobFilter", "*.csv").text(folder)
+    raw = spark.read.text(folder, wholetext=True, pathGlobFilter="*.csv")
     files = raw.select(
         F.regexp_extract(F.col("_metadata.file_name"), r"^(.*)\.csv$", 1).alias("symbol"),
         F.split(F.regexp_replace(F.col("value"), r"\n$", ""), "\n").alias("_lines"),
