@@ -244,3 +244,62 @@ def choose_k(
         [(k, inertia, sil, k == best_k) for k, inertia, sil in rows],
         "k int, inertia double, silhouette double, best boolean",
     )
+
+
+def silhouette_exact(points: DataFrame, points_path: str, features: list[str] = FEATURES, chunk: int = 4096) -> DataFrame:
+    """Exact mean silhouette (Euclidean) of a stored clustering, per cluster and
+    overall (cluster null).
+
+    `points` (symbol, cluster, features) must be the table written at
+    `points_path` in a folder every executor can read. Each task takes its own
+    rows and streams the whole written table in chunks of `chunk` rows,
+    accumulating, per own row, the sum of distances to each cluster; memory per
+    task is bounded by (task rows x chunk). No pair rows are produced. The work
+    is inherently O(n^2) distance evaluations; `ClusteringEvaluator` gives the
+    O(n k) squared-distance variant for very large n.
+    """
+    from finpanel.session import ship_package
+
+    ship_package(points.sparkSession)
+    sizes = {r["cluster"]: r["n"] for r in points.groupBy("cluster").agg(F.count("*").alias("n")).collect()}
+    clusters = sorted(sizes)
+    counts = np.array([sizes[c] for c in clusters], dtype=float)
+
+    def run(batches):
+        import pandas as pd
+        import pyarrow.dataset as ds
+
+        data = ds.dataset(points_path, format="parquet")
+        for b in batches:
+            x = b[features].to_numpy(dtype=float)
+            own = np.searchsorted(clusters, b["cluster"].to_numpy())
+            sums = np.zeros((len(b), len(clusters)))
+            for rb in data.to_batches(columns=features + ["cluster"], batch_size=chunk):
+                y = np.column_stack([rb.column(f).to_numpy(zero_copy_only=False) for f in features]).astype(float)
+                cy = np.searchsorted(clusters, rb.column("cluster").to_numpy(zero_copy_only=False))
+                d = np.sqrt(np.maximum(((x[:, None, :] - y[None, :, :]) ** 2).sum(axis=2), 0.0))
+                for j in range(len(clusters)):
+                    mask = cy == j
+                    if mask.any():
+                        sums[:, j] += d[:, mask].sum(axis=1)
+            s = np.zeros(len(b))
+            for i in range(len(b)):
+                k = own[i]
+                if counts[k] <= 1 or len(clusters) < 2:
+                    continue
+                a = sums[i, k] / (counts[k] - 1)
+                others = [sums[i, j] / counts[j] for j in range(len(clusters)) if j != k]
+                bb = min(others)
+                m = max(a, bb)
+                s[i] = 0.0 if m == 0 else (bb - a) / m
+            yield pd.DataFrame({"symbol": b["symbol"], "cluster": b["cluster"], "s": s})
+
+    per_point = points.select("symbol", "cluster", *features).mapInPandas(run, "symbol string, cluster int, s double")
+    per_cluster = per_point.groupBy("cluster").agg(F.count("*").alias("companies"), F.avg("s").alias("mean_silhouette"))
+    overall = per_point.agg(F.count("*").alias("companies"), F.avg("s").alias("mean_silhouette")).select(
+        F.lit(None).cast("int").alias("cluster"), "companies", "mean_silhouette"
+    )
+    result = per_cluster.unionByName(overall)
+    if len(clusters) < 2:
+        result = result.withColumn("mean_silhouette", F.lit(None).cast("double"))
+    return result

@@ -49,6 +49,7 @@ JOBS = {
     "cluster_top_features": models.cluster_top_features_from_tables,
     "pca_projection": models.pca_projection_from_tables,
     "choose_k": models.choose_k_from_tables,
+    "silhouette_score": models.silhouette_score_from_tables,
     "segment_companies": models.segment_companies_from_tables,
     "label_companies": models.label_companies_from_tables,
     "class_distribution": models.class_distribution_from_tables,

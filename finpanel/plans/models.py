@@ -323,3 +323,13 @@ def classification_report_from_tables(spark: SparkSession, tables_dir: str) -> D
 
 def confusion_matrix_from_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
     return C.confusion_matrix(rating_pairs(spark, tables_dir), ["Low", "Moderate", "High"])
+
+
+def silhouette_score_from_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Exact silhouette of the stored clustering on the imputed profiles."""
+    out = work_dir(spark, "silhouette_score")
+    points = cluster_points(spark, tables_dir)
+    assigned = points.join(stored_assignments(spark, tables_dir, points), "symbol")
+    path = f"{out}/points"
+    assigned = materialise(spark, assigned.select("symbol", "cluster", *FEATURES), path)
+    return SG.silhouette_exact(assigned, path)
