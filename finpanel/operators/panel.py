@@ -44,12 +44,16 @@ def company_year_amounts(lines: DataFrame) -> DataFrame:
         "line_no",
         keyword_metric(F.col("metric")).alias("metric_name"),
         lenient_amount(F.col("value")).alias("amount"),
-    ).where(F.col("metric_name").isNotNull())
+    )
     aggs = [
         F.min_by("amount", F.when(F.col("metric_name") == m, F.col("line_no"))).alias(m)
         for m in AMOUNTS
     ]
-    return mapped.groupBy("symbol", "year").agg(*aggs)
+    # Unmapped lines add nothing to any amount; a (symbol, year) with no mapped
+    # line ends with all amounts null and is dropped after the aggregate (a
+    # lenient amount is never null). Filtering after, not before, keeps the
+    # label normalisation to one evaluation per line.
+    return mapped.groupBy("symbol", "year").agg(*aggs).where(F.coalesce(*[F.col(m) for m in AMOUNTS]).isNotNull())
 
 
 def panel_from_amounts(amounts: DataFrame) -> DataFrame:

@@ -118,11 +118,14 @@ def dedupe_first_lines(lines: DataFrame) -> DataFrame:
         "line_no",
         keyword_metric(F.col("metric")).alias("metric_name"),
         lenient_amount(F.col("value")).alias("amount"),
-    ).where(F.col("metric_name").isNotNull())
-    return mapped.groupBy("symbol", "metric_name", "year").agg(
+    )
+    first = mapped.groupBy("symbol", "metric_name", "year").agg(
         F.min_by("amount", "line_no").alias("amount"),
         F.min("line_no").alias("line_no"),
-    ).select("symbol", "metric_name", "year", "amount", "line_no")
+    )
+    # Unmapped labels are dropped after the aggregate so each label is
+    # normalised once.
+    return first.where(F.col("metric_name").isNotNull()).select("symbol", "metric_name", "year", "amount", "line_no")
 
 
 def quarantine_statement_lines(lines: DataFrame) -> DataFrame:
