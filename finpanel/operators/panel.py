@@ -182,3 +182,13 @@ def trend_arrays(display: DataFrame) -> DataFrame:
         F.transform("_p", lambda p: p["year"].cast("string")).alias("years"),
         *[F.transform("_p", _field(s)).alias(s) for s in series],
     )
+
+
+def company_document(display: DataFrame) -> DataFrame:
+    """Per company: its latest display-panel metrics beside its trend arrays
+    (prefixed `trend_`), in one row; a company appears when either exists.
+    Both sides are keyed by symbol, so this is one shuffle join on symbol."""
+    latest = latest_rows(display)
+    trends = trend_arrays(display)
+    trends = trends.select("symbol", *[F.col(c).alias(f"trend_{c}") for c in trends.columns if c != "symbol"])
+    return latest.join(trends, "symbol", "full_outer")

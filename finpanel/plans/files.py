@@ -73,3 +73,30 @@ def write_model_results_from_tables(spark: SparkSession, tables_dir: str) -> Dat
     )
     lines.orderBy("cluster", "rank").select("line").coalesce(1).write.mode("overwrite").text(f"{out}/cluster_analysis")
     return lines.select("cluster", "rank", "line")
+
+
+def run_write_raw_tables(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Save the crawl outputs as files: the parsed directory listing as one CSV
+    folder, and news, statement lines and extracted profiles as one CSV per
+    company (`news_<SYM>.csv`, `financial_data_<SYM>.csv`,
+    `business_<SYM>.csv`). Returns the number of files per kind."""
+    from finpanel.operators import extract as X
+    from finpanel.operators import listing as L
+
+    out = out_dir or work_dir(spark, "write_raw_tables")
+    listing = L.parse_company_listing(T.listing_responses(spark, tables_dir)).drop("fetched_at")
+    listing.write.mode("overwrite").option("header", True).option("escape", '"').csv(f"{out}/all_companies")
+    counts = []
+    news = T.news_items(spark, tables_dir).select("*", F.col("article_id").alias("_order"))
+    counts.append(("news", FL.write_csv_per_company(spark, news, f"{out}/news", f"{out}/staged_news", "news_")))
+    lines = T.statement_lines(spark, tables_dir).select(
+        "symbol", "metric", "year", "value", "crawled_date", F.col("line_no").alias("_order")
+    )
+    counts.append(("statements", FL.write_csv_per_company(spark, lines, f"{out}/statements", f"{out}/staged_lines", "financial_data_")))
+    profiles = X.extract_business_profiles(T.fetched_pages(spark, tables_dir)).select("*", F.col("page_id").alias("_order"))
+    counts.append(("profiles", FL.write_csv_per_company(spark, profiles, f"{out}/profiles", f"{out}/staged_profiles", "business_")))
+    return spark.createDataFrame(counts, "kind string, files long")
+
+
+def write_raw_tables_from_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return run_write_raw_tables(spark, tables_dir)

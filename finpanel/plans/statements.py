@@ -254,3 +254,7 @@ def radar_profile_from_tables(spark: SparkSession, tables_dir: str) -> DataFrame
 
 def financial_structure_from_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
     return R.financial_structure(panel_of(spark, tables_dir))
+
+
+def company_document_from_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return P.company_document(P.display_panel(panel_of(spark, tables_dir)))

@@ -76,6 +76,17 @@ def write_statement_files(spark: SparkSession, lines: DataFrame, out_dir: str, s
     return rename_partition_files(spark, staged, out_dir, "_company", lambda s: f"financial_data_{s}.csv")
 
 
+def write_csv_per_company(spark: SparkSession, df: DataFrame, out_dir: str, staged: str, prefix: str) -> int:
+    """Any table with `symbol` and `_order` as `<prefix><symbol>.csv` files, one
+    per company, rows in `_order`, header included."""
+    write_per_company(
+        df,
+        staged,
+        lambda w, p: w.option("header", True).option("escape", '"').option("nullValue", NULL_MARKER).csv(p),
+    )
+    return rename_partition_files(spark, staged, out_dir, "_company", lambda s: f"{prefix}{s}.csv")
+
+
 def row_positions(df: DataFrame, file_col: str = "_file") -> Column:
     """0-based position of each row within its file, from the scan order (a
     file is read by one task, in order)."""
