@@ -98,7 +98,7 @@ def kmeans_segments(
     seed: int = 42,
     features: list[str] = FEATURES,
     max_iter: int = 50,
-    parallelism: int = 4,
+    parallelism: int = 10,
 ) -> KMeansResult:
     """Best of `starts` k-means fits (seeds seed, seed+1, ...) by within-cluster
     sum of squares, each polished to an exact Lloyd fixed point, so every
