@@ -35,13 +35,14 @@ def _collect(name: str, seen: list[str]) -> None:
         seen.append(name)
 
 
-def available() -> list[str]:
-    return sorted(p.stem for p in SQL_DIR.glob("*.sql"))
+def available(sql_dir: Path | None = None) -> list[str]:
+    return sorted(p.stem for p in (sql_dir or SQL_DIR).glob("*.sql"))
 
 
-def reference_sql(name: str) -> str:
-    """The full, standalone SQL text of query `name`."""
-    text = (SQL_DIR / f"{name}.sql").read_text()
+def reference_sql(name: str, sql_dir: Path | None = None) -> str:
+    """The full, standalone SQL text of query `name` (from `sql_dir` when
+    given; shared steps always come from this package)."""
+    text = ((sql_dir or SQL_DIR) / f"{name}.sql").read_text()
     order: list[str] = []
     for dep in _needs(text):
         _collect(dep, order)

@@ -85,7 +85,7 @@ def run_write_raw_tables(spark: SparkSession, tables_dir: str, out_dir: str | No
 
     out = out_dir or work_dir(spark, "write_raw_tables")
     listing = L.parse_company_listing(T.listing_responses(spark, tables_dir)).drop("fetched_at")
-    listing.write.mode("overwrite").option("header", True).option("escape", '"').csv(f"{out}/all_companies")
+    listing.write.mode("overwrite").option("header", True).option("escape", '"').option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False).csv(f"{out}/all_companies")
     counts = []
     news = T.news_items(spark, tables_dir).select("*", F.col("article_id").alias("_order"))
     counts.append(("news", FL.write_csv_per_company(spark, news, f"{out}/news", f"{out}/staged_news", "news_")))

@@ -71,7 +71,7 @@ def write_statement_files(spark: SparkSession, lines: DataFrame, out_dir: str, s
     write_per_company(
         df,
         staged,
-        lambda w, p: w.option("header", True).option("escape", '"').option("nullValue", NULL_MARKER).csv(p),
+        lambda w, p: w.option("header", True).option("escape", '"').option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False).option("nullValue", NULL_MARKER).csv(p),
     )
     return rename_partition_files(spark, staged, out_dir, "_company", lambda s: f"financial_data_{s}.csv")
 
@@ -82,7 +82,7 @@ def write_csv_per_company(spark: SparkSession, df: DataFrame, out_dir: str, stag
     write_per_company(
         df,
         staged,
-        lambda w, p: w.option("header", True).option("escape", '"').option("nullValue", NULL_MARKER).csv(p),
+        lambda w, p: w.option("header", True).option("escape", '"').option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False).option("nullValue", NULL_MARKER).csv(p),
     )
     return rename_partition_files(spark, staged, out_dir, "_company", lambda s: f"{prefix}{s}.csv")
 
@@ -100,7 +100,7 @@ def read_statement_files(spark: SparkSession, folder: str) -> DataFrame:
     raw = (
         spark.read.schema(STATEMENT_FILE_SCHEMA)
         .option("header", True)
-        .option("escape", '"')
+        .option("escape", '"').option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
         .option("multiLine", True)
         .option("nullValue", NULL_MARKER)
         .option("pathGlobFilter", "financial_data_*.csv")
@@ -181,14 +181,14 @@ def write_assignment_csv(assignments: DataFrame, path: str) -> None:
         assignments.select(F.col("symbol").alias(""), F.col("cluster").alias("0"))
         .write.mode("overwrite")
         .option("header", True)
-        .option("escape", '"')
+        .option("escape", '"').option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
         .option("emptyValue", "")
         .csv(path)
     )
 
 
 def read_assignment_csv(spark: SparkSession, path: str) -> DataFrame:
-    return spark.read.schema(ASSIGNMENT_SCHEMA).option("header", True).option("escape", '"').option("multiLine", True).csv(path)
+    return spark.read.schema(ASSIGNMENT_SCHEMA).option("header", True).option("escape", '"').option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False).option("multiLine", True).csv(path)
 
 
 # ---- raw folder scan ------------------------------------------------------------------------
@@ -213,7 +213,7 @@ def read_union_by_name(spark: SparkSession, folder: str, pattern: str) -> DataFr
     unioned by column name (missing columns null). Text columns stay text."""
     result = None
     for _, files in sorted(_header_groups(spark, folder, pattern).items()):
-        df = spark.read.option("header", True).option("escape", '"').option("multiLine", True).csv(files)
+        df = spark.read.option("header", True).option("escape", '"').option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False).option("multiLine", True).csv(files)
         result = df if result is None else result.unionByName(df, allowMissingColumns=True)
     return result
 
