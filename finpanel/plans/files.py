@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from finpanel.operators import panel as P
+from finpanel.operators import profiles as PR
 from finpanel.plans import models, statements
 from finpanel.schema import FEATURES
 from finpanel.session import work_dir
@@ -21,10 +22,13 @@ def statement_files_round_trip_from_tables(spark: SparkSession, tables_dir: str)
 
 
 def metric_matrix_round_trip_from_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Write the panel as per-company metric-by-year matrices and read them back."""
+    """Write the panel as per-company metric-by-year matrices (and the
+    per-company z-scores as scaled matrices beside them) and read the unscaled
+    folder back."""
     out = work_dir(spark, "metric_matrix_round_trip")
     panel = models.materialise(spark, statements.panel_of(spark, tables_dir), f"{out}/panel")
     FL.write_metric_matrices(spark, panel, f"{out}/matrices", f"{out}/staged")
+    FL.write_scaled_matrices(spark, PR.company_zscores(panel), f"{out}/scaled", f"{out}/staged_scaled")
     return FL.read_metric_matrices(spark, f"{out}/matrices")
 
 

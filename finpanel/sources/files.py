@@ -144,6 +144,33 @@ def write_metric_matrices(spark: SparkSession, panel: DataFrame, out_dir: str, s
     return rename_partition_files(spark, staged, out_dir, "_company", lambda s: f"{s}.csv")
 
 
+def write_scaled_matrices(spark: SparkSession, zscores: DataFrame, out_dir: str, staged: str) -> int:
+    """One `<symbol>.csv` per company of per-company z-scores: header a blank
+    cell then the company's years twice (amount block, then ratio block); one
+    row per metric the company reports, in panel order."""
+    order = {m: i for i, m in enumerate(PANEL_METRICS)}
+    metric_idx = F.create_map(*[x for m, i in order.items() for x in (F.lit(m), F.lit(i))])
+    block_idx = F.when(F.col("block") == "amount", F.lit(0)).otherwise(F.lit(1))
+    cols = zscores.groupBy("symbol").agg(
+        F.array_sort(F.collect_set(F.struct(block_idx.alias("b"), F.col("year").alias("y")))).alias("_cols")
+    )
+    header = cols.select(
+        "symbol",
+        F.concat(F.lit(","), F.array_join(F.transform("_cols", lambda c: c["y"].cast("string")), ",")).alias("value"),
+        F.lit(-1).alias("_order"),
+    )
+    per_metric = zscores.groupBy("symbol", "metric").agg(
+        F.array_sort(F.collect_list(F.struct(block_idx.alias("b"), F.col("year").alias("y"), F.col("z").alias("v")))).alias("_pts")
+    )
+    rows = per_metric.select(
+        "symbol",
+        F.concat(F.col("metric"), F.lit(","), F.array_join(F.transform("_pts", lambda p: _num_text(p["v"])), ",")).alias("value"),
+        metric_idx[F.col("metric")].alias("_order"),
+    )
+    write_per_company(header.unionByName(rows), staged, lambda w, p: w.text(p), drop=("_order", "symbol"))
+    return rename_partition_files(spark, staged, out_dir, "_company", lambda s: f"{s}.csv")
+
+
 def read_metric_matrices(spark: SparkSession, folder: str) -> DataFrame:
     """Read per-company metric matrices back into the panel; years come from
     each file's own header, the symbol from its name."""
