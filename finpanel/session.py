@@ -8,7 +8,12 @@ import uuid
 
 from pyspark.sql import SparkSession
 
+# Defaults for a large cluster: many shuffle partitions that adaptive execution
+# coalesces to ~128 MB each at run time (small inputs end up with few), skewed
+# join partitions split, and the UI server off.
 DEFAULT_CONF = {
+    "spark.sql.shuffle.partitions": "2000",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "128m",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
