@@ -13,8 +13,9 @@ from pyspark.sql import functions as F
 from finpanel.functions.text import unicode_trim
 
 # A plain decimal literal: optional sign, digits with an optional fraction (or a
-# bare fraction), optional exponent.
-DECIMAL_LITERAL = r"^[+-]?([0-9]+([.][0-9]*)?|[.][0-9]+)([eE][+-]?[0-9]+)?$"
+# bare fraction), optional exponent. Anchored with \A and \z: Java's `$` would
+# also accept a trailing line break.
+DECIMAL_LITERAL = r"\A[+-]?([0-9]+([.][0-9]*)?|[.][0-9]+)([eE][+-]?[0-9]+)?\z"
 
 
 def parse_literal(text: Column) -> Column:

@@ -17,7 +17,7 @@ _WS = r"[\t\n\x{0B}\f\r\p{Z}\x{1C}-\x{1F}\x{85}]"
 
 def unicode_trim(col: Column) -> Column:
     """Remove leading and trailing Unicode white space."""
-    return F.regexp_replace(col, rf"^{_WS}+|{_WS}+$", "")
+    return F.regexp_replace(col, rf"\A{_WS}+|{_WS}+\z", "")
 
 
 @F.pandas_udf(T.StringType())
