@@ -54,6 +54,28 @@ def _batch_dir(table: str, batch_id: int) -> str:
     return f"{table}/batch={batch_id}"
 
 
+# Stored rows are bucketed by a hash of the symbol, so a micro-batch that
+# touches few companies reads only their buckets (partition pruning).
+BUCKETS = 64
+
+
+def _bucket() -> F.Column:
+    return F.pmod(F.xxhash64("symbol"), F.lit(BUCKETS)).cast("int")
+
+
+def _store(df: DataFrame, table: str, batch_id: int) -> None:
+    df.withColumn("bucket", _bucket()).write.mode("overwrite").partitionBy("bucket").parquet(_batch_dir(table, batch_id))
+
+
+def _touched(spark: SparkSession, table: str, batch: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The stored rows of the companies in `batch`, read from their buckets only,
+    and the touched symbols."""
+    touched = batch.select("symbol").distinct()
+    buckets = [r[0] for r in touched.select(_bucket().alias("b")).distinct().collect()]
+    stored = spark.read.parquet(table).where(F.col("bucket").isin(buckets))
+    return stored.join(touched, "symbol", "left_semi").drop("batch", "bucket"), touched
+
+
 # ---- articles -------------------------------------------------------------------------------
 
 
@@ -69,7 +91,7 @@ def ingest_news_stream(spark: SparkSession, paths: StreamPaths, max_files: int =
 
 def read_article_table(spark: SparkSession, table: str) -> DataFrame:
     """One row per article_id over all batches written so far."""
-    stored = spark.read.parquet(table).drop("batch", "published_at")
+    stored = spark.read.parquet(table).drop("batch", "bucket", "published_at")
     return dedupe_articles(stored)
 
 
@@ -83,9 +105,9 @@ def news_stats_stream(spark: SparkSession, paths: StreamPaths, articles_table: s
     statistics of the companies it touched over all their stored articles."""
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        dedupe_articles(batch).write.mode("overwrite").parquet(_batch_dir(articles_table, batch_id))
-        touched = batch.select("symbol").distinct()
-        articles = read_article_table(spark, articles_table).join(touched, "symbol", "left_semi")
+        _store(dedupe_articles(batch), articles_table, batch_id)
+        stored, _ = _touched(spark, articles_table, batch)
+        articles = dedupe_articles(stored.drop("published_at"))
         stats = news_stats(articles).withColumn("batch_id", F.lit(batch_id).cast("long"))
         stats.write.mode("overwrite").parquet(_batch_dir(paths.table, batch_id))
 
@@ -112,9 +134,8 @@ def statement_panel_stream(spark: SparkSession, paths: StreamPaths, lines_table:
     touched from all their stored lines (growth of later years included)."""
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(_batch_dir(lines_table, batch_id))
-        touched = batch.select("symbol").distinct()
-        lines = spark.read.parquet(lines_table).drop("batch").join(touched, "symbol", "left_semi")
+        _store(batch, lines_table, batch_id)
+        lines, _ = _touched(spark, lines_table, batch)
         panel = unscaled_panel(lines).withColumn("batch_id", F.lit(batch_id).cast("long"))
         panel.write.mode("overwrite").parquet(_batch_dir(paths.table, batch_id))
 
