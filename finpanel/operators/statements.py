@@ -169,3 +169,27 @@ def label_years(lines: DataFrame) -> DataFrame:
     return exploded.groupBy("symbol").agg(
         F.sort_array(F.collect_set("y"), asc=False).alias("years")
     )
+
+
+def statement_restatements(lines: DataFrame) -> DataFrame:
+    """Statement cells whose amount was restated between crawls.
+
+    Per (symbol, metric label as stored, year): the first and latest crawl
+    dates, the amount of the earliest crawl's first line and of the latest
+    crawl's first line (strict parse), and how many distinct amounts were
+    crawled. Only cells crawled with at least two distinct non-null amounts
+    are kept. One aggregate, reduced map-side before the shuffle.
+    """
+    df = lines.select(
+        "symbol", "metric", "year", "crawled_date", "line_no", strict_amount(F.col("value")).alias("amount")
+    ).where(F.col("amount").isNotNull())
+    first_key = F.struct(F.col("crawled_date"), F.col("line_no"))
+    last_key = F.struct(F.col("crawled_date"), (-F.col("line_no")).alias("neg_line"))
+    agg = df.groupBy("symbol", "metric", "year").agg(
+        F.min("crawled_date").alias("first_crawled"),
+        F.max("crawled_date").alias("last_crawled"),
+        F.min_by("amount", first_key).alias("first_amount"),
+        F.max_by("amount", last_key).alias("last_amount"),
+        F.count_distinct("amount").alias("distinct_amounts"),
+    )
+    return agg.where(F.col("distinct_amounts") > 1)

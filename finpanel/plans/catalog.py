@@ -82,5 +82,6 @@ JOBS = {
     "published_round_trip": files.published_round_trip_from_tables,
     "write_model_results": files.write_model_results_from_tables,
     "company_document": statements.company_document_from_tables,
+    "statement_restatements": statements.statement_restatements_from_tables,
     "write_raw_tables": files.write_raw_tables_from_tables,
 }

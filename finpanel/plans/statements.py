@@ -258,3 +258,7 @@ def financial_structure_from_tables(spark: SparkSession, tables_dir: str) -> Dat
 
 def company_document_from_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
     return P.company_document(P.display_panel(panel_of(spark, tables_dir)))
+
+
+def statement_restatements_from_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return ST.statement_restatements(T.statement_lines(spark, tables_dir))
