@@ -179,7 +179,8 @@ def confusion_matrix(pairs: DataFrame, classes: list[str]) -> DataFrame:
 def classification_report(pairs: DataFrame, classes: list[str]) -> DataFrame:
     """Per-class precision, recall, F1 and support, then accuracy, macro avg
     and weighted avg rows. Classes appear when present in truth or prediction.
-    One aggregate produces all counts; the report is built from its single row."""
+    One aggregate gives every count in a single row; the report rows are
+    column arithmetic on that row."""
     aggs = [F.count("*").alias("_total"), F.count_if(F.col("truth") == F.col("prediction")).alias("_correct")]
     for i, c in enumerate(classes):
         aggs += [
@@ -192,31 +193,34 @@ def classification_report(pairs: DataFrame, classes: list[str]) -> DataFrame:
     def ratio(a: Column, b: Column) -> Column:
         return F.coalesce(F.try_divide(a.cast("double"), b.cast("double")), F.lit(0.0))
 
-    entries = []
-    for i, c in enumerate(classes):
-        p = ratio(F.col(f"tp{i}"), F.col(f"p{i}"))
-        r = ratio(F.col(f"tp{i}"), F.col(f"t{i}"))
-        f1 = ratio(F.lit(2.0) * p * r, p + r)
-        present = (F.col(f"t{i}") + F.col(f"p{i}")) > 0
-        entries.append(F.struct(F.lit(c).alias("class"), p.alias("precision"), r.alias("recall"), f1.alias("f1"), F.col(f"t{i}").cast("bigint").alias("support"), present.alias("_present")))
-    per_class = row.select(F.inline(F.array(*entries))).where("_present").drop("_present")
-    totals = row.select("_total", "_correct")
-    summary = per_class.agg(
-        F.avg("precision").alias("mp"),
-        F.avg("recall").alias("mr"),
-        F.avg("f1").alias("mf"),
-        F.sum(F.col("precision") * F.col("support")).alias("wp"),
-        F.sum(F.col("recall") * F.col("support")).alias("wr"),
-        F.sum(F.col("f1") * F.col("support")).alias("wf"),
-    ).crossJoin(totals)
-    n = F.col("_total").cast("double")
-    extra = summary.select(
-        F.inline(
-            F.array(
-                F.struct(F.lit("accuracy").alias("class"), F.lit(None).cast("double").alias("precision"), F.lit(None).cast("double").alias("recall"), ratio(F.col("_correct"), F.col("_total")).alias("f1"), F.col("_total").cast("bigint").alias("support")),
-                F.struct(F.lit("macro avg").alias("class"), F.col("mp").alias("precision"), F.col("mr").alias("recall"), F.col("mf").alias("f1"), F.col("_total").cast("bigint").alias("support")),
-                F.struct(F.lit("weighted avg").alias("class"), F.coalesce(F.try_divide(F.col("wp"), n), F.lit(0.0)).alias("precision"), F.coalesce(F.try_divide(F.col("wr"), n), F.lit(0.0)).alias("recall"), F.coalesce(F.try_divide(F.col("wf"), n), F.lit(0.0)).alias("f1"), F.col("_total").cast("bigint").alias("support")),
-            )
+    prec = [ratio(F.col(f"tp{i}"), F.col(f"p{i}")) for i in range(len(classes))]
+    rec = [ratio(F.col(f"tp{i}"), F.col(f"t{i}")) for i in range(len(classes))]
+    f1 = [ratio(F.lit(2.0) * p * r, p + r) for p, r in zip(prec, rec)]
+    present = [(F.col(f"t{i}") + F.col(f"p{i}")) > 0 for i in range(len(classes))]
+    n_present = sum(F.when(x, F.lit(1.0)).otherwise(F.lit(0.0)) for x in present)
+    total = F.col("_total").cast("double")
+
+    def macro(vals: list[Column]) -> Column:
+        return F.try_divide(sum(F.when(x, v).otherwise(F.lit(0.0)) for x, v in zip(present, vals)), n_present)
+
+    def weighted(vals: list[Column]) -> Column:
+        s = sum(v * F.col(f"t{i}") for i, v in enumerate(vals))
+        return F.coalesce(F.try_divide(s, total), F.lit(0.0))
+
+    def entry(name, p, r, f, support, keep) -> Column:
+        return F.struct(
+            F.lit(name).alias("class"),
+            p.cast("double").alias("precision"),
+            r.cast("double").alias("recall"),
+            f.cast("double").alias("f1"),
+            support.cast("bigint").alias("support"),
+            keep.alias("_keep"),
         )
-    )
-    return per_class.unionByName(extra)
+
+    entries = [entry(c, prec[i], rec[i], f1[i], F.col(f"t{i}"), present[i]) for i, c in enumerate(classes)]
+    entries += [
+        entry("accuracy", F.lit(None), F.lit(None), ratio(F.col("_correct"), F.col("_total")), F.col("_total"), F.lit(True)),
+        entry("macro avg", macro(prec), macro(rec), macro(f1), F.col("_total"), F.lit(True)),
+        entry("weighted avg", weighted(prec), weighted(rec), weighted(f1), F.col("_total"), F.lit(True)),
+    ]
+    return row.select(F.inline(F.array(*entries))).where("_keep").drop("_keep")

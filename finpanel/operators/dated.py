@@ -110,14 +110,22 @@ def column_stats(df: DataFrame, features: list[str]) -> DataFrame:
 
 def apply_standardisation(df: DataFrame, stats: DataFrame, features: list[str]) -> DataFrame:
     """z = (x - mean) / std with the given one-row statistics; std 0 gives 0,
-    null stays null. The statistics row is a single row, so it is broadcast."""
-    joined = df.crossJoin(F.broadcast(stats))
+    null stays null. The statistics are model-sized (two numbers per feature),
+    so they are read once and applied as literals in one projection."""
+    row = stats.first()
     out = []
     for f in features:
-        x, m, s = F.col(f).cast("double"), F.col(f"{f}__mean"), F.col(f"{f}__std")
-        out.append(F.when(x.isNull(), F.lit(None).cast("double")).when(s == 0, F.lit(0.0)).otherwise((x - m) / s).alias(f))
+        x = F.col(f).cast("double")
+        m, s = row[f"{f}__mean"], row[f"{f}__std"]
+        if m is None or s is None:
+            z = F.lit(None).cast("double")
+        elif s == 0:
+            z = F.when(x.isNotNull(), F.lit(0.0))
+        else:
+            z = (x - F.lit(float(m))) / F.lit(float(s))
+        out.append(z.alias(f))
     keep = [c for c in df.columns if c not in features]
-    return joined.select(*keep, *out)
+    return df.select(*keep, *out)
 
 
 def standardize_features(training: DataFrame) -> DataFrame:

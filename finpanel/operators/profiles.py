@@ -104,14 +104,11 @@ def feature_means(df: DataFrame, features: list[str] = FEATURES) -> DataFrame:
 
 
 def impute_with(df: DataFrame, fills: DataFrame, features: list[str] = FEATURES) -> DataFrame:
-    """Fill nulls from a one-row table of fill values (broadcast; one row);
-    a null fill value becomes 0."""
-    renamed = fills.select(*[F.col(f).alias(f"_fill_{f}") for f in features])
-    joined = df.crossJoin(F.broadcast(renamed))
-    keep = [c for c in df.columns if c not in features]
-    return joined.select(
-        *keep, *[F.coalesce(F.col(f), F.col(f"_fill_{f}"), F.lit(0.0)).alias(f) for f in features]
-    ).select(*df.columns)
+    """Fill nulls from a one-row table of fill values (model-sized: one number
+    per feature, read once and applied as literals); a null fill value becomes 0."""
+    row = fills.first()
+    values = {f: (float(row[f]) if row is not None and row[f] is not None else 0.0) for f in features}
+    return df.select(*[F.coalesce(F.col(c), F.lit(values[c])).alias(c) if c in features else F.col(c) for c in df.columns])
 
 
 def impute_mean(profiles: DataFrame, features: list[str] = FEATURES) -> DataFrame:
