@@ -104,7 +104,8 @@ def kmeans_segments(
     sum of squares, each polished to an exact Lloyd fixed point, so every
     company ends nearest to its own cluster's mean.
 
-    The caller should persist or write `points`: every start re-reads them.
+    `points` should be a written (or otherwise cheap to re-read) table: every
+    start scans it, and it is cached only for the duration of the fits.
     """
     data = assemble(points.select("symbol", *features), features).persist()
     points = points.persist()
@@ -120,6 +121,7 @@ def kmeans_segments(
         results = list(pool.map(one_start, [seed + i for i in range(starts)]))
     best = min(results, key=lambda r: (r[0], r[2]))
     data.unpersist()
+    points.unpersist()
     cost, centers, used_seed = best
     mapping = stable_ids(centers, features)
     cluster, _ = nearest_center(centers, features)
