@@ -21,9 +21,6 @@ from finpanel.operators.profiles import impute_with
 from finpanel.operators.segmentation import assemble
 from finpanel.schema import COMPANY_TYPES, FEATURES
 
-TYPE_OF_CLUSTER = {0: "Healthy", 1: "Normal", 2: "Risky"}
-
-
 def label_companies(profiles: DataFrame, assignments: DataFrame) -> DataFrame:
     """Profiled companies with a stored cluster 0 / 1 / 2, labelled Healthy /
     Normal / Risky (smallest stored cluster per symbol; others dropped)."""

@@ -12,9 +12,6 @@ from pyspark.sql import functions as F
 
 from finpanel.schema import AMOUNTS, FEATURES, PANEL_METRICS, RATIOS
 
-BLOCKS = ("amount", "ratio")
-
-
 def _block_values(block: str) -> dict[str, Column]:
     """Metric values as one block sees them: the block's own metrics keep their
     value, the others count as 0; metrics the company never reports are null."""

@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 from finpanel.operators import panel as P
 from finpanel.operators import profiles as PR
 from finpanel.plans import models, statements
-from finpanel.schema import FEATURES
 from finpanel.session import work_dir
 from finpanel.sources import files as FL
 from finpanel.sources import tables as T
