@@ -83,5 +83,6 @@ JOBS = {
     "write_model_results": files.write_model_results_from_tables,
     "company_document": statements.company_document_from_tables,
     "statement_restatements": statements.statement_restatements_from_tables,
+    "key_figures": extraction.key_figures_from_tables,
     "write_raw_tables": files.write_raw_tables_from_tables,
 }

@@ -139,3 +139,22 @@ def test_parse_company_listing(spark):
         (4, 0, "DDD4", "Công ty D", "HOSE", "", 3.0, d(2024, 1, 5)),
     ]
     assert sorted(r[0] for r in L.failed_responses(responses).collect()) == [2, 3, 5]
+
+
+def test_key_figures_latest_page_wins(spark):
+    import unicodedata
+
+    # made-up key-figure rows for two invented companies
+    rows = [
+        (1, 0, "AAA1", "Vốn hóa thị trường", 100.0, D1),
+        (1, 1, "AAA1", "Beta", None, D1),
+        (2, 0, "AAA1", unicodedata.normalize("NFD", "VỐN HÓA  THỊ TRƯỜNG"), 120.0, D2),
+        (2, 1, "AAA1", "Beta", 0.5, D1),
+        (3, 0, "BBB2", "P/E", 12.0, D1),
+        (3, 1, "BBB2", "Khối lượng  trung bình 10 phiên", 3797.0, D1),
+        (3, 2, "BBB2", "Something else", 1.0, D1),
+    ]
+    kv = spark.createDataFrame(rows, "page_id long, row_pos int, symbol string, metric string, value double, crawled_date date")
+    got = {r["symbol"]: r.asDict() for r in X.key_figures(kv).collect()}
+    assert got["AAA1"]["market_cap"] == 120.0 and got["AAA1"]["beta"] == 0.5 and got["AAA1"]["pe"] is None
+    assert got["BBB2"]["pe"] == 12.0 and got["BBB2"]["avg_volume_10d"] == 3797.0 and got["BBB2"]["market_cap"] is None
