@@ -70,25 +70,29 @@ def lloyd_refine(
     points: DataFrame, centers: list[np.ndarray], features: list[str] = FEATURES, max_rounds: int = 100
 ) -> tuple[list[np.ndarray], float]:
     """Lloyd steps until the centres stop moving: assign every point to its
-    nearest centre, move each centre to its members' mean (k rows reach the
-    driver per round). Returns the fixed-point centres and their cost."""
+    nearest centre and move each centre to its members' mean. Each round is one
+    global aggregate (per-cluster sums and counts, plus the cost of the current
+    centres) whose single small row reaches the driver; no shuffle. Returns the
+    fixed-point centres and their cost."""
+    cost = 0.0
     for _ in range(max_rounds):
-        cluster, _ = nearest_center(centers, features)
-        rows = (
-            points.select(cluster.alias("_c"), *features)
-            .groupBy("_c")
-            .agg(*[F.avg(f).alias(f) for f in features])
-            .collect()
-        )
-        moved = [c.copy() for c in centers]
-        for r in rows:
-            moved[r["_c"]] = np.array([r[f] for f in features], dtype=float)
+        cluster, dist = nearest_center(centers, features)
+        df = points.select(cluster.alias("_c"), dist.alias("_d"), *features)
+        aggs = [F.sum("_d").alias("_cost")]
+        for j in range(len(centers)):
+            member = F.col("_c") == j
+            aggs.append(F.count_if(member).alias(f"_n{j}"))
+            aggs += [F.sum(F.when(member, F.col(f))).alias(f"_s{j}_{f}") for f in features]
+        row = df.agg(*aggs).first()
+        cost = float(row["_cost"] or 0.0)
+        moved = []
+        for j, c in enumerate(centers):
+            n = row[f"_n{j}"]
+            moved.append(np.array([row[f"_s{j}_{f}"] / n for f in features], dtype=float) if n else c.copy())
         if all(np.array_equal(a, b) for a, b in zip(moved, centers)):
             break
         centers = moved
-    _, dist = nearest_center(centers, features)
-    cost = points.agg(F.sum(dist)).first()[0]
-    return centers, float(cost or 0.0)
+    return centers, cost
 
 
 def kmeans_segments(
