@@ -61,6 +61,8 @@ def write_model_results_from_tables(spark: SparkSession, tables_dir: str) -> Dat
     out = work_dir(spark, "write_model_results")
     training = models.training_table(spark, tables_dir)
     training.write.mode("overwrite").option("header", True).csv(f"{out}/processed_data")
+    typed = spark.read.schema(training.schema).option("header", True).csv(f"{out}/processed_data")
+    typed.write.mode("overwrite").parquet(f"{out}/processed_data_typed")
     seg = models.run_segment_companies(spark, tables_dir, out_dir=f"{out}/segments")
     means = spark.read.parquet(seg.paths["means"])
     means.write.mode("overwrite").option("header", True).csv(f"{out}/cluster_statistics")

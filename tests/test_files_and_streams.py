@@ -102,3 +102,12 @@ def test_news_streams_equal_batch(spark, small_tables_dir):
     SJ.news_stats_stream(spark, stats_paths, f"{out}/articles2")
     expected = news_stats(dedupe_articles(news).drop("published_at")).toPandas()
     assert_same_rows(SJ.read_news_stats(spark, f"{out}/stats"), expected, rel=1e-9, abs_tol=1e-12)
+
+
+def test_published_display_panel_reads_back_equal(spark, small_tables_dir):
+    from finpanel.operators.panel import display_panel
+    from finpanel.plans import files as PF
+
+    back = PF.published_round_trip_from_tables(spark, small_tables_dir)
+    want = display_panel(unscaled_panel(T.statement_lines(spark, small_tables_dir))).toPandas()
+    assert_same_rows(back, want, rel=0, abs_tol=0)
