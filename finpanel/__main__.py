@@ -1,9 +1,12 @@
 """Command line: run one job over a folder of stored tables.
 
     python -m finpanel <job> <tables_dir> [--out PATH] [--show N] [--master URL]
+    python -m finpanel stream <stream> <source_dir> <table_dir> <checkpoint_dir> [--work DIR]
 
 Without --out the first rows are printed; with --out the result is written as
-Parquet. `python -m finpanel list` prints the job names.
+Parquet. `python -m finpanel list` prints the job names. `stream` processes the
+files that have arrived in `source_dir` (news_items or statement_lines rows as
+Parquet) and stops; rerun it with the same checkpoint to continue.
 """
 
 from __future__ import annotations
@@ -14,7 +17,41 @@ from finpanel.plans.catalog import JOBS
 from finpanel.session import build_session
 
 
+STREAMS = ("ingest_news_stream", "news_stats_stream", "statement_panel_stream")
+
+
+def run_stream(argv: list[str]) -> None:
+    from finpanel.streaming import jobs as S
+
+    parser = argparse.ArgumentParser(prog="finpanel stream")
+    parser.add_argument("name", choices=STREAMS)
+    parser.add_argument("source_dir")
+    parser.add_argument("table_dir")
+    parser.add_argument("checkpoint_dir")
+    parser.add_argument("--work", help="store for arrived rows (news statistics and panel streams)")
+    parser.add_argument("--master", default=None)
+    args = parser.parse_args(argv)
+    spark = build_session(master=args.master)
+    paths = S.StreamPaths(args.source_dir, args.table_dir, args.checkpoint_dir)
+    store = args.work or f"{args.table_dir.rstrip('/')}_store"
+    if args.name == "ingest_news_stream":
+        S.ingest_news_stream(spark, paths)
+        S.read_article_table(spark, args.table_dir).show(20, truncate=False)
+    elif args.name == "news_stats_stream":
+        S.news_stats_stream(spark, paths, store)
+        S.read_news_stats(spark, args.table_dir).show(20, truncate=False)
+    else:
+        S.statement_panel_stream(spark, paths, store)
+        S.read_panel(spark, args.table_dir).show(20, truncate=False)
+
+
 def main(argv: list[str] | None = None) -> None:
+    import sys
+
+    argv = list(sys.argv[1:] if argv is None else argv)
+    if argv and argv[0] == "stream":
+        run_stream(argv[1:])
+        return
     parser = argparse.ArgumentParser(prog="finpanel")
     parser.add_argument("job", help="job name, or 'list'")
     parser.add_argument("tables_dir", nargs="?", help="folder holding <table>.parquet files")
