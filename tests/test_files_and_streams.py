@@ -111,3 +111,20 @@ def test_published_display_panel_reads_back_equal(spark, small_tables_dir):
     back = PF.published_round_trip_from_tables(spark, small_tables_dir)
     want = display_panel(unscaled_panel(T.statement_lines(spark, small_tables_dir))).toPandas()
     assert_same_rows(back, want, rel=0, abs_tol=0)
+
+
+def test_panel_stream_replays_uncommitted_batch_exactly_once(spark, small_tables_dir):
+    out = scratch(spark)
+    lines = T.statement_lines(spark, small_tables_dir)
+    early = F.col("crawled_date") < F.lit("2024-07-01")
+    land(lines, f"{out}/landing", [early, ~early])
+    paths = SJ.StreamPaths(f"{out}/landing/*", f"{out}/panel", f"{out}/ckpt")
+    SJ.statement_panel_stream(spark, paths, f"{out}/lines")
+    # A stop after the last batch wrote its output but before its commit was
+    # recorded: the checkpoint (made by this test) loses its last commit marker.
+    commits = sorted(int(f) for f in os.listdir(f"{out}/ckpt/commits") if f.isdigit())
+    for name in (str(commits[-1]), f".{commits[-1]}.crc"):
+        if os.path.exists(f"{out}/ckpt/commits/{name}"):
+            os.remove(f"{out}/ckpt/commits/{name}")
+    SJ.statement_panel_stream(spark, paths, f"{out}/lines")
+    assert_same_rows(SJ.read_panel(spark, f"{out}/panel"), unscaled_panel(lines).toPandas(), rel=1e-12, abs_tol=1e-12)
