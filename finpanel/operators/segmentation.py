@@ -88,7 +88,17 @@ def lloyd_refine(
         moved = []
         for j, c in enumerate(centers):
             n = row[f"_n{j}"]
-            moved.append(np.array([row[f"_s{j}_{f}"] / n for f in features], dtype=float) if n else c.copy())
+            moved.append(np.array([row[f"_s{j}_{f}"] / n for f in features], dtype=float) if n else None)
+        if any(m is None for m in moved):
+            # An empty cluster restarts at the point farthest from its nearest
+            # centre (one aggregate), so the result keeps k non-empty clusters.
+            far = df.agg(F.max_by(F.struct(*features), F.col("_d")).alias("p")).first()["p"]
+            point = np.array([far[f] for f in features], dtype=float)
+            moved = [point if m is None else m for m in moved]
+            if any(np.array_equal(point, c) for c in centers):
+                moved = [c.copy() if m is None else m for m, c in zip(moved, centers)]
+                centers = moved
+                break
         if all(np.array_equal(a, b) for a, b in zip(moved, centers)):
             break
         centers = moved

@@ -125,3 +125,13 @@ def test_company_type_forest_laws(spark):
     assert list(imp["rank"]) == list(range(1, 11))
     right = scored.set_index("symbol").loc[[f"risky{i}" for i in range(20)], "predicted_type"]
     assert (right == "Risky").mean() > 0.9
+
+
+def test_lloyd_refine_reseeds_an_empty_cluster(spark):
+    pts = planted_points(spark, n_per=10)
+    far = np.full(len(FEATURES), 1e6)
+    start = [np.zeros(len(FEATURES)), np.full(len(FEATURES), 0.5), far]
+    centers, cost = SG.lloyd_refine(pts, start)
+    cluster, _ = SG.nearest_center(centers)
+    sizes = {r[0]: r[1] for r in pts.select(cluster.alias("c")).groupBy("c").count().collect()}
+    assert sorted(sizes) == [0, 1, 2] and min(sizes.values()) > 0
