@@ -128,3 +128,19 @@ def test_panel_stream_replays_uncommitted_batch_exactly_once(spark, small_tables
             os.remove(f"{out}/ckpt/commits/{name}")
     SJ.statement_panel_stream(spark, paths, f"{out}/lines")
     assert_same_rows(SJ.read_panel(spark, f"{out}/panel"), unscaled_panel(lines).toPandas(), rel=1e-12, abs_tol=1e-12)
+
+
+def test_health_fraud_reports_agree_with_written_confusion(spark, small_tables_dir):
+    from finpanel.plans import models as PM
+
+    run = PM.run_health_fraud(spark, small_tables_dir)
+    report = run.report.toPandas()
+    base = run.paths["training"].rsplit("/", 1)[0]
+    for model in ("health", "fraud"):
+        cm = spark.read.parquet(f"{base}/{model}_confusion").toPandas()
+        rows = report[report["model"] == model].set_index("class")
+        total = int(cm["companies"].sum())
+        assert int(rows.loc["accuracy", "support"]) == total
+        for c in ("0", "1"):
+            if c in rows.index:
+                assert int(rows.loc[c, "support"]) == int(cm[cm["true_class"] == c]["companies"].sum())

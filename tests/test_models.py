@@ -135,3 +135,40 @@ def test_lloyd_refine_reseeds_an_empty_cluster(spark):
     cluster, _ = SG.nearest_center(centers)
     sizes = {r[0]: r[1] for r in pts.select(cluster.alias("c")).groupBy("c").count().collect()}
     assert sorted(sizes) == [0, 1, 2] and min(sizes.values()) > 0
+
+
+def test_pca_matches_numpy_up_to_the_sign_rule(spark):
+    pts = planted_points(spark, n_per=12)
+    assign = pts.select("symbol", (F.length("symbol") % 3).cast("int").alias("cluster"))
+    got = SG.pca_projection(pts, assign).toPandas()
+    x = pts.toPandas()[FEATURES].to_numpy()
+    xc = x - x.mean(axis=0)
+    vals, vecs = np.linalg.eigh(np.cov(xc, rowvar=False))
+    order = np.argsort(vals)[::-1]
+    axes = vecs[:, order[:2]]
+    for j in range(2):
+        if axes[np.argmax(np.abs(axes[:, j])), j] < 0:
+            axes[:, j] *= -1
+    proj = xc @ axes
+    comp = got[got["kind"] == "company"].set_index("id").loc[pts.toPandas()["symbol"]]
+    assert np.allclose(comp[["pc1", "pc2"]].to_numpy(), proj, atol=1e-8)
+    evr = vals[order] / vals.sum()
+    assert np.allclose(got[["evr1", "evr2"]].iloc[0].to_numpy(), evr[:2], atol=1e-10)
+
+
+def test_sketch_medians_within_rank_tolerance(spark):
+    rng = np.random.default_rng(11)
+    vals = rng.normal(size=5000)
+    df = spark.createDataFrame([(float(v),) for v in vals], "x double")
+    row = PR.approx_feature_medians(df, ["x"]).first()
+    assert row["n_values"] == 5000
+    rank = int(np.searchsorted(np.sort(vals), row["median"]))
+    assert abs(rank - 2500) <= 0.001 * 5000 + 1
+
+
+def test_choose_k_reports_one_best(spark):
+    pts = planted_points(spark, n_per=8)
+    got = SG.choose_k(pts, max_k=5, starts=1).toPandas()
+    assert list(got["k"]) == [2, 3, 4, 5] and got["best"].sum() == 1
+    best = got[got["best"]].iloc[0]
+    assert best["silhouette"] == got["silhouette"].max()
