@@ -172,3 +172,30 @@ def test_choose_k_reports_one_best(spark):
     assert list(got["k"]) == [2, 3, 4, 5] and got["best"].sum() == 1
     best = got[got["best"]].iloc[0]
     assert best["silhouette"] == got["silhouette"].max()
+
+
+def test_saved_model_laws_on_stored_tables(spark, small_tables_dir):
+    from finpanel.plans import models as PM
+
+    preds = PM.predict_company_type_from_tables(spark, small_tables_dir).toPandas()
+    for _, r in preds.iterrows():
+        probs = dict(r["probabilities"])
+        assert set(probs) == {"Healthy", "Normal", "Risky"} and abs(sum(probs.values()) - 1) < 1e-9
+        best = max(probs.values())
+        assert r["predicted_type"] == next(k for k in ("Healthy", "Normal", "Risky") if probs[k] == best)
+    trip = PM.model_round_trip_from_tables(spark, small_tables_dir).toPandas()
+    assert (trip["predicted_type"] == trip["predicted_type_reloaded"]).all()
+    assert (trip["p_risky"] == trip["p_risky_reloaded"]).all()
+
+
+def test_segments_are_a_fixed_point_on_stored_tables(spark, small_tables_dir):
+    from finpanel.plans import models as PM
+
+    seg = PM.segment_companies_from_tables(spark, small_tables_dir).toPandas().set_index("symbol")
+    pts = PM.cluster_points(spark, small_tables_dir).toPandas().set_index("symbol").loc[seg.index]
+    assert sorted(seg["cluster"].unique()) == [0, 1, 2]
+    means = pts.groupby(seg["cluster"])[FEATURES].mean()
+    d = ((pts[FEATURES].to_numpy()[:, None, :] - means.to_numpy()[None, :, :]) ** 2).sum(axis=2)
+    assert (means.index.to_numpy()[d.argmin(axis=1)] == seg["cluster"].to_numpy()).all()
+    debt = means["debt_ratio"]
+    assert debt.idxmax() == 2 and means.loc[0, "revenue"] >= means.loc[1, "revenue"]
