@@ -104,4 +104,5 @@ def run_write_raw_tables(spark: SparkSession, tables_dir: str, out_dir: str | No
 
 
 def write_raw_tables_from_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Crawl outputs written as CSV files; returns files per kind."""
     return run_write_raw_tables(spark, tables_dir)

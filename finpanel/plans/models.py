@@ -36,28 +36,34 @@ def materialise(spark: SparkSession, df: DataFrame, path: str) -> DataFrame:
 
 
 def company_zscores_from_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """z of each reported metric across the company's metrics per (block, year)."""
     return PR.company_zscores(panel_of(spark, tables_dir))
 
 
 def cluster_profiles_from_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Mean z per model feature over all of a company's (block, year) columns."""
     return PR.cluster_profiles(panel_of(spark, tables_dir))
 
 
 def classifier_profiles_from_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Mean z per model feature over a company's first four (block, year) columns."""
     return PR.classifier_profiles(panel_of(spark, tables_dir))
 
 
 def impute_mean_from_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Cluster profiles with gaps filled by the feature mean over companies."""
     return PR.impute_mean(PR.cluster_profiles(panel_of(spark, tables_dir)))
 
 
 def impute_median_from_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Cluster profiles with gaps filled by the exact feature median over companies."""
     out = work_dir(spark, "impute_median")
     profiles = materialise(spark, PR.cluster_profiles(panel_of(spark, tables_dir)), f"{out}/profiles")
     return PR.impute_median(profiles)
 
 
 def approx_feature_medians_from_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Sketch median and exact count of each profile feature."""
     return PR.approx_feature_medians(PR.cluster_profiles(panel_of(spark, tables_dir)))
 
 
@@ -72,27 +78,32 @@ def cluster_points(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def cluster_sizes_from_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Companies per stored cluster."""
     profiles = PR.cluster_profiles(panel_of(spark, tables_dir))
     return SG.cluster_sizes(stored_assignments(spark, tables_dir, profiles))
 
 
 def cluster_statistics_from_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Mean of each (mean-imputed) profile feature per stored cluster."""
     points = cluster_points(spark, tables_dir)
     return SG.cluster_statistics(points, stored_assignments(spark, tables_dir, points))
 
 
 def cluster_top_features_from_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Five features that most set each stored cluster apart, with its means."""
     points = cluster_points(spark, tables_dir)
     return SG.cluster_top_features(points, stored_assignments(spark, tables_dir, points))
 
 
 def pca_projection_from_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Companies and stored-cluster centroids on the first two principal components."""
     out = work_dir(spark, "pca_projection")
     points = materialise(spark, cluster_points(spark, tables_dir), f"{out}/points")
     return SG.pca_projection(points, stored_assignments(spark, tables_dir, points))
 
 
 def choose_k_from_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Inertia and silhouette for k = 2 .. 10 and the first k with the best silhouette."""
     out = work_dir(spark, "choose_k")
     points = materialise(spark, cluster_points(spark, tables_dir), f"{out}/points")
     return SG.choose_k(points)
@@ -124,6 +135,7 @@ def run_segment_companies(spark: SparkSession, tables_dir: str, out_dir: str | N
 
 
 def segment_companies_from_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """k-means segment of every company; writes sizes, means and the top-feature report."""
     return run_segment_companies(spark, tables_dir).assignments
 
 
@@ -131,19 +143,23 @@ def segment_companies_from_tables(spark: SparkSession, tables_dir: str) -> DataF
 
 
 def label_companies_from_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Classifier profiles labelled Healthy / Normal / Risky from stored clusters."""
     profiles = PR.classifier_profiles(panel_of(spark, tables_dir))
     return C.label_companies(profiles, T.cluster_assignments(spark, tables_dir))
 
 
 def class_distribution_from_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Companies per company type and the balanced class weight."""
     return C.class_distribution(label_companies_from_tables(spark, tables_dir))
 
 
 def train_test_split_from_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Repeatable hash holdout (10%) of labelled companies."""
     return C.train_test_split(label_companies_from_tables(spark, tables_dir)).select("symbol", "split")
 
 
 def scale_by_train_from_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Labelled profiles standardised with the training split's statistics."""
     split = C.train_test_split(label_companies_from_tables(spark, tables_dir))
     scaled, _ = C.scale_by_train(split)
     return scaled.select("symbol", "split", "company_type", *FEATURES)
@@ -184,12 +200,14 @@ def run_company_type(spark: SparkSession, tables_dir: str, out_dir: str | None =
 
 
 def train_company_type_classifier_from_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Class probabilities of every profiled company from the company-type forest."""
     return run_company_type(spark, tables_dir).predictions.select(
         "symbol", "predicted_type", "p_healthy", "p_normal", "p_risky"
     )
 
 
 def feature_importance_from_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Impurity importance of each feature in the company-type forest."""
     run = run_company_type(spark, tables_dir)
     return spark.read.parquet(run.paths["importance"])
 
@@ -225,14 +243,17 @@ def model_round_trip_from_tables(spark: SparkSession, tables_dir: str) -> DataFr
 
 
 def clean_dated_statements_from_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Typed dated statements: parsed date and money amounts."""
     return D.clean_dated_statements(T.dated_statements(spark, tables_dir))
 
 
 def dated_ratios_from_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Six dated-statement ratios with gaps filled from neighbouring dates."""
     return D.dated_ratios(T.dated_statements(spark, tables_dir))
 
 
 def news_stats_from_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per-company news sentiment statistics and first / last news time."""
     return N.news_stats(T.news_items(spark, tables_dir))
 
 
@@ -243,15 +264,18 @@ def training_table(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def build_training_table_from_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The labelled health / fraud training table, written and read back."""
     out = work_dir(spark, "build_training_table")
     return materialise(spark, training_table(spark, tables_dir), f"{out}/training")
 
 
 def standardize_features_from_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Training-table features standardised over the whole table."""
     return D.standardize_features(training_table(spark, tables_dir))
 
 
 def news_sentiment_by_risk_from_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """News coverage and mean sentiment per health risk level."""
     health = S.health_score(panel_of(spark, tables_dir))
     return S.news_sentiment_by_risk(health, N.news_stats(T.news_items(spark, tables_dir)))
 
@@ -303,6 +327,7 @@ def run_health_fraud(spark: SparkSession, tables_dir: str, out_dir: str | None =
 
 
 def train_health_fraud_models_from_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Holdout classification reports of the health and fraud forests."""
     return run_health_fraud(spark, tables_dir).report
 
 
@@ -318,10 +343,12 @@ def rating_pairs(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def classification_report_from_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Report of the rule risk level against the Altman risk level."""
     return C.classification_report(rating_pairs(spark, tables_dir), ["Low", "Moderate", "High"])
 
 
 def confusion_matrix_from_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Companies by Altman risk level and rule risk level, empty cells included."""
     return C.confusion_matrix(rating_pairs(spark, tables_dir), ["Low", "Moderate", "High"])
 
 

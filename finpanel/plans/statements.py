@@ -73,14 +73,17 @@ def run_statements_to_leaderboard(
 
 
 def statements_to_leaderboard_from_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The 20 healthiest companies; writes the panel and reports processed / total companies."""
     return run_statements_to_leaderboard(spark, tables_dir).leaderboard
 
 
 def unscaled_panel_from_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Company-year panel: twelve amounts and seven ratios per company and year."""
     return panel_of(spark, tables_dir)
 
 
 def latest_snapshot_from_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each company's whole panel row for its own latest year."""
     return P.latest_snapshot(panel_of(spark, tables_dir))
 
 
@@ -91,71 +94,88 @@ def company_list_from_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def clean_amounts_strict_from_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every statement line's amount text parsed strictly (junk is null)."""
     return ST.clean_amounts_strict(T.statement_lines(spark, tables_dir))
 
 
 def clean_amounts_lenient_from_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every statement line's amount text parsed leniently (junk is 0)."""
     return ST.clean_amounts_lenient(T.statement_lines(spark, tables_dir))
 
 
 def map_metric_keywords_from_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Statement lines mapped to metric names by ordered keywords."""
     return ST.map_metric_keywords(T.statement_lines(spark, tables_dir))
 
 
 def map_metric_exact_from_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Statement lines mapped to metric names by the exact label list."""
     return ST.map_metric_exact(T.statement_lines(spark, tables_dir))
 
 
 def dedupe_first_lines_from_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One amount per company, metric and year: the first line in file order."""
     return ST.dedupe_first_lines(T.statement_lines(spark, tables_dir))
 
 
 def label_years_from_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Distinct fiscal years per company, newest first."""
     return ST.label_years(T.statement_lines(spark, tables_dir))
 
 
 def company_names_from_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One display name per listed symbol."""
     return names_of(spark, tables_dir)
 
 
 def altman_z_from_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Altman Z components and score on each company's latest year."""
     return S.altman_z(panel_of(spark, tables_dir))
 
 
 def health_score_from_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """1-100 health score and risk level from the latest Altman Z."""
     return S.health_score(panel_of(spark, tables_dir))
 
 
 def display_panel_from_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Display panel: zero-filled amounts, zero denominators as 1, growth that may be infinite."""
     return P.display_panel(panel_of(spark, tables_dir))
 
 
 def batch_health_score_from_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Batch health score from each company's latest display-panel amounts."""
     return S.batch_health_score(P.display_panel(panel_of(spark, tables_dir)))
 
 
 def trend_arrays_from_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Year-ordered arrays per company for revenue, net income and four ratios."""
     return P.trend_arrays(P.display_panel(panel_of(spark, tables_dir)))
 
 
 def risk_assessment_from_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rule-based leverage, liquidity, profitability and overall risk on the latest year."""
     return S.risk_assessment(panel_of(spark, tables_dir))
 
 
 def risk_trends_from_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """First-to-latest direction of leverage, liquidity and profitability."""
     return S.risk_trends(panel_of(spark, tables_dir))
 
 
 def company_indicators_from_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Latest ratios and amounts, working capital, debt to equity and profit growth."""
     return S.company_indicators(panel_of(spark, tables_dir), names_of(spark, tables_dir))
 
 
 def cluster_risk_from_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Risk label per company from its stored cluster."""
     symbols = panel_of(spark, tables_dir).select("symbol").distinct()
     return S.cluster_risk(symbols, T.cluster_assignments(spark, tables_dir))
 
 
 def exchange_risk_summary_from_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Companies and health-score statistics per exchange and risk level."""
     health = S.health_score(panel_of(spark, tables_dir))
     return S.exchange_risk_summary(health, T.companies(spark, tables_dir))
 
@@ -190,6 +210,7 @@ def run_quarantine(spark: SparkSession, tables_dir: str, out_dir: str | None = N
 
 
 def quarantine_job_from_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every statement line with reason and status; writes valid, quarantined and per-company counts."""
     return run_quarantine(spark, tables_dir).checked
 
 
@@ -222,10 +243,12 @@ def run_publish_company_scores(spark: SparkSession, tables_dir: str, out_dir: st
 
 
 def publish_company_scores_from_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Published per-company scores; writes the display tables and risk buckets."""
     return run_publish_company_scores(spark, tables_dir).scores
 
 
 def risk_buckets_from_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Published scores tagged Low / Moderate / High Risk, read back from one folder per bucket."""
     run = run_publish_company_scores(spark, tables_dir)
     return spark.read.parquet(run.paths["buckets"]).select(
         "symbol", "name", "health_score", "risk_level", F.col("bucket")
@@ -233,32 +256,40 @@ def risk_buckets_from_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def trend_series_from_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Chart series per company and year: amounts in millions, ratios and growth in percent."""
     return R.trend_series(panel_of(spark, tables_dir))
 
 
 def ratio_series_from_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The six core ratios by company and year, in long form."""
     return R.ratio_series(panel_of(spark, tables_dir))
 
 
 def benchmark_comparison_from_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Latest roa, roe, debt ratio and current ratio beside market benchmarks."""
     return R.benchmark_comparison(panel_of(spark, tables_dir))
 
 
 def growth_series_from_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Revenue growth and year-over-year profit growth per company and year."""
     return R.growth_series(panel_of(spark, tables_dir))
 
 
 def radar_profile_from_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Latest values per company on four radar axes."""
     return R.radar_profile(company_indicators_from_tables(spark, tables_dir))
 
 
 def financial_structure_from_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Latest asset and funding parts and shares per company."""
     return R.financial_structure(panel_of(spark, tables_dir))
 
 
 def company_document_from_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Latest display metrics beside trend arrays, one row per company."""
     return P.company_document(P.display_panel(panel_of(spark, tables_dir)))
 
 
 def statement_restatements_from_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Statement cells whose amount was restated between crawls."""
     return ST.statement_restatements(T.statement_lines(spark, tables_dir))
