@@ -7,6 +7,8 @@ then one aggregate per company.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -165,16 +167,19 @@ def exact_medians(profiles: DataFrame, features: list[str] = FEATURES) -> DataFr
     values for an even count; null when no value)."""
     spark: SparkSession = profiles.sparkSession
     counts = profiles.agg(*[F.count(f).alias(f) for f in features]).first()
-    medians = {}
-    for f in features:
+
+    def median_of(f: str):
         n = counts[f]
         if n == 0:
-            medians[f] = None
-            continue
+            return None
         k1, k2 = (n - 1) // 2, n // 2
         a = exact_order_statistic(profiles, f, k1)
         b = a if k2 == k1 else exact_order_statistic(profiles, f, k2)
-        medians[f] = (a + b) / 2.0
+        return (a + b) / 2.0
+
+    # Features are independent: their narrowing passes run as concurrent jobs.
+    with ThreadPoolExecutor(max_workers=min(8, len(features))) as pool:
+        medians = dict(zip(features, pool.map(median_of, features)))
     schema = ", ".join(f"{f} double" for f in features)
     return spark.createDataFrame([tuple(medians[f] for f in features)], schema)
 
