@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from finpanel.operators import panel as P
 from finpanel.operators import profiles as PR
 from finpanel.plans import models, statements
-from finpanel.session import work_dir
+from finpanel.session import claim_output_dir, work_dir
 from finpanel.sources import files as FL
 from finpanel.sources import tables as T
 
@@ -88,7 +88,7 @@ def run_write_raw_tables(spark: SparkSession, tables_dir: str, out_dir: str | No
     from finpanel.operators import extract as X
     from finpanel.operators import listing as L
 
-    out = out_dir or work_dir(spark, "write_raw_tables")
+    out = claim_output_dir(spark, out_dir, "write_raw_tables")
     listing = L.parse_company_listing(T.listing_responses(spark, tables_dir)).drop("fetched_at")
     listing.write.mode("overwrite").option("header", True).option("escape", '"').option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False).csv(f"{out}/all_companies")
     counts = []

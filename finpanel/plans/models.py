@@ -22,7 +22,7 @@ from finpanel.operators import scoring as S
 from finpanel.operators import segmentation as SG
 from finpanel.plans.statements import panel_of
 from finpanel.schema import DATED_RATIOS, FEATURES
-from finpanel.session import work_dir
+from finpanel.session import claim_output_dir, work_dir
 from finpanel.sources import tables as T
 
 
@@ -118,7 +118,7 @@ class SegmentRun:
 def run_segment_companies(spark: SparkSession, tables_dir: str, out_dir: str | None = None, k: int = 3, starts: int = 10) -> SegmentRun:
     """Imputed profiles -> best of `starts` k-means fits -> stable ids; writes
     assignments, sizes, per-cluster means and the top-five feature report."""
-    out = out_dir or work_dir(spark, "segment_companies")
+    out = claim_output_dir(spark, out_dir, "segment_companies")
     points = materialise(spark, cluster_points(spark, tables_dir), f"{out}/points")
     result = SG.kmeans_segments(points, k=k, starts=starts)
     paths = {
@@ -177,7 +177,7 @@ def run_company_type(spark: SparkSession, tables_dir: str, out_dir: str | None =
     """Profiles (mean-imputed) -> labels from stored clusters -> 10% holdout ->
     train-only scaling -> balanced forest; scores every profiled company and
     writes the model, holdout report, confusion matrix and importances."""
-    out = out_dir or work_dir(spark, "train_company_type_classifier")
+    out = claim_output_dir(spark, out_dir, "train_company_type_classifier")
     profiles = materialise(spark, PR.classifier_profiles(panel_of(spark, tables_dir)), f"{out}/profiles")
     fill = materialise(spark, PR.feature_means(profiles), f"{out}/fill_means")
     labelled = C.label_companies(profiles, T.cluster_assignments(spark, tables_dir))
@@ -300,7 +300,7 @@ def run_health_fraud(spark: SparkSession, tables_dir: str, out_dir: str | None =
     and is_fraud a 20% holdout forest; writes the table, both models, both
     confusion matrices and both importance tables, and returns both holdout
     classification reports."""
-    out = out_dir or work_dir(spark, "train_health_fraud_models")
+    out = claim_output_dir(spark, out_dir, "train_health_fraud_models")
     training = materialise(spark, training_table(spark, tables_dir), f"{out}/training")
     feats = training.select(row_key().alias("_key"), *HEALTH_FEATURES, "is_healthy", "is_fraud")
     feats = PR.impute_with(feats, PR.feature_means(feats, HEALTH_FEATURES), HEALTH_FEATURES)

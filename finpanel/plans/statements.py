@@ -20,7 +20,7 @@ from finpanel.operators import panel as P
 from finpanel.operators import reports as R
 from finpanel.operators import scoring as S
 from finpanel.operators import statements as ST
-from finpanel.session import work_dir
+from finpanel.session import claim_output_dir, work_dir
 from finpanel.sources import tables as T
 
 log = logging.getLogger(__name__)
@@ -57,7 +57,7 @@ def run_statements_to_leaderboard(
     Reports processed companies (those with a panel) against all companies
     with statement lines.
     """
-    out_dir = out_dir or work_dir(spark, "statements_to_leaderboard")
+    out_dir = claim_output_dir(spark, out_dir, "statements_to_leaderboard")
     lines = T.statement_lines(spark, tables_dir)
     panel_path = f"{out_dir}/panel"
     write_panel(P.unscaled_panel(lines), panel_path)
@@ -195,7 +195,7 @@ class QuarantineRun:
 def run_quarantine(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> QuarantineRun:
     """Validate all statement lines; write valid rows, quarantined rows with
     their reason, and per-company counts."""
-    out_dir = out_dir or work_dir(spark, "quarantine_statement_lines")
+    out_dir = claim_output_dir(spark, out_dir, "quarantine_statement_lines")
     checked_path = f"{out_dir}/checked"
     ST.quarantine_statement_lines(T.statement_lines(spark, tables_dir)).write.mode("overwrite").partitionBy(
         "status"
@@ -224,7 +224,7 @@ def run_publish_company_scores(spark: SparkSession, tables_dir: str, out_dir: st
     """Publish the display tables: display panel, latest metrics, trend
     arrays, company scores, and the scores split into one folder per risk
     bucket."""
-    out_dir = out_dir or work_dir(spark, "publish_company_scores")
+    out_dir = claim_output_dir(spark, out_dir, "publish_company_scores")
     paths = {
         "display_panel": f"{out_dir}/display_panel",
         "latest_metrics": f"{out_dir}/latest_metrics",

@@ -92,3 +92,17 @@ def ship_package(spark: SparkSession | None = None) -> None:
                 zf.write(path, Path("finpanel") / path.relative_to(pkg))
     sc.addPyFile(str(archive))
     _SHIPPED.add(sc.applicationId)
+
+
+def claim_output_dir(spark: SparkSession, path: str | None, job: str) -> str:
+    """The folder a job writes into: a new unique work folder when `path` is
+    None, else `path`, which must not exist yet or be empty, so the job never
+    replaces files it did not create in this run."""
+    if path is None:
+        return work_dir(spark, job)
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if fs.exists(p) and len(fs.listStatus(p)) > 0:
+        raise FileExistsError(f"output folder {path} is not empty")
+    return path.rstrip("/")
