@@ -49,9 +49,9 @@ def published_round_trip_from_tables(spark: SparkSession, tables_dir: str) -> Da
     spark.read.parquet(run.paths["latest_metrics"]).write.mode("overwrite").json(f"{out}/metrics_json")
     trends = spark.read.json(run.paths["trends"], schema=P.trend_arrays(display).schema)
     trends.write.mode("overwrite").json(f"{out}/trends_json")
-    back = spark.read.schema(display.schema).option("header", True).csv(f"{out}/display_csv")
-    spark.read.schema(display.schema).json(f"{out}/metrics_json").write.mode("overwrite").parquet(f"{out}/metrics_back")
-    spark.read.schema(trends.schema).json(f"{out}/trends_json").write.mode("overwrite").parquet(f"{out}/trends_back")
+    back = FL.read_published(spark, f"{out}/display_csv", display.schema, "csv")
+    FL.read_published(spark, f"{out}/metrics_json", display.schema).write.mode("overwrite").parquet(f"{out}/metrics_back")
+    FL.read_published(spark, f"{out}/trends_json", trends.schema).write.mode("overwrite").parquet(f"{out}/trends_back")
     return back
 
 

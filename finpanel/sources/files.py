@@ -253,3 +253,22 @@ def scan_prefixed_union(spark: SparkSession, folder: str) -> dict[str, DataFrame
         "statements": read_union_by_name(spark, folder, "financial_statements_*"),
         "news": read_union_by_name(spark, folder, "news_*"),
     }
+
+
+# ---- published documents --------------------------------------------------------------------
+
+
+def path_exists(spark: SparkSession, path: str) -> bool:
+    fs, jvm = _fs(spark, path)
+    return bool(fs.exists(jvm.org.apache.hadoop.fs.Path(path)))
+
+
+def read_published(spark: SparkSession, path: str, schema: T.StructType, fmt: str = "json") -> DataFrame:
+    """A published CSV or JSON folder read with a fixed schema; a folder that
+    does not exist reads as an empty table of that schema."""
+    if not path_exists(spark, path):
+        return spark.createDataFrame([], schema)
+    reader = spark.read.schema(schema)
+    if fmt == "csv":
+        return reader.option("header", True).option("escape", '"').csv(path)
+    return reader.json(path)

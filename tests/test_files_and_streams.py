@@ -144,3 +144,9 @@ def test_health_fraud_reports_agree_with_written_confusion(spark, small_tables_d
         for c in ("0", "1"):
             if c in rows.index:
                 assert int(rows.loc[c, "support"]) == int(cm[cm["true_class"] == c]["companies"].sum())
+
+
+def test_missing_published_folder_reads_empty(spark):
+    schema = lines_df(spark).schema
+    df = FL.read_published(spark, f"{scratch(spark)}/absent", schema)
+    assert df.count() == 0 and df.schema == schema
