@@ -45,7 +45,9 @@ def published_round_trip_from_tables(spark: SparkSession, tables_dir: str) -> Da
     run = statements.run_publish_company_scores(spark, tables_dir)
     out = work_dir(spark, "published_round_trip")
     display = spark.read.parquet(run.paths["display_panel"])
-    display.write.mode("overwrite").option("header", True).csv(f"{out}/display_csv")
+    display.write.mode("overwrite").option("header", True).option("escape", '"').option(
+        "ignoreLeadingWhiteSpace", False
+    ).option("ignoreTrailingWhiteSpace", False).csv(f"{out}/display_csv")
     spark.read.parquet(run.paths["latest_metrics"]).write.mode("overwrite").json(f"{out}/metrics_json")
     trends = spark.read.json(run.paths["trends"], schema=P.trend_arrays(display).schema)
     trends.write.mode("overwrite").json(f"{out}/trends_json")
