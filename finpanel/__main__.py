@@ -1,6 +1,6 @@
 """Command line: run one job over a folder of stored tables.
 
-    python -m finpanel <job> <tables_dir> [--out PATH] [--show N] [--master URL]
+    python -m finpanel <job> <tables_dir> [--out PATH] [--show N] [--master URL] [--explain]
     python -m finpanel stream <stream> <source_dir> <table_dir> <checkpoint_dir> [--work DIR]
 
 Without --out the first rows are printed; with --out the result is written as
@@ -58,13 +58,16 @@ def main(argv: list[str] | None = None) -> None:
     parser.add_argument("--out", help="write the result here as Parquet")
     parser.add_argument("--show", type=int, default=20)
     parser.add_argument("--master", default=None)
+    parser.add_argument("--explain", action="store_true", help="print the formatted physical plan instead of rows")
     args = parser.parse_args(argv)
     if args.job == "list":
         print("\n".join(sorted(JOBS)))
         return
     spark = build_session(master=args.master)
     result = JOBS[args.job](spark, args.tables_dir)
-    if args.out:
+    if args.explain:
+        result.explain("formatted")
+    elif args.out:
         result.write.mode("overwrite").parquet(args.out)
     else:
         result.show(args.show, truncate=False)
