@@ -48,7 +48,7 @@ def labelled(docs: DataFrame, spark: SparkSession, tables_dir: str, label: str,
 
 def toxicity_scores(docs: DataFrame, spark: SparkSession, tables_dir: str) -> DataFrame:
     """(doc_id, score) with terms learnt from labelled documents outside fold 1 of 3."""
-    return toxicity.score_toxicity(docs, toxicity.find_terms(labelled(docs, spark, tables_dir, "toxic", 3, 1)))
+    return toxicity.score_toxicity(docs, labelled(docs, spark, tables_dir, "toxic", 3, 1))
 
 
 def toxic_documents(spark: SparkSession, tables_dir: str) -> DataFrame:

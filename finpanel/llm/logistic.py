@@ -25,7 +25,7 @@ def fit_line(x: np.ndarray, y: np.ndarray, penalty: float = 1e-3) -> tuple[float
     return float(w[0] / spread), float(w[1])
 
 
-def fit_presence(rows: list[np.ndarray], y: np.ndarray, features: int, penalty: float = 0.02, rounds: int = 400) -> tuple[np.ndarray, float]:
+def fit_presence(rows: list[np.ndarray], y: np.ndarray, features: int, penalty: float = 0.001, rounds: int = 600) -> tuple[np.ndarray, float]:
     """Weights and intercept for rows given as the numbers of the features they have, by
     gradient steps with momentum."""
     lengths = np.array([len(r) for r in rows])

@@ -18,6 +18,9 @@ from finpanel.session import ship_package
 STEMS = (4, 5, 6)
 LEXICONS = 3
 VOTERS = LEXICONS + len(STEMS)
+# Texts hold so many rare terms that a few are in toxic ones only by chance: a term
+# needs this much log-likelihood.
+EVIDENCE = 18
 WORD = re.compile(r"[^\W\d_]+")
 
 
@@ -32,13 +35,17 @@ def voter(term: str) -> int:
     return LEXICONS + STEMS.index(len(term) - 1) if term.endswith("*") else sum(map(ord, term)) % LEXICONS
 
 
-def find_terms(labelled: DataFrame, sample: int = 8000, most: int = 5000) -> list[str]:
-    """Terms that mark toxic texts in `labelled` (text, label 1 toxic or 0 not; rows with a
-    null are left out): in three toxic texts at least, and far likelier there than in
-    others. Uses about `sample` rows at most for each label and returns up to `most`."""
-    ship_package(labelled.sparkSession)
-    known = labelled.where("text is not null and label is not null").select("text", "label", F.xxhash64("text").alias("key"))
+def sample_labelled(labelled: DataFrame, sample: int) -> DataFrame:
+    """About `sample` rows at most for each label (1 toxic, 0 not), none with a null."""
+    known = labelled.where("text is not null and label is not null")
+    known = known.select("text", F.col("label").cast("int").alias("label"), F.xxhash64("text").alias("key"))
     rows = [sample_by_hash(known.where(F.col("label") == label), "key", sample) for label in (0, 1)]
+    return stored(rows[0].union(rows[1]).select("text", "label"), "toxic_sample")
+
+
+def find_terms(chosen: DataFrame, most: int = 5000) -> list[str]:
+    """Terms that mark toxic texts in `chosen` (text, label): in three toxic texts at least,
+    and far likelier there than in others; up to `most` of them."""
 
     def split(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -46,27 +53,29 @@ def find_terms(labelled: DataFrame, sample: int = 8000, most: int = 5000) -> lis
                 found = list(terms(text.as_py()))
                 yield pa.record_batch([pa.array(found, pa.string()), pa.array([label] * len(found), pa.int32())], names=["term", "label"])
 
-    chosen = stored(rows[0].union(rows[1]).select("text", F.col("label").cast("int")), "toxic_sample")
     sizes = {r.label: r["count"] for r in chosen.groupBy("label").count().collect()}
     counts = chosen.mapInArrow(split, "term string, label int").groupBy("term")
     counts = counts.agg(F.sum("label").alias("toxic"), F.sum(1 - F.col("label")).alias("clean"))
     odds = F.log((F.col("toxic") + 0.5) / (sizes.get(1, 0) + 1)) - F.log((F.col("clean") + 0.5) / (sizes.get(0, 0) + 1))
-    marked = counts.where("toxic >= 3").withColumn("odds", odds).where("odds > 3")
+    marked = counts.where("toxic >= 3").withColumn("odds", odds).where(f"odds > 3 and toxic * odds > {EVIDENCE}")
     return sorted(r.term for r in marked.orderBy(F.desc("odds"), F.desc("toxic"), "term").limit(most).collect())
 
 
-def label_model(votes: np.ndarray, counts: np.ndarray, rounds: int = 100) -> np.ndarray:
+def label_model(votes: np.ndarray, counts: np.ndarray, known: np.ndarray, rounds: int = 100) -> np.ndarray:
     """The probability of being toxic for each pattern of votes (rows of 0 and 1) that
-    occurs `counts` times.
+    occurs `counts` times, and `known` times in texts labelled 0 and 1.
 
-    Expectation maximisation without labels: within each class a voter depends on one
-    other voter, chosen as the tree with the most mutual information, which models
-    correlated voters; each class has its own error rates.
+    Expectation maximisation: within each class a voter depends on one other voter,
+    chosen as the tree with the most mutual information, which models correlated
+    voters; each class has its own error rates. The few labelled texts weigh as much as
+    all others together, so that the classes keep their meaning.
     """
-    toxic = np.clip(votes.sum(axis=1) / 2, 0.02, 0.98)
-    total = counts.sum()
+    guess = np.stack([votes.sum(axis=1) == 0, votes.sum(axis=1) > 0])
+    toxic = ((known + 0.5 * guess) / (known + 0.5 * guess).sum(axis=0))[1]
+    known = known * counts.sum() / max(known.sum(), 1)
+    total = counts.sum() + known.sum()
     for _ in range(rounds):
-        weights = np.stack([(1 - toxic) * counts, toxic * counts])
+        weights = np.stack([(1 - toxic) * counts, toxic * counts]) + known
         on = np.stack([1 - votes, votes], axis=2)  # pattern, voter, value
         joint = np.einsum("yp,pia,pjb->yijab", weights, on, on) + 0.25 / VOTERS
         joint /= joint.sum(axis=(3, 4), keepdims=True)
@@ -92,17 +101,21 @@ def label_model(votes: np.ndarray, counts: np.ndarray, rounds: int = 100) -> np.
     return toxic
 
 
-def score_toxicity(docs: DataFrame, marked: list[str], sample: int = 50_000) -> DataFrame:
+def score_toxicity(docs: DataFrame, labelled: DataFrame, labels: int = 8000, sample: int = 50_000) -> DataFrame:
     """(doc_id, score): the probability that each whole text of `docs` (doc_id, text) is
-    toxic, from the terms in `marked`.
+    toxic, learnt from `labelled` (text, label 1 toxic or 0 not; rows with a null are left
+    out).
 
-    The votes of all texts are counted by pattern for the label model. The classifier
-    learns the model's labels on about `sample` texts at most. Null and empty texts have
+    Voters are made from about `labels` labelled texts at most for each label. The votes of
+    all texts are counted by pattern for the label model, and the classifier learns
+    the model's labels on about `sample` texts at most. Null and empty texts have
     no terms and get the score of texts without any. Rows that repeat an id each get a
-    row; without marked terms every score is near 0.
+    row; without toxic labels every score is near 0.
     """
     spark = docs.sparkSession
     ship_package(spark)
+    chosen = sample_labelled(labelled, labels)
+    marked = find_terms(chosen)
     numbers = spark.sparkContext.broadcast({t: i for i, t in enumerate(marked)})
 
     @F.arrow_udf("array<int>")
@@ -126,20 +139,28 @@ def score_toxicity(docs: DataFrame, marked: list[str], sample: int = 50_000) ->
     for v in range(VOTERS):
         held = F.array(*[F.lit(int(i)) for i in np.flatnonzero(own == v)]).cast("array<int>")
         pattern = pattern + F.arrays_overlap("found", held).cast("int") * (1 << v)
-    counted = found.groupBy(F.coalesce(pattern, F.lit(0)).alias("votes")).count().orderBy("votes").collect()
-    if not counted:
+    counts = np.zeros((3, 1 << VOTERS))
+    for r in found.groupBy(pattern.alias("votes")).count().collect():
+        counts[2, r.votes] = r["count"]
+    for r in chosen.select("label", find("text").alias("found")).groupBy("label", pattern.alias("votes")).count().collect():
+        counts[r.label, r.votes] = r["count"]
+    if not counts[2].any():
         return found.select("doc_id", F.lit(0.0).alias("score"))
-    votes = np.array([[r.votes >> v & 1 for v in range(VOTERS)] for r in counted])
-    toxic = dict(zip((r.votes for r in counted), label_model(votes, np.array([r["count"] for r in counted], "f8"))))
-    rows = [np.array(r.found, "i8") for r in sample_by_hash(found, "doc_id", sample).select("found").collect()]
-    masks = [int(np.bitwise_or.reduce(1 << own[r])) if len(r) else 0 for r in rows]
-    weights, intercept = fit_presence(rows, np.array([toxic.get(m, 0.0) for m in masks]), len(marked))
-    weigh = spark.sparkContext.broadcast(weights)
+    votes = np.arange(1 << VOTERS)[:, None] >> np.arange(VOTERS) & 1
+    toxic = label_model(votes, counts[2], counts[:2])
+    lists = [np.array(r.found, "i8") for r in sample_by_hash(found, "doc_id", sample).select("found").collect()]
+    masks = [int(np.bitwise_or.reduce(1 << own[r])) if len(r) else 0 for r in lists]
+    # Beside its terms, a text has the votes that they cast: rare terms learn from others.
+    rows = [np.concatenate([r, len(marked) + np.unique(own[r])]) for r in lists]
+    weights, intercept = fit_presence(rows, toxic[masks], len(marked) + VOTERS)
+    weigh = spark.sparkContext.broadcast((weights, own))
 
     @F.arrow_udf("double")
     def score(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        weights, own = weigh.value
         for lists in batches:
-            sums = [weigh.value[r.values.to_numpy()].sum() if len(r) else 0.0 for r in lists]
+            terms = [r.values.to_numpy() for r in lists]
+            sums = [weights[r].sum() + weights[len(own) + np.unique(own[r])].sum() if len(r) else 0.0 for r in terms]
             yield pa.array(sigmoid(np.array(sums, "f8") + intercept))
 
     return found.select("doc_id", score("found").alias("score"))
