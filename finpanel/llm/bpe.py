@@ -21,7 +21,7 @@ INFINITE = float("inf")
 # A word's last symbol differs from the same symbol inside a word in vocabularies
 # with word ends; it is written as a private-use character.
 WORD_END = 0xE000
-REMEMBERED = 500_000
+REMEMBERED = 1_000_000
 REMEMBERED_LENGTH = 64
 WORDS = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 SPACES = re.compile(r"\s\s")
@@ -63,7 +63,7 @@ class Vocabulary:
         self.automaton = ahocorasick.Automaton()
         for token in self.ids:
             if self._whole(token):
-                self.automaton.add_word(token, token)
+                self.automaton.add_word(token, (len(token), token))
         self.automaton.make_automaton()
 
     def _symbols(self, token: str) -> str:
@@ -116,10 +116,10 @@ class Vocabulary:
         """For every prefix of a word, given as vocabulary symbols, its last token."""
         pairs, compatible = self._pairs, self.compatible
         last = [""] * (len(symbols) + 1)
-        for end, token in self.automaton.iter(symbols):
+        for end, (size, token) in self.automaton.iter(symbols):
             end += 1
             if not last[end]:
-                before = last[end - len(token)]
+                before = last[end - size]
                 if not before or (known := pairs.get((before, token))) or known is None and compatible(before, token):
                     last[end] = token
         return last

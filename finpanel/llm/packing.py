@@ -11,6 +11,7 @@ import zlib
 from bisect import bisect_left, insort
 from collections import Counter
 from collections.abc import Iterator
+from itertools import chain
 
 import numpy as np
 import pandas as pd
@@ -25,10 +26,11 @@ from finpanel.llm.tokens import broadcast_tokenizer
 ROWS_IN_A_GROUP = 50_000
 
 
-def cut_documents(docs: DataFrame, tokenizer: str, capacity: int, end_id: int = 0) -> DataFrame:
+def cut_documents(docs: DataFrame, tokenizer: str, capacity: int, end_id: int = 0, with_ids: bool = True) -> DataFrame:
     """The ids of each document (doc_id, text), closed by `end_id`, cut into pieces of
     `capacity` ids: doc_id, piece, start, length, token_ids, ids_crc32 (of the ids as
-    little-endian 32-bit numbers). A null text is empty: one piece of the closing id."""
+    little-endian 32-bit numbers). A null text is empty: one piece of the closing id.
+    Without `with_ids`, token_ids is null."""
     definition = broadcast_tokenizer(docs.sparkSession, tokenizer)
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -36,10 +38,10 @@ def cut_documents(docs: DataFrame, tokenizer: str, capacity: int, end_id: int =
         for batch in batches:
             rows = []
             for doc_id, text in zip(batch.column(0).to_pylist(), batch.column(1)):
-                ids = np.array([*encoder.encode(text.as_py()), end_id], "<u4")
+                ids = np.fromiter(chain(chain.from_iterable(encoder.pieces(text.as_py())), [end_id]), "<u4")
                 for k, start in enumerate(range(0, len(ids), capacity)):
                     piece = ids[start : start + capacity]
-                    rows.append((doc_id, k, start, len(piece), piece.view("i4"), zlib.crc32(piece.tobytes())))
+                    rows.append((doc_id, k, start, len(piece), piece.view("i4") if with_ids else None, zlib.crc32(piece.tobytes())))
             columns = list(zip(*rows)) or [[]] * 6
             kinds = (pa.int64(), pa.int32(), pa.int64(), pa.int64(), pa.list_(pa.int32()), pa.int64())
             names = ["doc_id", "piece", "start", "length", "token_ids", "ids_crc32"]
@@ -175,4 +177,4 @@ def pack_documents(docs: DataFrame, tokenizer: str, capacity: int = 2048) -> Dat
     """Pack whole documents (doc_id, text) into few sequences of `capacity` tokens; only
     longer documents are cut. One row per piece: where it comes from, where it goes and
     its checksum. An empty table gives no rows; other columns are ignored."""
-    return pack(stored(cut_documents(docs, tokenizer, capacity).drop("token_ids"), "pieces"), capacity)
+    return pack(stored(cut_documents(docs, tokenizer, capacity, with_ids=False).drop("token_ids"), "pieces"), capacity)
