@@ -12,6 +12,7 @@ from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
 import numpy as np
+import pandas as pd
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.evaluation import ClusteringEvaluator
 from pyspark.ml.feature import PCA, VectorAssembler
@@ -67,42 +68,49 @@ def nearest_center(centers: list[np.ndarray], features: list[str] = FEATURES) ->
 
 
 def lloyd_refine(
-    points: DataFrame, centers: list[np.ndarray], features: list[str] = FEATURES, max_rounds: int = 100
+    points: DataFrame, centers: list[np.ndarray], features: list[str] = FEATURES, max_rounds: int = 1000
 ) -> tuple[list[np.ndarray], float]:
-    """Lloyd steps until the centres stop moving: assign every point to its
+    """Lloyd steps until no point changes its cluster: assign every point to its
     nearest centre and move each centre to its members' mean. Each round is one
-    global aggregate (per-cluster sums and counts, plus the cost of the current
-    centres) whose single small row reaches the driver; no shuffle. Returns the
-    fixed-point centres and their cost."""
-    cost = 0.0
+    global aggregate (per-cluster sums and counts, changed points, and the cost of
+    the current centres) whose single small row reaches the driver; no shuffle.
+    Returns the fixed-point centres and their cost, or raises RuntimeError if
+    points still change after `max_rounds`."""
+    before = None
     for _ in range(max_rounds):
         cluster, dist = nearest_center(centers, features)
-        df = points.select(cluster.alias("_c"), dist.alias("_d"), *features)
-        aggs = [F.sum("_d").alias("_cost")]
+        old = nearest_center(before, features)[0] if before else F.lit(-1)
+        df = points.select(cluster.alias("_c"), old.alias("_old"), dist.alias("_d"), *features)
+        aggs = [F.sum("_d").alias("_cost"), F.count_if(F.col("_c") != F.col("_old")).alias("_changed")]
         for j in range(len(centers)):
             member = F.col("_c") == j
             aggs.append(F.count_if(member).alias(f"_n{j}"))
             aggs += [F.sum(F.when(member, F.col(f))).alias(f"_s{j}_{f}") for f in features]
         row = df.agg(*aggs).first()
-        cost = float(row["_cost"] or 0.0)
-        moved = []
-        for j, c in enumerate(centers):
-            n = row[f"_n{j}"]
-            moved.append(np.array([row[f"_s{j}_{f}"] / n for f in features], dtype=float) if n else None)
+        if not row["_changed"]:
+            return centers, float(row["_cost"] or 0.0)
+        moved = [
+            np.array([row[f"_s{j}_{f}"] / row[f"_n{j}"] for f in features], dtype=float) if row[f"_n{j}"] else None
+            for j in range(len(centers))
+        ]
+        before = centers
         if any(m is None for m in moved):
             # An empty cluster restarts at the point farthest from its nearest
             # centre (one aggregate), so the result keeps k non-empty clusters.
+            # Where every point lies on a centre there is nothing to restart from.
             far = df.agg(F.max_by(F.struct(*features), F.col("_d")).alias("p")).first()["p"]
             point = np.array([far[f] for f in features], dtype=float)
-            moved = [point if m is None else m for m in moved]
-            if any(np.array_equal(point, c) for c in centers):
-                moved = [c.copy() if m is None else m for m, c in zip(moved, centers)]
-                centers = moved
-                break
-        if all(np.array_equal(a, b) for a, b in zip(moved, centers)):
-            break
+            taken = any(np.array_equal(point, c) for c in centers)
+            moved = [(c if taken else point) if m is None else m for m, c in zip(moved, centers)]
+            before = centers if taken else None
         centers = moved
-    return centers, cost
+    raise RuntimeError(f"k-means did not settle in {max_rounds} rounds")
+
+
+def by_stable_id(centers: list[np.ndarray], features: list[str] = FEATURES) -> list[np.ndarray]:
+    """The centres in the order of their stable ids."""
+    mapping = stable_ids(centers, features)
+    return [centers[old] for old in sorted(mapping, key=mapping.get)]
 
 
 def kmeans_segments(
@@ -115,8 +123,8 @@ def kmeans_segments(
     parallelism: int = 10,
 ) -> KMeansResult:
     """Best of `starts` k-means fits (seeds seed, seed+1, ...) by within-cluster
-    sum of squares, each polished to an exact Lloyd fixed point, so every
-    company ends nearest to its own cluster's mean.
+    sum of squares, polished to an exact Lloyd fixed point, so every company ends
+    nearest to its own cluster's mean; ties go to the lower stable id.
 
     `points` should be a written (or otherwise cheap to re-read) table: every
     start scans it, and it is cached only for the duration of the fits.
@@ -126,25 +134,22 @@ def kmeans_segments(
 
     def one_start(start_seed: int):
         model = KMeans(k=k, seed=start_seed, maxIter=max_iter, tol=1e-6, featuresCol="features").fit(data)
-        centers, cost = lloyd_refine(points, [np.asarray(c) for c in model.clusterCenters()], features)
-        return cost, centers, start_seed
+        return float(model.summary.trainingCost), start_seed, [np.asarray(c) for c in model.clusterCenters()]
 
     # Starts are independent Spark jobs; run them concurrently (as ML tuning
     # does with its parallelism setting) and keep the lowest cost, earliest seed on ties.
     with ThreadPoolExecutor(max_workers=min(parallelism, starts)) as pool:
         results = list(pool.map(one_start, [seed + i for i in range(starts)]))
-    best = min(results, key=lambda r: (r[0], r[2]))
+    _, used_seed, centers = min(results, key=lambda r: r[:2])
+    while True:
+        # Refining can change which centre has which stable id, and ids decide ties.
+        centers, cost = lloyd_refine(points, by_stable_id(centers, features), features)
+        if all(a is b for a, b in zip(centers, by_stable_id(centers, features))):
+            break
     data.unpersist()
     points.unpersist()
-    cost, centers, used_seed = best
-    mapping = stable_ids(centers, features)
-    cluster, _ = nearest_center(centers, features)
-    relabel = F.create_map(*[x for old, new in mapping.items() for x in (F.lit(old), F.lit(new))])
-    assigned = points.select("symbol", relabel[cluster].cast("int").alias("cluster"))
-    ordered = [None] * len(centers)
-    for old, new in mapping.items():
-        ordered[new] = centers[old]
-    return KMeansResult(assigned, ordered, float(cost), used_seed)
+    assigned = points.select("symbol", nearest_center(centers, features)[0].cast("int").alias("cluster"))
+    return KMeansResult(assigned, centers, cost, used_seed)
 
 
 def cluster_sizes(assignments: DataFrame) -> DataFrame:
@@ -232,7 +237,7 @@ def pca_projection(points: DataFrame, assignments: DataFrame, features: list[str
 
 
 def choose_k(
-    points: DataFrame, max_k: int = 10, starts: int = 2, seed: int = 42, features: list[str] = FEATURES
+    points: DataFrame, max_k: int = 10, starts: int = 10, seed: int = 42, features: list[str] = FEATURES
 ) -> DataFrame:
     """Inertia and mean silhouette (squared Euclidean, as Spark's evaluator
     computes it in O(n k)) for k = 2 .. min(max_k, n - 1), and the first k with
@@ -243,17 +248,16 @@ def choose_k(
     evaluator = ClusteringEvaluator(featuresCol="features", predictionCol="prediction")
     data = data.persist()
 
-    def sweep(k: int):
-        best = None
-        for i in range(starts):
-            model = KMeans(k=k, seed=seed + i, maxIter=30, tol=1e-6).fit(data)
-            if best is None or model.summary.trainingCost < best.summary.trainingCost:
-                best = model
-        sil = evaluator.evaluate(best.transform(data))
-        return k, float(best.summary.trainingCost), float(sil)
-
-    with ThreadPoolExecutor(max_workers=4) as pool:
-        rows = list(pool.map(sweep, range(2, min(max_k, n - 1) + 1)))
+    def fit(k: int, start_seed: int):
+        model = KMeans(k=k, seed=start_seed, maxIter=300, tol=1e-6).fit(data)
+        return float(model.summary.trainingCost), start_seed, model
+
+    rows = []
+    with ThreadPoolExecutor(max_workers=10) as pool:
+        for k in range(2, min(max_k, n - 1) + 1):
+            fits = pool.map(lambda i, k=k: fit(k, seed + i), range(starts))
+            cost, _, model = min(fits, key=lambda r: r[:2])
+            rows.append((k, cost, float(evaluator.evaluate(model.transform(data)))))
     data.unpersist()
     best_k = max(rows, key=lambda r: (r[2], -r[0]))[0] if rows else None
     return spark.createDataFrame(
@@ -262,60 +266,48 @@ def choose_k(
     )
 
 
-def silhouette_exact(points: DataFrame, points_path: str, features: list[str] = FEATURES, chunk: int = 4096) -> DataFrame:
-    """Exact mean silhouette (Euclidean) of a stored clustering, per cluster and
-    overall (cluster null).
+def silhouette_exact(points: DataFrame, features: list[str] = FEATURES, block: int = 2000) -> DataFrame:
+    """Exact mean silhouette (Euclidean) of a clustering, per cluster and overall
+    (cluster null).
 
-    `points` (symbol, cluster, features) must be the table written at
-    `points_path` in a folder every executor can read. Each task takes its own
-    rows and streams the whole written table in chunks of `chunk` rows,
-    accumulating, per own row, the sum of distances to each cluster; memory per
-    task is bounded by (task rows x chunk). No pair rows are produced. The work
-    is inherently O(n^2) distance evaluations; `ClusteringEvaluator` gives the
-    O(n k) squared-distance variant for very large n.
+    `points` (symbol, cluster, features; one row per symbol) is dealt to blocks of
+    about `block` rows. Every pair of blocks is a group of its own, which sums the
+    distances of each point to each cluster; no pair rows are produced. The work is
+    inherently O(n^2) distance evaluations; `ClusteringEvaluator` gives the O(n k)
+    squared-distance variant for very large n.
     """
-    from finpanel.session import ship_package
-
-    ship_package(points.sparkSession)
     sizes = {r["cluster"]: r["n"] for r in points.groupBy("cluster").agg(F.count("*").alias("n")).collect()}
-    clusters = sorted(sizes)
-    counts = np.array([sizes[c] for c in clusters], dtype=float)
-
-    def run(batches):
-        import pandas as pd
-        import pyarrow.dataset as ds
-
-        data = ds.dataset(points_path, format="parquet")
-        for b in batches:
-            x = b[features].to_numpy(dtype=float)
-            own = np.searchsorted(clusters, b["cluster"].to_numpy())
-            sums = np.zeros((len(b), len(clusters)))
-            for rb in data.to_batches(columns=features + ["cluster"], batch_size=chunk):
-                y = np.column_stack([rb.column(f).to_numpy(zero_copy_only=False) for f in features]).astype(float)
-                cy = np.searchsorted(clusters, rb.column("cluster").to_numpy(zero_copy_only=False))
-                d = np.sqrt(np.maximum(((x[:, None, :] - y[None, :, :]) ** 2).sum(axis=2), 0.0))
-                for j in range(len(clusters)):
-                    mask = cy == j
-                    if mask.any():
-                        sums[:, j] += d[:, mask].sum(axis=1)
-            s = np.zeros(len(b))
-            for i in range(len(b)):
-                k = own[i]
-                if counts[k] <= 1 or len(clusters) < 2:
-                    continue
-                a = sums[i, k] / (counts[k] - 1)
-                others = [sums[i, j] / counts[j] for j in range(len(clusters)) if j != k]
-                bb = min(others)
-                m = max(a, bb)
-                s[i] = 0.0 if m == 0 else (bb - a) / m
-            yield pd.DataFrame({"symbol": b["symbol"], "cluster": b["cluster"], "s": s})
-
-    per_point = points.select("symbol", "cluster", *features).mapInPandas(run, "symbol string, cluster int, s double")
-    per_cluster = per_point.groupBy("cluster").agg(F.count("*").alias("companies"), F.avg("s").alias("mean_silhouette"))
-    overall = per_point.agg(F.count("*").alias("companies"), F.avg("s").alias("mean_silhouette")).select(
-        F.lit(None).cast("int").alias("cluster"), "companies", "mean_silhouette"
+    blocks = max(1, -(-sum(sizes.values()) // block))
+    own = F.pmod(F.xxhash64("symbol"), F.lit(blocks)).cast("int")
+    every = F.explode(F.sequence(F.lit(0), F.lit(blocks - 1)))
+    rows = points.select("symbol", "cluster", *features)
+
+    def distances(left: pd.DataFrame, right: pd.DataFrame) -> pd.DataFrame:
+        x, y = left[features].to_numpy(dtype=float), right[features].to_numpy(dtype=float)
+        found = []
+        for other in np.unique(right["cluster"]):
+            members = y[(right["cluster"] == other).to_numpy()]
+            total = np.concatenate(
+                [np.sqrt(((x[i : i + 200, None, :] - members[None, :, :]) ** 2).sum(axis=2)).sum(axis=1) for i in range(0, len(x), 200)]
+            )
+            found.append(pd.DataFrame({"symbol": left["symbol"], "cluster": left["cluster"], "other": other, "total": total}))
+        return pd.concat(found) if found and len(left) else pd.DataFrame(columns=["symbol", "cluster", "other", "total"])
+
+    left = rows.withColumn("i", own).withColumn("j", every).groupBy("i", "j")
+    right = rows.withColumn("j", own).withColumn("i", every).groupBy("i", "j")
+    sums = left.cogroup(right).applyInPandas(distances, "symbol string, cluster int, other int, total double")
+    sums = sums.groupBy("symbol", "cluster", "other").agg(F.sum("total").alias("total"))
+    count = F.element_at(F.create_map(*[F.lit(x) for pair in sizes.items() for x in pair]), F.col("other")) if sizes else F.lit(1)
+    inside = F.col("other") == F.col("cluster")
+    means = sums.groupBy("symbol", "cluster").agg(
+        F.max(F.when(inside, F.try_divide(F.col("total"), count - 1))).alias("a"),
+        F.min(F.when(~inside, F.col("total") / count)).alias("b"),
     )
-    result = per_cluster.unionByName(overall)
-    if len(clusters) < 2:
+    value = F.coalesce(F.try_divide(F.col("b") - F.col("a"), F.greatest("a", "b")), F.lit(0.0))
+    per_point = means.select("cluster", F.when(F.col("a").isNull(), 0.0).otherwise(value).alias("s"))
+    summary = [F.count("*").alias("companies"), F.avg("s").alias("mean_silhouette")]
+    overall = per_point.agg(*summary).select(F.lit(None).cast("int").alias("cluster"), "companies", "mean_silhouette")
+    result = per_point.groupBy("cluster").agg(*summary).unionByName(overall)
+    if len(sizes) < 2:
         result = result.withColumn("mean_silhouette", F.lit(None).cast("double"))
     return result

@@ -115,11 +115,14 @@ class SegmentRun:
     paths: dict
 
 
-def run_segment_companies(spark: SparkSession, tables_dir: str, out_dir: str | None = None, k: int = 3, starts: int = 10) -> SegmentRun:
+def run_segment_companies(spark: SparkSession, tables_dir: str, out_dir: str | None = None, k: int | None = 3, starts: int = 10) -> SegmentRun:
     """Imputed profiles -> best of `starts` k-means fits -> stable ids; writes
-    assignments, sizes, per-cluster means and the top-five feature report."""
+    assignments, sizes, per-cluster means and the top-five feature report.
+    Without `k`, the number of clusters with the best silhouette is used."""
     out = claim_output_dir(spark, out_dir, "segment_companies")
     points = materialise(spark, cluster_points(spark, tables_dir), f"{out}/points")
+    if k is None:
+        k = SG.choose_k(points, starts=starts).where("best").first()["k"]
     result = SG.kmeans_segments(points, k=k, starts=starts)
     paths = {
         "assignments": f"{out}/assignments",
@@ -139,6 +142,13 @@ def segment_companies_from_tables(spark: SparkSession, tables_dir: str) -> DataF
     return run_segment_companies(spark, tables_dir).assignments
 
 
+def segment_companies_best_k_from_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """k-means segment of every company, for the number of clusters with the best silhouette."""
+    run = run_segment_companies(spark, tables_dir, k=None)
+    clusters = SG.cluster_sizes(run.assignments).count()
+    return run.assignments.withColumn("k", F.lit(clusters))
+
+
 # ---- company-type classifier ---------------------------------------------------------------
 
 
@@ -357,6 +367,5 @@ def silhouette_score_from_tables(spark: SparkSession, tables_dir: str) -> DataFr
     out = work_dir(spark, "silhouette_score")
     points = cluster_points(spark, tables_dir)
     assigned = points.join(stored_assignments(spark, tables_dir, points), "symbol")
-    path = f"{out}/points"
-    assigned = materialise(spark, assigned.select("symbol", "cluster", *FEATURES), path)
-    return SG.silhouette_exact(assigned, path)
+    assigned = materialise(spark, assigned.select("symbol", "cluster", *FEATURES), f"{out}/points")
+    return SG.silhouette_exact(assigned)
