@@ -60,10 +60,13 @@ def dated_ratios(raw: DataFrame) -> DataFrame:
     )
     order = [F.col("date").asc_nulls_last()] + [F.col(f"_raw_{c}").asc_nulls_first() for c in MONEY]
     before = Window.partitionBy("symbol").orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
-    after = Window.partitionBy("symbol").orderBy(*order).rowsBetween(0, Window.unboundedFollowing)
+    # The same order backwards, so that both fills are running values: a window that
+    # reaches to the end is computed anew for every row.
+    back = [F.col("date").desc_nulls_first()] + [F.col(f"_raw_{c}").desc_nulls_last() for c in MONEY]
+    after = Window.partitionBy("symbol").orderBy(*back).rowsBetween(Window.unboundedPreceding, 0)
     numeric = MONEY + DATED_RATIOS
     filled = [
-        F.coalesce(F.last(c, ignorenulls=True).over(before), F.first(c, ignorenulls=True).over(after)).alias(c)
+        F.coalesce(F.last(c, ignorenulls=True).over(before), F.last(c, ignorenulls=True).over(after)).alias(c)
         for c in numeric
     ]
     return typed.select("symbol", "date", *filled)
