@@ -103,6 +103,9 @@ def argmax_class(classes: list[str]) -> Column:
     return expr
 
 
+TRAIN_PARTITIONS = 8
+
+
 @dataclass
 class TypeModel:
     model: RandomForestClassificationModel
@@ -121,6 +124,11 @@ def fit_company_type(labelled: DataFrame, fill: DataFrame, test_fraction: float
     train = scaled.where(F.col("split") == "train").join(
         F.broadcast(dist.select("company_type", F.col("weight"))), "company_type"
     )
+    # Trees sample rows by their place: fix it, so that the layout of the input and the
+    # number of shuffle partitions don't change the model. Nor should the last digits of
+    # the scaled values, which depend on the order in which means are summed.
+    train = train.withColumns({f: F.round(f, 9) for f in FEATURES})
+    train = train.repartition(TRAIN_PARTITIONS, "symbol").sortWithinPartitions("symbol", "company_type")
     train = assemble(train).withColumn("label", class_index(F.col("company_type"), COMPANY_TYPES))
     model = forest(seed=seed, weighted=True).fit(train)
     return TypeModel(model, fill, stats, COMPANY_TYPES), scaled

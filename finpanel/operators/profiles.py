@@ -129,14 +129,13 @@ def approx_feature_medians(profiles: DataFrame, features: list[str] = FEATURES,
     return row.select(F.inline(F.array(*entries)))
 
 
-def exact_order_statistic(df: DataFrame, col: str, k: int, collect_limit: int = 100_000, buckets: int = 1024) -> float:
+def exact_order_statistic(df: DataFrame, col: str, k: int, buckets: int = 1024) -> float:
     """The k-th smallest (0-based) non-null value of `col`, exactly,
     without gathering the column on one task.
 
     Narrow the value range with histogram passes (each one aggregate with at
-    most `buckets` output rows) until the range holding rank k has at most
-    `collect_limit` values or a single distinct value, then read that bounded
-    slice.
+    most `buckets` output rows) until the range holding rank k has a single
+    distinct value.
     """
     x = F.col(col)
     values = df.select(x.alias("v")).where(F.col("v").isNotNull() & ~F.isnan("v"))
@@ -146,10 +145,6 @@ def exact_order_statistic(df: DataFrame, col: str, k: int, collect_limit: int =
         if lo == hi:
             return float(lo)
         in_range = values.where((F.col("v") >= lo) & (F.col("v") <= hi))
-        count = in_range.count()
-        if count <= collect_limit:
-            slice_ = sorted(r[0] for r in in_range.collect())
-            return float(slice_[k - below])
         width = (hi - lo) / buckets
         bucket = F.least(F.floor((F.col("v") - F.lit(lo)) / F.lit(width)), F.lit(buckets - 1))
         hist = sorted(

@@ -106,6 +106,19 @@ def health_score(panel: DataFrame) -> DataFrame:
     return health_scores(panel).select("symbol", "year", "z", "health_score", "risk_level")
 
 
+def risk_migration(panel: DataFrame) -> DataFrame:
+    """Companies by risk level of a year and of their previous year in the panel, however
+    long ago, and their share of those that came from the same level in that year.
+    Years without a Z are 'Unscorable'."""
+    level = F.coalesce(score_from_z(F.col("z"))[1], F.lit("Unscorable"))
+    rated = altman_terms(panel).select("symbol", "year", level.alias("to_level"))
+    previous = F.lag("to_level").over(Window.partitionBy("symbol").orderBy("year"))
+    moves = rated.withColumn("from_level", previous).where(F.col("from_level").isNotNull())
+    counts = moves.groupBy("year", "from_level", "to_level").agg(F.count("*").alias("companies"))
+    whole = F.sum("companies").over(Window.partitionBy("year", "from_level"))
+    return counts.withColumn("share", F.col("companies") / whole)
+
+
 def leaderboard(panel: DataFrame, names: DataFrame, top: int = 20) -> DataFrame:
     """The `top` healthiest companies on their latest year.
 

@@ -157,7 +157,7 @@ def quarantine_counts(checked: DataFrame) -> DataFrame:
 def label_years(lines: DataFrame) -> DataFrame:
     """Distinct fiscal years per company, newest first: the year column plus
     every 'năm YYYY' written in a (lower-cased) label."""
-    from_labels = F.regexp_extract_all(F.lower(nfc(F.col("metric"))), F.lit(r"năm\s+(\d{4})"), 1)
+    from_labels = F.regexp_extract_all(F.lower(nfc(F.col("metric"))), F.lit(r"(?U)năm\s+([0-9]{4})"), 1)
     years = lines.select(
         "symbol",
         F.array_union(

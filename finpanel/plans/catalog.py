@@ -29,6 +29,7 @@ JOBS = {
     "company_indicators": statements.company_indicators_from_tables,
     "cluster_risk": statements.cluster_risk_from_tables,
     "exchange_risk_summary": statements.exchange_risk_summary_from_tables,
+    "risk_migration": statements.risk_migration_from_tables,
     "publish_company_scores": statements.publish_company_scores_from_tables,
     "risk_buckets": statements.risk_buckets_from_tables,
     "trend_series": statements.trend_series_from_tables,
@@ -51,6 +52,7 @@ JOBS = {
     "choose_k": models.choose_k_from_tables,
     "silhouette_score": models.silhouette_score_from_tables,
     "segment_companies": models.segment_companies_from_tables,
+    "segment_companies_best_k": models.segment_companies_best_k_from_tables,
     "label_companies": models.label_companies_from_tables,
     "class_distribution": models.class_distribution_from_tables,
     "train_test_split": models.train_test_split_from_tables,

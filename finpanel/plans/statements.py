@@ -180,6 +180,11 @@ def exchange_risk_summary_from_tables(spark: SparkSession, tables_dir: str) -> D
     return S.exchange_risk_summary(health, T.companies(spark, tables_dir))
 
 
+def risk_migration_from_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Companies that moved between risk levels from one fiscal year to the next."""
+    return S.risk_migration(panel_of(spark, tables_dir))
+
+
 def quarantine_statement_lines_from_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
     return ST.quarantine_statement_lines(T.statement_lines(spark, tables_dir))
 

@@ -48,7 +48,10 @@ def rename_partition_files(spark: SparkSession, staged: str, out_dir: str, colum
     for st in statuses:
         src = st.getPath()
         value = unquote(src.getParent().getName()[len(column) + 1 :])
-        fs.rename(src, jvm.org.apache.hadoop.fs.Path(f"{out_dir}/{name_of(value)}"))
+        target = f"{out_dir}/{name_of(value)}"
+        # Fails too if the target exists, as with two files for one value.
+        if not fs.rename(src, jvm.org.apache.hadoop.fs.Path(target)):
+            raise OSError(f"{src} could not be moved to {target}")
         moved += 1
     return moved
 
@@ -179,12 +182,12 @@ def read_metric_matrices(spark: SparkSession, folder: str) -> DataFrame:
         F.regexp_extract(F.col("_metadata.file_name"), r"^(.*)\.csv$", 1).alias("symbol"),
         F.split(F.regexp_replace(F.col("value"), r"\n$", ""), "\n").alias("_lines"),
     )
-    files = files.select("symbol", F.split(F.get(F.col("_lines"), 0), ",").alias("_hdr"), F.slice("_lines", 2, 1_000_000).alias("_rows"))
+    files = files.select("symbol", F.split(F.get(F.col("_lines"), 0), ",").alias("_hdr"), F.slice("_lines", F.lit(2), F.size("_lines")).alias("_rows"))
     rows = files.select("symbol", "_hdr", F.explode("_rows").alias("_row"))
     cells = rows.select(
         "symbol",
         F.get(F.split("_row", ","), 0).alias("metric"),
-        F.posexplode(F.slice(F.split("_row", ","), 2, 1_000_000)).alias("_pos", "_val"),
+        F.posexplode(F.slice(F.split("_row", ","), F.lit(2), F.size(F.split("_row", ",")))).alias("_pos", "_val"),
         "_hdr",
     )
     cells = cells.select(

@@ -158,3 +158,16 @@ def test_key_figures_latest_page_wins(spark):
     got = {r["symbol"]: r.asDict() for r in X.key_figures(kv).collect()}
     assert got["AAA1"]["market_cap"] == 120.0 and got["AAA1"]["beta"] == 0.5 and got["AAA1"]["pe"] is None
     assert got["BBB2"]["pe"] == 12.0 and got["BBB2"]["avg_volume_10d"] == 3797.0 and got["BBB2"]["market_cap"] is None
+
+
+def test_repeated_pages_give_each_cell_once(spark):
+    """A page stored twice counts once where rows have a key; news items keep copies."""
+    upper = STATEMENT_PAGE.replace("<table", "<TABLE").replace("</table", "</TABLE")
+    rows = [(1, "AAA", "http://x/bao-cao-tai-chinh/aaa/", upper, D1)] * 2
+    rows += [(2, "AAA", "http://x/du-lieu/aaa/chi-so-tai-chinh.chn", KEY_PAGE, D1)] * 2
+    rows += [(3, "AAA", "http://x/doanh-nghiep/AAA/tin-doanh-nghiep", NEWS_PAGE, D1)] * 2
+    pages = spark.createDataFrame(rows, "page_id long, symbol string, url string, html string, crawled_date date")
+    once = pages.dropDuplicates(["page_id"])
+    for extract in (X.extract_yearly_statements, X.extract_key_values):
+        assert extract(pages).count() == extract(once).count() > 0
+    assert X.extract_news_items(pages).count() == 2 * X.extract_news_items(once).count() > 0

@@ -4,6 +4,7 @@ import uuid
 
 import numpy as np
 import pandas as pd
+import pytest
 from pyspark.sql import functions as F
 
 from finpanel.operators import classification as C
@@ -57,7 +58,7 @@ def test_exact_median_matches_numpy(spark):
     row = PR.exact_medians(df, ["x", "y"]).first()
     assert row["x"] == float(np.median([v for v in vals if v is not None]))
     assert row["y"] == float(np.median(evens))
-    small = PR.exact_order_statistic(df, "x", 50, collect_limit=10, buckets=4)
+    small = PR.exact_order_statistic(df, "x", 50, buckets=4)
     assert small == float(np.sort([v for v in vals if v is not None])[50])
 
 
@@ -65,7 +66,7 @@ def test_silhouette_matches_brute_force(spark):
     pts = planted_points(spark, n_per=8).withColumn("cluster", (F.length("symbol") % 3).cast("int"))
     path = f"{spark.conf.get('spark.checkpoint.dir')}/sil-{uuid.uuid4().hex}"
     pts.write.parquet(path)
-    got = {r["cluster"]: r["mean_silhouette"] for r in SG.silhouette_exact(spark.read.parquet(path), path, chunk=7).collect()}
+    got = {r["cluster"]: r["mean_silhouette"] for r in SG.silhouette_exact(spark.read.parquet(path), block=7).collect()}
     pdf = pts.toPandas()
     x, c = pdf[FEATURES].to_numpy(), pdf["cluster"].to_numpy()
     d = np.sqrt(((x[:, None] - x[None]) ** 2).sum(-1))
@@ -199,3 +200,28 @@ def test_segments_are_a_fixed_point_on_stored_tables(spark, small_tables_dir):
     assert (means.index.to_numpy()[d.argmin(axis=1)] == seg["cluster"].to_numpy()).all()
     debt = means["debt_ratio"]
     assert debt.idxmax() == 2 and means.loc[0, "revenue"] >= means.loc[1, "revenue"]
+
+
+def test_company_types_do_not_depend_on_layout(spark):
+    points = planted_points(spark).withColumn("company_type", F.when(F.col("revenue") > 2, "Healthy").when(F.col("revenue") < -2, "Normal").otherwise("Risky"))
+    fill = spark.createDataFrame([tuple(0.0 for _ in FEATURES)], ", ".join(f"{f} double" for f in FEATURES))
+    found = []
+    for parts, shuffles in ((1, "8"), (5, "3")):
+        spark.conf.set("spark.sql.shuffle.partitions", shuffles)
+        model, _ = C.fit_company_type(points.repartition(parts), fill)
+        rows = model.model.transform(SG.assemble(points)).select("symbol", "prediction", "probability")
+        found.append(sorted((r.symbol, r.prediction, *r.probability) for r in rows.collect()))
+    spark.conf.set("spark.sql.shuffle.partitions", "8")
+    assert found[0] == found[1]
+
+
+def test_ties_go_to_the_lower_stable_id_and_rounds_must_settle(spark):
+    """The point at 0 is as far from either centre."""
+    rows = [(f"s{i}", *[x if f == "revenue" else 0.0 for f in FEATURES]) for i, x in enumerate([-2.0, -2.0, 0.0, 1.0, 3.0])]
+    points = spark.createDataFrame(rows, "symbol string, " + ", ".join(f"{f} double" for f in FEATURES))
+    at = FEATURES.index("revenue")
+    centers = [np.eye(len(FEATURES))[at] * x for x in (2.0, -2.0)]
+    cluster, _ = SG.nearest_center(centers)
+    assert [r.c for r in points.select(cluster.alias("c")).collect()] == [1, 1, 0, 0, 0]
+    with pytest.raises(RuntimeError):
+        SG.lloyd_refine(points, centers, max_rounds=1)

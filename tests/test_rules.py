@@ -118,3 +118,29 @@ def test_batch_score_clamps_and_never_null(spark):
     df = spark.createDataFrame([(10.0,), (-5.0,), (2.0,)], "z double")
     got = [r[0] for r in df.select(S.batch_score_from_z(F.col("z"))).collect()]
     assert got[0] == 100.0 and got[1] == 0.0 and got[2] == math.floor((40 + 30 * (2.0 - 1.81) / 1.18) * 100 + 0.5) / 100
+
+
+def test_dated_gaps_fill_from_earlier_then_later_rows(spark):
+    """Null dates come last; rows of one date are ordered by their texts."""
+    from finpanel.operators.dated import dated_ratios
+
+    rows = [
+        ("A", None, "9", None, None, None),
+        ("A", "2024-03-31", None, "5", None, None),
+        ("A", "2024-03-31", "7", None, None, None),
+        ("A", "2024-01-01", None, None, "3", None),
+    ]
+    raw = spark.createDataFrame(rows, "symbol string, date string, revenue string, profit string, assets string, liabilities string")
+    found = {(str(r.date), r.revenue, r.profit, r.assets, r.liabilities) for r in dated_ratios(raw).collect()}
+    assert found == {("2024-01-01", 7.0, 5.0, 3.0, None), ("2024-03-31", 7.0, 5.0, 3.0, None), ("None", 9.0, 5.0, 3.0, None)}
+
+
+def test_risk_migration_counts_every_pair_of_years(spark, small_tables_dir):
+    from finpanel.operators.panel import unscaled_panel
+    from finpanel.operators.scoring import risk_migration
+    from finpanel.sources import tables as T
+
+    panel = unscaled_panel(T.statement_lines(spark, small_tables_dir))
+    found = risk_migration(panel).toPandas()
+    assert found["companies"].sum() == panel.count() - panel.select("symbol").distinct().count()
+    assert (abs(found.groupby(["year", "from_level"])["share"].sum() - 1) < 1e-12).all()
