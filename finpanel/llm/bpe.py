@@ -16,6 +16,7 @@ from functools import lru_cache
 
 import ahocorasick
 import regex
+import tiktoken
 
 INFINITE = float("inf")
 # A word's last symbol differs from the same symbol inside a word in vocabularies
@@ -149,7 +150,7 @@ class Encoder:
 
     def __init__(self, definition: str):
         spec = json.loads(definition)
-        self.vocabulary = Vocabulary(spec["model"])
+        self._load(spec["model"])
         self.added = {t["content"]: t["id"] for t in spec["added_tokens"]}
         self.lower = spec["normalizer"] is not None
         pattern = spec["pre_tokenizer"]["pretokenizers"][0]["pattern"]["Regex"] if self.lower else WORDS
@@ -160,6 +161,9 @@ class Encoder:
         self._chunks: dict[str, tuple[int, ...]] = {}
         self._words: dict[str, tuple[int, ...]] = {}
 
+    def _load(self, model: dict) -> None:
+        self.vocabulary = Vocabulary(model)
+
     def _cut(self, text: str) -> list[str]:
         """Chunks of the text: words without white space where that is dropped, else
         words with the white space before them."""
@@ -257,6 +261,41 @@ class PrefixCounter(Encoder):
         return total, fits
 
 
+class MergingEncoder(Encoder):
+    """Gives the same ids by merging pairs in tiktoken, which takes less time for words not
+    seen before; for callers that need nothing but ids. A word's end is written as a byte
+    that UTF-8 never has, and joining it to the last symbol is the first merge."""
+
+    def _load(self, model: dict) -> None:
+        suffix = model.get("end_of_word_suffix") or ""
+        self.end = b"\xff" if suffix else b""
+        value = {c: b for b, c in enumerate(byte_symbols())}
+
+        def spelt(token: str) -> bytes:
+            ends = suffix and token.endswith(suffix) and len(token) > len(suffix)
+            return bytes([value[c] for c in (token[: -len(suffix)] if ends else token)]) + self.end * bool(ends)
+
+        order = [bytes([b]) for b in range(256)] + [bytes([b]) + self.end for b in range(256) if suffix]
+        order += [b"".join(map(spelt, m.split(" ") if isinstance(m, str) else m)) for m in model["merges"]]
+        self.merging = tiktoken.Encoding("merges", pat_str=r"\S+", mergeable_ranks={t: r for r, t in enumerate(order)}, special_tokens={})
+        ids = {spelt(t): i for t, i in model["vocab"].items()}
+        self.by_rank = [ids.get(t, -1) for t in order]
+
+    def _word(self, word: str) -> tuple[int, ...]:
+        ids = self._words.get(word)
+        if ids is None:
+            ranks, by_rank = self.merging._core_bpe.encode_single_piece(word.encode() + self.end), self.by_rank
+            ids = tuple([by_rank[r] for r in ranks])
+            remember(self._words, word, ids)
+        return ids
+
+
+@lru_cache(maxsize=4)
+def merging_encoder(definition: str) -> MergingEncoder:
+    """One merging encoder per process and tokenizer definition."""
+    return MergingEncoder(definition)
+
+
 @lru_cache(maxsize=4)
 def encoder(definition: str) -> Encoder:
     """One encoder per process and tokenizer definition."""

@@ -34,7 +34,7 @@ def cut_documents(docs: DataFrame, tokenizer: str, capacity: int, end_id: int =
     definition = broadcast_tokenizer(docs.sparkSession, tokenizer)
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = bpe.encoder(definition.value)
+        encoder = bpe.merging_encoder(definition.value)
         for batch in batches:
             rows = []
             for doc_id, text in zip(batch.column(0).to_pylist(), batch.column(1)):

@@ -41,8 +41,9 @@ def documents(spark, texts, first=0):
 
 
 @pytest.mark.parametrize("name", ["word_bpe_49k.json", "byte_bpe_50k.json"])
-def test_ids_equal_the_tokenizers_library(name):
-    library, own = Tokenizer.from_file(path(name)), bpe.Encoder(open(path(name), encoding="utf-8").read())
+@pytest.mark.parametrize("kind", [bpe.Encoder, bpe.MergingEncoder])
+def test_ids_equal_the_tokenizers_library(name, kind):
+    library, own = Tokenizer.from_file(path(name)), kind(open(path(name), encoding="utf-8").read())
     pick = random.Random(3)
     made = ["".join(pick.choice("aaabcdeinorst THE'sdlrm  \n09Àéß,.!!漢") for _ in range(pick.randint(1, 50))) for _ in range(2000)]
     for text in [t or "" for t in TEXTS] + made:
