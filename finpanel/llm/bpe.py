@@ -113,34 +113,29 @@ class Vocabulary:
             self._pairs[pair] = not self._merges_across(left, right)
         return self._pairs[pair]
 
-    def last_tokens(self, symbols: str) -> list[str]:
-        """For every prefix of a word, given as vocabulary symbols, its last token."""
+    def prefixes(self, symbols: str) -> tuple[list[str], list[int]]:
+        """For every prefix of a word, given as vocabulary symbols, its last token and its
+        number of tokens."""
         pairs, compatible = self._pairs, self.compatible
-        last = [""] * (len(symbols) + 1)
+        last, counts = [""] * (len(symbols) + 1), [0] * (len(symbols) + 1)
         for end, (size, token) in self.automaton.iter(symbols):
             end += 1
             if not last[end]:
                 before = last[end - size]
                 if not before or (known := pairs.get((before, token))) or known is None and compatible(before, token):
                     last[end] = token
-        return last
+                    counts[end] = counts[end - size] + 1
+        return last, counts
 
     def encode_word(self, symbols: str) -> list[str]:
         """The tokens of one word, by following the last tokens back from its end."""
-        last, tokens, end = self.last_tokens(symbols), [], len(symbols)
+        last, tokens, end = self.prefixes(symbols)[0], [], len(symbols)
         while end:
             tokens.append(token := last[end])
             end -= len(token)
         tokens.reverse()
         return tokens
 
-    def count_prefixes(self, symbols: str) -> list[int]:
-        """The number of tokens of every prefix of a word but the empty one."""
-        counts = [0]
-        for end, token in enumerate(self.last_tokens(symbols)[1:], 1):
-            counts.append(counts[end - len(token)] + 1)
-        return counts[1:]
-
 
 class Encoder:
     """Encodes whole texts as the tokenizer file describes: added tokens first, then
@@ -195,7 +190,7 @@ class Encoder:
         return ids
 
     def _chunk(self, chunk: str) -> tuple[int, ...]:
-        if chunk.isalpha():
+        if chunk.isalpha() or chunk[:1] == " " and chunk[1:].isalpha():
             return self._word(chunk)
         ids = self._joined([self._word(word) for word in self.words(chunk)])
         remember(self._chunks, chunk, ids)
@@ -234,7 +229,7 @@ class PrefixCounter(Encoder):
     byte-level vocabularies that keep white space. Counts restart with each piece."""
 
     def _value(self, symbols: str) -> tuple[int, ...]:
-        return tuple(self.vocabulary.count_prefixes(symbols))
+        return tuple(self.vocabulary.prefixes(symbols)[1][1:])
 
     def _joined(self, words: list[tuple[int, ...]]) -> tuple[int, ...]:
         counts: list[int] = []
