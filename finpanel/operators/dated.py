@@ -33,9 +33,8 @@ def _ratio(num: Column, den: Column) -> Column:
     return F.when(is_finite(value), value)
 
 
-def dated_ratios(raw: DataFrame) -> DataFrame:
-    """Six ratios per statement row, then every null numeric value filled from
-    the company's nearest earlier row, else its nearest later row.
+def _filled_statements(raw: DataFrame) -> DataFrame:
+    """Statement rows with six ratios and filled gaps, beside their raw texts.
 
     Row order within a company: date ascending with null dates last, then the
     raw revenue, profit, assets and liabilities texts ascending, nulls first.
@@ -69,37 +68,40 @@ def dated_ratios(raw: DataFrame) -> DataFrame:
         F.coalesce(F.last(c, ignorenulls=True).over(before), F.last(c, ignorenulls=True).over(after)).alias(c)
         for c in numeric
     ]
-    return typed.select("symbol", "date", *filled)
+    return typed.select("symbol", "date", *filled, *[f"_raw_{c}" for c in MONEY])
 
 
-def build_training_table(ratios: DataFrame, news_stats: DataFrame) -> DataFrame:
-    """Dated ratios with the company's news statistics and two rule labels on
-    the unscaled values (a null comparison counts as false)."""
-    df = ratios.join(news_stats, "symbol", "left")
+def dated_ratios(raw: DataFrame) -> DataFrame:
+    """Six ratios per statement row, then every null numeric value filled from
+    the company's nearest earlier row, else its nearest later row."""
+    return _filled_statements(raw).select("symbol", "date", *MONEY, *DATED_RATIOS)
+
 
-    def flag(cond: Column) -> Column:
-        return F.coalesce(cond, F.lit(False)).cast("int")
+def latest_dated_ratios(raw: DataFrame) -> DataFrame:
+    """Each company's last dated row of `dated_ratios`, or its last row if none is dated."""
+    place = F.struct(F.col("date").isNotNull().alias("dated"), "date", *[f"_raw_{c}" for c in MONEY])
+    last = F.max_by(F.struct("date", *MONEY, *DATED_RATIOS), place).alias("last")
+    return _filled_statements(raw).groupBy("symbol").agg(last).select("symbol", "last.*")
 
+
+def rule_labels() -> list[Column]:
+    """is_healthy and is_fraud by fixed thresholds; a null compares false."""
     healthy = (
         (F.col("current_ratio") > 1.5)
         & (F.col("debt_to_equity") < 2)
         & (F.col("return_on_assets") > 0.05)
         & (F.col("profit_margin") > 0.1)
     )
-    fraud = (
-        F.coalesce(F.col("profit_margin") > 0.5, F.lit(False))
-        | F.coalesce(F.col("asset_turnover") > 10, F.lit(False))
-        | F.coalesce(F.col("news_sentiment_score_std") > 2, F.lit(False))
-    )
-    return df.select(
-        "symbol",
-        "date",
-        *MONEY,
-        *DATED_RATIOS,
-        *NEWS_STATS,
-        flag(healthy).alias("is_healthy"),
-        flag(fraud).alias("is_fraud"),
-    )
+    signs = [F.col("profit_margin") > 0.5, F.col("asset_turnover") > 10, F.col("news_sentiment_score_std") > 2]
+    flags = {"is_healthy": F.coalesce(healthy, F.lit(False)), "is_fraud": F.coalesce(F.greatest(*signs), F.lit(False))}
+    return [flag.cast("int").alias(name) for name, flag in flags.items()]
+
+
+def build_training_table(ratios: DataFrame, news_stats: DataFrame) -> DataFrame:
+    """Dated ratios with the company's news statistics and two rule labels on
+    the unscaled values (a null comparison counts as false)."""
+    df = ratios.join(news_stats, "symbol", "left")
+    return df.select("symbol", "date", *MONEY, *DATED_RATIOS, *NEWS_STATS, *rule_labels())
 
 
 def column_stats(df: DataFrame, features: list[str]) -> DataFrame:
@@ -136,3 +138,9 @@ def standardize_features(training: DataFrame) -> DataFrame:
     stats = column_stats(training, TRAINING_FEATURES)
     z = apply_standardisation(training, stats, TRAINING_FEATURES)
     return z.select("symbol", "date", *TRAINING_FEATURES, "is_healthy", "is_fraud")
+
+
+def label_after_scaling(standardised: DataFrame) -> DataFrame:
+    """The same thresholds set on standardised features: they count standard deviations
+    from the mean, so labels mark companies that stand out from the others."""
+    return standardised.select("symbol", "date", *TRAINING_FEATURES, *rule_labels())

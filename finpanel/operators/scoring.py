@@ -209,12 +209,13 @@ def company_scores(display: DataFrame, names: DataFrame) -> DataFrame:
 BUCKETS = {"Low": "Low Risk", "Moderate": "Moderate Risk", "High": "High Risk"}
 
 
+def risk_bucket(level: Column) -> Column:
+    return F.create_map(*[F.lit(x) for pair in BUCKETS.items() for x in pair])[level]
+
+
 def risk_buckets(scores: DataFrame) -> DataFrame:
     """Each published score row tagged with its bucket."""
-    bucket = F.when(F.col("risk_level") == "Low", BUCKETS["Low"]).when(
-        F.col("risk_level") == "Moderate", BUCKETS["Moderate"]
-    ).when(F.col("risk_level") == "High", BUCKETS["High"])
-    return scores.select("symbol", "name", "health_score", "risk_level", bucket.alias("bucket"))
+    return scores.select("symbol", "name", "health_score", "risk_level", risk_bucket(F.col("risk_level")).alias("bucket"))
 
 
 def _level(value: Column, high: Column, moderate: Column) -> Column:
@@ -253,6 +254,40 @@ def risk_assessment(panel: DataFrame) -> DataFrame:
     )
 
 
+# What each part's level means for a reader.
+EXPLANATIONS = {
+    "debt": {
+        "High": "Company has very high debt levels, indicating significant financial risk",
+        "Moderate": "Company has elevated debt levels that should be monitored",
+        "Low": "Company maintains reasonable debt levels",
+    },
+    "liquidity": {
+        "High": "Company may face short-term liquidity challenges",
+        "Moderate": "Company has adequate but not strong liquidity",
+        "Low": "Company maintains strong liquidity position",
+    },
+    "profitability": {
+        "High": "Company is not generating positive returns on assets",
+        "Moderate": "Company's return on assets is below industry average",
+        "Low": "Company maintains strong profitability",
+    },
+}
+EXPLAINED_BY = {"debt": "debt_ratio", "liquidity": "current_ratio", "profitability": "roa"}
+
+
+def risk_explanations(assessment: DataFrame) -> DataFrame:
+    """Three rows per company of `risk_assessment`: the part, its level, the value behind it
+    and a sentence for readers."""
+
+    def entry(part: str) -> Column:
+        level = F.col(f"{part}_level")
+        sentences = F.create_map(*[F.lit(x) for pair in EXPLANATIONS[part].items() for x in pair])
+        value = F.col(EXPLAINED_BY[part])
+        return F.struct(F.lit(part).alias("part"), level.alias("level"), value.alias("value"), sentences[level].alias("explanation"))
+
+    return assessment.select("symbol", F.inline(F.array(*[entry(p) for p in EXPLANATIONS])))
+
+
 def risk_trends(panel: DataFrame) -> DataFrame:
     """Direction of leverage, liquidity and profitability from the first to the
     latest year, with the current overall level; one aggregate per company."""

@@ -86,5 +86,12 @@ JOBS = {
     "company_document": statements.company_document_from_tables,
     "statement_restatements": statements.statement_restatements_from_tables,
     "key_figures": extraction.key_figures_from_tables,
+    "risk_explanations": statements.risk_explanations_from_tables,
+    "peer_comparison": statements.peer_comparison_from_tables,
+    "ratio_anomalies": statements.ratio_anomalies_from_tables,
+    "export_company_scores": files.export_company_scores_from_tables,
+    "refresh_health_scores": extraction.refresh_health_scores_from_tables,
+    "label_after_scaling": models.label_after_scaling_from_tables,
+    "screen_health_fraud": models.screen_health_fraud_from_tables,
     "write_raw_tables": files.write_raw_tables_from_tables,
 }

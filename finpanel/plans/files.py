@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from finpanel.operators import panel as P
 from finpanel.operators import profiles as PR
+from finpanel.operators import scoring as S
 from finpanel.plans import models, statements
 from finpanel.session import claim_output_dir, work_dir
 from finpanel.sources import files as FL
@@ -57,6 +58,26 @@ def published_round_trip_from_tables(spark: SparkSession, tables_dir: str) -> Da
     return back
 
 
+def run_export_company_scores(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Export the company scores as CSV (`scores_csv`) and JSON (`scores_json`), and the
+    leaderboard as JSON with one folder for each risk group (`leaderboard`). Returns both
+    score exports as read back."""
+    out = claim_output_dir(spark, out_dir, "export_company_scores")
+    scores = statements.run_publish_company_scores(spark, tables_dir).scores
+    FL.write_exact_csv(scores, f"{out}/scores_csv")
+    scores.write.json(f"{out}/scores_json")
+    grouped = scores.withColumn("bucket", S.risk_bucket(F.col("risk_level")))
+    grouped.write.partitionBy("bucket").json(f"{out}/leaderboard")
+    from_csv = FL.read_exact_csv(spark, f"{out}/scores_csv", scores.schema)
+    from_json = FL.read_published(spark, f"{out}/scores_json", scores.schema)
+    return from_csv.select(F.lit("csv").alias("format"), "*").union(from_json.select(F.lit("json").alias("format"), "*"))
+
+
+def export_company_scores_from_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Company scores exported as CSV, JSON and a leaderboard by risk group, and read back."""
+    return run_export_company_scores(spark, tables_dir)
+
+
 def write_model_results_from_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Write the training table, cluster means, assignments (',0' layout) and a
     per-cluster text report with four decimals; returns the report lines."""

@@ -11,6 +11,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
+from pyspark.ml.classification import RandomForestClassificationModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -284,6 +285,12 @@ def standardize_features_from_tables(spark: SparkSession, tables_dir: str) -> Da
     return D.standardize_features(training_table(spark, tables_dir))
 
 
+def label_after_scaling_from_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The training table labelled on standardised features, written and read back."""
+    out = work_dir(spark, "label_after_scaling")
+    return materialise(spark, D.label_after_scaling(standardize_features_from_tables(spark, tables_dir)), f"{out}/training")
+
+
 def news_sentiment_by_risk_from_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
     """News coverage and mean sentiment per health risk level."""
     health = S.health_score(panel_of(spark, tables_dir))
@@ -305,6 +312,13 @@ class HealthRun:
     paths: dict
 
 
+def model_inputs(spark: SparkSession, rows: DataFrame, paths: dict) -> DataFrame:
+    """Rows with their features filled and scaled by the saved statistics, as a vector."""
+    filled = PR.impute_with(rows, spark.read.parquet(paths["fill"]), HEALTH_FEATURES)
+    scaled = D.apply_standardisation(filled, spark.read.parquet(paths["scale"]), HEALTH_FEATURES)
+    return SG.assemble(scaled, HEALTH_FEATURES)
+
+
 def run_health_fraud(spark: SparkSession, tables_dir: str, out_dir: str | None = None, seed: int = 42) -> HealthRun:
     """Training table -> mean-filled, standardised features -> for is_healthy
     and is_fraud a 20% holdout forest; writes the table, both models, both
@@ -313,11 +327,11 @@ def run_health_fraud(spark: SparkSession, tables_dir: str, out_dir: str | None =
     out = claim_output_dir(spark, out_dir, "train_health_fraud_models")
     training = materialise(spark, training_table(spark, tables_dir), f"{out}/training")
     feats = training.select(row_key().alias("_key"), *HEALTH_FEATURES, "is_healthy", "is_fraud")
-    feats = PR.impute_with(feats, PR.feature_means(feats, HEALTH_FEATURES), HEALTH_FEATURES)
-    feats = D.apply_standardisation(feats, D.column_stats(feats, HEALTH_FEATURES), HEALTH_FEATURES)
-    feats = materialise(spark, SG.assemble(feats, HEALTH_FEATURES), f"{out}/features")
+    paths = {"training": f"{out}/training", "fill": f"{out}/fill_means", "scale": f"{out}/feature_scale"}
+    fill = materialise(spark, PR.feature_means(feats, HEALTH_FEATURES), paths["fill"])
+    materialise(spark, D.column_stats(PR.impute_with(feats, fill, HEALTH_FEATURES), HEALTH_FEATURES), paths["scale"])
+    feats = materialise(spark, model_inputs(spark, feats, paths), f"{out}/features")
     reports = []
-    paths = {"training": f"{out}/training"}
     classes = ["0", "1"]
     for model_name, label in (("health", "is_healthy"), ("fraud", "is_fraud")):
         split = C.train_test_split(feats, "_key", 0.2, seed).withColumn("label", F.col(label).cast("double"))
@@ -341,6 +355,24 @@ def train_health_fraud_models_from_tables(spark: SparkSession, tables_dir: str)
     return run_health_fraud(spark, tables_dir).report
 
 
+def screen_companies(spark: SparkSession, rows: DataFrame, paths: dict) -> DataFrame:
+    """Score training-table rows with the saved health and fraud models."""
+    scored = model_inputs(spark, rows, paths)
+    for name, chance in (("health", "p_healthy"), ("fraud", "p_fraud")):
+        model = RandomForestClassificationModel.load(paths[name])
+        scored = model.transform(scored).withColumn(chance, C.probabilities(scored, ["0", "1"])[1])
+        scored = scored.drop("rawPrediction", "probability", "prediction")
+    return scored.select("symbol", "date", "is_healthy", "is_fraud", "p_healthy", "p_fraud")
+
+
+def screen_health_fraud_from_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each company's chance of being healthy and of fraud on its latest dated statement."""
+    run = run_health_fraud(spark, tables_dir)
+    latest = D.latest_dated_ratios(T.dated_statements(spark, tables_dir))
+    rows = D.build_training_table(latest, N.news_stats(T.news_items(spark, tables_dir)))
+    return screen_companies(spark, rows, run.paths)
+
+
 # ---- rule-based truth against rule-based prediction ----------------------------------------
 
 

@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from finpanel.operators import panel as P
+from finpanel.operators import peers as PE
 from finpanel.operators import reports as R
 from finpanel.operators import scoring as S
 from finpanel.operators import statements as ST
@@ -40,6 +41,13 @@ def write_panel(panel: DataFrame, path: str) -> None:
     panel.sortWithinPartitions("symbol", "year").write.mode("overwrite").parquet(path)
 
 
+def written_panel(spark: SparkSession, tables_dir: str, job: str) -> DataFrame:
+    """The panel as a table of its own, for jobs that read it several times."""
+    path = f"{work_dir(spark, job)}/panel"
+    write_panel(panel_of(spark, tables_dir), path)
+    return spark.read.parquet(path)
+
+
 @dataclass
 class LeaderboardRun:
     leaderboard: DataFrame
@@ -158,6 +166,21 @@ def risk_assessment_from_tables(spark: SparkSession, tables_dir: str) -> DataFra
     return S.risk_assessment(panel_of(spark, tables_dir))
 
 
+def risk_explanations_from_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each company's debt, liquidity and profitability risk with its value and a sentence."""
+    return S.risk_explanations(S.risk_assessment(panel_of(spark, tables_dir)))
+
+
+def peer_comparison_from_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each company's latest ratios beside the median and its rank in its industry."""
+    return PE.peer_comparison(written_panel(spark, tables_dir, "peer_comparison"), T.companies(spark, tables_dir))
+
+
+def ratio_anomalies_from_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Company ratios far outside what all companies show in the same fiscal year."""
+    return PE.ratio_anomalies(written_panel(spark, tables_dir, "ratio_anomalies"))
+
+
 def risk_trends_from_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
     """First-to-latest direction of leverage, liquidity and profitability."""
     return S.risk_trends(panel_of(spark, tables_dir))

@@ -261,6 +261,25 @@ def scan_prefixed_union(spark: SparkSession, folder: str) -> dict[str, DataFrame
 # ---- published documents --------------------------------------------------------------------
 
 
+# Text comes back as it was written: an empty text is quoted, a null is not, and reading has
+# a null marker that no text holds.
+EXACT_CSV = {
+    "header": True,
+    "escape": '"',
+    "ignoreLeadingWhiteSpace": False,
+    "ignoreTrailingWhiteSpace": False,
+    "lineSep": "\n",
+}
+
+
+def write_exact_csv(df: DataFrame, path: str) -> None:
+    df.write.options(**EXACT_CSV).csv(path)
+
+
+def read_exact_csv(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
+    return spark.read.schema(schema).options(**EXACT_CSV, multiLine=True, nullValue="\ue000null\ue000").csv(path)
+
+
 def path_exists(spark: SparkSession, path: str) -> bool:
     fs, jvm = _fs(spark, path)
     return bool(fs.exists(jvm.org.apache.hadoop.fs.Path(path)))
