@@ -28,21 +28,14 @@ def run_stream(argv: list[str]) -> None:
     parser.add_argument("source_dir")
     parser.add_argument("table_dir")
     parser.add_argument("checkpoint_dir")
-    parser.add_argument("--work", help="store for arrived rows (news statistics and panel streams)")
+    parser.add_argument("--work", help="folder for the reduced rows of all batches")
     parser.add_argument("--master", default=None)
     args = parser.parse_args(argv)
     spark = build_session(master=args.master)
-    paths = S.StreamPaths(args.source_dir, args.table_dir, args.checkpoint_dir)
-    store = args.work or f"{args.table_dir.rstrip('/')}_store"
-    if args.name == "ingest_news_stream":
-        S.ingest_news_stream(spark, paths)
-        S.read_article_table(spark, args.table_dir).show(20, truncate=False)
-    elif args.name == "news_stats_stream":
-        S.news_stats_stream(spark, paths, store)
-        S.read_news_stats(spark, args.table_dir).show(20, truncate=False)
-    else:
-        S.statement_panel_stream(spark, paths, store)
-        S.read_panel(spark, args.table_dir).show(20, truncate=False)
+    state = args.work or f"{args.table_dir.rstrip('/')}_state"
+    paths = S.StreamPaths(args.source_dir, state, args.table_dir, args.checkpoint_dir)
+    getattr(S, args.name)(spark, paths)
+    S.read_table(spark, paths.table).show(20, truncate=False)
 
 
 def main(argv: list[str] | None = None) -> None:

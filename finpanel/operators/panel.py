@@ -45,6 +45,11 @@ def company_year_amounts(lines: DataFrame) -> DataFrame:
         keyword_metric(F.col("metric")).alias("metric_name"),
         lenient_amount(F.col("value")).alias("amount"),
     )
+    return first_amounts(mapped)
+
+
+def first_amounts(mapped: DataFrame) -> DataFrame:
+    """`company_year_amounts` of lines that carry their metric_name and amount already."""
     aggs = [
         F.min_by("amount", F.when(F.col("metric_name") == m, F.col("line_no"))).alias(m)
         for m in AMOUNTS

@@ -10,6 +10,8 @@ symbol and a per-file window over the scan order for row positions.
 
 from __future__ import annotations
 
+from collections import Counter
+from concurrent.futures import ThreadPoolExecutor
 from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -18,6 +20,8 @@ from pyspark.sql import types as T
 
 from finpanel.schema import PANEL_COLUMNS, PANEL_METRICS
 
+# Files that the driver opens or renames at the same time.
+FILES_AT_ONCE = 32
 # Marker written for a null text value, so that null and empty text stay apart.
 NULL_MARKER = "\\N"
 
@@ -43,17 +47,19 @@ def rename_partition_files(spark: SparkSession, staged: str, out_dir: str, colum
     the number of files moved. Only metadata operations on the driver."""
     fs, jvm = _fs(spark, staged)
     fs.mkdirs(jvm.org.apache.hadoop.fs.Path(out_dir))
-    statuses = fs.globStatus(jvm.org.apache.hadoop.fs.Path(f"{staged}/{column}=*/part-*")) or []
-    moved = 0
-    for st in statuses:
-        src = st.getPath()
-        value = unquote(src.getParent().getName()[len(column) + 1 :])
+    sources = [st.getPath() for st in fs.globStatus(jvm.org.apache.hadoop.fs.Path(f"{staged}/{column}=*/part-*")) or []]
+    values = [unquote(src.getParent().getName()[len(column) + 1 :]) for src in sources]
+    repeated = [v for v, n in Counter(values).items() if n > 1]
+    if repeated:
+        raise OSError(f"{len(repeated)} values have several files, {repeated[0]} among them")
+
+    def move(src, value: str) -> None:
         target = f"{out_dir}/{name_of(value)}"
-        # Fails too if the target exists, as with two files for one value.
         if not fs.rename(src, jvm.org.apache.hadoop.fs.Path(target)):
             raise OSError(f"{src} could not be moved to {target}")
-        moved += 1
-    return moved
+
+    with ThreadPoolExecutor(FILES_AT_ONCE) as pool:
+        return len(list(pool.map(move, sources, values)))
 
 
 def write_per_company(df: DataFrame, staged: str, writer, drop: tuple[str, ...] = ("_order",)) -> None:
@@ -228,13 +234,20 @@ def _header_groups(spark: SparkSession, folder: str, pattern: str) -> dict[str,
     """Files matching `pattern` grouped by their header line (read with small
     file-system reads on the driver; only the first line of each file)."""
     fs, jvm = _fs(spark, folder)
+    paths = [st.getPath() for st in fs.globStatus(jvm.org.apache.hadoop.fs.Path(f"{folder}/{pattern}")) or []]
+
+    def header(path) -> str | None:
+        reader = jvm.java.io.BufferedReader(jvm.java.io.InputStreamReader(fs.open(path), "UTF-8"))
+        try:
+            return reader.readLine()
+        finally:
+            reader.close()
+
     groups: dict[str, list[str]] = {}
-    for st in fs.globStatus(jvm.org.apache.hadoop.fs.Path(f"{folder}/{pattern}")) or []:
-        stream = fs.open(st.getPath())
-        reader = jvm.java.io.BufferedReader(jvm.java.io.InputStreamReader(stream, "UTF-8"))
-        header = reader.readLine() or ""
-        reader.close()
-        groups.setdefault(header, []).append(st.getPath().toString())
+    with ThreadPoolExecutor(FILES_AT_ONCE) as pool:
+        for path, line in zip(paths, pool.map(header, paths)):
+            if line:
+                groups.setdefault(line, []).append(path.toString())
     return groups
 
 
@@ -249,10 +262,10 @@ def read_union_by_name(spark: SparkSession, folder: str, pattern: str) -> DataFr
 
 
 def scan_prefixed_union(spark: SparkSession, folder: str) -> dict[str, DataFrame | None]:
-    """The directory (`companies.csv`), every `financial_statements_*` file and
+    """The directory (`companies*.csv`), every `financial_statements_*` file and
     every `news_*` file of one raw folder, each kind unioned by column name."""
     return {
-        "companies": read_union_by_name(spark, folder, "companies.csv"),
+        "companies": read_union_by_name(spark, folder, "companies*.csv"),
         "statements": read_union_by_name(spark, folder, "financial_statements_*"),
         "news": read_union_by_name(spark, folder, "news_*"),
     }

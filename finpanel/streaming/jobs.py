@@ -1,146 +1,91 @@
 """Structured Streaming jobs: news ingestion, news statistics and the panel.
 
-Sources are folders of arriving Parquet files (`readStream`). Each job writes
-through `foreachBatch` into a folder per micro-batch (`batch=<id>`), written
-with overwrite: after a stop, Spark's checkpoint replays an uncommitted batch
-with the same id and the same files, so the replay replaces its own output
-and nothing is lost or counted twice. Readers resolve the per-batch folders
-into the current table.
-
-* Articles: each batch keeps its best copy per article_id; reading takes the
-  best over all batches (earliest crawl, then greater title, then summary), so
-  the result does not depend on arrival order or batch boundaries.
-* News statistics and the panel: each batch recomputes only the companies it
-  touched, from everything stored so far for them, so a late row changes its
-  company exactly as a batch rebuild would; reading takes each company's rows
-  from the last batch that touched it.
-
-No watermark is used, so no late row is ever dropped.
+Sources are folders of arriving Parquet files. Each micro-batch reduces its own rows
+(the best copy of each article, the first line of each company, metric and year) and
+adds them to the state; it never reads rows of earlier batches. At the end of a run the
+state is merged into a new version of the table, which holds one row per key.
+
+Merging the same reduced rows twice changes nothing, so a batch that is replayed after a
+stop is counted once, and the result depends neither on arrival order nor on batch
+boundaries. No watermark is used: no late row is dropped.
 """
 
 from __future__ import annotations
 
+import time
+from collections.abc import Callable
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from finpanel.operators.news import dedupe_articles, news_stats
-from finpanel.operators.panel import unscaled_panel
+from finpanel.operators.panel import first_amounts, panel_from_amounts
+from finpanel.operators.statements import dedupe_first_lines
 from finpanel.schema import NEWS_ITEMS, PANEL_COLUMNS, STATEMENT_LINES
+from finpanel.sources.files import path_exists
 
 
 @dataclass
 class StreamPaths:
     source: str  # folder the rows arrive in
-    table: str  # output table folder
+    state: str  # reduced rows of all batches
+    table: str  # merged table, one folder per version
     checkpoint: str  # streaming progress
 
 
-def _run(stream: DataFrame, handler, checkpoint: str, available_now: bool = True):
-    writer = stream.writeStream.foreachBatch(handler).option("checkpointLocation", checkpoint)
-    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="30 seconds")
-    query = writer.start()
-    if available_now:
-        query.awaitTermination()
-    return query
-
-
-def _source(spark: SparkSession, path: str, schema, max_files: int) -> DataFrame:
-    return spark.readStream.schema(schema).option("maxFilesPerTrigger", max_files).parquet(path)
-
-
-def _batch_dir(table: str, batch_id: int) -> str:
-    return f"{table}/batch={batch_id}"
-
-
-# Stored rows are bucketed by a hash of the symbol, so a micro-batch that
-# touches few companies reads only their buckets (partition pruning).
-BUCKETS = 64
+def best_articles(news: DataFrame) -> DataFrame:
+    return dedupe_articles(news).drop("published_at")
 
 
-def _bucket() -> F.Column:
-    return F.pmod(F.xxhash64("symbol"), F.lit(BUCKETS)).cast("int")
+def merged_stats(articles: DataFrame) -> DataFrame:
+    return news_stats(dedupe_articles(articles))
 
 
-def _store(df: DataFrame, table: str, batch_id: int) -> None:
-    df.withColumn("bucket", _bucket()).write.mode("overwrite").partitionBy("bucket").parquet(_batch_dir(table, batch_id))
+def merged_panel(first_lines: DataFrame) -> DataFrame:
+    return panel_from_amounts(first_amounts(first_lines)).select(*PANEL_COLUMNS)
 
 
-def _touched(spark: SparkSession, table: str, batch: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """The stored rows of the companies in `batch`, read from their buckets only,
-    and the touched symbols."""
-    touched = batch.select("symbol").distinct()
-    buckets = [r[0] for r in touched.select(_bucket().alias("b")).distinct().collect()]
-    stored = spark.read.parquet(table).where(F.col("bucket").isin(buckets))
-    return stored.join(touched, "symbol", "left_semi").drop("batch", "bucket"), touched
+def publish(spark: SparkSession, paths: StreamPaths, merge: Callable[[DataFrame], DataFrame]) -> None:
+    """Write the merged state as the newest version of the table."""
+    if path_exists(spark, paths.state):
+        merge(spark.read.parquet(paths.state)).write.parquet(f"{paths.table}/version={time.time_ns()}")
 
 
-# ---- articles -------------------------------------------------------------------------------
+def read_table(spark: SparkSession, table: str) -> DataFrame:
+    """The newest version of a published table."""
+    versions = spark.read.parquet(table)
+    newest = versions.agg(F.max("version")).first()[0]
+    return versions.where(F.col("version") == newest).drop("version")
 
 
-def ingest_news_stream(spark: SparkSession, paths: StreamPaths, max_files: int = 1, available_now: bool = True):
-    """Ingest arriving news rows into the article table."""
+def _run(spark: SparkSession, paths: StreamPaths, schema, reduce, merge, max_files: int, available_now: bool):
+    """Process what has arrived and publish the table; with `available_now` off, keep
+    running and leave publishing to the caller."""
+    stream = spark.readStream.schema(schema).option("maxFilesPerTrigger", max_files).parquet(paths.source)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        best = dedupe_articles(batch)
-        best.write.mode("overwrite").parquet(_batch_dir(paths.table, batch_id))
-
-    return _run(_source(spark, paths.source, NEWS_ITEMS, max_files), handle, paths.checkpoint, available_now)
-
-
-def read_article_table(spark: SparkSession, table: str) -> DataFrame:
-    """One row per article_id over all batches written so far."""
-    stored = spark.read.parquet(table).drop("batch", "bucket", "published_at")
-    return dedupe_articles(stored)
-
-
-# ---- news statistics ------------------------------------------------------------------------
-
-
-def news_stats_stream(spark: SparkSession, paths: StreamPaths, articles_table: str, max_files: int = 1, available_now: bool = True):
-    """Maintain per-company news statistics over deduplicated articles.
-
-    Each batch stores its articles (as the ingestion does) and recomputes the
-    statistics of the companies it touched over all their stored articles."""
-
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        _store(dedupe_articles(batch), articles_table, batch_id)
-        stored, _ = _touched(spark, articles_table, batch)
-        articles = dedupe_articles(stored.drop("published_at"))
-        stats = news_stats(articles).withColumn("batch_id", F.lit(batch_id).cast("long"))
-        stats.write.mode("overwrite").parquet(_batch_dir(paths.table, batch_id))
-
-    return _run(_source(spark, paths.source, NEWS_ITEMS, max_files), handle, paths.checkpoint, available_now)
-
-
-def latest_per_symbol(stored: DataFrame) -> DataFrame:
-    """Rows of each symbol from the last batch that wrote the symbol."""
-    last = F.max("batch_id").over(Window.partitionBy("symbol"))
-    return stored.withColumn("_last", last).where(F.col("batch_id") == F.col("_last")).drop("_last", "batch_id", "batch")
-
-
-def read_news_stats(spark: SparkSession, table: str) -> DataFrame:
-    return latest_per_symbol(spark.read.parquet(table))
-
-
-# ---- company-year panel ---------------------------------------------------------------------
-
+        reduce(batch).write.mode("append").parquet(paths.state)
+
+    writer = stream.writeStream.foreachBatch(handle).option("checkpointLocation", paths.checkpoint)
+    if not available_now:
+        return writer.trigger(processingTime="30 seconds").start()
+    query = writer.trigger(availableNow=True).start()
+    query.awaitTermination()
+    publish(spark, paths, merge)
+    return query
 
-def statement_panel_stream(spark: SparkSession, paths: StreamPaths, lines_table: str, max_files: int = 1, available_now: bool = True):
-    """Keep the company-year panel current from arriving statement lines.
 
-    Each batch stores its lines, then rebuilds the panel of the companies it
-    touched from all their stored lines (growth of later years included)."""
+def ingest_news_stream(spark: SparkSession, paths: StreamPaths, max_files: int = 1000, available_now: bool = True):
+    """Ingest arriving news rows into the article table, one row per article."""
+    return _run(spark, paths, NEWS_ITEMS, best_articles, dedupe_articles, max_files, available_now)
 
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        _store(batch, lines_table, batch_id)
-        lines, _ = _touched(spark, lines_table, batch)
-        panel = unscaled_panel(lines).withColumn("batch_id", F.lit(batch_id).cast("long"))
-        panel.write.mode("overwrite").parquet(_batch_dir(paths.table, batch_id))
 
-    return _run(_source(spark, paths.source, STATEMENT_LINES, max_files), handle, paths.checkpoint, available_now)
+def news_stats_stream(spark: SparkSession, paths: StreamPaths, max_files: int = 1000, available_now: bool = True):
+    """Maintain per-company news statistics in which each article counts once."""
+    return _run(spark, paths, NEWS_ITEMS, best_articles, merged_stats, max_files, available_now)
 
 
-def read_panel(spark: SparkSession, table: str) -> DataFrame:
-    return latest_per_symbol(spark.read.parquet(table)).select(*PANEL_COLUMNS)
+def statement_panel_stream(spark: SparkSession, paths: StreamPaths, max_files: int = 1000, available_now: bool = True):
+    """Keep the company-year panel current from arriving statement lines."""
+    return _run(spark, paths, STATEMENT_LINES, dedupe_first_lines, merged_panel, max_files, available_now)

@@ -8,6 +8,7 @@ import datetime
 import os
 import uuid
 
+import pytest
 from pyspark.sql import functions as F
 
 from finpanel.operators.panel import unscaled_panel
@@ -75,18 +76,22 @@ def land(df, folder, parts):
         df.where(p).coalesce(1).write.parquet(f"{folder}/part-{i}")
 
 
+def stream_paths(out, name):
+    return SJ.StreamPaths(f"{out}/landing/*", f"{out}/{name}-state", f"{out}/{name}-table", f"{out}/{name}")
+
+
 def test_panel_stream_equals_batch_after_restart(spark, small_tables_dir):
     out = scratch(spark)
     lines = T.statement_lines(spark, small_tables_dir)
-    paths = SJ.StreamPaths(f"{out}/landing/*", f"{out}/panel", f"{out}/ckpt")
+    paths = stream_paths(out, "ckpt")
     early = F.col("crawled_date") < F.lit("2024-07-01")
     land(lines, f"{out}/landing", [early])
-    SJ.statement_panel_stream(spark, paths, f"{out}/lines")
+    SJ.statement_panel_stream(spark, paths, max_files=1)
     os.makedirs(f"{out}/landing", exist_ok=True)
     lines.where(~early).coalesce(1).write.parquet(f"{out}/landing/part-9")
-    SJ.statement_panel_stream(spark, paths, f"{out}/lines")
+    SJ.statement_panel_stream(spark, paths, max_files=1)
     expected = unscaled_panel(lines).toPandas()
-    assert_same_rows(SJ.read_panel(spark, f"{out}/panel"), expected, rel=1e-12, abs_tol=1e-12)
+    assert_same_rows(SJ.read_table(spark, paths.table), expected, rel=1e-12, abs_tol=1e-12)
 
 
 def test_news_streams_equal_batch(spark, small_tables_dir):
@@ -94,14 +99,14 @@ def test_news_streams_equal_batch(spark, small_tables_dir):
     news = T.news_items(spark, small_tables_dir)
     early = F.col("crawled_date") < F.lit("2024-09-01")
     land(news, f"{out}/landing", [early, ~early])
-    paths = SJ.StreamPaths(f"{out}/landing/*", f"{out}/articles", f"{out}/ckpt")
-    SJ.ingest_news_stream(spark, paths)
-    articles = SJ.read_article_table(spark, f"{out}/articles")
+    paths = stream_paths(out, "articles")
+    SJ.ingest_news_stream(spark, paths, max_files=1)
+    articles = SJ.read_table(spark, paths.table)
     assert_same_rows(articles, dedupe_articles(news).toPandas())
-    stats_paths = SJ.StreamPaths(f"{out}/landing/*", f"{out}/stats", f"{out}/ckpt2")
-    SJ.news_stats_stream(spark, stats_paths, f"{out}/articles2")
+    stats_paths = stream_paths(out, "stats")
+    SJ.news_stats_stream(spark, stats_paths, max_files=1)
     expected = news_stats(dedupe_articles(news).drop("published_at")).toPandas()
-    assert_same_rows(SJ.read_news_stats(spark, f"{out}/stats"), expected, rel=1e-9, abs_tol=1e-12)
+    assert_same_rows(SJ.read_table(spark, stats_paths.table), expected, rel=1e-9, abs_tol=1e-12)
 
 
 def test_published_display_panel_reads_back_equal(spark, small_tables_dir):
@@ -118,16 +123,16 @@ def test_panel_stream_replays_uncommitted_batch_exactly_once(spark, small_tables
     lines = T.statement_lines(spark, small_tables_dir)
     early = F.col("crawled_date") < F.lit("2024-07-01")
     land(lines, f"{out}/landing", [early, ~early])
-    paths = SJ.StreamPaths(f"{out}/landing/*", f"{out}/panel", f"{out}/ckpt")
-    SJ.statement_panel_stream(spark, paths, f"{out}/lines")
+    paths = stream_paths(out, "ckpt")
+    SJ.statement_panel_stream(spark, paths, max_files=1)
     # A stop after the last batch wrote its output but before its commit was
     # recorded: the checkpoint (made by this test) loses its last commit marker.
     commits = sorted(int(f) for f in os.listdir(f"{out}/ckpt/commits") if f.isdigit())
     for name in (str(commits[-1]), f".{commits[-1]}.crc"):
         if os.path.exists(f"{out}/ckpt/commits/{name}"):
             os.remove(f"{out}/ckpt/commits/{name}")
-    SJ.statement_panel_stream(spark, paths, f"{out}/lines")
-    assert_same_rows(SJ.read_panel(spark, f"{out}/panel"), unscaled_panel(lines).toPandas(), rel=1e-12, abs_tol=1e-12)
+    SJ.statement_panel_stream(spark, paths, max_files=1)
+    assert_same_rows(SJ.read_table(spark, paths.table), unscaled_panel(lines).toPandas(), rel=1e-12, abs_tol=1e-12)
 
 
 def test_health_fraud_reports_agree_with_written_confusion(spark, small_tables_dir):
@@ -146,6 +151,40 @@ def test_health_fraud_reports_agree_with_written_confusion(spark, small_tables_d
                 assert int(rows.loc[c, "support"]) == int(cm[cm["true_class"] == c]["companies"].sum())
 
 
+def test_every_published_version_holds_a_key_once(spark, small_tables_dir):
+    out = scratch(spark)
+    T.news_items(spark, small_tables_dir).write.parquet(f"{out}/landing/a")
+    paths = stream_paths(out, "articles")
+    for _ in range(2):
+        SJ.ingest_news_stream(spark, paths)
+    versions = os.listdir(paths.table)
+    assert len(versions) == 2
+    for version in versions:
+        table = spark.read.parquet(f"{paths.table}/{version}")
+        assert table.groupBy("article_id").count().where("count > 1").isEmpty() and not table.isEmpty()
+
+
+def test_a_second_file_for_one_company_fails_the_write(spark):
+    out = scratch(spark)
+    for part in ("part-0", "part-1"):
+        os.makedirs(f"{out}/staged/_company=AB1", exist_ok=True)
+        open(f"{out}/staged/_company=AB1/{part}", "w").close()
+    with pytest.raises(OSError):
+        FL.rename_partition_files(spark, f"{out}/staged", f"{out}/files", "_company", lambda s: f"{s}.csv")
+
+
+def test_layouts_are_united_by_column_name(spark):
+    out = scratch(spark)
+    os.makedirs(out)
+    # Made-up files of one kind in two layouts, and an empty one.
+    files = {"news_a.csv": "symbol,title\nAB1,x\n", "news_b.csv": 'extra,title,symbol\n1,"y, z",CD2\n', "news_c.csv": ""}
+    for name, text in files.items():
+        with open(f"{out}/{name}", "w") as f:
+            f.write(text)
+    rows = FL.scan_prefixed_union(spark, out)["news"].collect()
+    assert {(r.symbol, r.title, r.extra) for r in rows} == {("AB1", "x", None), ("CD2", "y, z", "1")}
+
+
 def test_missing_published_folder_reads_empty(spark):
     schema = lines_df(spark).schema
     df = FL.read_published(spark, f"{scratch(spark)}/absent", schema)
