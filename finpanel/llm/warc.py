@@ -71,7 +71,7 @@ def write_archive(records: DataFrame, path: str) -> None:
         F.lit("WARC/1.1"),
         F.concat(F.lit("WARC-Type: "), "record_type"),
         F.concat(F.lit("WARC-Record-ID: "), named("record_id")),
-        F.date_format(F.current_timestamp(), "'WARC-Date: 'yyyy-MM-dd'T'HH:mm:ss'Z'"),
+        F.date_format(F.to_utc_timestamp(F.current_timestamp(), F.current_timezone()), "'WARC-Date: 'yyyy-MM-dd'T'HH:mm:ss'Z'"),
         F.concat(F.lit("WARC-Target-URI: "), F.regexp_replace("uri", r"\s", "%20")),
         F.concat(F.lit("WARC-Payload-Digest: sha1:"), "payload_digest"),
         F.when(~response, F.concat(F.lit(f"WARC-Profile: {REVISIT}\r\nWARC-Refers-To: "), named("refers_to"))),
