@@ -22,7 +22,6 @@ INFINITE = float("inf")
 # A word's last symbol differs from the same symbol inside a word in vocabularies
 # with word ends; it is written as a private-use character.
 WORD_END = 0xE000
-REMEMBERED = 1_000_000
 REMEMBERED_LENGTH = 64
 WORDS = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 SPACES = re.compile(r"\s\s")
@@ -30,10 +29,10 @@ SPACES = re.compile(r"\s\s")
 SEPARATORS = re.compile(r"[\x1c-\x1f]")
 
 
-def remember(memory: dict, key: str, value: tuple) -> None:
-    """Keep short keys; start afresh when the memory is full."""
+def remember(memory: dict, key: str, value: tuple, most: int) -> None:
+    """Keep short keys, `most` of them; start afresh when the memory is full."""
     if len(key) <= REMEMBERED_LENGTH:
-        if len(memory) >= REMEMBERED:
+        if len(memory) >= most:
             memory.clear()
         memory[key] = value
 
@@ -108,7 +107,7 @@ class Vocabulary:
         """Can `right` follow `left` in an encoding?"""
         pair = (left, right)
         if pair not in self._pairs:
-            if len(self._pairs) > 2_000_000:
+            if len(self._pairs) > 500_000:
                 self._pairs.clear()
             self._pairs[pair] = not self._merges_across(left, right)
         return self._pairs[pair]
@@ -143,6 +142,8 @@ class Encoder:
     space into chunks whose ids don't depend on their surroundings; recent chunks
     and words are remembered."""
 
+    remembered = 250_000
+
     def __init__(self, definition: str):
         spec = json.loads(definition)
         self._load(spec["model"])
@@ -152,7 +153,6 @@ class Encoder:
         self.words = regex.compile(pattern).findall
         self.special = regex.compile("(" + "|".join(map(regex.escape, self.added)) + ")") if self.added else None
         self.bytes = byte_symbols()
-        self.names = {i: t for t, i in (spec["model"]["vocab"] | self.added).items()}
         self._chunks: dict[str, tuple[int, ...]] = {}
         self._words: dict[str, tuple[int, ...]] = {}
 
@@ -186,14 +186,14 @@ class Encoder:
             if self.vocabulary.suffix:
                 symbols = symbols[:-1] + chr(WORD_END + ord(symbols[-1]))
             ids = self._value(symbols)
-            remember(self._words, word, ids)
+            remember(self._words, word, ids, self.remembered)
         return ids
 
     def _chunk(self, chunk: str) -> tuple[int, ...]:
         if chunk.isalpha() or chunk[:1] == " " and chunk[1:].isalpha():
             return self._word(chunk)
         ids = self._joined([self._word(word) for word in self.words(chunk)])
-        remember(self._chunks, chunk, ids)
+        remember(self._chunks, chunk, ids, self.remembered)
         return ids
 
     def pieces(self, text: str | None) -> list[tuple[int, ...]]:
@@ -213,21 +213,34 @@ class Encoder:
     def encode(self, text: str | None) -> list[int]:
         return [i for piece in self.pieces(text) for i in piece]
 
+
+class Decoder:
+    """Turns ids back into text: the tokens' names joined by spaces, for vocabularies
+    without a decoder; the bytes they stand for otherwise. Holds names only, as decoding
+    tasks share an executor's memory with encoding ones."""
+
+    def __init__(self, definition: str):
+        spec = json.loads(definition)
+        self.spaced = spec["normalizer"] is not None
+        self.tokens = {i: t for t, i in spec["model"]["vocab"].items()}
+        if not self.spaced:
+            value = {c: b for b, c in enumerate(byte_symbols())}
+            self.tokens = {i: bytes([value[c] for c in t]) for i, t in self.tokens.items() if value.keys() >= set(t)}
+        self.tokens |= {t["id"]: t["content"] if self.spaced else t["content"].encode() for t in spec["added_tokens"]}
+
     def decode(self, ids: list[int]) -> str:
-        """The tokens' names joined by spaces, for vocabularies without a decoder;
-        the bytes they stand for otherwise."""
-        if self.lower:
-            return " ".join([self.names[i] for i in ids])
-        value = {c: b for b, c in enumerate(self.bytes)}
-        added = {i: t for t, i in self.added.items()}
-        parts = [added[i].encode() if i in added else bytes(value[c] for c in self.names[i]) for i in ids]
-        return b"".join(parts).decode("utf-8", "replace")
+        tokens = self.tokens
+        if self.spaced:
+            return " ".join([tokens[i] for i in ids])
+        return b"".join([tokens[i] for i in ids]).decode("utf-8", "replace")
 
 
 class PrefixCounter(Encoder):
     """Keeps, in place of ids, the exact token count at every byte of the text, for
     byte-level vocabularies that keep white space. Counts restart with each piece."""
 
+    remembered = 1_000_000
+
     def _value(self, symbols: str) -> tuple[int, ...]:
         return tuple(self.vocabulary.prefixes(symbols)[1][1:])
 
@@ -261,6 +274,8 @@ class MergingEncoder(Encoder):
     seen before; for callers that need nothing but ids. A word's end is written as a byte
     that UTF-8 never has, and joining it to the last symbol is the first merge."""
 
+    remembered = 1_000_000
+
     def _load(self, model: dict) -> None:
         suffix = model.get("end_of_word_suffix") or ""
         self.end = b"\xff" if suffix else b""
@@ -281,7 +296,7 @@ class MergingEncoder(Encoder):
         if ids is None:
             ranks, by_rank = self.merging._core_bpe.encode_single_piece(word.encode() + self.end), self.by_rank
             ids = tuple([by_rank[r] for r in ranks])
-            remember(self._words, word, ids)
+            remember(self._words, word, ids, self.remembered)
         return ids
 
 
@@ -297,6 +312,12 @@ def encoder(definition: str) -> Encoder:
     return Encoder(definition)
 
 
+@lru_cache(maxsize=4)
+def decoder(definition: str) -> Decoder:
+    """One decoder per process and tokenizer definition."""
+    return Decoder(definition)
+
+
 @lru_cache(maxsize=2)
 def prefix_counter(definition: str) -> PrefixCounter:
     """One counter per process and tokenizer definition."""

@@ -30,9 +30,9 @@ def encode_texts(docs: DataFrame, tokenizer: str, text: str = "text", ids: str =
     def encode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         encoder = bpe.encoder(definition.value)
         for texts in batches:
-            rows = [encoder.encode(t.as_py()) for t in texts]
+            rows = [np.fromiter(chain.from_iterable(encoder.pieces(t.as_py())), "i4") for t in texts]
             ends = np.fromiter(accumulate(map(len, rows), initial=0), "i4")
-            yield pa.ListArray.from_arrays(ends, np.fromiter(chain.from_iterable(rows), "i4", ends[-1]))
+            yield pa.ListArray.from_arrays(ends, np.concatenate([np.empty(0, "i4"), *rows]))
 
     return docs.withColumn(ids, encode(F.col(text)))
 
@@ -43,10 +43,10 @@ def decode_ids(docs: DataFrame, tokenizer: str, ids: str = "token_ids", text: st
 
     @F.arrow_udf("string")
     def decode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        encoder = bpe.encoder(definition.value)
+        decoder = bpe.decoder(definition.value)
         for rows in batches:
             values = (row.values.to_numpy(zero_copy_only=False).tolist() if row.is_valid else [] for row in rows)
-            yield pa.array([encoder.decode(v) for v in values], pa.string())
+            yield pa.array((decoder.decode(v) for v in values), pa.string())
 
     return docs.withColumn(text, decode(F.col(ids)))
 

@@ -43,13 +43,14 @@ def documents(spark, texts, first=0):
 @pytest.mark.parametrize("name", ["word_bpe_49k.json", "byte_bpe_50k.json"])
 @pytest.mark.parametrize("kind", [bpe.Encoder, bpe.MergingEncoder])
 def test_ids_equal_the_tokenizers_library(name, kind):
-    library, own = Tokenizer.from_file(path(name)), kind(open(path(name), encoding="utf-8").read())
+    definition = open(path(name), encoding="utf-8").read()
+    library, own, decoder = Tokenizer.from_file(path(name)), kind(definition), bpe.Decoder(definition)
     pick = random.Random(3)
     made = ["".join(pick.choice("aaabcdeinorst THE'sdlrm  \n09Àéß,.!!漢") for _ in range(pick.randint(1, 50))) for _ in range(2000)]
     for text in [t or "" for t in TEXTS] + made:
         ids = library.encode(text, add_special_tokens=False).ids
         assert own.encode(text) == ids, text[:60]
-        assert own.decode(ids) == library.decode(ids, skip_special_tokens=False)
+        assert decoder.decode(ids) == library.decode(ids, skip_special_tokens=False)
 
 
 def test_encode_and_decode_columns(spark):
