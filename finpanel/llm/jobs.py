@@ -77,9 +77,8 @@ def packed_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def encoded_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Token counts of all documents, with digests of their ids and of the decoded text."""
-    path = tokenizer("word_bpe_49k.json")
-    ids = tokens.encode_texts(table(spark, tables_dir, "documents").select("doc_id", "text"), path)
-    decoded = tokens.decode_ids(ids.drop("text"), path)
+    docs = table(spark, tables_dir, "documents").select("doc_id", "text")
+    decoded = tokens.encode_and_decode(docs, tokenizer("word_bpe_49k.json"))
     return decoded.select(
         "doc_id",
         F.size("token_ids").cast("long").alias("n_tokens"),

@@ -21,6 +21,12 @@ def broadcast_tokenizer(spark: SparkSession, path: str):
     return spark.sparkContext.broadcast(Path(path).read_text(encoding="utf-8"))
 
 
+def id_lists(encoder: bpe.Encoder, texts: pa.Array) -> pa.ListArray:
+    rows = [np.fromiter(chain.from_iterable(encoder.pieces(t.as_py())), "i4") for t in texts]
+    ends = np.fromiter(accumulate(map(len, rows), initial=0), "i4")
+    return pa.ListArray.from_arrays(ends, np.concatenate([np.empty(0, "i4"), *rows]))
+
+
 def encode_texts(docs: DataFrame, tokenizer: str, text: str = "text", ids: str = "token_ids") -> DataFrame:
     """Add the token ids of `text`. Special strings inside a text become their tokens;
     none are added. A null text has no ids."""
@@ -30,9 +36,7 @@ def encode_texts(docs: DataFrame, tokenizer: str, text: str = "text", ids: str =
     def encode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         encoder = bpe.encoder(definition.value)
         for texts in batches:
-            rows = [np.fromiter(chain.from_iterable(encoder.pieces(t.as_py())), "i4") for t in texts]
-            ends = np.fromiter(accumulate(map(len, rows), initial=0), "i4")
-            yield pa.ListArray.from_arrays(ends, np.concatenate([np.empty(0, "i4"), *rows]))
+            yield id_lists(encoder, texts)
 
     return docs.withColumn(ids, encode(F.col(text)))
 
@@ -51,6 +55,23 @@ def decode_ids(docs: DataFrame, tokenizer: str, ids: str = "token_ids", text: st
     return docs.withColumn(text, decode(F.col(ids)))
 
 
+def encode_and_decode(docs: DataFrame, tokenizer: str) -> DataFrame:
+    """Replace `text` by its `token_ids` and the text `decoded` from them, in one Python
+    step: two would hold two workers and their batches in memory for each task."""
+    definition = broadcast_tokenizer(docs.sparkSession, tokenizer)
+    others = [c for c in docs.columns if c != "text"]
+
+    @F.arrow_udf("struct<token_ids: array<int>, decoded: string>")
+    def both(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        encoder, decoder = bpe.encoder(definition.value), bpe.decoder(definition.value)
+        for texts in batches:
+            ids = id_lists(encoder, texts)
+            decoded = pa.array((decoder.decode(row.as_py()) for row in ids), pa.string())
+            yield pa.StructArray.from_arrays([ids, decoded], ["token_ids", "decoded"])
+
+    return docs.select(*others, both("text").alias("_both")).select(*others, "_both.*")
+
+
 def count_tokens(docs: DataFrame, tokenizer: str, limit: int, text: str = "text") -> DataFrame:
     """Add `n_tokens`, the exact token count of `text`, and `limit_bytes`, how many of its
     first UTF-8 bytes fit into `limit` tokens. Null counts as an empty text: 0 and 0."""
