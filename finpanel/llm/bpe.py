@@ -274,7 +274,7 @@ class MergingEncoder(Encoder):
     seen before; for callers that need nothing but ids. A word's end is written as a byte
     that UTF-8 never has, and joining it to the last symbol is the first merge."""
 
-    remembered = 1_000_000
+    remembered = 500_000
 
     def _load(self, model: dict) -> None:
         suffix = model.get("end_of_word_suffix") or ""

@@ -71,8 +71,10 @@ def document_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def packed_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Where each document's tokens go in training sequences of 2,048 tokens."""
-    return packing.pack_documents(table(spark, tables_dir, "documents"), tokenizer("word_bpe_49k.json"), CAPACITY)
+    """Where each document's tokens go in training sequences of 2,048 tokens, with a checksum
+    of the ids that are placed there."""
+    packed = packing.pack_documents(table(spark, tables_dir, "documents"), tokenizer("word_bpe_49k.json"), CAPACITY)
+    return packed.select("doc_id", "piece", "start", "length", "ids_crc32", "sequence_id", "offset")
 
 
 def encoded_documents(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -8,47 +8,64 @@ the histogram of lengths only, which has at most `capacity` entries at any input
 from __future__ import annotations
 
 import zlib
+from array import array
 from bisect import bisect_left, insort
 from collections import Counter
 from collections.abc import Iterator
 from itertools import chain
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType
 
 from finpanel.llm import bpe
 from finpanel.llm.tables import stored
 from finpanel.llm.tokens import broadcast_tokenizer
 
 ROWS_IN_A_GROUP = 50_000
+IDS_IN_A_BATCH = 500_000
 
 
-def cut_documents(docs: DataFrame, tokenizer: str, capacity: int, end_id: int = 0, with_ids: bool = True) -> DataFrame:
+def cut_documents(docs: DataFrame, tokenizer: str, capacity: int, end_id: int = 0) -> DataFrame:
     """The ids of each document (doc_id, text), closed by `end_id`, cut into pieces of
-    `capacity` ids: doc_id, piece, start, length, token_ids, ids_crc32 (of the ids as
-    little-endian 32-bit numbers). A null text is empty: one piece of the closing id.
-    Without `with_ids`, token_ids is null."""
+    `capacity` ids: doc_id, piece, start, length, token_ids. A null text is empty: one piece
+    of the closing id."""
     definition = broadcast_tokenizer(docs.sparkSession, tokenizer)
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = bpe.merging_encoder(definition.value)
+        rows: list[tuple[int | None, int, int, int]] = []
+        held = array("i")
+
+        def found() -> pa.RecordBatch:
+            doc_ids, pieces, starts, lengths = list(zip(*rows)) or [[]] * 4
+            ends = pa.array(np.cumsum([0, *lengths], dtype="i4"))
+            token_ids = pa.ListArray.from_arrays(ends, pa.array(np.array(held, "i4")))
+            columns = [pa.array(doc_ids, pa.int64()), pa.array(pieces, pa.int32()), pa.array(starts, pa.int64()), pa.array(lengths, pa.int64())]
+            return pa.record_batch([*columns, token_ids], names=["doc_id", "piece", "start", "length", "token_ids"])
+
         for batch in batches:
-            rows = []
             for doc_id, text in zip(batch.column(0).to_pylist(), batch.column(1)):
-                ids = np.fromiter(chain(chain.from_iterable(encoder.pieces(text.as_py())), [end_id]), "<u4")
-                for k, start in enumerate(range(0, len(ids), capacity)):
-                    piece = ids[start : start + capacity]
-                    rows.append((doc_id, k, start, len(piece), piece.view("i4") if with_ids else None, zlib.crc32(piece.tobytes())))
-            columns = list(zip(*rows)) or [[]] * 6
-            kinds = (pa.int64(), pa.int32(), pa.int64(), pa.int64(), pa.list_(pa.int32()), pa.int64())
-            names = ["doc_id", "piece", "start", "length", "token_ids", "ids_crc32"]
-            yield pa.record_batch([pa.array(c, k) for c, k in zip(columns, kinds)], names=names)
+                before = len(held)
+                held.extend(chain.from_iterable(encoder.pieces(text.as_py())))
+                held.append(end_id)
+                size = len(held) - before
+                rows += [(doc_id, k, start, min(capacity, size - start)) for k, start in enumerate(range(0, size, capacity))]
+                if len(held) >= IDS_IN_A_BATCH:
+                    yield found()
+                    rows, held = [], array("i")
+        yield found()
+
+    return docs.select("doc_id", "text").mapInArrow(cut, "doc_id long, piece int, start long, length long, token_ids array<int>")
+
 
-    schema = "doc_id long, piece int, start long, length long, token_ids array<int>, ids_crc32 long"
-    return docs.select("doc_id", "text").mapInArrow(cut, schema)
+@F.arrow_udf(LongType())
+def ids_checksum(token_ids: pa.Array) -> pa.Array:
+    """The CRC-32 of each row's ids as little-endian 32-bit numbers."""
+    ids, ends = token_ids.values.to_numpy().astype("<i4", copy=False), token_ids.offsets.to_numpy()
+    return pa.array([zlib.crc32(ids[a:b]) for a, b in zip(ends[:-1], ends[1:])], pa.int64())
 
 
 def best_configuration(lengths: np.ndarray, values: np.ndarray, most: np.ndarray, capacity: int) -> Counter:
@@ -138,9 +155,10 @@ def placements(plan: list[tuple[dict[int, int], int]]) -> dict[int, np.ndarray]:
     return {length: np.array(r, "i8") for length, r in rows.items()}
 
 
-def pack(pieces: DataFrame, capacity: int) -> DataFrame:
+def pack(pieces: DataFrame, capacity: int, added: dict[str, Column] | None = None) -> DataFrame:
     """Add `sequence_id` and `offset` to pieces (doc_id, piece, length up to `capacity`):
-    few sequences of at most `capacity` tokens, each filled from 0 without gaps.
+    few sequences of at most `capacity` tokens, each filled from 0 without gaps. Arrow
+    functions of a piece that are `added` run in the same Python workers as the placing.
 
     `pieces` is read more than once and should be a stored table. Pieces are ranked among
     those of equal length in groups of bounded size, so one frequent length is spread
@@ -157,24 +175,26 @@ def pack(pieces: DataFrame, capacity: int) -> DataFrame:
     order = Window.partitionBy("length", "_group").orderBy("doc_id", "piece")
     ranked = keyed.withColumn("_rank", F.row_number().over(order) - 1).join(sizes, ["length", "_group"])
 
-    @F.pandas_udf("sequence_id long, offset long")
-    def place(lengths: pd.Series, ranks: pd.Series) -> pd.DataFrame:
+    @F.arrow_udf("sequence_id long, offset long")
+    def place(lengths: pa.Array, ranks: pa.Array) -> pa.Array:
         out = np.empty((len(lengths), 2), "i8")
-        length, rank = lengths.to_numpy(), ranks.to_numpy()
+        length, rank = lengths.to_numpy(zero_copy_only=False), ranks.to_numpy(zero_copy_only=False)
         for n in np.unique(length):
             rows, at = plan.value[int(n)], np.flatnonzero(length == n)
             row = rows[np.searchsorted(rows[:, 0], rank[at], side="right") - 1]
             nth = rank[at] - row[:, 0]
             out[at, 0] = row[:, 1] + nth // row[:, 2]
             out[at, 1] = row[:, 3] + nth % row[:, 2] * n
-        return pd.DataFrame({"sequence_id": out[:, 0], "offset": out[:, 1]})
+        return pa.StructArray.from_arrays([pa.array(out[:, 0]), pa.array(out[:, 1])], ["sequence_id", "offset"])
 
-    placed = ranked.withColumn("_place", place("length", F.col("_rank") + F.col("_before")))
-    return placed.select(*pieces.columns, "_place.sequence_id", "_place.offset")
+    added = added or {}
+    placed = ranked.withColumns({"_place": place("length", F.col("_rank") + F.col("_before")), **added})
+    return placed.select(*pieces.columns, *added, "_place.sequence_id", "_place.offset")
 
 
 def pack_documents(docs: DataFrame, tokenizer: str, capacity: int = 2048) -> DataFrame:
     """Pack whole documents (doc_id, text) into few sequences of `capacity` tokens; only
-    longer documents are cut. One row per piece: where it comes from, where it goes and
-    its checksum. An empty table gives no rows; other columns are ignored."""
-    return pack(stored(cut_documents(docs, tokenizer, capacity, with_ids=False).drop("token_ids"), "pieces"), capacity)
+    longer documents are cut. One row per piece: where it comes from, its token ids, where
+    they go and their checksum. An empty table gives no rows; other columns are ignored."""
+    pieces = stored(cut_documents(docs, tokenizer, capacity), "pieces")
+    return pack(pieces, capacity, {"ids_crc32": ids_checksum("token_ids")})

@@ -80,6 +80,7 @@ def test_packing_is_gapless_and_whole(spark):
     for r in rows:
         ids = [*library.encode(TEXTS[r.doc_id] or "", add_special_tokens=False).ids, 0][r.start : r.start + 256]
         assert (r.length, r.ids_crc32) == (len(ids), zlib.crc32(np.array(ids, "<u4").tobytes()))
+        assert r.token_ids == ids
         places.setdefault(r.sequence_id, []).append((r.offset, r.length))
     for held in places.values():
         at = 0
@@ -192,4 +193,5 @@ def test_pipeline_stages_keep_the_columns(spark, small_tables_dir):
     for _, stage in corpus_pipeline.STAGES[:-1]:
         kept = stage(spark, odd, small_tables_dir)
         assert kept.columns == docs.columns and 0 < kept.count() <= 52
-    assert corpus_pipeline.run(spark, small_tables_dir).count() > 0
+    packed = corpus_pipeline.run(spark, small_tables_dir)
+    assert packed.count() > 0 and packed.where("size(token_ids) = length").count() == packed.count()
