@@ -116,11 +116,12 @@ def document_fingerprints(spark: SparkSession, tables_dir: str) -> DataFrame:
     from the next document, and how alike the document is to the edited text and to the
     next document."""
     docs = table(spark, tables_dir, "documents").select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
-    docs = sketch.with_next(sketch.fingerprint_documents(docs), {"next_text": "text", "next_sketch": "sketch"})
+    # Sketches are larger than texts: the next one is made again rather than sent along.
+    docs = sketch.fingerprint_documents(sketch.with_next(docs, {"next_text": "text"}))
     size = F.length("text")
     cut = F.floor(size / 4).cast("int")
     edited = F.concat(F.substring("text", F.lit(1), size - cut), F.substring("next_text", F.lit(1), cut))
-    docs = docs.select("doc_id", size.cast("long").alias("n_chars"), "sketch", "next_sketch", edited.alias("edited"))
+    docs = docs.select("doc_id", size.cast("long").alias("n_chars"), "sketch", sketch.sketch(F.col("next_text")).alias("next_sketch"), edited.alias("edited"))
     docs = docs.withColumn("edited_sketch", sketch.sketch(F.col("edited")))
     return docs.select(
         "doc_id",

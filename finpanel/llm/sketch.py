@@ -1,7 +1,8 @@
-"""Document fingerprints: every word-shingle hash below a fixed fraction of the range.
+"""Document fingerprints: the hashes of all word shingles.
 
-Two such sketches of very unequal documents can be compared and merged, because the
-same hashes are kept in both. Only DataFrame functions are used.
+Two such sketches of very unequal documents can be compared and merged. None is left
+out: a text of few words has few shingles, and a sample of a long document's hashes would
+often miss them. Only DataFrame functions are used.
 """
 
 from __future__ import annotations
@@ -12,7 +13,6 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 HASH_BITS = 48
-KEPT = 8  # one hash in so many
 SHINGLE = 5
 DOCUMENTS_IN_A_RANGE = 500
 
@@ -23,9 +23,8 @@ def bound(value: Column, body) -> Column:
 
 
 def sketch(text: Column) -> Column:
-    """The sorted distinct hashes of the text's five-word shingles that are below the kept
-    fraction, or the smallest one where none is. Shorter texts are one shingle; no
-    words give no hashes. Case doesn't count."""
+    """The sorted distinct hashes of the text's five-word shingles. Shorter texts are one
+    shingle; no words give no hashes. Case doesn't count."""
     words = F.filter(F.split(F.lower(F.coalesce(text, F.lit(""))), r"\s+"), lambda w: w != "")
     mask = F.lit((1 << HASH_BITS) - 1)
 
@@ -33,13 +32,9 @@ def sketch(text: Column) -> Column:
         starts = F.sequence(F.lit(1), F.greatest(F.size(hashed) - (SHINGLE - 1), F.lit(1)))
         return F.transform(starts, lambda i: F.xxhash64(*[F.get(hashed, i + (k - 1)) for k in range(SHINGLE)]).bitwiseAND(mask))
 
-    def lowest(hashes: Column) -> Column:
-        low = F.array_sort(F.array_distinct(F.filter(hashes, lambda h: h < (1 << HASH_BITS) // KEPT)))
-        return F.when(F.size(low) > 0, low).otherwise(F.array(F.array_min(hashes)))
-
     hashed = F.transform(words, lambda w: F.xxhash64(w))
     empty = F.array().cast("array<bigint>")
-    return bound(hashed, lambda h: F.when(F.size(h) == 0, empty).otherwise(bound(shingles(h), lambda s: bound(s, lowest))))
+    return bound(hashed, lambda h: F.when(F.size(h) == 0, empty).otherwise(F.sort_array(F.array_distinct(shingles(h)))))
 
 
 def containment(a: Column, b: Column) -> Column:

@@ -148,7 +148,22 @@ def test_sketches_and_next_documents(spark):
     pair = spark.createDataFrame([(" ".join(words), " ".join(words[:1000]))], "a string, b string")
     both = pair.select(sketch.sketch(F.col("a")).alias("a"), sketch.sketch(F.col("b")).alias("b"))
     assert both.select(sketch.containment(F.col("a"), F.col("b"))).first()[0] == 1.0
-    assert 400 < len(both.first().a) < 600
+    assert len(both.first().a) == 3996
+
+
+def test_sketches_of_short_texts(spark):
+    """Texts of 5 to 50 words beside a long one that holds them, and with their last quarter changed."""
+    words = [f"w{i}" for i in range(3000)]
+    rows = []
+    for n in range(5, 51):
+        text, kept = words[n * 50 : n * 51], n - n // 4
+        rows.append((n, " ".join(words), " ".join(text), " ".join(text[:kept] + [f"x{i}" for i in range(n - kept)])))
+    found = spark.createDataFrame(rows, "n int, long string, text string, edited string")
+    found = found.select("n", *[sketch.sketch(F.col(c)).alias(c) for c in ("long", "text", "edited")])
+    found = found.select("n", *[sketch.containment(F.col("text"), F.col(c)).alias(c) for c in ("long", "edited")])
+    for r in found.collect():
+        assert r.long == 1.0
+        assert r.edited == pytest.approx(max(0, r.n - r.n // 4 - 4) / (r.n - 4))
 
 
 def test_next_document_over_many_ranges(spark, monkeypatch):
