@@ -68,75 +68,92 @@ def ids_checksum(token_ids: pa.Array) -> pa.Array:
     return pa.array([zlib.crc32(ids[a:b]) for a, b in zip(ends[:-1], ends[1:])], pa.int64())
 
 
-def best_configuration(lengths: np.ndarray, values: np.ndarray, most: np.ndarray, capacity: int) -> Counter:
-    """Knapsack: the lengths of most total value that fit into `capacity`, none used more
-    often than it occurs as far as the programme over fill levels can tell."""
-    best, pick = np.zeros(capacity + 1), np.full(capacity + 1, -1)
-    reach = np.searchsorted(lengths, np.arange(capacity + 1), side="right")
-    for level in range(1, capacity + 1):
-        if n := reach[level]:
-            gain = best[level - lengths[:n]] + values[:n]
-            k = int(gain.argmax())
-            best[level], pick[level] = gain[k], k
-    chosen: Counter = Counter()
-    level = capacity
-    while level > 0 and pick[level] >= 0:
-        chosen[int(pick[level])] += 1
-        level -= int(lengths[pick[level]])
-    return Counter({k: min(n, int(most[k])) for k, n in chosen.items()})
-
-
-def solve(histogram: dict[int, int], capacity: int, rounds: int = 250, share: float = 0.9) -> list[tuple[dict[int, int], int]]:
+def best_configuration(lengths: np.ndarray, most: np.ndarray, capacity: int) -> Counter:
+    """Knapsack: the longest length, and the lengths that fill most of the room beside it,
+    longer ones first, none more than `most` times. `lengths` fall."""
+    # Bit r of fills[k] is set if lengths from k on can fill exactly r.
+    within, fills = (1 << (capacity + 1)) - 1, [1]
+    for length, n in zip(lengths[::-1].tolist(), most[::-1].tolist()):
+        fill, step = fills[-1], 1
+        n = min(int(n), capacity // length)
+        while n > 0:
+            step = min(step, n)
+            fill |= fill << (length * step) & within
+            n, step = n - step, 2 * step
+        fills.append(fill)
+    fills.reverse()
+    chosen = Counter({0: 1})
+    room = capacity - int(lengths[0])
+    room = (fills[0] & ((1 << (room + 1)) - 1)).bit_length() - 1
+    for k, length in enumerate(lengths.tolist()):
+        n = int(most[k]) - chosen[k]
+        while n > 0 and room >= length and any(fills[k + 1] >> (room - length * m) & 1 for m in range(1, min(n, room // length) + 1)):
+            chosen[k] += 1
+            room, n = room - length, n - 1
+        if not room:
+            break
+    return +chosen
+
+
+def solve(histogram: dict[int, int], capacity: int) -> list[tuple[dict[int, int], int]]:
     """Configurations {length: times} and how often each is used; together they hold every
     length exactly as often as the histogram does.
 
-    Multiplicative weights: a length is worth more the less of it is covered yet. Each
-    round prices a configuration by the knapsack and raises its use until one of its
-    lengths is covered once more. The fractional uses, scaled to cover everything
-    once, are rounded down and leave some of every length; that goes where it fits best.
+    Each round fills a sequence by the knapsack, from the longest lengths that still have
+    demand, and uses it until the demand of one of them is met. So there are no more
+    rounds than lengths, and each length is covered once. Fractional uses are rounded
+    down; what that leaves goes where it fits best. Where lengths occur a few times only,
+    rounding can cost more than fitting all of them so; the plan of fewer sequences counts.
     """
-    lengths = np.array(sorted(histogram))
+    lengths = np.array(sorted(histogram, reverse=True))
     left = np.array([histogram[int(n)] for n in lengths])
-    if not len(lengths):
-        return []
-    demand, covered = left.astype("f8"), np.zeros(len(lengths))
-    uses: Counter = Counter()
-    for _ in range(rounds):
-        weights = np.exp(-(covered - covered.min())) * lengths
-        chosen = best_configuration(lengths, weights, left, capacity)
+    demand = left.astype("f8")
+    plan = []
+    while len(open_ := np.flatnonzero(demand > 1e-6)):
+        chosen = best_configuration(lengths[open_], np.ceil(demand[open_]), capacity)
+        chosen = {int(open_[k]): n for k, n in chosen.items()}
         use = min(demand[k] / n for k, n in chosen.items())
-        uses[tuple(sorted(chosen.items()))] += use
         for k, n in chosen.items():
-            covered[k] += use * n / demand[k]
-    scale = max(covered.mean(), 1e-9)
-    spare = np.ceil(left * (1 - share))
-    plan = []
-    for chosen, use in uses.most_common():
-        times = min(int(use / scale), *(int(left[k] - spare[k]) // n for k, n in chosen))
+            demand[k] -= use * n
+        times = min(int(use + 1e-6), *(int(left[k]) // n for k, n in chosen.items()))
         if times > 0:
-            plan.append(({int(lengths[k]): n for k, n in chosen}, times))
-            for k, n in chosen:
+            plan.append(({int(lengths[k]): n for k, n in chosen.items()}, times))
+            for k, n in chosen.items():
                 left[k] -= times * n
-    return plan + best_fit(dict(zip(lengths.tolist(), left.tolist())), capacity)
+    plan += best_fit(dict(zip(lengths.tolist(), left.tolist())), capacity)
+    return min(plan, best_fit(histogram, capacity), key=lambda found: sum(times for _, times in found))
 
 
 def best_fit(histogram: dict[int, int], capacity: int) -> list[tuple[dict[int, int], int]]:
-    """Longest first, each into the fullest sequence that still has room for it."""
-    rooms: list[int] = []
-    held: dict[int, list[Counter]] = {}
+    """Longest first, each into the fullest sequence that still has room for it. Sequences
+    that hold the same are counted, not listed, so work grows with the number of lengths."""
+    open_: list[tuple[int, int]] = []
+    held: list[tuple[dict[int, int], int]] = []
+
+    def put(room: int, chosen: dict[int, int], times: int) -> None:
+        if times:
+            insort(open_, (room, len(held)))
+            held.append((chosen, times))
+
     for length in sorted(histogram, reverse=True):
-        for _ in range(histogram[length]):
-            k = bisect_left(rooms, length)
-            if k < len(rooms):
-                room = rooms.pop(k)
-                chosen = held[room].pop()
+        n = histogram[length]
+        while n:
+            k = bisect_left(open_, (length, 0))
+            if k < len(open_):
+                room, place = open_.pop(k)
+                chosen, times = held[place]
+                held[place] = (chosen, 0)
             else:
-                room, chosen = capacity, Counter()
-            chosen[length] += 1
-            insort(rooms, room - length)
-            held.setdefault(room - length, []).append(chosen)
-    same = Counter(tuple(sorted(c.items())) for group in held.values() for c in group)
-    return [(dict(chosen), times) for chosen, times in same.items()]
+                room, chosen, times = capacity, {}, n
+            each = room // length
+            full = min(times, n // each)
+            rest = n - full * each if full < times and n - full * each < each else 0
+            put(room - each * length, chosen | {length: each}, full)
+            put(room - rest * length, chosen | {length: rest}, int(rest > 0))
+            if chosen:
+                put(room, chosen, times - full - (rest > 0))
+            n -= full * each + rest
+    return [(chosen, times) for chosen, times in held if times]
 
 
 def placements(plan: list[tuple[dict[int, int], int]]) -> dict[int, np.ndarray]:

@@ -104,6 +104,21 @@ def test_plan_uses_few_sequences():
     assert sum(times for _, times in plan) <= 1.02 * sum(k * n for k, n in histogram.items()) / 512 + 1
 
 
+def test_plan_leaves_only_what_rounding_leaves(monkeypatch):
+    pick, fit, given = random.Random(6), packing.best_fit, []
+    histogram = {n: pick.randint(1, 40) * 10**7 for n in pick.sample(range(1, 513), 200)}
+
+    def counted(lengths, capacity):
+        given.append(sum(lengths.values()))
+        assert given[-1] < 0.01 * sum(histogram.values()) or lengths == histogram
+        return fit(lengths, capacity)
+
+    monkeypatch.setattr(packing, "best_fit", counted)
+    plan = packing.solve(histogram, 512)
+    assert min(given) < 0.01 * sum(histogram.values())
+    assert {k: sum(c.get(k, 0) * times for c, times in plan) for k in histogram} == histogram
+
+
 def brute_components(values, near):
     root = list(range(len(values)))
     for _ in values:
