@@ -135,6 +135,10 @@ def document_fingerprints(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def document_shards(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The shard of every document, in shards of at most 64 MiB of text."""
-    docs = table(spark, tables_dir, "documents").select("doc_id", F.octet_length("text").cast("long").alias("n_bytes"))
-    return sharding.assign_shards(docs, ["doc_id"], "n_bytes", SHARD_BYTES)
+    """Write all documents in shards of at most 64 MiB of text, and read back which is where."""
+    path = work_dir(spark, "shards")
+    docs = table(spark, tables_dir, "documents").withColumn("n_bytes", F.octet_length("text").cast("long"))
+    sharded = sharding.assign_shards(docs, ["doc_id"], "n_bytes", SHARD_BYTES)
+    sharding.write_shards(sharded, path)
+    written = spark.read.schema(sharded.schema).parquet(path)
+    return written.select("doc_id", "n_bytes", F.expr("substring(shard, 2)").alias("shard"), "shard_bytes")

@@ -3,7 +3,7 @@
 import numpy as np
 from pyspark.sql import functions as F
 
-from finpanel.llm import embeddings, sharding, warc
+from finpanel.llm import embeddings, jobs, sharding, warc
 from finpanel.llm.tables import components
 from finpanel.session import work_dir
 
@@ -65,6 +65,14 @@ def test_shards_fit_and_only_large_ones_are_split(spark):
     assert sharding.assign_shards(rows.limit(0), ["id"], "size", 10).count() == 0
 
 
+def test_shards_hold_whole_documents(spark, small_tables_dir):
+    docs = spark.read.parquet(f"{small_tables_dir}/documents.parquet")
+    found = jobs.document_shards(spark, small_tables_dir)
+    assert found.count() == docs.count() and all("/shard=p" in f for f in found.inputFiles())
+    written = spark.read.parquet(*found.inputFiles()).select(docs.columns)
+    assert written.exceptAll(docs).isEmpty() and docs.exceptAll(written).isEmpty()
+
+
 def test_components_of_chains_and_stars(spark):
     links = [(i, i + 1) for i in range(100, 140)] + [(7, i) for i in range(200, 260)] + [(5, 5)]
     found = {r.node: r.root for r in components(spark, spark.createDataFrame(links, "a long, b long")).collect()}
