@@ -11,7 +11,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from finpanel.llm import embeddings, packing, quality, sharding, simhash, sketch, tokens, toxicity, warc
+from finpanel.llm import centroids, embeddings, licenses, packing, quality, runs, sharding, simhash, sketch, tokens, toxicity, warc
 from finpanel.session import work_dir
 from finpanel.sources.tables import table_path
 
@@ -19,6 +19,7 @@ CAPACITY = 2048
 GOOD_FROM = 0.3
 TOXIC_FROM = 0.7
 SHARD_BYTES = 64 * 1024 * 1024
+LICENSE_PHRASES = {"under the mit license": "mit", "apache license version 2": "apache-2", "cc by nc": "cc-by-nc"}
 
 
 def tokenizer(name: str) -> str:
@@ -142,3 +143,51 @@ def document_shards(spark: SparkSession, tables_dir: str) -> DataFrame:
     sharding.write_shards(sharded, path)
     written = spark.read.schema(sharded.schema).parquet(path)
     return written.select("doc_id", "n_bytes", F.expr("substring(shard, 2)").alias("shard"), "shard_bytes")
+
+
+def clustered_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The cluster of every embedding among 40, its squared distance to the centroid, and the
+    sums of these distances over its cluster and over all."""
+    found = centroids.cluster_vectors(table(spark, tables_dir, "embeddings"), k=40, rounds=5)
+    inertia = found.centroids.agg(F.sum("cluster_inertia")).first()[0] or 0
+    digest = F.sha2(F.array_join("centroid", ","), 256).alias("centroid_sha256")
+    # One row per cluster: as small as the parameter k says.
+    each = F.broadcast(found.centroids.select("cluster", "cluster_inertia", F.lit(inertia).cast("long").alias("inertia"), digest))
+    return found.assigned.join(each, "cluster").select("vec_id", "cluster", "distance", "cluster_inertia", "inertia", "centroid_sha256")
+
+
+def run_report(docs: DataFrame) -> DataFrame:
+    """For each document (doc_id, text) the number of its periodic runs, the longest of them,
+    and digests of all runs and of the text without what they repeat."""
+    found = runs.periodic_runs(docs, least=12)
+    longest = F.array_max(F.transform("runs", lambda r: F.struct(r["length"].alias("length"), (-r["start"]).alias("start"), (-r["period"]).alias("period"))))
+    lines = F.transform("runs", lambda r: F.concat(F.concat_ws(",", r["start"], r["length"], r["period"]), F.lit("\n")))
+    found = found.withColumns({"_longest": longest, "_lines": F.array_join(lines, "")})
+    return found.select(
+        "doc_id",
+        F.size("runs").cast("long").alias("n_runs"),
+        (-F.col("_longest.start")).alias("start"),
+        F.col("_longest.length").alias("length"),
+        (-F.col("_longest.period")).alias("period"),
+        F.expr("1000 * _longest.length div -_longest.period").alias("exponent_milli"),
+        F.sha2("_lines", 256).alias("runs_sha256"),
+        F.sha2("collapsed", 256).alias("collapsed_sha256"),
+    )
+
+
+def document_licenses(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The licences that each document names, and where three common phrases stand. The score
+    is the confidence of the most telling find."""
+    found = licenses.scan_licenses(table(spark, tables_dir, "documents"), phrases=LICENSE_PHRASES)
+    fixed = F.filter("finds", lambda f: f["fixed"])
+    named = lambda finds: F.array_join(F.array_sort(F.array_distinct(F.transform(finds, lambda f: f["label"]))), ",")
+    return found.select(
+        "doc_id",
+        "n_words",
+        F.size(fixed).cast("long").alias("n_base"),
+        F.array_min(F.transform(fixed, lambda f: f["start"])).alias("first_word"),
+        F.array_max(F.transform(fixed, lambda f: f["start"])).alias("last_word"),
+        named(fixed).alias("base_labels"),
+        named(F.col("finds")).alias("labels"),
+        F.coalesce(F.array_max(F.transform("finds", lambda f: f["confidence"])), F.lit(0.0)).alias("score"),
+    )
