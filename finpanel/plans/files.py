@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import logging
+from dataclasses import dataclass
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -13,22 +16,58 @@ from finpanel.session import claim_output_dir, work_dir
 from finpanel.sources import files as FL
 from finpanel.sources import tables as T
 
+log = logging.getLogger(__name__)
+
 
 def statement_files_round_trip_from_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Write one statement CSV per company and read the folder back."""
     out = work_dir(spark, "statement_files_round_trip")
-    FL.write_statement_files(spark, T.statement_lines(spark, tables_dir), f"{out}/files", f"{out}/staged")
+    FL.write_statement_files(T.statement_lines(spark, tables_dir), f"{out}/files")
     return FL.read_statement_files(spark, f"{out}/files")
 
 
+@dataclass
+class FolderRun:
+    """`report`: one row per statement file, `out_dir`: the folder of the panel files."""
+
+    report: DataFrame
+    out_dir: str
+
+
+def run_process_statement_folder(spark: SparkSession, folder: str, out_dir: str | None = None) -> FolderRun:
+    """Turn a folder of `financial_data_<symbol>.csv` files into panel files.
+
+    Every company whose file can be read gets `unscaled/<symbol>.csv` (metrics by year) and
+    `scaled/processed_<symbol>.csv` (their z-scores). The report (symbol, status, reason,
+    lines, years) names the others, with the first reason that applies: the file is `empty`,
+    lacks a column (`no_year`), is `unreadable`, or has no label that names a metric
+    (`no_metric`). It is written as `report`.
+    """
+    out = claim_output_dir(spark, out_dir, "process_statement_folder")
+    scan = FL.scan_statement_files(spark, folder)
+    panel = models.materialise(spark, P.unscaled_panel(scan.rows), f"{out}/panel")
+    FL.write_metric_matrices(panel, f"{out}/unscaled")
+    FL.write_scaled_matrices(PR.company_zscores(panel), f"{out}/scaled", "processed_")
+    years = panel.groupBy("symbol").agg(F.count_distinct("year").alias("_years"))
+    files = scan.files.join(years, "symbol", "left")
+    reason = F.coalesce("reason", F.when(F.col("_years").isNull(), "no_metric"))
+    files = files.withColumn("reason", reason).withColumn("status", F.when(F.col("reason").isNull(), "processed").otherwise("failed"))
+    done = F.col("reason").isNull()
+    report = files.select("symbol", "status", "reason", *[F.when(done, F.col(c)).otherwise(0).alias(n) for c, n in (("lines", "lines"), ("_years", "years"))])
+    report = models.materialise(spark, report, f"{out}/report")
+    counts = report.agg(F.count_if(F.col("status") == "processed").alias("processed"), F.count("*").alias("total")).first()
+    log.info("processed %d of %d statement files", counts.processed, counts.total)
+    return FolderRun(report, out)
+
+
 def metric_matrix_round_trip_from_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Write the panel as per-company metric-by-year matrices (and the
     per-company z-scores as scaled matrices beside them) and read the unscaled
     folder back."""
     out = work_dir(spark, "metric_matrix_round_trip")
     panel = models.materialise(spark, statements.panel_of(spark, tables_dir), f"{out}/panel")
-    FL.write_metric_matrices(spark, panel, f"{out}/matrices", f"{out}/staged")
-    FL.write_scaled_matrices(spark, PR.company_zscores(panel), f"{out}/scaled", f"{out}/staged_scaled")
+    FL.write_metric_matrices(panel, f"{out}/matrices")
+    FL.write_scaled_matrices(PR.company_zscores(panel), f"{out}/scaled")
     return FL.read_metric_matrices(spark, f"{out}/matrices")
 
 
@@ -114,16 +153,13 @@ def run_write_raw_tables(spark: SparkSession, tables_dir: str, out_dir: str | No
     out = claim_output_dir(spark, out_dir, "write_raw_tables")
     listing = L.parse_company_listing(T.listing_responses(spark, tables_dir)).drop("fetched_at")
     listing.write.mode("overwrite").option("header", True).option("escape", '"').option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False).csv(f"{out}/all_companies")
-    counts = []
-    news = T.news_items(spark, tables_dir).select("*", F.col("article_id").alias("_order"))
-    counts.append(("news", FL.write_csv_per_company(spark, news, f"{out}/news", f"{out}/staged_news", "news_")))
-    lines = T.statement_lines(spark, tables_dir).select(
-        "symbol", "metric", "year", "value", "crawled_date", F.col("line_no").alias("_order")
-    )
-    counts.append(("statements", FL.write_csv_per_company(spark, lines, f"{out}/statements", f"{out}/staged_lines", "financial_data_")))
-    profiles = X.extract_business_profiles(T.fetched_pages(spark, tables_dir)).select("*", F.col("page_id").alias("_order"))
-    counts.append(("profiles", FL.write_csv_per_company(spark, profiles, f"{out}/profiles", f"{out}/staged_profiles", "business_")))
-    return spark.createDataFrame(counts, "kind string, files long")
+    FL.write_csv_per_company(T.news_items(spark, tables_dir).withColumn("_order", F.col("article_id")), f"{out}/news", "news_")
+    FL.write_statement_files(T.statement_lines(spark, tables_dir), f"{out}/statements")
+    profiles = X.extract_business_profiles(T.fetched_pages(spark, tables_dir))
+    FL.write_csv_per_company(profiles.withColumn("_order", F.col("page_id")), f"{out}/profiles", "business_")
+    listed = lambda kind: spark.read.format("binaryFile").load(f"{out}/{kind}").select(F.lit(kind).alias("kind"))
+    written = listed("news").union(listed("statements")).union(listed("profiles"))
+    return written.groupBy("kind").agg(F.count("*").alias("files"))
 
 
 def write_raw_tables_from_tables(spark: SparkSession, tables_dir: str) -> DataFrame:

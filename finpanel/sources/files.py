@@ -1,33 +1,23 @@
 """File layouts: per-company statement CSVs, metric-by-year matrices, the
 cluster assignment CSV, published CSV / JSON documents and raw-folder scans.
 
-Per-company files are written by Spark itself (`partitionBy` on a copy of
-the symbol, sorted within each task so one writer streams each company's rows
-in order), then each part file is renamed to the company's file name with the
-Hadoop FileSystem API. Reading back uses the file name (`_metadata`) for the
-symbol and a per-file window over the scan order for row positions.
+Files named after companies are written by `named_files`. Reading back takes the symbol
+from the file name, and columns by the names in each file's header.
 """
 
 from __future__ import annotations
 
-from collections import Counter
-from concurrent.futures import ThreadPoolExecutor
-from urllib.parse import unquote
-
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from finpanel.schema import PANEL_COLUMNS, PANEL_METRICS
+from finpanel.sources.csv_files import EXACT, FolderScan, column_names, csv_line, decoded, read_csv_by_name, scan_csv_folder
+from finpanel.sources.named_files import write_named_files
 
-# Files that the driver opens or renames at the same time.
-FILES_AT_ONCE = 32
-# Marker written for a null text value, so that null and empty text stay apart.
-NULL_MARKER = "\\N"
-
+STATEMENT_FILES = "financial_data_"
 STATEMENT_FILE_SCHEMA = T.StructType(
     [
-        T.StructField("symbol", T.StringType()),
         T.StructField("metric", T.StringType()),
         T.StructField("year", T.IntegerType()),
         T.StructField("value", T.StringType()),
@@ -42,87 +32,44 @@ def _fs(spark: SparkSession, path: str):
     return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), jvm
 
 
-def rename_partition_files(spark: SparkSession, staged: str, out_dir: str, column: str, name_of) -> int:
-    """Move `<staged>/<column>=<v>/part-*` to `<out_dir>/<name_of(v)>`; returns
-    the number of files moved. Only metadata operations on the driver."""
-    fs, jvm = _fs(spark, staged)
-    fs.mkdirs(jvm.org.apache.hadoop.fs.Path(out_dir))
-    sources = [st.getPath() for st in fs.globStatus(jvm.org.apache.hadoop.fs.Path(f"{staged}/{column}=*/part-*")) or []]
-    values = [unquote(src.getParent().getName()[len(column) + 1 :]) for src in sources]
-    repeated = [v for v, n in Counter(values).items() if n > 1]
-    if repeated:
-        raise OSError(f"{len(repeated)} values have several files, {repeated[0]} among them")
-
-    def move(src, value: str) -> None:
-        target = f"{out_dir}/{name_of(value)}"
-        if not fs.rename(src, jvm.org.apache.hadoop.fs.Path(target)):
-            raise OSError(f"{src} could not be moved to {target}")
-
-    with ThreadPoolExecutor(FILES_AT_ONCE) as pool:
-        return len(list(pool.map(move, sources, values)))
+# ---- one CSV per company --------------------------------------------------------------------
 
 
-def write_per_company(df: DataFrame, staged: str, writer, drop: tuple[str, ...] = ("_order",)) -> None:
-    """One file per symbol: each symbol goes to one task, rows sorted by `_order`."""
-    laid = df.withColumn("_company", F.col("symbol")).repartition("_company").sortWithinPartitions("_company", "_order")
-    writer(laid.drop(*drop).write.mode("overwrite").partitionBy("_company"), staged)
-
-
-# ---- statement files ------------------------------------------------------------------------
+def write_csv_per_company(df: DataFrame, out_dir: str, prefix: str) -> None:
+    """Any table with `symbol` and `_order` as `<prefix><symbol>.csv` files, one
+    per company, rows in `_order`, header included."""
+    columns = [c for c in df.columns if c != "_order"]
+    name = F.concat(F.lit(prefix), F.coalesce("symbol", F.lit("")), F.lit(".csv"))
+    header = F.lit(",".join(columns))
+    lines = df.select(name.alias("file"), F.col("_order").alias("order"), header.alias("header"), csv_line(columns).alias("line"))
+    write_named_files(lines, out_dir)
 
 
-def write_statement_files(spark: SparkSession, lines: DataFrame, out_dir: str, staged: str) -> int:
+def write_statement_files(lines: DataFrame, out_dir: str) -> None:
     """Write statement lines as `financial_data_<symbol>.csv`, one per company,
     header symbol, metric, year, value, crawled_date, rows in line_no order."""
-    df = lines.select(
-        "symbol", "metric", "year", "value", "crawled_date", F.col("line_no").alias("_order")
-    )
-    write_per_company(
-        df,
-        staged,
-        lambda w, p: w.option("header", True).option("escape", '"').option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False).option("nullValue", NULL_MARKER).csv(p),
-    )
-    return rename_partition_files(spark, staged, out_dir, "_company", lambda s: f"financial_data_{s}.csv")
-
-
-def write_csv_per_company(spark: SparkSession, df: DataFrame, out_dir: str, staged: str, prefix: str) -> int:
-    """Any table with `symbol` and `_order` as `<prefix><symbol>.csv` files, one
-    per company, rows in `_order`, header included."""
-    write_per_company(
-        df,
-        staged,
-        lambda w, p: w.option("header", True).option("escape", '"').option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False).option("nullValue", NULL_MARKER).csv(p),
-    )
-    return rename_partition_files(spark, staged, out_dir, "_company", lambda s: f"{prefix}{s}.csv")
+    ordered = lines.select("symbol", "metric", "year", "value", "crawled_date", F.col("line_no").alias("_order"))
+    write_csv_per_company(ordered, out_dir, STATEMENT_FILES)
 
 
-def row_positions(df: DataFrame, file_col: str = "_file") -> Column:
-    """0-based position of each row within its file, from the scan order (a
-    file is read by one task, in order)."""
-    w = Window.partitionBy(file_col).orderBy("_scan")
-    return (F.row_number().over(w) - 1).cast("long")
+def company_of(file: Column, prefix: str = STATEMENT_FILES) -> Column:
+    """The symbol in a file name."""
+    return F.regexp_extract(file, rf"^{prefix}(.*)\.csv$", 1)
 
 
 def read_statement_files(spark: SparkSession, folder: str) -> DataFrame:
     """Read `financial_data_<symbol>.csv` files: symbol from the file name,
     line_no = row position in its file."""
-    raw = (
-        spark.read.schema(STATEMENT_FILE_SCHEMA)
-        .option("header", True)
-        .option("escape", '"').option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
-        .option("multiLine", True)
-        .option("nullValue", NULL_MARKER)
-        .option("pathGlobFilter", "financial_data_*.csv")
-        .csv(folder)
-    )
-    df = raw.select(
-        "*",
-        F.col("_metadata.file_name").alias("_file"),
-        F.monotonically_increasing_id().alias("_scan"),
-    )
-    df = df.withColumn("line_no", row_positions(df))
-    symbol = F.regexp_extract(F.col("_file"), r"^financial_data_(.*)\.csv$", 1)
-    return df.select(symbol.alias("symbol"), "metric", "year", "value", "crawled_date", "line_no")
+    rows = read_csv_by_name(spark, folder, STATEMENT_FILE_SCHEMA, f"{STATEMENT_FILES}*.csv")
+    return rows.select(company_of(F.col("_file")).alias("symbol"), "metric", "year", "value", "crawled_date", F.col("_row").alias("line_no"))
+
+
+def scan_statement_files(spark: SparkSession, folder: str) -> FolderScan:
+    """All `financial_data_<symbol>.csv` files that can be read, as statement lines, and
+    (symbol, lines, reason) for every file: why it could not be read, or null."""
+    found = scan_csv_folder(spark, folder, STATEMENT_FILE_SCHEMA, ("year", "metric", "value"), f"{STATEMENT_FILES}*.csv")
+    lines = found.rows.select(company_of(F.col("_file")).alias("symbol"), "metric", "year", "value", "crawled_date", F.col("_row").alias("line_no"))
+    return FolderScan(lines, found.files.select(company_of(F.col("file")).alias("symbol"), "lines", "reason"))
 
 
 # ---- metric-by-year matrices ----------------------------------------------------------------
@@ -132,7 +79,13 @@ def _num_text(c: Column) -> Column:
     return F.coalesce(c.cast("string"), F.lit(""))
 
 
-def write_metric_matrices(spark: SparkSession, panel: DataFrame, out_dir: str, staged: str) -> int:
+def write_matrices(lines: DataFrame, out_dir: str, prefix: str) -> None:
+    name = F.concat(F.lit(prefix), "symbol", F.lit(".csv"))
+    no_header = F.lit(None).cast("string")  # the first line is one, and differs by company
+    write_named_files(lines.select(name.alias("file"), F.col("_order").alias("order"), no_header.alias("header"), F.col("value").alias("line")), out_dir)
+
+
+def write_metric_matrices(panel: DataFrame, out_dir: str) -> None:
     """One `<symbol>.csv` per company: header a blank cell then the company's
     years ascending; one row per reported metric (panel order) with its values."""
     years = panel.groupBy("symbol").agg(F.array_sort(F.collect_list("year")).alias("_years"))
@@ -149,12 +102,11 @@ def write_metric_matrices(spark: SparkSession, panel: DataFrame, out_dir: str, s
         F.concat(F.col("metric"), F.lit(","), F.array_join(F.transform("_pts", lambda p: _num_text(p["v"])), ",")).alias("value"),
         F.col("i").alias("_order"),
     )
-    write_per_company(header.unionByName(rows), staged, lambda w, p: w.text(p), drop=("_order", "symbol"))
-    return rename_partition_files(spark, staged, out_dir, "_company", lambda s: f"{s}.csv")
+    write_matrices(header.unionByName(rows), out_dir, "")
 
 
-def write_scaled_matrices(spark: SparkSession, zscores: DataFrame, out_dir: str, staged: str) -> int:
-    """One `<symbol>.csv` per company of per-company z-scores: header a blank
+def write_scaled_matrices(zscores: DataFrame, out_dir: str, prefix: str = "") -> None:
+    """One `<prefix><symbol>.csv` per company of per-company z-scores: header a blank
     cell then the company's years twice (amount block, then ratio block); one
     row per metric the company reports, in panel order."""
     order = {m: i for i, m in enumerate(PANEL_METRICS)}
@@ -176,8 +128,7 @@ def write_scaled_matrices(spark: SparkSession, zscores: DataFrame, out_dir: str,
         F.concat(F.col("metric"), F.lit(","), F.array_join(F.transform("_pts", lambda p: _num_text(p["v"])), ",")).alias("value"),
         metric_idx[F.col("metric")].alias("_order"),
     )
-    write_per_company(header.unionByName(rows), staged, lambda w, p: w.text(p), drop=("_order", "symbol"))
-    return rename_partition_files(spark, staged, out_dir, "_company", lambda s: f"{s}.csv")
+    write_matrices(header.unionByName(rows), out_dir, prefix)
 
 
 def read_metric_matrices(spark: SparkSession, folder: str) -> DataFrame:
@@ -185,7 +136,7 @@ def read_metric_matrices(spark: SparkSession, folder: str) -> DataFrame:
     each file's own header, the symbol from its name."""
     raw = spark.read.text(folder, wholetext=True, pathGlobFilter="*.csv")
     files = raw.select(
-        F.regexp_extract(F.col("_metadata.file_name"), r"^(.*)\.csv$", 1).alias("symbol"),
+        F.regexp_extract(decoded(F.col("_metadata.file_name")), r"^(.*)\.csv$", 1).alias("symbol"),
         F.split(F.regexp_replace(F.col("value"), r"\n$", ""), "\n").alias("_lines"),
     )
     files = files.select("symbol", F.split(F.get(F.col("_lines"), 0), ",").alias("_hdr"), F.slice("_lines", F.lit(2), F.size("_lines")).alias("_rows"))
@@ -230,38 +181,14 @@ def read_assignment_csv(spark: SparkSession, path: str) -> DataFrame:
 # ---- raw folder scan ------------------------------------------------------------------------
 
 
-def _header_groups(spark: SparkSession, folder: str, pattern: str) -> dict[str, list[str]]:
-    """Files matching `pattern` grouped by their header line (read with small
-    file-system reads on the driver; only the first line of each file)."""
-    fs, jvm = _fs(spark, folder)
-    paths = [st.getPath() for st in fs.globStatus(jvm.org.apache.hadoop.fs.Path(f"{folder}/{pattern}")) or []]
-
-    def header(path) -> str | None:
-        reader = jvm.java.io.BufferedReader(jvm.java.io.InputStreamReader(fs.open(path), "UTF-8"))
-        try:
-            return reader.readLine()
-        finally:
-            reader.close()
-
-    groups: dict[str, list[str]] = {}
-    with ThreadPoolExecutor(FILES_AT_ONCE) as pool:
-        for path, line in zip(paths, pool.map(header, paths)):
-            if line:
-                groups.setdefault(line, []).append(path.toString())
-    return groups
-
+def read_union_by_name(spark: SparkSession, folder: str, pattern: str) -> DataFrame:
+    """All files matching `pattern`, unioned by column name (missing columns null). Values
+    stay text. No file gives a table without columns."""
+    schema = T.StructType([T.StructField(name, T.StringType()) for name in column_names(spark, folder, pattern)])
+    return read_csv_by_name(spark, folder, schema, pattern).drop("_file", "_row")
 
-def read_union_by_name(spark: SparkSession, folder: str, pattern: str) -> DataFrame | None:
-    """All files matching `pattern`, each layout read with its own header,
-    unioned by column name (missing columns null). Text columns stay text."""
-    result = None
-    for _, files in sorted(_header_groups(spark, folder, pattern).items()):
-        df = spark.read.option("header", True).option("escape", '"').option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False).option("multiLine", True).csv(files)
-        result = df if result is None else result.unionByName(df, allowMissingColumns=True)
-    return result
 
-
-def scan_prefixed_union(spark: SparkSession, folder: str) -> dict[str, DataFrame | None]:
+def scan_prefixed_union(spark: SparkSession, folder: str) -> dict[str, DataFrame]:
     """The directory (`companies*.csv`), every `financial_statements_*` file and
     every `news_*` file of one raw folder, each kind unioned by column name."""
     return {
@@ -274,23 +201,14 @@ def scan_prefixed_union(spark: SparkSession, folder: str) -> dict[str, DataFrame
 # ---- published documents --------------------------------------------------------------------
 
 
-# Text comes back as it was written: an empty text is quoted, a null is not, and reading has
-# a null marker that no text holds.
-EXACT_CSV = {
-    "header": True,
-    "escape": '"',
-    "ignoreLeadingWhiteSpace": False,
-    "ignoreTrailingWhiteSpace": False,
-    "lineSep": "\n",
-}
-
-
 def write_exact_csv(df: DataFrame, path: str) -> None:
-    df.write.options(**EXACT_CSV).csv(path)
+    """Text comes back as it was written: an empty text is quoted, a null is not."""
+    df.write.options(**EXACT, header=True, lineSep="\n").csv(path)
 
 
 def read_exact_csv(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
-    return spark.read.schema(schema).options(**EXACT_CSV, multiLine=True, nullValue="\ue000null\ue000").csv(path)
+    """The CSV files at `path`, whatever the order of their columns."""
+    return read_csv_by_name(spark, path, schema).drop("_file", "_row")
 
 
 def path_exists(spark: SparkSession, path: str) -> bool:
@@ -299,11 +217,8 @@ def path_exists(spark: SparkSession, path: str) -> bool:
 
 
 def read_published(spark: SparkSession, path: str, schema: T.StructType, fmt: str = "json") -> DataFrame:
-    """A published CSV or JSON folder read with a fixed schema; a folder that
-    does not exist reads as an empty table of that schema."""
+    """A published CSV or JSON folder read with a fixed schema, columns found by name; a
+    folder that does not exist reads as an empty table of that schema."""
     if not path_exists(spark, path):
         return spark.createDataFrame([], schema)
-    reader = spark.read.schema(schema)
-    if fmt == "csv":
-        return reader.option("header", True).option("escape", '"').csv(path)
-    return reader.json(path)
+    return read_exact_csv(spark, path, schema) if fmt == "csv" else spark.read.schema(schema).json(path)

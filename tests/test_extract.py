@@ -6,6 +6,9 @@ Every page body, response body and company below is invented for the test.
 import datetime
 import json
 
+from pyspark.sql import functions as F
+
+from finpanel.functions.html import Page
 from finpanel.operators import extract as X
 from finpanel.operators import listing as L
 
@@ -171,3 +174,30 @@ def test_repeated_pages_give_each_cell_once(spark):
     for extract in (X.extract_yearly_statements, X.extract_key_values):
         assert extract(pages).count() == extract(once).count() > 0
     assert X.extract_news_items(pages).count() == 2 * X.extract_news_items(once).count() > 0
+
+
+def test_pages_of_any_depth(spark):
+    """Made-up pages with very many unclosed tags, before or after what is extracted."""
+    deep = "<p>" * 100_000 + "<b>" * 10 + "</i>" * 100_000
+    grid = (
+        '<table width="100%" border="0" cellspacing="0" cellpadding="0"><tr><th></th><th>Năm 2023</th></tr>'
+        '<tr><td class="col1">Doanh thu</td><td style="text-align: right">5</td></tr></table>'
+    )
+    item = '<div class="knswli"><a class="knswli-title" href="/x">t</a><span class="knswli-time">d</span><div class="knswli-sapo">s</div></div>'
+    assert X.statement_cells(deep + grid) == [("Doanh thu", 2023, "5")]
+    assert X.key_value_rows(deep + grid) == [("Doanh thu", "5")]
+    assert [i[:4] for i in X.news_list_items(deep + item + deep)] == [(0, "t", "d", "s")]
+    assert X.profile_fields(deep + item + '<h1 class="title">A  B</h1>')["company_name"] == "A B"
+    pages = spark.createDataFrame(
+        [(1, "A", "/bao-cao-tai-chinh/a/", deep + grid), (2, "B", "/bao-cao-tai-chinh/b/", grid)],
+        "page_id long, symbol string, url string, html string",
+    ).withColumn("crawled_date", F.current_date())
+    assert {(r.symbol, r.value) for r in X.extract_yearly_statements(pages).collect()} == {("A", 5.0), ("B", 5.0)}
+
+
+def test_elements_of_a_page():
+    page = Page("<table><tr><td>a<table><tr><td> b </td></tr></table></td><td>c<br>d</td></tr></table></td><p class='x y'>e")
+    assert [page.row[td] for td in page.places("td")] == [2, 5, 2]
+    assert [page.text(td) for td in page.places("td")] == ["ab", "b", "cd"]
+    assert page.places("p", "y") == page.inside(0, "p") and page.first(2, "p") is None
+    assert page.end[0] == len(page.tags)

@@ -8,7 +8,6 @@ import datetime
 import os
 import uuid
 
-import pytest
 from pyspark.sql import functions as F
 
 from finpanel.operators.panel import unscaled_panel
@@ -41,7 +40,7 @@ def scratch(spark):
 def test_statement_files_round_trip(spark):
     out = scratch(spark)
     lines = lines_df(spark)
-    assert FL.write_statement_files(spark, lines, f"{out}/files", f"{out}/staged") == 2
+    FL.write_statement_files(lines, f"{out}/files")
     names = sorted(f for f in os.listdir(f"{out}/files") if not f.startswith("."))
     assert names == ["financial_data_AB1.csv", "financial_data_CD2.csv"]
     back = FL.read_statement_files(spark, f"{out}/files").toPandas()
@@ -58,7 +57,7 @@ def test_metric_matrix_round_trip(spark, small_tables_dir):
     panel = unscaled_panel(T.statement_lines(spark, small_tables_dir))
     panel.write.parquet(f"{out}/panel")
     panel = spark.read.parquet(f"{out}/panel")
-    FL.write_metric_matrices(spark, panel, f"{out}/m", f"{out}/staged")
+    FL.write_metric_matrices(panel, f"{out}/m")
     assert_same_rows(FL.read_metric_matrices(spark, f"{out}/m"), panel.toPandas(), rel=0, abs_tol=0)
 
 
@@ -164,15 +163,6 @@ def test_every_published_version_holds_a_key_once(spark, small_tables_dir):
         assert table.groupBy("article_id").count().where("count > 1").isEmpty() and not table.isEmpty()
 
 
-def test_a_second_file_for_one_company_fails_the_write(spark):
-    out = scratch(spark)
-    for part in ("part-0", "part-1"):
-        os.makedirs(f"{out}/staged/_company=AB1", exist_ok=True)
-        open(f"{out}/staged/_company=AB1/{part}", "w").close()
-    with pytest.raises(OSError):
-        FL.rename_partition_files(spark, f"{out}/staged", f"{out}/files", "_company", lambda s: f"{s}.csv")
-
-
 def test_layouts_are_united_by_column_name(spark):
     out = scratch(spark)
     os.makedirs(out)
