@@ -103,7 +103,15 @@ def argmax_class(classes: list[str]) -> Column:
     return expr
 
 
-TRAIN_PARTITIONS = 8
+ROWS_IN_A_PART = 50_000
+
+
+def laid_out(train: DataFrame, keys: list[str]) -> DataFrame:
+    """Training rows in an order and in parts that depend on nothing but the rows. Forests
+    sample rows by their place, so this makes their trees independent of the input's files
+    and of the number of shuffle partitions; parts grow in number with the rows."""
+    parts = max(1, -(-train.count() // ROWS_IN_A_PART))
+    return train.repartition(parts, keys[0]).sortWithinPartitions(*keys)
 
 
 @dataclass
@@ -124,11 +132,10 @@ def fit_company_type(labelled: DataFrame, fill: DataFrame, test_fraction: float
     train = scaled.where(F.col("split") == "train").join(
         F.broadcast(dist.select("company_type", F.col("weight"))), "company_type"
     )
-    # Trees sample rows by their place: fix it, so that the layout of the input and the
-    # number of shuffle partitions don't change the model. Nor should the last digits of
-    # the scaled values, which depend on the order in which means are summed.
-    train = train.withColumns({f: F.round(f, 9) for f in FEATURES})
-    train = train.repartition(TRAIN_PARTITIONS, "symbol").sortWithinPartitions("symbol", "company_type")
+    # Sums of weights and values must not depend on the order of their addition: weights
+    # are multiples of a power of two, whose sums are exact, and values are rounded.
+    train = train.withColumns({f: F.round(f, 9) for f in FEATURES} | {"weight": F.round(F.col("weight") * 65536) / 65536})
+    train = laid_out(train, ["symbol", "company_type"])
     train = assemble(train).withColumn("label", class_index(F.col("company_type"), COMPANY_TYPES))
     model = forest(seed=seed, weighted=True).fit(train)
     return TypeModel(model, fill, stats, COMPANY_TYPES), scaled

@@ -7,8 +7,6 @@ then one aggregate per company.
 
 from __future__ import annotations
 
-from concurrent.futures import ThreadPoolExecutor
-
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -129,54 +127,54 @@ def approx_feature_medians(profiles: DataFrame, features: list[str] = FEATURES,
     return row.select(F.inline(F.array(*entries)))
 
 
-def exact_order_statistic(df: DataFrame, col: str, k: int, buckets: int = 1024) -> float:
-    """The k-th smallest (0-based) non-null value of `col`, exactly,
-    without gathering the column on one task.
+def exact_order_statistics(df: DataFrame, ranks: dict[str, set[int]], buckets: int = 1024) -> dict[tuple[str, int], float]:
+    """The values at 0-based `ranks` among the sorted non-null values of several columns,
+    exactly, without gathering a column on one task.
 
-    Narrow the value range with histogram passes (each one aggregate with at
-    most `buckets` output rows) until the range holding rank k has a single
-    distinct value.
+    Each pass is one aggregate for all columns together: it counts the values in the ranges
+    that still hold a wanted rank, `buckets` to a range, and narrows each to one bucket. So
+    the number of passes depends on how close values lie, not on the number of columns.
     """
-    x = F.col(col)
-    values = df.select(x.alias("v")).where(F.col("v").isNotNull() & ~F.isnan("v"))
-    lo, hi = values.agg(F.min("v"), F.max("v")).first()
-    below = 0
+    known = lambda c: F.when(~F.isnan(c), F.col(c))
+    bounds = df.agg(*[agg(known(c)).alias(f"{name}_{c}") for c in ranks for name, agg in (("lo", F.min), ("hi", F.max))]).first()
+    # Ranges (column, smallest, largest value): values below it, and the ranks that lie in it.
+    open_ = {(c, bounds[f"lo_{c}"], bounds[f"hi_{c}"]): (0, wanted) for c, wanted in ranks.items() if wanted}
+    found: dict[tuple[str, int], float] = {}
     while True:
-        if lo == hi:
-            return float(lo)
-        in_range = values.where((F.col("v") >= lo) & (F.col("v") <= hi))
-        width = (hi - lo) / buckets
-        bucket = F.least(F.floor((F.col("v") - F.lit(lo)) / F.lit(width)), F.lit(buckets - 1))
-        hist = sorted(
-            in_range.groupBy(bucket.alias("b")).agg(F.count("*").alias("c"), F.min("v").alias("lo"), F.max("v").alias("hi")).collect()
-        )
-        for b in hist:
-            if below + b["c"] > k:
-                lo, hi = b["lo"], b["hi"]
-                break
-            below += b["c"]
+        for (c, lo, hi), (_, wanted) in list(open_.items()):
+            if lo == hi:
+                found |= {(c, rank): float(lo) for rank in wanted}
+                del open_[c, lo, hi]
+        if not open_:
+            return found
+        ranges = list(open_)
+        entries = [
+            F.struct(F.lit(i).alias("range"), F.when(F.col(c).between(lo, hi), F.col(c)).alias("v"), F.lit(lo).alias("lo"), F.lit((hi - lo) / buckets).alias("width"))
+            for i, (c, lo, hi) in enumerate(ranges)
+        ]
+        values = df.select(F.inline(F.array(*entries))).where("v is not null")
+        bucket = F.least(F.floor((F.col("v") - F.col("lo")) / F.col("width")), F.lit(buckets - 1))
+        counts = values.groupBy("range", bucket.alias("bucket")).agg(F.count("*").alias("n"), F.min("v").alias("lo"), F.max("v").alias("hi"))
+        below = {i: open_[r][0] for i, r in enumerate(ranges)}
+        narrowed = {}
+        for r in sorted(counts.collect()):
+            column, wanted = ranges[r["range"]][0], open_[ranges[r["range"]]][1]
+            inside = {rank for rank in wanted if below[r["range"]] <= rank < below[r["range"]] + r["n"]}
+            if inside:
+                narrowed[column, r["lo"], r["hi"]] = (below[r["range"]], inside)
+            below[r["range"]] += r["n"]
+        open_ = narrowed
 
 
 def exact_medians(profiles: DataFrame, features: list[str] = FEATURES) -> DataFrame:
     """One row with the exact median of each feature (mean of the two middle
     values for an even count; null when no value)."""
     spark: SparkSession = profiles.sparkSession
-    counts = profiles.agg(*[F.count(f).alias(f) for f in features]).first()
-
-    def median_of(f: str):
-        n = counts[f]
-        if n == 0:
-            return None
-        k1, k2 = (n - 1) // 2, n // 2
-        a = exact_order_statistic(profiles, f, k1)
-        b = a if k2 == k1 else exact_order_statistic(profiles, f, k2)
-        return (a + b) / 2.0
-
-    # Features are independent: their narrowing passes run as concurrent jobs.
-    with ThreadPoolExecutor(max_workers=min(8, len(features))) as pool:
-        medians = dict(zip(features, pool.map(median_of, features)))
-    schema = ", ".join(f"{f} double" for f in features)
-    return spark.createDataFrame([tuple(medians[f] for f in features)], schema)
+    counts = profiles.agg(*[F.count(F.when(~F.isnan(f), F.col(f))).alias(f) for f in features]).first()
+    middle = {f: ((counts[f] - 1) // 2, counts[f] // 2) if counts[f] else () for f in features}
+    values = exact_order_statistics(profiles, {f: set(ranks) for f, ranks in middle.items()})
+    medians = [sum(values[f, rank] for rank in ranks) / 2.0 if ranks else None for f, ranks in middle.items()]
+    return spark.createDataFrame([tuple(medians)], ", ".join(f"{f} double" for f in features))
 
 
 def impute_median(profiles: DataFrame, features: list[str] = FEATURES) -> DataFrame:

@@ -14,7 +14,6 @@ from dataclasses import dataclass
 import numpy as np
 import pandas as pd
 from pyspark.ml.clustering import KMeans
-from pyspark.ml.evaluation import ClusteringEvaluator
 from pyspark.ml.feature import PCA, VectorAssembler
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -156,10 +155,28 @@ def cluster_sizes(assignments: DataFrame) -> DataFrame:
     return assignments.groupBy("cluster").agg(F.count("*").alias("companies"))
 
 
+def cluster_sums(points: DataFrame, assignments: DataFrame, features: list[str] = FEATURES) -> DataFrame:
+    """(cluster, _n, _s_<feature>): companies and feature sums of each cluster, a missing
+    feature counting as its mean over all `points`, assigned or not.
+
+    Sums and counts of the values that are there say what filling them all would give, so
+    the points are read once."""
+    df = points.join(assignments.select("symbol", "cluster"), "symbol", "left")
+    sums = [F.sum(f).alias(f"_s_{f}") for f in features]
+    per = df.groupBy("cluster").agg(F.count("*").alias("_n"), *sums, *[F.count(f).alias(f"_c_{f}") for f in features])
+    every = Window.partitionBy()  # one row for each cluster
+
+    def filled(f: str) -> Column:
+        mean = F.coalesce(F.try_divide(F.sum(f"_s_{f}").over(every), F.sum(f"_c_{f}").over(every)), F.lit(0.0))
+        return F.coalesce(f"_s_{f}", F.lit(0.0)) + mean * (F.col("_n") - F.col(f"_c_{f}"))
+
+    return per.select("cluster", "_n", *[filled(f).alias(f"_s_{f}") for f in features]).where("cluster is not null")
+
+
 def cluster_statistics(points: DataFrame, assignments: DataFrame, features: list[str] = FEATURES) -> DataFrame:
-    """Mean of each feature per cluster."""
-    df = points.join(assignments, "symbol")
-    return df.groupBy("cluster").agg(*[F.avg(f).alias(f) for f in features]).select("cluster", *features)
+    """Mean of each feature per cluster, a missing one counting as its mean over all points."""
+    sums = cluster_sums(points, assignments, features)
+    return sums.select("cluster", *[(F.col(f"_s_{f}") / F.col("_n")).alias(f) for f in features])
 
 
 def cluster_top_features(
@@ -169,8 +186,7 @@ def cluster_top_features(
     mean and the mean over all other assigned companies; reports the cluster
     mean. The rest mean is (total sum - cluster sum) / (N - n), from one small
     per-cluster aggregate; a cluster holding every company gives no rows."""
-    df = points.join(assignments, "symbol")
-    per = df.groupBy("cluster").agg(F.count("*").alias("_n"), *[F.sum(f).alias(f"_s_{f}") for f in features])
+    per = cluster_sums(points, assignments, features)
     w_all = Window.partitionBy()
     per = per.select(
         "*", F.sum("_n").over(w_all).alias("_tn"), *[F.sum(f"_s_{f}").over(w_all).alias(f"_t_{f}") for f in features]
@@ -239,75 +255,85 @@ def pca_projection(points: DataFrame, assignments: DataFrame, features: list[str
 def choose_k(
     points: DataFrame, max_k: int = 10, starts: int = 10, seed: int = 42, features: list[str] = FEATURES
 ) -> DataFrame:
-    """Inertia and mean silhouette (squared Euclidean, as Spark's evaluator
-    computes it in O(n k)) for k = 2 .. min(max_k, n - 1), and the first k with
-    the best silhouette."""
+    """Inertia and mean silhouette (Euclidean) for k = 2 .. min(max_k, n - 1), and the first
+    k with the best silhouette. One pass over the pairs of points serves every k."""
     spark = points.sparkSession
     n = points.count()
-    data = assemble(points.select("symbol", *features), features)
-    evaluator = ClusteringEvaluator(featuresCol="features", predictionCol="prediction")
-    data = data.persist()
+    data = assemble(points.select("symbol", *features), features).persist()
 
     def fit(k: int, start_seed: int):
         model = KMeans(k=k, seed=start_seed, maxIter=300, tol=1e-6).fit(data)
-        return float(model.summary.trainingCost), start_seed, model
+        return float(model.summary.trainingCost), start_seed, [np.asarray(c) for c in model.clusterCenters()]
 
-    rows = []
+    inertia, clusters = {}, {}
     with ThreadPoolExecutor(max_workers=10) as pool:
         for k in range(2, min(max_k, n - 1) + 1):
             fits = pool.map(lambda i, k=k: fit(k, seed + i), range(starts))
-            cost, _, model = min(fits, key=lambda r: r[:2])
-            rows.append((k, cost, float(evaluator.evaluate(model.transform(data)))))
+            inertia[k], _, centers = min(fits, key=lambda r: r[:2])
+            clusters[f"k{k}"] = nearest_center(centers, features)[0].cast("int")
     data.unpersist()
+    means = {}
+    if inertia:
+        values = point_silhouettes(points.select("symbol", *features).withColumns(clusters), list(clusters), features)
+        means = values.agg(*[F.avg(f"s_{name}").alias(name) for name in clusters]).first()
+    rows = [(k, cost, float(means[f"k{k}"])) for k, cost in inertia.items()]
     best_k = max(rows, key=lambda r: (r[2], -r[0]))[0] if rows else None
     return spark.createDataFrame(
-        [(k, inertia, sil, k == best_k) for k, inertia, sil in rows],
+        [(k, cost, mean, k == best_k) for k, cost, mean in rows],
         "k int, inertia double, silhouette double, best boolean",
     )
 
 
-def silhouette_exact(points: DataFrame, features: list[str] = FEATURES, block: int = 2000) -> DataFrame:
-    """Exact mean silhouette (Euclidean) of a clustering, per cluster and overall
-    (cluster null).
-
-    `points` (symbol, cluster, features; one row per symbol) is dealt to blocks of
-    about `block` rows. Every pair of blocks is a group of its own, which sums the
-    distances of each point to each cluster; no pair rows are produced. The work is
-    inherently O(n^2) distance evaluations; `ClusteringEvaluator` gives the O(n k)
-    squared-distance variant for very large n.
+def point_silhouettes(points: DataFrame, clusterings: list[str], features: list[str] = FEATURES, block: int = 2000) -> DataFrame:
+    """(symbol, each of the `clusterings`, and `s_<clustering>`): the silhouette (Euclidean) of
+    every point in each of several clusterings, given as columns of cluster numbers. It is
+    null in a clustering of one cluster.
+
+    `points` (one row per symbol) are dealt to blocks of about `block` rows. Every pair of
+    blocks is a group of its own, which measures each distance once and adds it up for all
+    clusterings together; no pair rows are produced. The work grows with the square of
+    the number of points.
     """
-    sizes = {r["cluster"]: r["n"] for r in points.groupBy("cluster").agg(F.count("*").alias("n")).collect()}
-    blocks = max(1, -(-sum(sizes.values()) // block))
+    names = F.inline(F.array(*[F.struct(F.lit(c).alias("clustering"), F.col(c).alias("cluster")) for c in clusterings]))
+    found = points.select(names).groupBy("clustering", "cluster").agg(F.count("*").alias("n")).collect()
+    sizes = {(r["clustering"], r["cluster"]): r["n"] for r in found}
+    slots = sorted(sizes)
+    blocks = max(1, -(-sum(n for (c, _), n in sizes.items() if c == clusterings[0]) // block))
     own = F.pmod(F.xxhash64("symbol"), F.lit(blocks)).cast("int")
     every = F.explode(F.sequence(F.lit(0), F.lit(blocks - 1)))
-    rows = points.select("symbol", "cluster", *features)
+    rows = points.select("symbol", *clusterings, *features)
 
     def distances(left: pd.DataFrame, right: pd.DataFrame) -> pd.DataFrame:
+        if left.empty or right.empty:
+            return pd.DataFrame(columns=["symbol", *clusterings, *[f"t{i}" for i in range(len(slots))]])
         x, y = left[features].to_numpy(dtype=float), right[features].to_numpy(dtype=float)
-        found = []
-        for other in np.unique(right["cluster"]):
-            members = y[(right["cluster"] == other).to_numpy()]
-            total = np.concatenate(
-                [np.sqrt(((x[i : i + 200, None, :] - members[None, :, :]) ** 2).sum(axis=2)).sum(axis=1) for i in range(0, len(x), 200)]
-            )
-            found.append(pd.DataFrame({"symbol": left["symbol"], "cluster": left["cluster"], "other": other, "total": total}))
-        return pd.concat(found) if found and len(left) else pd.DataFrame(columns=["symbol", "cluster", "other", "total"])
+        member = np.column_stack([right[c].to_numpy() == cluster for c, cluster in slots]).astype(float)
+        step = range(0, len(x), 200)
+        total = [np.sqrt(((x[i : i + 200, None, :] - y[None, :, :]) ** 2).sum(axis=2)) @ member for i in step]
+        return pd.concat([left[["symbol", *clusterings]], pd.DataFrame(np.concatenate(total), left.index, [f"t{i}" for i in range(len(slots))])], axis=1)
 
     left = rows.withColumn("i", own).withColumn("j", every).groupBy("i", "j")
     right = rows.withColumn("j", own).withColumn("i", every).groupBy("i", "j")
-    sums = left.cogroup(right).applyInPandas(distances, "symbol string, cluster int, other int, total double")
-    sums = sums.groupBy("symbol", "cluster", "other").agg(F.sum("total").alias("total"))
-    count = F.element_at(F.create_map(*[F.lit(x) for pair in sizes.items() for x in pair]), F.col("other")) if sizes else F.lit(1)
-    inside = F.col("other") == F.col("cluster")
-    means = sums.groupBy("symbol", "cluster").agg(
-        F.max(F.when(inside, F.try_divide(F.col("total"), count - 1))).alias("a"),
-        F.min(F.when(~inside, F.col("total") / count)).alias("b"),
-    )
-    value = F.coalesce(F.try_divide(F.col("b") - F.col("a"), F.greatest("a", "b")), F.lit(0.0))
-    per_point = means.select("cluster", F.when(F.col("a").isNull(), 0.0).otherwise(value).alias("s"))
-    summary = [F.count("*").alias("companies"), F.avg("s").alias("mean_silhouette")]
+    schema = ["symbol string", *[f"{c} int" for c in clusterings], *[f"t{i} double" for i in range(len(slots))]]
+    sums = left.cogroup(right).applyInPandas(distances, ", ".join(schema))
+    sums = sums.groupBy("symbol", *clusterings).agg(*[F.sum(f"t{i}").alias(f"t{i}") for i in range(len(slots))])
+
+    def silhouette(clustering: str) -> Column:
+        places = [(i, cluster, sizes[c, cluster]) for i, (c, cluster) in enumerate(slots) if c == clustering]
+        if len(places) < 2:
+            return F.lit(None).cast("double")
+        inside = F.coalesce(*[F.when(F.col(clustering) == cluster, F.col(f"t{i}") / (n - 1)) for i, cluster, n in places if n > 1], F.lit(None))
+        outside = F.least(*[F.when(F.col(clustering) != cluster, F.col(f"t{i}") / n) for i, cluster, n in places])
+        # A point alone in its cluster, or one with copies only, has 0.
+        return F.when(inside.isNull(), 0.0).otherwise(F.coalesce(F.try_divide(outside - inside, F.greatest(inside, outside)), F.lit(0.0)))
+
+    return sums.select("symbol", *clusterings, *[silhouette(c).alias(f"s_{c}") for c in clusterings])
+
+
+def silhouette_exact(points: DataFrame, features: list[str] = FEATURES, block: int = 2000) -> DataFrame:
+    """Exact mean silhouette (Euclidean) of the clustering of `points` (symbol, cluster,
+    features; one row per symbol), per cluster and overall (cluster null)."""
+    per_point = point_silhouettes(points, ["cluster"], features, block)
+    summary = [F.count("*").alias("companies"), F.avg("s_cluster").alias("mean_silhouette")]
     overall = per_point.agg(*summary).select(F.lit(None).cast("int").alias("cluster"), "companies", "mean_silhouette")
-    result = per_point.groupBy("cluster").agg(*summary).unionByName(overall)
-    if len(sizes) < 2:
-        result = result.withColumn("mean_silhouette", F.lit(None).cast("double"))
-    return result
+    return per_point.groupBy("cluster").agg(*summary).unionByName(overall)

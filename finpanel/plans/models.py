@@ -53,7 +53,7 @@ def classifier_profiles_from_tables(spark: SparkSession, tables_dir: str) -> Dat
 
 def impute_mean_from_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Cluster profiles with gaps filled by the feature mean over companies."""
-    return PR.impute_mean(PR.cluster_profiles(panel_of(spark, tables_dir)))
+    return cluster_points(spark, tables_dir)
 
 
 def impute_median_from_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -68,14 +68,21 @@ def approx_feature_medians_from_tables(spark: SparkSession, tables_dir: str) ->
     return PR.approx_feature_medians(PR.cluster_profiles(panel_of(spark, tables_dir)))
 
 
+def stored_clusters(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The stored cluster of each symbol (smallest stored value)."""
+    return S.cluster_of_symbol(T.cluster_assignments(spark, tables_dir))
+
+
 def stored_assignments(spark: SparkSession, tables_dir: str, profiles: DataFrame) -> DataFrame:
     """Profiled companies with a stored cluster (smallest stored value)."""
-    clusters = S.cluster_of_symbol(T.cluster_assignments(spark, tables_dir))
-    return profiles.select("symbol").join(clusters, "symbol", "inner")
+    return profiles.select("symbol").join(stored_clusters(spark, tables_dir), "symbol", "inner")
 
 
 def cluster_points(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return PR.impute_mean(PR.cluster_profiles(panel_of(spark, tables_dir)))
+    """Cluster profiles with gaps filled; they are written once, as means and rows are both
+    needed."""
+    out = work_dir(spark, "cluster_profiles")
+    return PR.impute_mean(materialise(spark, PR.cluster_profiles(panel_of(spark, tables_dir)), out))
 
 
 def cluster_sizes_from_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -86,14 +93,12 @@ def cluster_sizes_from_tables(spark: SparkSession, tables_dir: str) -> DataFrame
 
 def cluster_statistics_from_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Mean of each (mean-imputed) profile feature per stored cluster."""
-    points = cluster_points(spark, tables_dir)
-    return SG.cluster_statistics(points, stored_assignments(spark, tables_dir, points))
+    return SG.cluster_statistics(PR.cluster_profiles(panel_of(spark, tables_dir)), stored_clusters(spark, tables_dir))
 
 
 def cluster_top_features_from_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Five features that most set each stored cluster apart, with its means."""
-    points = cluster_points(spark, tables_dir)
-    return SG.cluster_top_features(points, stored_assignments(spark, tables_dir, points))
+    return SG.cluster_top_features(PR.cluster_profiles(panel_of(spark, tables_dir)), stored_clusters(spark, tables_dir))
 
 
 def pca_projection_from_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -335,7 +340,7 @@ def run_health_fraud(spark: SparkSession, tables_dir: str, out_dir: str | None =
     classes = ["0", "1"]
     for model_name, label in (("health", "is_healthy"), ("fraud", "is_fraud")):
         split = C.train_test_split(feats, "_key", 0.2, seed).withColumn("label", F.col(label).cast("double"))
-        model = C.forest(seed=seed).fit(split.where(F.col("split") == "train"))
+        model = C.forest(seed=seed).fit(C.laid_out(split.where(F.col("split") == "train"), ["_key"]))
         model.write().overwrite().save(f"{out}/{model_name}_model")
         test = model.transform(split.where(F.col("split") == "test"))
         pairs = test.select(
@@ -378,7 +383,7 @@ def screen_health_fraud_from_tables(spark: SparkSession, tables_dir: str) -> Dat
 
 def rating_pairs(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Truth: Altman risk level; prediction: overall rule level; companies with a truth."""
-    panel = panel_of(spark, tables_dir)
+    panel = materialise(spark, panel_of(spark, tables_dir), work_dir(spark, "rated_panel"))
     truth = S.health_score(panel).where(F.col("risk_level").isNotNull()).select("symbol", F.col("risk_level").alias("truth"))
     pred = S.risk_assessment(panel).select("symbol", F.col("overall_level").alias("prediction"))
     return truth.join(pred, "symbol")

@@ -315,7 +315,9 @@ def financial_structure_from_tables(spark: SparkSession, tables_dir: str) -> Dat
 
 def company_document_from_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Latest display metrics beside trend arrays, one row per company."""
-    return P.company_document(P.display_panel(panel_of(spark, tables_dir)))
+    path = work_dir(spark, "company_document")
+    P.display_panel(panel_of(spark, tables_dir)).write.parquet(path)
+    return P.company_document(spark.read.parquet(path))
 
 
 def statement_restatements_from_tables(spark: SparkSession, tables_dir: str) -> DataFrame:

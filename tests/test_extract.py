@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from finpanel.functions.html import Page
 from finpanel.operators import extract as X
 from finpanel.operators import listing as L
+from finpanel.plans.extraction import run_extract_and_merge
 
 D1 = datetime.date(2024, 3, 1)
 D2 = datetime.date(2024, 6, 1)
@@ -201,3 +202,10 @@ def test_elements_of_a_page():
     assert [page.text(td) for td in page.places("td")] == ["ab", "b", "cd"]
     assert page.places("p", "y") == page.inside(0, "p") and page.first(2, "p") is None
     assert page.end[0] == len(page.tags)
+
+
+def test_merging_the_same_pages_again_changes_nothing(spark, small_tables_dir):
+    first = run_extract_and_merge(spark, small_tables_dir)
+    again = run_extract_and_merge(spark, small_tables_dir, facts=first.path)
+    before, after = spark.read.parquet(first.path), spark.read.parquet(again.path)
+    assert before.exceptAll(after).isEmpty() and after.exceptAll(before).isEmpty() and not before.isEmpty()

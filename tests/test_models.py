@@ -58,8 +58,10 @@ def test_exact_median_matches_numpy(spark):
     row = PR.exact_medians(df, ["x", "y"]).first()
     assert row["x"] == float(np.median([v for v in vals if v is not None]))
     assert row["y"] == float(np.median(evens))
-    small = PR.exact_order_statistic(df, "x", 50, buckets=4)
-    assert small == float(np.sort([v for v in vals if v is not None])[50])
+    ranks = {"x": {0, 7, 50, 100}, "y": {3, 39}}
+    found = PR.exact_order_statistics(df, ranks, buckets=4)
+    in_order = {"x": np.sort([v for v in vals if v is not None]), "y": np.sort(evens)}
+    assert found == {(c, k): float(in_order[c][k]) for c, wanted in ranks.items() for k in wanted}
 
 
 def test_silhouette_matches_brute_force(spark):
@@ -167,12 +169,103 @@ def test_sketch_medians_within_rank_tolerance(spark):
     assert abs(rank - 2500) <= 0.001 * 5000 + 1
 
 
-def test_choose_k_reports_one_best(spark):
+def test_passes_for_medians_do_not_grow_with_the_features(spark):
+    rng = np.random.default_rng(4)
+    df = spark.createDataFrame(pd.DataFrame(rng.normal(size=(3000, 10)), columns=[f"f{i}" for i in range(10)]))
+    jobs = []
+    for features in (["f0"], df.columns):
+        spark.sparkContext.setJobGroup(f"medians-{len(features)}", "")
+        row = PR.exact_medians(df, features).first()
+        jobs.append(len(spark.sparkContext.statusTracker().getJobIdsForGroup(f"medians-{len(features)}")))
+        assert list(row) == [float(np.median(c)) for c in df.select(features).toPandas().to_numpy().T]
+    spark.sparkContext.setJobGroup("", "")
+    assert jobs[1] <= jobs[0] + 2
+
+
+def plain_silhouettes(x, c):
+    d = np.sqrt(((x[:, None] - x[None]) ** 2).sum(-1))
+    s = []
+    for i in range(len(x)):
+        same = (c == c[i]) & (np.arange(len(x)) != i)
+        b = min(d[i, c == k].mean() for k in set(c) if k != c[i])
+        a = d[i, same].mean() if same.any() else None
+        s.append(0.0 if a is None or max(a, b) == 0 else (b - a) / max(a, b))
+    return np.array(s)
+
+
+def test_silhouettes_of_several_clusterings_equal_plain_numpy(spark):
+    rng = np.random.default_rng(6)
+    x = rng.normal(size=(90, 2))
+    x[80:] = x[0]  # copies
+    table = pd.DataFrame(x, columns=["x", "y"]).assign(symbol=[f"s{i}" for i in range(90)])
+    names = [f"k{k}" for k in range(2, 11)]
+    for k, name in enumerate(names, 2):
+        table[name] = rng.integers(0, k, 90).astype("int32")
+    table.loc[5, "k10"] = 99  # alone in its cluster
+    table["one"] = np.int32(0)
+    found = SG.point_silhouettes(spark.createDataFrame(table), [*names, "one"], ["x", "y"], block=20).toPandas().set_index("symbol").loc[table["symbol"]]
+    for name in names:
+        assert np.allclose(found[f"s_{name}"], plain_silhouettes(x, table[name].to_numpy()), atol=1e-12)
+    assert found["s_one"].isna().all()
+
+
+def test_choose_k_equals_plain_numpy(spark):
     pts = planted_points(spark, n_per=8)
-    got = SG.choose_k(pts, max_k=5, starts=1).toPandas()
+    got = SG.choose_k(pts, max_k=5, starts=2).toPandas()
     assert list(got["k"]) == [2, 3, 4, 5] and got["best"].sum() == 1
     best = got[got["best"]].iloc[0]
-    assert best["silhouette"] == got["silhouette"].max()
+    assert best["silhouette"] == got["silhouette"].max() and best["k"] == 3
+    kept = SG.kmeans_segments(pts, k=3, starts=2).assignments.toPandas().set_index("symbol")["cluster"]
+    table = pts.toPandas()
+    assert np.isclose(best["silhouette"], plain_silhouettes(table[FEATURES].to_numpy(), kept.loc[table["symbol"]].to_numpy()).mean())
+    assert SG.choose_k(pts.limit(2)).count() == 0
+
+
+def test_cluster_means_of_filled_values_take_one_scan(spark, small_tables_dir):
+    from finpanel.plans import models as PM
+
+    rows = [("a", 1.0, None), ("b", 3.0, 4.0), ("c", None, 8.0), ("d", 8.0, None)]
+    points = spark.createDataFrame(rows, "symbol string, x double, y double")
+    clusters = spark.createDataFrame([("a", 0), ("b", 0), ("c", 1), ("z", 5)], "symbol string, cluster int")
+    filled = PR.impute_mean(points, ["x", "y"]).join(clusters, "symbol").toPandas().groupby("cluster")[["x", "y"]].mean()
+    got = SG.cluster_statistics(points, clusters, ["x", "y"]).toPandas().set_index("cluster").sort_index()
+    assert np.allclose(got.to_numpy(), filled.to_numpy())
+    for job in (PM.cluster_statistics_from_tables, PM.cluster_top_features_from_tables):
+        plan = job(spark, small_tables_dir)._jdf.queryExecution().executedPlan().toString()
+        assert plan.count("statement_lines") == 1
+
+
+def test_scaling_by_the_training_rows(spark):
+    rows = [("train", 1.0, 5.0), ("train", 3.0, 5.0), ("test", 9.0, 7.0), ("test", None, 5.0)]
+    df = spark.createDataFrame(rows, "split string, x double, y double")
+    scaled, stats = C.scale_by_train(df, ["x", "y"])
+    got = {(r.split, r.x, r.y) for r in scaled.collect()}
+    assert got == {("train", -1.0, 0.0), ("train", 1.0, 0.0), ("test", 7.0, 0.0), ("test", None, 0.0)} or got == {
+        ("train", -1.0, 0.0), ("train", 1.0, 0.0), ("test", 7.0, 2.0), ("test", None, 0.0)
+    }
+    assert stats.count() == 1
+
+
+def test_a_document_for_every_company(spark, small_tables_dir):
+    from finpanel.operators.panel import display_panel, latest_rows, trend_arrays
+    from finpanel.plans.statements import company_document_from_tables, panel_of
+
+    docs = company_document_from_tables(spark, small_tables_dir).toPandas().set_index("symbol")
+    display = display_panel(panel_of(spark, small_tables_dir)).toPandas().sort_values("year")
+    assert len(docs) == display["symbol"].nunique()
+    for symbol, rows in display.groupby("symbol"):
+        last = rows.iloc[-1]
+        assert docs.loc[symbol, "year"] == last["year"] and docs.loc[symbol, "revenue"] == last["revenue"]
+        assert list(docs.loc[symbol, "trend_years"]) == [str(y) for y in rows["year"]]
+        assert list(docs.loc[symbol, "trend_roa"]) == list(rows["roa"])
+
+
+def test_model_results_are_written(spark, small_tables_dir):
+    from finpanel.plans.files import write_model_results_from_tables
+
+    lines = write_model_results_from_tables(spark, small_tables_dir).collect()
+    assert {r["cluster"] for r in lines} == {0, 1, 2} and len(lines) == 15
+    assert all(r["line"].startswith(f"Cluster {r['cluster']} (") and f"#{r['rank']} " in r["line"] for r in lines)
 
 
 def test_saved_model_laws_on_stored_tables(spark, small_tables_dir):
@@ -202,11 +295,12 @@ def test_segments_are_a_fixed_point_on_stored_tables(spark, small_tables_dir):
     assert debt.idxmax() == 2 and means.loc[0, "revenue"] >= means.loc[1, "revenue"]
 
 
-def test_company_types_do_not_depend_on_layout(spark):
+def test_company_types_do_not_depend_on_layout(spark, monkeypatch):
+    monkeypatch.setattr(C, "ROWS_IN_A_PART", 7)
     points = planted_points(spark).withColumn("company_type", F.when(F.col("revenue") > 2, "Healthy").when(F.col("revenue") < -2, "Normal").otherwise("Risky"))
     fill = spark.createDataFrame([tuple(0.0 for _ in FEATURES)], ", ".join(f"{f} double" for f in FEATURES))
     found = []
-    for parts, shuffles in ((1, "8"), (5, "3")):
+    for parts, shuffles in ((8, "8"), (80, "3")):
         spark.conf.set("spark.sql.shuffle.partitions", shuffles)
         model, _ = C.fit_company_type(points.repartition(parts), fill)
         rows = model.model.transform(SG.assemble(points)).select("symbol", "prediction", "probability")
