@@ -299,24 +299,26 @@ def point_silhouettes(points: DataFrame, clusterings: list[str], features: list[
     sizes = {(r["clustering"], r["cluster"]): r["n"] for r in found}
     slots = sorted(sizes)
     blocks = max(1, -(-sum(n for (c, _), n in sizes.items() if c == clusterings[0]) // block))
-    own = F.pmod(F.xxhash64("symbol"), F.lit(blocks)).cast("int")
-    every = F.explode(F.sequence(F.lit(0), F.lit(blocks - 1)))
-    rows = points.select("symbol", *clusterings, *features)
-
-    def distances(left: pd.DataFrame, right: pd.DataFrame) -> pd.DataFrame:
-        if left.empty or right.empty:
-            return pd.DataFrame(columns=["symbol", *clusterings, *[f"t{i}" for i in range(len(slots))]])
+    own = F.pmod(F.xxhash64("symbol"), F.lit(blocks)).cast("int").alias("own")
+    every = F.explode(F.sequence(F.lit(0), F.lit(blocks - 1))).alias("other")
+    measured = F.struct(F.col("own").alias("i"), F.col("other").alias("j"), F.lit(False).alias("against"))
+    against = F.struct(F.col("other").alias("i"), F.col("own").alias("j"), F.lit(True).alias("against"))
+    dealt = points.select("symbol", *clusterings, *features, own, every)
+    dealt = dealt.select("symbol", *clusterings, *features, F.inline(F.array(measured, against)))
+    slot_names = [f"t{i}" for i in range(len(slots))]
+
+    def distances(rows: pd.DataFrame) -> pd.DataFrame:
+        left, right = rows[~rows["against"]], rows[rows["against"]]
         x, y = left[features].to_numpy(dtype=float), right[features].to_numpy(dtype=float)
         member = np.column_stack([right[c].to_numpy() == cluster for c, cluster in slots]).astype(float)
         step = range(0, len(x), 200)
         total = [np.sqrt(((x[i : i + 200, None, :] - y[None, :, :]) ** 2).sum(axis=2)) @ member for i in step]
-        return pd.concat([left[["symbol", *clusterings]], pd.DataFrame(np.concatenate(total), left.index, [f"t{i}" for i in range(len(slots))])], axis=1)
+        totals = np.concatenate([np.empty((0, len(slots))), *total])
+        return pd.concat([left[["symbol", *clusterings]], pd.DataFrame(totals, left.index, slot_names)], axis=1)
 
-    left = rows.withColumn("i", own).withColumn("j", every).groupBy("i", "j")
-    right = rows.withColumn("j", own).withColumn("i", every).groupBy("i", "j")
-    schema = ["symbol string", *[f"{c} int" for c in clusterings], *[f"t{i} double" for i in range(len(slots))]]
-    sums = left.cogroup(right).applyInPandas(distances, ", ".join(schema))
-    sums = sums.groupBy("symbol", *clusterings).agg(*[F.sum(f"t{i}").alias(f"t{i}") for i in range(len(slots))])
+    schema = ["symbol string", *[f"{c} int" for c in clusterings], *[f"{t} double" for t in slot_names]]
+    sums = dealt.groupBy("i", "j").applyInPandas(distances, ", ".join(schema))
+    sums = sums.groupBy("symbol", *clusterings).agg(*[F.sum(t).alias(t) for t in slot_names])
 
     def silhouette(clustering: str) -> Column:
         places = [(i, cluster, sizes[c, cluster]) for i, (c, cluster) in enumerate(slots) if c == clustering]
