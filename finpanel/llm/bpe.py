@@ -15,8 +15,11 @@ import unicodedata
 from functools import lru_cache
 
 import ahocorasick
+import pyarrow as pa
+import pyarrow.compute as pc
 import regex
 import tiktoken
+from tokenizers import Regex, pre_tokenizers
 
 INFINITE = float("inf")
 # A word's last symbol differs from the same symbol inside a word in vocabularies
@@ -45,6 +48,21 @@ def byte_symbols() -> list[str]:
     return [chr(b) if b in printable else chr(next(others)) for b in range(256)]
 
 
+@lru_cache(maxsize=1)
+def newer_characters() -> str:
+    """Ranges of the letters and digits that this Python's `regex` knows and the tokenizers
+    library, whose Unicode tables are older, doesn't."""
+    every = "".join(map(chr, [*range(0xD800), *range(0xE000, 0x110000)]))
+    found = []
+    for kind in (r"\p{L}", r"\p{N}"):
+        known = pre_tokenizers.Split(Regex(f"{kind}+"), "removed")
+        found += [c for part, _ in known.pre_tokenize_str("".join(regex.findall(kind, every))) for c in part]
+    codes = sorted(map(ord, found))
+    starts = [c for c, before in zip(codes, [-2, *codes]) if c != before + 1]
+    ends = [c for c, after in zip(codes, [*codes[1:], -2]) if c != after - 1]
+    return "".join(f"\\U{a:08x}-\\U{b:08x}" for a, b in zip(starts, ends))
+
+
 class Vocabulary:
     """Tokens, their merges and the pair test."""
 
@@ -150,7 +168,10 @@ class Encoder:
         self.added = {t["content"]: t["id"] for t in spec["added_tokens"]}
         self.lower = spec["normalizer"] is not None
         pattern = spec["pre_tokenizer"]["pretokenizers"][0]["pattern"]["Regex"] if self.lower else WORDS
-        self.words = regex.compile(pattern).findall
+        if self.lower and (newer := newer_characters()):
+            for kind in (r"\p{L}", r"\p{N}"):
+                pattern = pattern.replace(kind, f"[{kind}--[{newer}]]")
+        self.words = regex.compile(pattern, regex.V1).findall
         self.special = regex.compile("(" + "|".join(map(regex.escape, self.added)) + ")") if self.added else None
         self.bytes = byte_symbols()
         self._chunks: dict[str, tuple[int, ...]] = {}
@@ -213,26 +234,35 @@ class Encoder:
     def encode(self, text: str | None) -> list[int]:
         return [i for piece in self.pieces(text) for i in piece]
 
+    def forget(self) -> None:
+        """Drop remembered words and chunks."""
+        self._chunks.clear()
+        self._words.clear()
+
 
 class Decoder:
-    """Turns ids back into text: the tokens' names joined by spaces, for vocabularies
-    without a decoder; the bytes they stand for otherwise. Holds names only, as decoding
-    tasks share an executor's memory with encoding ones."""
+    """Turns lists of ids back into texts: the tokens' names joined by spaces, for vocabularies
+    without a decoder; the bytes they stand for otherwise. Arrow looks all names up and
+    joins them."""
 
     def __init__(self, definition: str):
         spec = json.loads(definition)
         self.spaced = spec["normalizer"] is not None
-        self.tokens = {i: t for t, i in spec["model"]["vocab"].items()}
+        names = {i: t.encode() for t, i in spec["model"]["vocab"].items()}
         if not self.spaced:
             value = {c: b for b, c in enumerate(byte_symbols())}
-            self.tokens = {i: bytes([value[c] for c in t]) for i, t in self.tokens.items() if value.keys() >= set(t)}
-        self.tokens |= {t["id"]: t["content"] if self.spaced else t["content"].encode() for t in spec["added_tokens"]}
-
-    def decode(self, ids: list[int]) -> str:
-        tokens = self.tokens
-        if self.spaced:
-            return " ".join([tokens[i] for i in ids])
-        return b"".join([tokens[i] for i in ids]).decode("utf-8", "replace")
+            names = {i: bytes([value[c] for c in t]) for t, i in spec["model"]["vocab"].items() if value.keys() >= set(t)}
+        names |= {t["id"]: t["content"].encode() for t in spec["added_tokens"]}
+        self.names = pa.array([names.get(i) for i in range(max(names) + 1)], pa.binary())
+
+    def decode(self, ids: pa.ListArray) -> pa.Array:
+        """A text for each list; null gives an empty one."""
+        tokens = pa.ListArray.from_arrays(ids.offsets, self.names.take(ids.values))
+        joined = pc.binary_join(tokens, b" " if self.spaced else b"")
+        try:
+            return joined.cast(pa.string())
+        except pa.ArrowInvalid:  # ids that were cut within a character
+            return pa.array([t.decode("utf-8", "replace") for t in joined.to_pylist()], pa.string())
 
 
 class PrefixCounter(Encoder):

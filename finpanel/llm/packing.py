@@ -3,6 +3,11 @@
 A configuration is a multiset of lengths that fits into one sequence. The program
 asks for as few configurations as cover every length as often as it occurs. It needs
 the histogram of lengths only, which has at most `capacity` entries at any input size.
+
+Its first configurations are those of a best-fit plan. Every length has a weight, and a
+knapsack finds the configuration that is worth most. That gives a bound which no plan can
+beat, and, while the plan is above it, new configurations: weights fall where they cover
+a length, so that the next ones cover others.
 """
 
 from __future__ import annotations
@@ -16,9 +21,8 @@ from itertools import chain
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import LongType
 
 from finpanel.llm import bpe
 from finpanel.llm.tables import stored
@@ -30,98 +34,114 @@ IDS_IN_A_BATCH = 500_000
 
 def cut_documents(docs: DataFrame, tokenizer: str, capacity: int, end_id: int = 0) -> DataFrame:
     """The ids of each document (doc_id, text), closed by `end_id`, cut into pieces of
-    `capacity` ids: doc_id, piece, start, length, token_ids. A null text is empty: one piece
-    of the closing id."""
+    `capacity` ids: doc_id, piece, start, length, token_ids and `ids_crc32`, the CRC-32 of its
+    ids as little-endian 32-bit numbers. A null text is empty: one piece of the closing id."""
     definition = broadcast_tokenizer(docs.sparkSession, tokenizer)
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = bpe.merging_encoder(definition.value)
-        rows: list[tuple[int | None, int, int, int]] = []
+        rows: list[tuple[int | None, int, int, int, int]] = []
         held = array("i")
 
         def found() -> pa.RecordBatch:
-            doc_ids, pieces, starts, lengths = list(zip(*rows)) or [[]] * 4
+            doc_ids, pieces, starts, lengths, checksums = list(zip(*rows)) or [[]] * 5
             ends = pa.array(np.cumsum([0, *lengths], dtype="i4"))
             token_ids = pa.ListArray.from_arrays(ends, pa.array(np.array(held, "i4")))
-            columns = [pa.array(doc_ids, pa.int64()), pa.array(pieces, pa.int32()), pa.array(starts, pa.int64()), pa.array(lengths, pa.int64())]
-            return pa.record_batch([*columns, token_ids], names=["doc_id", "piece", "start", "length", "token_ids"])
+            columns = [pa.array(doc_ids, pa.int64()), pa.array(pieces, pa.int32()), *[pa.array(c, pa.int64()) for c in (starts, lengths, checksums)]]
+            return pa.record_batch([*columns, token_ids], names=["doc_id", "piece", "start", "length", "ids_crc32", "token_ids"])
 
         for batch in batches:
             for doc_id, text in zip(batch.column(0).to_pylist(), batch.column(1)):
                 before = len(held)
                 held.extend(chain.from_iterable(encoder.pieces(text.as_py())))
                 held.append(end_id)
-                size = len(held) - before
-                rows += [(doc_id, k, start, min(capacity, size - start)) for k, start in enumerate(range(0, size, capacity))]
+                ids = np.array(held[before:], "<i4")
+                for piece, start in enumerate(range(0, len(ids), capacity)):
+                    own = ids[start : start + capacity]
+                    rows.append((doc_id, piece, start, len(own), zlib.crc32(own)))
                 if len(held) >= IDS_IN_A_BATCH:
                     yield found()
                     rows, held = [], array("i")
         yield found()
-
-    return docs.select("doc_id", "text").mapInArrow(cut, "doc_id long, piece int, start long, length long, token_ids array<int>")
-
-
-@F.arrow_udf(LongType())
-def ids_checksum(token_ids: pa.Array) -> pa.Array:
-    """The CRC-32 of each row's ids as little-endian 32-bit numbers."""
-    ids, ends = token_ids.values.to_numpy().astype("<i4", copy=False), token_ids.offsets.to_numpy()
-    return pa.array([zlib.crc32(ids[a:b]) for a, b in zip(ends[:-1], ends[1:])], pa.int64())
-
-
-def best_configuration(lengths: np.ndarray, most: np.ndarray, capacity: int) -> Counter:
-    """Knapsack: the longest length, and the lengths that fill most of the room beside it,
-    longer ones first, none more than `most` times. `lengths` fall."""
-    # Bit r of fills[k] is set if lengths from k on can fill exactly r.
-    within, fills = (1 << (capacity + 1)) - 1, [1]
-    for length, n in zip(lengths[::-1].tolist(), most[::-1].tolist()):
-        fill, step = fills[-1], 1
-        n = min(int(n), capacity // length)
-        while n > 0:
-            step = min(step, n)
-            fill |= fill << (length * step) & within
-            n, step = n - step, 2 * step
-        fills.append(fill)
-    fills.reverse()
-    chosen = Counter({0: 1})
-    room = capacity - int(lengths[0])
-    room = (fills[0] & ((1 << (room + 1)) - 1)).bit_length() - 1
-    for k, length in enumerate(lengths.tolist()):
-        n = int(most[k]) - chosen[k]
-        while n > 0 and room >= length and any(fills[k + 1] >> (room - length * m) & 1 for m in range(1, min(n, room // length) + 1)):
-            chosen[k] += 1
-            room, n = room - length, n - 1
-        if not room:
-            break
-    return +chosen
-
-
-def solve(histogram: dict[int, int], capacity: int) -> list[tuple[dict[int, int], int]]:
+        encoder.forget()  # the worker stays, and later steps need its memory
+
+    schema = "doc_id long, piece int, start long, length long, ids_crc32 long, token_ids array<int>"
+    return docs.select("doc_id", "text").mapInArrow(cut, schema)
+
+
+def best_configuration(lengths: np.ndarray, worth: np.ndarray, capacity: int) -> tuple[np.ndarray, float]:
+    """Knapsack: how often to take each length so that they fit into `capacity` and are
+    worth most, and what they are worth."""
+    best, last = np.zeros(capacity + 1), np.full(capacity + 1, -1)
+    fitting = np.searchsorted(lengths, np.arange(capacity + 1), side="right")
+    for room in range(1, capacity + 1):
+        best[room] = best[room - 1]
+        if fitting[room]:
+            values = best[room - lengths[: fitting[room]]] + worth[: fitting[room]]
+            k = int(values.argmax())
+            if values[k] > best[room]:
+                best[room], last[room] = values[k], k
+    times, room = np.zeros(len(lengths), "i8"), capacity
+    while room:
+        if last[room] < 0:
+            room -= 1
+        else:
+            times[last[room]] += 1
+            room -= lengths[last[room]]
+    return times, float(best[capacity])
+
+
+def rounded(columns: list[np.ndarray], uses: list[float], lengths: np.ndarray, demand: np.ndarray, capacity: int) -> list[tuple[dict[int, int], int]]:
+    """Whole uses of configurations: the fractional ones rounded down, then as many more as
+    there are pieces for; what is left over goes where it fits best."""
+    left, plan = demand.copy(), []
+    order = sorted(range(len(columns)), key=lambda k: -uses[k])
+    for at_most in (lambda k: int(uses[k] + 1e-6), lambda k: int(left.max(initial=0))):
+        for k in order:
+            held = columns[k] > 0
+            times = min(at_most(k), int((left[held] // columns[k][held]).min()))
+            if times > 0:
+                left -= times * columns[k]
+                plan.append(({int(n): int(m) for n, m in zip(lengths[held], columns[k][held])}, times))
+    return plan + best_fit({int(n): int(m) for n, m in zip(lengths, left) if m}, capacity)
+
+
+def solve(histogram: dict[int, int], capacity: int, accuracy: float = 0.1, rounds: int = 2000) -> list[tuple[dict[int, int], int]]:
     """Configurations {length: times} and how often each is used; together they hold every
     length exactly as often as the histogram does.
 
-    Each round fills a sequence by the knapsack, from the longest lengths that still have
-    demand, and uses it until the demand of one of them is met. So there are no more
-    rounds than lengths, and each length is covered once. Fractional uses are rounded
-    down; what that leaves goes where it fits best. Where lengths occur a few times only,
-    rounding can cost more than fitting all of them so; the plan of fewer sequences counts.
+    Multiplicative weights: a round uses the configuration that is worth most until the
+    whole demand of some length is met once more, and lengths lose worth as they are covered,
+    slower with a finer `accuracy`. It ends when every length is covered often enough for the
+    uses to be in proportion, or when the bound shows that the plan can't be shortened. More
+    `rounds` than given are not made. The best plan found counts, which is never longer than
+    the first.
     """
-    lengths = np.array(sorted(histogram, reverse=True))
-    left = np.array([histogram[int(n)] for n in lengths])
-    demand = left.astype("f8")
-    plan = []
-    while len(open_ := np.flatnonzero(demand > 1e-6)):
-        chosen = best_configuration(lengths[open_], np.ceil(demand[open_]), capacity)
-        chosen = {int(open_[k]): n for k, n in chosen.items()}
-        use = min(demand[k] / n for k, n in chosen.items())
-        for k, n in chosen.items():
-            demand[k] -= use * n
-        times = min(int(use + 1e-6), *(int(left[k]) // n for k, n in chosen.items()))
-        if times > 0:
-            plan.append(({int(lengths[k]): n for k, n in chosen.items()}, times))
-            for k, n in chosen.items():
-                left[k] -= times * n
-    plan += best_fit(dict(zip(lengths.tolist(), left.tolist())), capacity)
-    return min(plan, best_fit(histogram, capacity), key=lambda found: sum(times for _, times in found))
+    if not histogram:
+        return []
+    count = lambda found: sum(times for _, times in found)
+    lengths = np.array(sorted(histogram))
+    demand = np.array([histogram[int(n)] for n in lengths])
+    plan = best_fit(histogram, capacity)
+    columns: dict[bytes, np.ndarray] = {}
+    uses: Counter = Counter()
+    covered, worth, least = np.zeros(len(lengths)), lengths / capacity, 0
+    enough = (np.log(len(lengths)) + 1) / accuracy
+    for _ in range(rounds):
+        times, value = best_configuration(lengths, worth, capacity)
+        # Scaled to a value of 1, the weights are a feasible dual solution.
+        least = max(least, int(np.ceil(demand @ worth / value - 1e-6)))
+        if count(plan) <= least or covered.min() >= enough:
+            break
+        use = (demand[times > 0] / times[times > 0]).min()
+        columns[times.tobytes()] = times
+        uses[times.tobytes()] += use
+        covered += use * times / demand
+        worth = np.exp(accuracy * (covered.min() - covered)) / demand
+    if columns and covered.min() > 0:
+        shares = [uses[key] / covered.min() for key in columns]
+        plan = min(plan, rounded(list(columns.values()), shares, lengths, demand, capacity), key=count)
+    return plan
 
 
 def best_fit(histogram: dict[int, int], capacity: int) -> list[tuple[dict[int, int], int]]:
@@ -172,24 +192,24 @@ def placements(plan: list[tuple[dict[int, int], int]]) -> dict[int, np.ndarray]:
     return {length: np.array(r, "i8") for length, r in rows.items()}
 
 
-def pack(pieces: DataFrame, capacity: int, added: dict[str, Column] | None = None) -> DataFrame:
-    """Add `sequence_id` and `offset` to pieces (doc_id, piece, length up to `capacity`):
-    few sequences of at most `capacity` tokens, each filled from 0 without gaps. Arrow
-    functions of a piece that are `added` run in the same Python workers as the placing.
+def pack(pieces: DataFrame, capacity: int) -> DataFrame:
+    """Add `sequence_id` and `offset` to stored pieces (length up to `capacity`, and `_key`,
+    which no other piece has): few sequences of at most `capacity` tokens, each filled from 0
+    without gaps.
 
-    `pieces` is read more than once and should be a stored table. Pieces are ranked among
-    those of equal length in groups of bounded size, so one frequent length is spread
-    over tasks. The plan that tasks get has no more rows than the histogram and the
-    solver's configurations allow.
+    Only keys and lengths are ranked and placed; their places are joined to the pieces, which
+    move once. Pieces are ranked among those of equal length in groups of bounded size, so
+    one frequent length is spread over tasks. The plan that tasks get has no more rows than
+    the histogram and the solver's configurations allow.
     """
     groups = max(1, pieces.count() // ROWS_IN_A_GROUP)
-    keyed = pieces.withColumn("_group", F.pmod(F.xxhash64("doc_id", "piece"), F.lit(groups)))
+    keyed = pieces.select("_key", "length", F.pmod(F.xxhash64("_key"), F.lit(groups)).alias("_group"))
     sizes = keyed.groupBy("length", "_group").agg(F.count("*").alias("_n"))
     histogram = {r.length: r.n for r in sizes.groupBy("length").agg(F.sum("_n").alias("n")).collect()}
     plan = pieces.sparkSession.sparkContext.broadcast(placements(solve(histogram, capacity)))
     before = F.sum("_n").over(Window.partitionBy("length").orderBy("_group")) - F.col("_n")
     sizes = sizes.select("length", "_group", before.alias("_before"))
-    order = Window.partitionBy("length", "_group").orderBy("doc_id", "piece")
+    order = Window.partitionBy("length", "_group").orderBy("_key")
     ranked = keyed.withColumn("_rank", F.row_number().over(order) - 1).join(sizes, ["length", "_group"])
 
     @F.arrow_udf("sequence_id long, offset long")
@@ -204,14 +224,16 @@ def pack(pieces: DataFrame, capacity: int, added: dict[str, Column] | None = Non
             out[at, 1] = row[:, 3] + nth % row[:, 2] * n
         return pa.StructArray.from_arrays([pa.array(out[:, 0]), pa.array(out[:, 1])], ["sequence_id", "offset"])
 
-    added = added or {}
-    placed = ranked.withColumns({"_place": place("length", F.col("_rank") + F.col("_before")), **added})
-    return placed.select(*pieces.columns, *added, "_place.sequence_id", "_place.offset")
+    placed = ranked.select("_key", place("length", F.col("_rank") + F.col("_before")).alias("_place"))
+    # Always a merge join: places are never small for long.
+    joined = pieces.join(placed.hint("merge"), "_key")
+    return joined.select(*[c for c in pieces.columns if c != "_key"], "_place.sequence_id", "_place.offset")
 
 
 def pack_documents(docs: DataFrame, tokenizer: str, capacity: int = 2048) -> DataFrame:
     """Pack whole documents (doc_id, text) into few sequences of `capacity` tokens; only
-    longer documents are cut. One row per piece: where it comes from, its token ids, where
-    they go and their checksum. An empty table gives no rows; other columns are ignored."""
-    pieces = stored(cut_documents(docs, tokenizer, capacity), "pieces")
-    return pack(pieces, capacity, {"ids_crc32": ids_checksum("token_ids")})
+    longer documents are cut. One row per piece: where it comes from, its token ids and
+    their checksum, and where they go. An empty table gives no rows; other columns are
+    ignored."""
+    pieces = cut_documents(docs, tokenizer, capacity).withColumn("_key", F.monotonically_increasing_id())
+    return pack(stored(pieces, "pieces"), capacity)

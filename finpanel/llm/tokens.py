@@ -29,7 +29,7 @@ def id_lists(encoder: bpe.Encoder, texts: pa.Array) -> pa.ListArray:
 
 def encode_texts(docs: DataFrame, tokenizer: str, text: str = "text", ids: str = "token_ids") -> DataFrame:
     """Add the token ids of `text`. Special strings inside a text become their tokens;
-    none are added. A null text has no ids."""
+    none are added. A null text has no ids. A column named as `ids` is replaced."""
     definition = broadcast_tokenizer(docs.sparkSession, tokenizer)
 
     @F.arrow_udf("array<int>")
@@ -42,39 +42,40 @@ def encode_texts(docs: DataFrame, tokenizer: str, text: str = "text", ids: str =
 
 
 def decode_ids(docs: DataFrame, tokenizer: str, ids: str = "token_ids", text: str = "decoded") -> DataFrame:
-    """Add the text that `ids` stand for; null or no ids give an empty text."""
+    """Add the text that `ids` stand for; null or no ids give an empty text. A column named as
+    `text` is replaced."""
     definition = broadcast_tokenizer(docs.sparkSession, tokenizer)
 
     @F.arrow_udf("string")
     def decode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         decoder = bpe.decoder(definition.value)
         for rows in batches:
-            values = (row.values.to_numpy(zero_copy_only=False).tolist() if row.is_valid else [] for row in rows)
-            yield pa.array((decoder.decode(v) for v in values), pa.string())
+            yield decoder.decode(rows)
 
     return docs.withColumn(text, decode(F.col(ids)))
 
 
 def encode_and_decode(docs: DataFrame, tokenizer: str) -> DataFrame:
     """Replace `text` by its `token_ids` and the text `decoded` from them, in one Python
-    step: two would hold two workers and their batches in memory for each task."""
+    step: two would hold two workers and their batches in memory for each task. Other columns
+    stay, but for any that have these names."""
     definition = broadcast_tokenizer(docs.sparkSession, tokenizer)
-    others = [c for c in docs.columns if c != "text"]
+    others = [c for c in docs.columns if c not in ("text", "token_ids", "decoded")]
 
     @F.arrow_udf("struct<token_ids: array<int>, decoded: string>")
     def both(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         encoder, decoder = bpe.encoder(definition.value), bpe.decoder(definition.value)
         for texts in batches:
             ids = id_lists(encoder, texts)
-            decoded = pa.array((decoder.decode(row.as_py()) for row in ids), pa.string())
-            yield pa.StructArray.from_arrays([ids, decoded], ["token_ids", "decoded"])
+            yield pa.StructArray.from_arrays([ids, decoder.decode(ids)], ["token_ids", "decoded"])
 
     return docs.select(*others, both("text").alias("_both")).select(*others, "_both.*")
 
 
 def count_tokens(docs: DataFrame, tokenizer: str, limit: int, text: str = "text") -> DataFrame:
     """Add `n_tokens`, the exact token count of `text`, and `limit_bytes`, how many of its
-    first UTF-8 bytes fit into `limit` tokens. Null counts as an empty text: 0 and 0."""
+    first UTF-8 bytes fit into `limit` tokens. Null counts as an empty text: 0 and 0. Columns
+    with these names are replaced."""
     definition = broadcast_tokenizer(docs.sparkSession, tokenizer)
 
     @F.arrow_udf("struct<n_tokens: bigint, limit_bytes: bigint>")

@@ -1,14 +1,17 @@
 """Token, packing, fingerprint, near-copy and classifier operators on small made-up rows."""
 
+import itertools
 import os
 import random
 import zlib
 
 import numpy as np
+import pyarrow as pa
 import pytest
 import xxhash
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
+from tokenizers.normalizers import Lowercase
 
 import corpus_pipeline
 from finpanel.llm import bpe, packing, quality, simhash, sketch, tokens, toxicity
@@ -45,12 +48,16 @@ def documents(spark, texts, first=0):
 def test_ids_equal_the_tokenizers_library(name, kind):
     definition = open(path(name), encoding="utf-8").read()
     library, own, decoder = Tokenizer.from_file(path(name)), kind(definition), bpe.Decoder(definition)
+    # Letters of all ages, but for those whose lower case only the library's tables have.
+    letters = [chr(c) for c in range(0x500, 0x32000, 7) if not 0xD800 <= c < 0xE000]
+    letters = [c for c in letters if Lowercase().normalize_str(c) == c.lower()]
     pick = random.Random(3)
     made = ["".join(pick.choice("aaabcdeinorst THE'sdlrm  \n09Àéß,.!!漢") for _ in range(pick.randint(1, 50))) for _ in range(2000)]
-    for text in [t or "" for t in TEXTS] + made:
-        ids = library.encode(text, add_special_tokens=False).ids
-        assert own.encode(text) == ids, text[:60]
-        assert decoder.decode(ids) == library.decode(ids, skip_special_tokens=False)
+    texts = [*[t or "" for t in TEXTS], *made, *[f"a{c}b 1{c}2" for c in letters]]
+    found = [library.encode(text, add_special_tokens=False).ids for text in texts]
+    assert [own.encode(text) for text in texts] == found
+    found += [ids[:k] for ids in found[:200] for k in range(0, len(ids), 7)]  # cut anywhere, also within a character
+    assert decoder.decode(pa.array(found, pa.list_(pa.int32()))).to_pylist() == [library.decode(ids, skip_special_tokens=False) for ids in found]
 
 
 def test_encode_and_decode_columns(spark):
@@ -104,19 +111,30 @@ def test_plan_uses_few_sequences():
     assert sum(times for _, times in plan) <= 1.02 * sum(k * n for k, n in histogram.items()) / 512 + 1
 
 
-def test_plan_leaves_only_what_rounding_leaves(monkeypatch):
-    pick, fit, given = random.Random(6), packing.best_fit, []
-    histogram = {n: pick.randint(1, 40) * 10**7 for n in pick.sample(range(1, 513), 200)}
+def sequences(plan, histogram, capacity):
+    """How many sequences a plan has, which must hold every length as often as it occurs."""
+    assert all(sum(k * n for k, n in chosen.items()) <= capacity for chosen, _ in plan)
+    assert {k: sum(chosen.get(k, 0) * times for chosen, times in plan) for k in histogram} == histogram
+    return sum(times for _, times in plan)
 
-    def counted(lengths, capacity):
-        given.append(sum(lengths.values()))
-        assert given[-1] < 0.01 * sum(histogram.values()) or lengths == histogram
-        return fit(lengths, capacity)
 
-    monkeypatch.setattr(packing, "best_fit", counted)
-    plan = packing.solve(histogram, 512)
-    assert min(given) < 0.01 * sum(histogram.values())
-    assert {k: sum(c.get(k, 0) * times for c, times in plan) for k in histogram} == histogram
+@pytest.mark.parametrize("many", [1, 100, 10**7])
+def test_program_needs_fewer_sequences_than_best_fit(many):
+    """Lengths that best fit pairs badly: 51 with 27, where 51 + 26 + 23 fills a sequence."""
+    histogram = {51: 6 * many, 27: 6 * many, 26: 6 * many, 23: 12 * many}
+    assert sequences(packing.best_fit(histogram, 100), histogram, 100) == 11 * many
+    assert sequences(packing.solve(histogram, 100), histogram, 100) == 9 * many
+
+
+def test_knapsack_equals_trying_everything():
+    pick = random.Random(8)
+    for _ in range(50):
+        lengths = np.array(sorted(pick.sample(range(1, 30), 4)))
+        worth = np.array([pick.random() for _ in lengths])
+        times, value = packing.best_configuration(lengths, worth, 40)
+        fits = (c for c in itertools.product(*(range(40 // n + 1) for n in lengths)) if np.dot(c, lengths) <= 40)
+        assert value == pytest.approx(max(np.dot(c, worth) for c in fits)) == pytest.approx(times @ worth)
+        assert times @ lengths <= 40
 
 
 def brute_components(values, near):
