@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from finpanel.llm import centroids, embeddings, licenses, packing, quality, runs, sharding, simhash, sketch, tokens, toxicity, warc
+from finpanel.llm.tables import labelled_texts
 from finpanel.session import work_dir
 from finpanel.sources.tables import table_path
 
@@ -41,27 +42,29 @@ def near_duplicate_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     return found.withColumn("fingerprint", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")))
 
 
-def labelled(docs: DataFrame, spark: SparkSession, tables_dir: str, label: str, folds: int, held: int) -> DataFrame:
-    """(text, label) of the documents that have a label and are not in the held-out fold."""
-    known = table(spark, tables_dir, "labels").select("doc_id", F.col(label).alias("label"))
-    return docs.select("doc_id", "text").join(known.where(fold(folds) != held), "doc_id").select("text", "label")
+def labelled(docs: DataFrame, spark: SparkSession, tables_dir: str, label: str, folds: int, held: int, bound: int) -> DataFrame:
+    """(text, label) of at most `bound` documents of each label, none from the held-out fold."""
+    known = table(spark, tables_dir, "labels").where(fold(folds) != held)
+    return labelled_texts(docs, known.select("doc_id", F.col(label).alias("label")), bound)
 
 
-def toxicity_scores(docs: DataFrame, spark: SparkSession, tables_dir: str) -> DataFrame:
-    """(doc_id, score) with terms learnt from labelled documents outside fold 1 of 3."""
-    return toxicity.score_toxicity(docs, labelled(docs, spark, tables_dir, "toxic", 3, 1))
+def toxicity_scores(docs: DataFrame, spark: SparkSession, tables_dir: str, score: str = "score", bound: int = 8000) -> DataFrame:
+    """`docs` with a score learnt from labelled documents outside fold 1 of 3."""
+    model = toxicity.fit_toxicity(docs, labelled(docs, spark, tables_dir, "toxic", 3, 1, bound))
+    return toxicity.score_toxicity(docs, model, score)
 
 
 def toxic_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every document's probability of being toxic; fold 1 of 3 is held out of training."""
-    scores = toxicity_scores(table(spark, tables_dir, "documents"), spark, tables_dir)
+    scores = toxicity_scores(table(spark, tables_dir, "documents").select("doc_id", "text"), spark, tables_dir)
     predicted = (F.col("score") >= TOXIC_FROM).cast("int")
     return scores.select("doc_id", (fold(3) == 1).alias("held_out"), "score", predicted.alias("predicted"))
 
 
-def quality_scores(docs: DataFrame, spark: SparkSession, tables_dir: str) -> DataFrame:
+def quality_scores(docs: DataFrame, spark: SparkSession, tables_dir: str, score: str = "score", bound: int = 6000) -> DataFrame:
     """`docs` with a score learnt from labelled documents outside fold 0 of 5."""
-    return quality.score_quality(docs, quality.fit_quality(labelled(docs, spark, tables_dir, "quality", 5, 0)))
+    model = quality.fit_quality(labelled(docs, spark, tables_dir, "quality", 5, 0, bound))
+    return quality.score_quality(docs, model, score=score)
 
 
 def document_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -138,11 +141,11 @@ def document_fingerprints(spark: SparkSession, tables_dir: str) -> DataFrame:
 def document_shards(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Write all documents in shards of at most 64 MiB of text, and read back which is where."""
     path = work_dir(spark, "shards")
-    docs = table(spark, tables_dir, "documents").withColumn("n_bytes", F.octet_length("text").cast("long"))
-    sharded = sharding.assign_shards(docs, ["doc_id"], "n_bytes", SHARD_BYTES)
+    size = F.octet_length("text").cast("long")
+    sharded = sharding.assign_shards(table(spark, tables_dir, "documents"), ["doc_id"], size, SHARD_BYTES)
     sharding.write_shards(sharded, path)
     written = spark.read.schema(sharded.schema).parquet(path)
-    return written.select("doc_id", "n_bytes", F.expr("substring(shard, 2)").alias("shard"), "shard_bytes")
+    return written.select("doc_id", size.alias("n_bytes"), F.expr("substring(shard, 2)").alias("shard"), "shard_bytes")
 
 
 def clustered_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:

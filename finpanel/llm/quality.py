@@ -14,11 +14,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from finpanel.llm.logistic import fit_line, sigmoid
-from finpanel.llm.tables import sample_by_hash
 from finpanel.session import ship_package
 
 DICTIONARY_BYTES = 65_536
-PASSAGE = 4000
 BLOCK = 2048
 # Added to a text's length, so that a few bytes can't say much.
 LEAST_BYTES = 100
@@ -56,21 +54,19 @@ def dictionary(texts: list[str]) -> bytes:
         return b"\n".join(samples)[:DICTIONARY_BYTES] or b"\n" * 8
 
 
-def fit_quality(labelled: DataFrame, sample: int = 6000) -> QualityModel:
-    """Fit to `labelled` (text, label 1 good or 0 bad; rows with a null are left out).
+def fit_quality(labelled: DataFrame) -> QualityModel:
+    """Fit to `labelled` (text, label 1 good or 0 bad; rows with a null are left out), which
+    the driver reads whole: a bounded sample such as `labelled_texts` gives.
 
-    Uses about `sample` rows at most for each label and one passage of up to 4,000
-    characters of each. Two thirds of them make the dictionaries, the others set the
-    curve from differences to probabilities. Without rows of both labels every score is
-    the share of label 1, or 0.5.
+    Two thirds of the texts make the dictionaries, the others set the curve from
+    differences to probabilities. Without rows of both labels every score is the share of
+    label 1, or 0.5.
     """
     known = labelled.where("text is not null and label is not null").select("text", "label", F.xxhash64("text").alias("key"))
-    start = F.pmod("key", F.greatest(F.length("text") - PASSAGE, F.lit(0)) + 1).cast("int") + 1
-    found: dict[int, list[tuple[str, int]]] = {}
-    for label in (0, 1):
-        rows = sample_by_hash(known.where(F.col("label") == label), "key", sample)
-        passages = rows.select(F.substring("text", start, F.lit(PASSAGE)).alias("passage"), "key").collect()
-        found[label] = sorted((r.passage, r.key) for r in passages)
+    found: dict[int, list[tuple[str, int]]] = {0: [], 1: []}
+    for r in known.toLocalIterator():
+        found[int(r.label)].append((r.text, r.key))
+    found = {label: sorted(rows) for label, rows in found.items()}
     bad, good = found[0], found[1]
     if not bad or not good:
         share = len(good) / max(1, len(good) + len(bad)) if good or bad else 0.5
@@ -84,8 +80,9 @@ def fit_quality(labelled: DataFrame, sample: int = 6000) -> QualityModel:
 
 
 def score_quality(docs: DataFrame, model: QualityModel, text: str = "text", score: str = "score") -> DataFrame:
-    """Add the probability that a whole text is good. Null counts as empty, which has the
-    score of a text that neither dictionary favours."""
+    """Add the probability that a whole text is good as the column `score`, in place of one
+    that has this name. Null counts as empty, which has the score of a text that neither
+    dictionary favours."""
     ship_package(docs.sparkSession)
     shared = docs.sparkSession.sparkContext.broadcast(model)
 

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import math
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from finpanel.llm.tables import stored
@@ -17,16 +17,17 @@ def prefix(hashed: str, bits) -> F.Column:
     return F.substring(F.lpad(F.bin(hashed), 64, "0"), F.lit(1), F.lit(bits) if isinstance(bits, int) else bits)
 
 
-def assign_shards(rows: DataFrame, keys: list[str], size: str, limit: int) -> DataFrame:
+def assign_shards(rows: DataFrame, keys: list[str], size: Column | str, limit: int) -> DataFrame:
     """Add `shard` (its hash prefix) and `shard_bytes` to every row, so that the sizes in a
     shard sum up to at most `limit`.
 
-    The hash covers `keys`. Rows of equal keys stay together: only they, or one row
+    Columns of `rows` with these two names are replaced. The hash covers `keys`. Rows of equal keys stay together: only they, or one row
     larger than the limit, can exceed it, alone in a shard of 64 bits. Null sizes count as
     0. The directory is a table; sums are made at prefixes somewhat longer than shards
-    are expected to need, and again at longer ones where a sum is still too large.
+    are expected to need, and again at longer ones where a sum is still too large. The rows themselves move
+    once, to the stretch of hashes that the largest shard spans; each shard lies in one.
     """
-    hashed = rows.withColumns({"_hash": F.xxhash64(*keys), "_size": F.coalesce(F.col(size), F.lit(0)).cast("long")})
+    hashed = rows.withColumns({"_hash": F.xxhash64(*keys), "_size": F.coalesce(F.col(size) if isinstance(size, str) else size, F.lit(0)).cast("long")})
     weights = stored(hashed.groupBy("_hash").agg(F.sum("_size").alias("_size")), "hash_sizes")
     total = weights.agg(F.sum("_size")).first()[0] or 0
     bits = min(64, max(0, math.ceil(math.log2(max(total, 1) / limit))) + FINER_BITS)
@@ -47,15 +48,15 @@ def assign_shards(rows: DataFrame, keys: list[str], size: str, limit: int) -> Da
         left = left.join(large.select("shard"), prefix("_hash", bits) == F.col("shard"), "left_semi")
         above, bits = bits, min(64, bits + 2 * FINER_BITS)
     leaves = stored(leaves, "shards")
-    depths = [r.depth for r in leaves.select("depth").distinct().collect()]
-    if not depths:
-        return rows.withColumns({"shard": F.lit(""), "shard_bytes": F.lit(0).cast("long")})
-    placed = weights.select("_hash", F.explode(F.array(*map(F.lit, depths))).alias("depth"))
-    placed = placed.withColumn("shard", F.substring(F.lpad(F.bin("_hash"), 64, "0"), F.lit(1), F.col("depth")))
-    placed = placed.join(leaves, ["depth", "shard"]).select("_hash", "shard", "shard_bytes")
-    return hashed.join(placed, "_hash").select(*rows.columns, "shard", "shard_bytes")
+    widest = leaves.agg(F.min("depth")).first()[0]
+    kept = [c for c in rows.columns if c not in ("shard", "shard_bytes")]
+    if widest is None:
+        return rows.select(*kept, F.lit("").alias("shard"), F.lit(0).cast("long").alias("shard_bytes"))
+    placed = hashed.select(*kept, prefix("_hash", 64).alias("_bits"), prefix("_hash", widest).alias("_cell")).repartition("_cell")
+    leaves = leaves.select(F.expr(f"substring(shard, 1, {widest})").alias("_cell"), "shard", "shard_bytes")
+    return placed.join(leaves, "_cell").where(F.startswith("_bits", "shard")).select(*kept, "shard", "shard_bytes")
 
 
 def write_shards(rows: DataFrame, path: str) -> None:
-    """Write rows that have a `shard`, each shard into a folder of its own."""
-    rows.withColumn("shard", F.concat(F.lit("p"), "shard")).repartition("shard").write.partitionBy("shard").parquet(path)
+    """Write rows from `assign_shards`, each shard into a folder of its own."""
+    rows.withColumn("shard", F.concat(F.lit("p"), "shard")).write.partitionBy("shard").parquet(path)

@@ -25,6 +25,20 @@ def sample_by_hash(df: DataFrame, key: str, bound: int) -> DataFrame:
     return df.where(F.pmod(F.xxhash64(key, F.lit("sample")), F.lit(1_000_000)) < int(1_000_000 * bound / total))
 
 
+def labelled_texts(docs: DataFrame, labels: DataFrame, bound: int) -> DataFrame:
+    """(text, label) of at most `bound` documents for each label 0 and 1, as a stored table.
+
+    `labels` (doc_id, label) are sampled by a hash of the id before any text is read, so
+    texts don't move, and copies of one text are taken or left one by one. Rows of `docs`
+    (doc_id, text) that share an id count once. Null ids, texts and labels are left out.
+    """
+    order = [F.xxhash64("doc_id", F.lit("sample")), F.col("doc_id")]
+    known = labels.where("doc_id is not null and label is not null").select("doc_id", F.col("label").cast("int").alias("label"))
+    chosen = [known.where(F.col("label") == label).distinct().orderBy(*order).limit(bound) for label in (0, 1)]
+    found = docs.where("text is not null").select("doc_id", "text").join(F.broadcast(chosen[0].union(chosen[1])), "doc_id")
+    return stored(found.groupBy("doc_id", "label").agg(F.min("text").alias("text")).select("text", "label"), "labelled_texts")
+
+
 def components(spark: SparkSession, links: DataFrame) -> DataFrame:
     """Connected components of `links` (a, b: long): (node, root), root being the smallest
     node of the component. Nodes without a link to another node don't appear.

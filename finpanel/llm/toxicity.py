@@ -4,7 +4,8 @@ how accurate they are and how they depend on each other, and a linear classifier
 from __future__ import annotations
 
 import re
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
@@ -35,17 +36,9 @@ def voter(term: str) -> int:
     return LEXICONS + STEMS.index(len(term) - 1) if term.endswith("*") else sum(map(ord, term)) % LEXICONS
 
 
-def sample_labelled(labelled: DataFrame, sample: int) -> DataFrame:
-    """About `sample` rows at most for each label (1 toxic, 0 not), none with a null."""
-    known = labelled.where("text is not null and label is not null")
-    known = known.select("text", F.col("label").cast("int").alias("label"), F.xxhash64("text").alias("key"))
-    rows = [sample_by_hash(known.where(F.col("label") == label), "key", sample) for label in (0, 1)]
-    return stored(rows[0].union(rows[1]).select("text", "label"), "toxic_sample")
-
-
-def find_terms(chosen: DataFrame, most: int = 5000) -> list[str]:
+def find_terms(chosen: DataFrame) -> list[str]:
     """Terms that mark toxic texts in `chosen` (text, label): in three toxic texts at least,
-    and far likelier there than in others; up to `most` of them."""
+    and far likelier there than in others."""
 
     def split(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -58,16 +51,16 @@ def find_terms(chosen: DataFrame, most: int = 5000) -> list[str]:
     counts = counts.agg(F.sum("label").alias("toxic"), F.sum(1 - F.col("label")).alias("clean"))
     odds = F.log((F.col("toxic") + 0.5) / (sizes.get(1, 0) + 1)) - F.log((F.col("clean") + 0.5) / (sizes.get(0, 0) + 1))
     marked = counts.where("toxic >= 3").withColumn("odds", odds).where(f"odds > 3 and toxic * odds > {EVIDENCE}")
-    return sorted(r.term for r in marked.orderBy(F.desc("odds"), F.desc("toxic"), "term").limit(most).collect())
+    return sorted(r.term for r in marked.select("term").collect())
 
 
-def label_model(votes: np.ndarray, counts: np.ndarray, known: np.ndarray, rounds: int = 100) -> np.ndarray:
+def label_model(votes: np.ndarray, counts: np.ndarray, known: np.ndarray, rounds: int = 5000) -> np.ndarray:
     """The probability of being toxic for each pattern of votes (rows of 0 and 1) that
     occurs `counts` times, and `known` times in texts labelled 0 and 1.
 
     Expectation maximisation: within each class a voter depends on one other voter,
     chosen as the tree with the most mutual information, which models correlated
-    voters; each class has its own error rates. The few labelled texts weigh as much as
+    voters; each class has its own error rates. Probabilities that don't settle are an error. The few labelled texts weigh as much as
     all others together, so that the classes keep their meaning.
     """
     guess = np.stack([votes.sum(axis=1) == 0, votes.sum(axis=1) > 0])
@@ -96,71 +89,98 @@ def label_model(votes: np.ndarray, counts: np.ndarray, known: np.ndarray, rounds
                 log += np.log(joint[:, i, j] / joint[:, i, j].sum(axis=2, keepdims=True))[:, votes[:, i], votes[:, j]]
         new = sigmoid(log[1] - log[0])
         if np.abs(new - toxic).max() < 1e-6:
-            break
+            return new
         toxic = new
-    return toxic
+    raise RuntimeError(f"the label model did not settle in {rounds} rounds")
+
+
+@dataclass(frozen=True)
+class ToxicityModel:
+    """Terms with their voters, weights of all terms and then of all voters, and the score of a
+    text without any term."""
+
+    terms: tuple[str, ...]
+    voters: np.ndarray
+    weights: np.ndarray
+    intercept: float
+
+
+def finder(terms: tuple[str, ...]) -> Callable[[str | None], list[int]]:
+    """A function that gives the numbers of the `terms` in a text."""
+    known = {t: i for i, t in enumerate(terms)}
+    words = {t for t in known if not t.endswith("*")}
+    stems = {n: {t[:-1] for t in known if t.endswith("*") and len(t) == n + 1} for n in STEMS}
 
+    def find(text: str | None) -> list[int]:
+        own = set(WORD.findall((text or "").lower()))
+        found = [known[w] for w in own & words]
+        for n, held in stems.items():
+            found += [known[s + "*"] for s in {w[:n] for w in own if len(w) > n} & held]
+        return sorted(found)
 
-def score_toxicity(docs: DataFrame, labelled: DataFrame, labels: int = 8000, sample: int = 50_000) -> DataFrame:
-    """(doc_id, score): the probability that each whole text of `docs` (doc_id, text) is
-    toxic, learnt from `labelled` (text, label 1 toxic or 0 not; rows with a null are left
-    out).
+    return find
 
-    Voters are made from about `labels` labelled texts at most for each label. The votes of
-    all texts are counted by pattern for the label model, and the classifier learns
-    the model's labels on about `sample` texts at most. Null and empty texts have
-    no terms and get the score of texts without any. Rows that repeat an id each get a
-    row; without toxic labels every score is near 0.
+
+def fit_toxicity(docs: DataFrame, labelled: DataFrame, sample: int = 50_000) -> ToxicityModel:
+    """Learn from `labelled` (text, label 1 toxic or 0 not; rows with a null are left out), a
+    bounded sample such as `labelled_texts` gives, and from the votes on all `docs` (text).
+
+    Voters are made from the labelled texts. The votes on all texts are counted by pattern
+    for the label model, and the classifier learns the model's labels on about `sample` texts
+    at most. Without toxic labels every score is near 0.
     """
     spark = docs.sparkSession
     ship_package(spark)
-    chosen = sample_labelled(labelled, labels)
-    marked = find_terms(chosen)
-    numbers = spark.sparkContext.broadcast({t: i for i, t in enumerate(marked)})
+    chosen = labelled.where("text is not null and label is not null").select("text", F.col("label").cast("int").alias("label"))
+    marked = tuple(find_terms(chosen))
+    numbers = spark.sparkContext.broadcast(marked)
 
     @F.arrow_udf("array<int>")
     def find(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        known = numbers.value
-        words = {t for t in known if not t.endswith("*")}
-        stems = {n: {t[:-1] for t in known if t.endswith("*") and len(t) == n + 1} for n in STEMS}
+        terms_of = finder(numbers.value)
         for texts in batches:
-            rows = []
-            for text in texts:
-                own = set(WORD.findall((text.as_py() or "").lower()))
-                found = [known[w] for w in own & words]
-                for n, held in stems.items():
-                    found += [known[s + "*"] for s in {w[:n] for w in own if len(w) > n} & held]
-                rows.append(sorted(found))
-            yield pa.array(rows, pa.list_(pa.int32()))
-
-    found = stored(docs.select("doc_id", find("text").alias("found")), "toxic_terms")
+            yield pa.array([terms_of(text.as_py()) for text in texts], pa.list_(pa.int32()))
+
+    found = stored(docs.select(F.xxhash64("text").alias("key"), find("text").alias("found")).where("size(found) > 0"), "toxic_terms")
+    silent = docs.count() - found.count()
     own = np.array([voter(t) for t in marked], "i8")
     pattern = F.lit(0)
     for v in range(VOTERS):
         held = F.array(*[F.lit(int(i)) for i in np.flatnonzero(own == v)]).cast("array<int>")
         pattern = pattern + F.arrays_overlap("found", held).cast("int") * (1 << v)
     counts = np.zeros((3, 1 << VOTERS))
+    counts[2, 0] = silent
     for r in found.groupBy(pattern.alias("votes")).count().collect():
-        counts[2, r.votes] = r["count"]
+        counts[2, r.votes] += r["count"]
     for r in chosen.select("label", find("text").alias("found")).groupBy("label", pattern.alias("votes")).count().collect():
         counts[r.label, r.votes] = r["count"]
     if not counts[2].any():
-        return found.select("doc_id", F.lit(0.0).alias("score"))
+        return ToxicityModel((), own[:0], np.zeros(VOTERS), -35.0)
     votes = np.arange(1 << VOTERS)[:, None] >> np.arange(VOTERS) & 1
     toxic = label_model(votes, counts[2], counts[:2])
-    lists = [np.array(r.found, "i8") for r in sample_by_hash(found, "doc_id", sample).select("found").collect()]
+    # Texts without terms are all alike: they count by their share.
+    lists = [np.array(r.found, "i8") for r in sample_by_hash(found, "key", sample).select("found").collect()]
+    lists += [np.empty(0, "i8")] * round(min(sample, silent * max(1, len(lists)) / max(1, found.count())))
     masks = [int(np.bitwise_or.reduce(1 << own[r])) if len(r) else 0 for r in lists]
     # Beside its terms, a text has the votes that they cast: rare terms learn from others.
     rows = [np.concatenate([r, len(marked) + np.unique(own[r])]) for r in lists]
-    weights, intercept = fit_presence(rows, toxic[masks], len(marked) + VOTERS)
-    weigh = spark.sparkContext.broadcast((weights, own))
+    return ToxicityModel(marked, own, *fit_presence(rows, toxic[masks], len(marked) + VOTERS))
+
+
+def score_toxicity(docs: DataFrame, model: ToxicityModel, score: str = "score") -> DataFrame:
+    """Add the probability that each whole text of `docs` (text) is toxic as the column `score`,
+    in place of one that has this name. Null and empty texts get the score of texts
+    without any term."""
+    ship_package(docs.sparkSession)
+    shared = docs.sparkSession.sparkContext.broadcast(model)
 
     @F.arrow_udf("double")
-    def score(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        weights, own = weigh.value
-        for lists in batches:
-            terms = [r.values.to_numpy() for r in lists]
-            sums = [weights[r].sum() + weights[len(own) + np.unique(own[r])].sum() if len(r) else 0.0 for r in terms]
-            yield pa.array(sigmoid(np.array(sums, "f8") + intercept))
-
-    return found.select("doc_id", score("found").alias("score"))
+    def scores(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        m = shared.value
+        terms_of, own, weights = finder(m.terms), m.voters, m.weights
+        for texts in batches:
+            found = [np.array(terms_of(text.as_py()), "i8") for text in texts]
+            sums = [weights[r].sum() + weights[len(own) + np.unique(own[r])].sum() if len(r) else 0.0 for r in found]
+            yield pa.array(sigmoid(np.array(sums, "f8") + m.intercept))
+
+    return docs.withColumn(score, scores("text"))

@@ -6,7 +6,7 @@ archives are written like any other table, to any store.
 
 from __future__ import annotations
 
-import zlib
+import gzip
 from collections.abc import Iterator
 
 import pyarrow as pa
@@ -101,14 +101,14 @@ def parse_archive(content: bytes) -> Iterator[tuple]:
 
 
 def read_archive(spark: SparkSession, path: str) -> DataFrame:
-    """The records of all archive files in a folder that `write_archive` wrote."""
+    """The records of all archive files in a folder, gzipped whole or record by record."""
     ship_package(spark)
     fields = [f.split() for f in RECORD.split(", ")]
 
     def parse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for content in batch.column(0):
-                columns = list(zip(*parse_archive(zlib.decompress(content.as_py(), 31)))) or [[]] * len(fields)
+                columns = list(zip(*parse_archive(gzip.decompress(content.as_py())))) or [[]] * len(fields)
                 yield pa.record_batch([pa.array(c, KINDS[k]) for c, (_, k) in zip(columns, fields)], names=[n for n, _ in fields])
 
     return spark.read.format("binaryFile").load(path).select("content").mapInArrow(parse, RECORD)

@@ -1,5 +1,8 @@
 """Archives, vectors, shards and connected components on small made-up rows."""
 
+import gzip
+import os
+
 import numpy as np
 from pyspark.sql import functions as F
 
@@ -24,6 +27,14 @@ def test_archives_round_trip_and_store_copies_once(spark):
         found = {r.record_id: r for r in warc.read_archive(spark, target).collect()}
         assert {i: r.refers_to for i, r in found.items()} == {1: 5, 3: 5, 5: None, 4: None, 6: None, 7: None, 8: None, None: None}
         assert found[5].payload == large and found[1].payload == "" and found[1].payload_bytes == len(large.encode())
+    # Other tools gzip each record by itself, all in one file.
+    for name in (f for f in os.listdir(raw) if f.endswith(".gz")):
+        records = gzip.decompress(open(f"{raw}/{name}", "rb").read()).split(b"WARC/1.1\r\nWARC-Type")[1:]
+        with open(f"{raw}/{name}", "wb") as f:
+            f.write(b"".join(gzip.compress(b"WARC/1.1\r\nWARC-Type" + r) for r in records))
+        if os.path.exists(f"{raw}/.{name}.crc"):
+            os.remove(f"{raw}/.{name}.crc")
+    assert warc.read_archive(spark, raw).count() == pages.count()
     warc.write_archive(warc.page_records(pages.limit(0)), empty := work_dir(spark, "empty"))
     assert warc.read_archive(spark, empty).count() == 0
 
@@ -59,6 +70,9 @@ def test_shards_fit_and_only_large_ones_are_split(spark):
     sizes = {s.shard: s["size"] for s in shards}
     for shard in sizes:
         assert sum(n for other, n in sizes.items() if other.startswith(shard[:-1])) > 10_000
+    clashing = rows.withColumns({"shard": F.lit("own"), "shard_bytes": F.lit("own"), "n_bytes": F.lit(1)})
+    again = sharding.assign_shards(clashing, ["id"], "size", 10_000)
+    assert again.drop("n_bytes").select(found.columns).exceptAll(found).isEmpty() and again.count() == 5000
     path = spark.conf.get("spark.checkpoint.dir") + "/shards-test"
     sharding.write_shards(found, path)
     assert spark.read.parquet(path).count() == 5000

@@ -14,7 +14,8 @@ from tokenizers import Tokenizer
 from tokenizers.normalizers import Lowercase
 
 import corpus_pipeline
-from finpanel.llm import bpe, packing, quality, simhash, sketch, tokens, toxicity
+from finpanel.llm import bpe, jobs, packing, quality, simhash, sketch, tokens, toxicity
+from finpanel.llm.tables import labelled_texts
 
 DOCS = "doc_id long, text string, lang string, source string, n_chars long"
 # Made up for the tests: empty, null, repeated and very long texts, special strings, odd
@@ -229,12 +230,37 @@ def test_toxicity_on_held_out_texts(spark):
     clean = made_up_texts(4, 300, lambda p, w: w)
     toxic = [t + " grobnik snarfel" for t in toxic]
     labelled = spark.createDataFrame([(t, 1) for t in toxic[:120]] + [(t, 0) for t in clean[:200]], "text string, label int")
-    scores = toxicity.score_toxicity(documents(spark, toxic[120:] + clean[200:] + ["", None]), labelled).orderBy("doc_id").collect()
+    docs = documents(spark, toxic[120:] + clean[200:] + ["", None])
+    scores = toxicity.score_toxicity(docs, toxicity.fit_toxicity(docs, labelled)).orderBy("doc_id").collect()
     assert all(r.score > 0.7 for r in scores[:40]) and all(r.score < 0.3 for r in scores[40:])
-    none = toxicity.score_toxicity(documents(spark, ["a", None]), labelled.limit(0)).collect()
+    docs = documents(spark, ["a", None])
+    none = toxicity.score_toxicity(docs, toxicity.fit_toxicity(docs, labelled.limit(0))).collect()
     assert len(none) == 2 and all(r.score < 0.5 for r in none)
 
 
+def test_labelled_sample_is_bounded(spark):
+    """A third of the labelled documents are copies of one text, and one id occurs many times."""
+    docs = spark.range(3000).selectExpr("if(id > 2500, 7, id) doc_id", "if(id % 3 = 0, 'copy', concat('t', id)) text")
+    labels = spark.range(4000).selectExpr("id doc_id", "int(id % 2) label").union(spark.createDataFrame([(None, 1), (3, None)], "doc_id long, label int"))
+    sample = labelled_texts(docs, labels, 200).toPandas()
+    assert len(sample) <= 400 and 40 < (sample["text"] == "copy").sum() < 180 and set(sample["label"]) == {0, 1}
+    assert len(labelled_texts(docs, labels, 10_000).toPandas()) == 2501
+    assert labelled_texts(docs.limit(0), labels, 5).count() == 0
+
+
+@pytest.mark.parametrize(("job", "label", "folds", "held", "least"), [(jobs.toxic_documents, "toxic", 3, 1, 0.7), (jobs.document_quality, "quality", 5, 0, 0.3)])
+def test_classifiers_on_held_out_documents(spark, tables_dir, job, label, folds, held, least):
+    """Only documents outside the held-out fold are learnt from; most held-out ones are told right."""
+    known = {r.doc_id: r[label] for r in spark.read.parquet(f"{tables_dir}/labels.parquet").collect()}
+    right = {0: [], 1: []}
+    for r in job(spark, tables_dir).collect():
+        assert r.held_out == (zlib.crc32(str(r.doc_id).encode()) % folds == held)
+        assert 0 <= r.score <= 1 and r.predicted == int(r.score >= least)
+        if r.held_out and known.get(r.doc_id) is not None:
+            right[known[r.doc_id]].append(r.predicted == known[r.doc_id])
+    assert np.mean(right[0]) > 0.7 and np.mean(right[1]) > 0.7 and np.mean(right[0] + right[1]) > 0.9
+
+
 def test_pipeline_stages_keep_the_columns(spark, small_tables_dir):
     docs = spark.read.parquet(f"{small_tables_dir}/documents.parquet")
     odd = docs.limit(50).union(spark.createDataFrame([(None, None, None, None, None), (10**9, "", "en", None, 0)], DOCS))
@@ -243,3 +269,17 @@ def test_pipeline_stages_keep_the_columns(spark, small_tables_dir):
         assert kept.columns == docs.columns and 0 < kept.count() <= 52
     packed = corpus_pipeline.run(spark, small_tables_dir)
     assert packed.count() > 0 and packed.where("size(token_ids) = length").count() == packed.count()
+
+
+def test_pipeline_decides_by_row(spark, tables_dir):
+    """Rows without an id, equal rows, and a column named like a score."""
+    labels = {r.doc_id for r in spark.read.parquet(f"{tables_dir}/labels.parquet").where("toxic = 1").collect()}
+    docs = spark.read.parquet(f"{tables_dir}/documents.parquet").withColumn("score", F.lit(5))
+    toxic = docs.where(F.col("doc_id").isin(*labels))
+    mixed = docs.union(toxic.withColumn("doc_id", F.lit(None).cast("long")))
+    kept = corpus_pipeline.drop_toxic(spark, mixed, tables_dir)
+    assert kept.columns == docs.columns and {r.score for r in kept.select("score").distinct().collect()} == {5}
+    assert kept.where("doc_id is null").count() < toxic.count() / 3
+    rows = documents(spark, ["one two three four five"]).unionAll(documents(spark, ["one two three four five"] * 2))
+    rows = rows.withColumn("doc_id", F.when(F.col("doc_id") > 0, F.lit(None)).otherwise(F.col("doc_id")))
+    assert corpus_pipeline.keep_one_of_near_copies(spark, rows, tables_dir).count() == 1
