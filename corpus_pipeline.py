@@ -15,20 +15,23 @@ from finpanel.llm.tables import stored
 
 def keep_good(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Drop documents that the quality classifier rejects."""
-    return jobs.quality_scores(docs, spark, tables_dir).where(F.col("score") >= jobs.GOOD_FROM).select(*docs.columns)
+    scored = jobs.quality_scores(docs, spark, tables_dir, score="_score")
+    return scored.where(F.col("_score") >= jobs.GOOD_FROM).select(*docs.columns)
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Drop documents that the toxicity classifier rejects, by their id."""
-    rejected = jobs.toxicity_scores(docs, spark, tables_dir).where(F.col("score") >= jobs.TOXIC_FROM)
-    return docs.join(rejected.select("doc_id").distinct(), "doc_id", "left_anti").select(*docs.columns)
+    """Drop documents that the toxicity classifier rejects."""
+    scored = jobs.toxicity_scores(docs, spark, tables_dir, score="_score")
+    return scored.where(F.col("_score") < jobs.TOXIC_FROM).select(*docs.columns)
 
 
 def keep_one_of_near_copies(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of each group of near copies. Rows that repeat
-    an id stay or go together; those without an id stay."""
-    copies = simhash.near_duplicates(docs, shingle=4, radius=4).where("doc_id != component_id")
-    return docs.join(copies.select("doc_id").distinct(), "doc_id", "left_anti").select(*docs.columns)
+    """Keep one document of each group of near copies. Rows get a number of their own, so that
+    equal rows and those that share an id or have none are told apart."""
+    rows = stored(docs.withColumn("_row", F.monotonically_increasing_id()), "numbered_documents")
+    groups = simhash.near_duplicates(rows.select(F.col("_row").alias("doc_id"), "text"), shingle=4, radius=4)
+    copies = groups.where("doc_id != component_id").select(F.col("doc_id").alias("_row"))
+    return rows.join(copies, "_row", "left_anti").select(*docs.columns)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
