@@ -106,15 +106,15 @@ def rounded(columns: list[np.ndarray], uses: list[float], lengths: np.ndarray, d
     return plan + best_fit({int(n): int(m) for n, m in zip(lengths, left) if m}, capacity)
 
 
-def solve(histogram: dict[int, int], capacity: int, accuracy: float = 0.1, rounds: int = 2000) -> list[tuple[dict[int, int], int]]:
+def solve(histogram: dict[int, int], capacity: int, accuracy: float = 0.1, gap: float = 0.001, rounds: int = 2000) -> list[tuple[dict[int, int], int]]:
     """Configurations {length: times} and how often each is used; together they hold every
     length exactly as often as the histogram does.
 
     Multiplicative weights: a round uses the configuration that is worth most until the
     whole demand of some length is met once more, and lengths lose worth as they are covered,
     slower with a finer `accuracy`. It ends when every length is covered often enough for the
-    uses to be in proportion, or when the bound shows that the plan can't be shortened. More
-    `rounds` than given are not made. The best plan found counts, which is never longer than
+    uses to be in proportion, or when the bound shows that no plan is shorter by more than a
+    share of `gap`. More `rounds` than given are not made. The best plan found counts, which is never longer than
     the first.
     """
     if not histogram:
@@ -131,7 +131,7 @@ def solve(histogram: dict[int, int], capacity: int, accuracy: float = 0.1, round
         times, value = best_configuration(lengths, worth, capacity)
         # Scaled to a value of 1, the weights are a feasible dual solution.
         least = max(least, int(np.ceil(demand @ worth / value - 1e-6)))
-        if count(plan) <= least or covered.min() >= enough:
+        if count(plan) <= least * (1 + gap) or covered.min() >= enough:
             break
         use = (demand[times > 0] / times[times > 0]).min()
         columns[times.tobytes()] = times
