@@ -2,15 +2,16 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from finpanel.functions.text import slugify
+from finpanel.functions.text import nfc, slugify, unicode_trim
 
 BASE_URL = "https://data.example.com"
 
 # Trade center ids of the listing API and their exchanges; anything else is HOSE.
 TRADE_CENTERS = {2: "HNX", 8: "UPCOM"}
+DEFAULT_EXCHANGE = "HOSE"
 
 
 def _kind(v: Column) -> Column:
@@ -34,9 +35,10 @@ def parsed_responses(responses: DataFrame) -> DataFrame:
     return df.withColumn("usable", F.coalesce(ok, F.lit(False)))
 
 
-def parse_company_listing(responses: DataFrame) -> DataFrame:
+def parse_company_listing(responses: DataFrame, unlisted: str | None = DEFAULT_EXCHANGE) -> DataFrame:
     """One row per Data item of every usable response, with exchange decoded
-    from TradeCenterId and crawled_date = date of fetched_at."""
+    from TradeCenterId and crawled_date = date of fetched_at. Items without a
+    TradeCenterId get the exchange `unlisted`."""
     df = parsed_responses(responses).where("usable")
     items = df.select(
         "response_id",
@@ -48,9 +50,12 @@ def parse_company_listing(responses: DataFrame) -> DataFrame:
         return F.coalesce(F.try_variant_get(F.col("_i"), f"$.{field}", "string"), F.lit(""))
 
     center = F.try_variant_get(F.col("_i"), "$.TradeCenterId", "int")
-    exchange = F.lit("HOSE")
+    exchange = F.lit(DEFAULT_EXCHANGE)
     for cid, name in reversed(list(TRADE_CENTERS.items())):
         exchange = F.when(center == cid, F.lit(name)).otherwise(exchange)
+    if unlisted != DEFAULT_EXCHANGE:
+        given = F.coalesce(_kind(F.try_variant_get(F.col("_i"), "$.TradeCenterId", "variant")), F.lit("VOID"))
+        exchange = F.when(given != "VOID", exchange).otherwise(F.lit(unlisted))
     return items.select(
         "response_id",
         F.col("item_pos").cast("int"),
@@ -79,8 +84,8 @@ def company_page_urls(companies: DataFrame, base: str = BASE_URL) -> DataFrame:
     return df.select("symbol", "name", "exchange", "slug", profile.alias("profile_url"), news.alias("news_url"))
 
 
-def ingest_company_listing(listing: DataFrame, companies: DataFrame) -> DataFrame:
-    """Upsert the directory: per symbol the most recent sighting wins; on a
+def latest_sightings(listing: DataFrame, companies: DataFrame, keys: list[str]) -> DataFrame:
+    """The most recent sighting of each of `keys` in both tables; on a
     date tie a listing row beats a directory row; among listing rows the later
     fetched_at, response_id, item_pos; among directory rows the greater
     (name, exchange, category, price) with nulls lowest."""
@@ -116,5 +121,38 @@ def ingest_company_listing(listing: DataFrame, companies: DataFrame) -> DataFram
         ).alias("_rank"),
     )
     both = lst.unionByName(cmp)
-    best = both.groupBy("symbol").agg(F.max_by(F.struct(*cols, "crawled_date"), "_rank").alias("_w"))
+    best = both.groupBy(*keys).agg(F.max_by(F.struct(*cols, "crawled_date"), "_rank").alias("_w"))
     return best.select("symbol", *[F.col(f"_w.{c}").alias(c) for c in cols], F.col("_w.crawled_date").alias("crawled_date"))
+
+
+def ingest_company_listing(listing: DataFrame, companies: DataFrame) -> DataFrame:
+    """Upsert the directory: per symbol the most recent sighting wins."""
+    return latest_sightings(listing, companies, ["symbol"])
+
+
+def directory_changes(listing: DataFrame, companies: DataFrame) -> DataFrame:
+    """The history of the directory: one row for each period in which a company kept its
+    name, exchange and category.
+
+    `listing` has a null exchange where none was given. A missing value is taken from the
+    company's sighting before, or else from the next one that has it. Spaces around texts
+    and their Unicode form make no difference.
+    """
+    fields = ["name", "exchange", "category"]
+    seen = latest_sightings(listing, companies, ["symbol", "crawled_date"])
+    by_date = Window.partitionBy("symbol").orderBy("crawled_date")
+    until, after = by_date.rowsBetween(Window.unboundedPreceding, 0), by_date.rowsBetween(0, Window.unboundedFollowing)
+    given = {c: F.when(unicode_trim(F.col(c)) != "", F.col(c)) for c in fields}
+    seen = seen.select("symbol", "crawled_date", *[given[c].alias(c) for c in fields])
+    filled = {c: F.coalesce(F.last(c, ignorenulls=True).over(until), F.first(c, ignorenulls=True).over(after)) for c in fields}
+    filled["exchange"] = F.coalesce(filled["exchange"], F.lit(DEFAULT_EXCHANGE))
+    seen = seen.select("symbol", "crawled_date", *[filled[c].alias(c) for c in fields])
+    seen = seen.withColumn("same", F.struct(*[unicode_trim(nfc(F.col(c))).alias(c) for c in fields]))
+    seen = seen.withColumn("begins", (~F.col("same").eqNullSafe(F.lag("same").over(by_date))).cast("int"))
+    periods = seen.withColumn("period", F.sum("begins").over(by_date)).groupBy("symbol", "period").agg(
+        *[F.min_by(c, "crawled_date").alias(c) for c in fields],
+        F.min("crawled_date").alias("valid_from"),
+        F.count("*").alias("sightings"),
+    )
+    ends = F.lead("valid_from").over(Window.partitionBy("symbol").orderBy("valid_from"))
+    return periods.select("symbol", *fields, "valid_from", ends.alias("valid_to"), "sightings")

@@ -85,3 +85,26 @@ def ratio_anomalies(panel: DataFrame) -> DataFrame:
     score = F.lit(NORMAL) * (F.col("value") - F.col("median")) / F.col("mad")
     scored = rows.join(spread, "group").withColumn("score", score)
     return scored.where(F.abs("score") > OUTLYING).select("symbol", "year", "ratio", "value", "median", "mad", "score")
+
+
+def industry_trends(panel: DataFrame, companies: DataFrame) -> DataFrame:
+    """One row per industry and fiscal year: companies, summed revenue and profit, revenue
+    growth of the companies that had revenue in both this year and the one before, and the
+    median return on assets and debt ratio. Companies without an industry share a null one."""
+    before = Window.partitionBy("symbol").orderBy("year")
+    matched = (F.lag("year").over(before) == F.col("year") - 1) & (F.lag("revenue").over(before) > 0) & (F.col("revenue") > 0)
+    rows = panel.select("symbol", "year", "revenue", "net_income", "roa", "debt_ratio", F.when(matched, F.lag("revenue").over(before)).alias("earlier"))
+    rows = rows.join(company_categories(companies), "symbol", "left")
+    sums = rows.groupBy("category", "year").agg(
+        F.count("*").alias("companies"),
+        F.sum("revenue").alias("revenue"),
+        F.sum("net_income").alias("net_income"),
+        F.count("earlier").alias("matched_companies"),
+        (F.sum(F.when(F.col("earlier").isNotNull(), F.col("revenue"))) / F.sum("earlier") - 1).alias("revenue_growth"),
+    )
+    values = long_form(rows, ["category", "year"], ["roa", "debt_ratio"], "metric")
+    medians = group_medians(ranked_values(values.select(F.struct("category", "year", "metric").alias("group"), "value")))
+    typical = medians.groupBy(F.struct("group.category", "group.year").alias("group")).agg(
+        *[F.max(F.when(F.col("group.metric") == m, F.col("median"))).alias(f"median_{m}") for m in ("roa", "debt_ratio")]
+    )
+    return sums.withColumn("group", F.struct("category", "year")).join(typical, "group", "left").drop("group")

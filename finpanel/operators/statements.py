@@ -30,6 +30,14 @@ METRIC_KEYWORDS = [
     ("vốn chủ sở hữu", "equity"),
 ]
 
+# Totals that a statement reports, and the parts that must add up to them.
+STATEMENT_TOTALS = {
+    "balance": ("total_assets", ("total_debt", "equity")),
+    "gross": ("revenue", ("cost_of_goods_sold", "gross_profit")),
+}
+NET_REVENUE = "doanh thu thuần"
+TOTALS_TOLERANCE = 0.001
+
 # Exact statement labels (NFC, trimmed, case kept) and the metric each names;
 # parent-company profit is kept apart from net income.
 METRIC_LABELS = {
@@ -193,3 +201,30 @@ def statement_restatements(lines: DataFrame) -> DataFrame:
         F.count_distinct("amount").alias("distinct_amounts"),
     )
     return agg.where(F.col("distinct_amounts") > 1)
+
+
+def statement_totals(lines: DataFrame) -> DataFrame:
+    """Every total of every crawled statement beside the sum of its parts.
+
+    A statement is what one crawl found for a company and year. Revenue is net revenue only,
+    as gross revenue holds deductions that are no part of cost and profit. Each amount is
+    that of the statement's first line for it; totals that lack an amount are left out.
+    `failed` tells totals that differ from their parts by more than a thousandth.
+    """
+    name = keyword_metric(F.col("metric"))
+    net = F.lower(nfc(F.col("metric"))).contains(NET_REVENUE)
+    named = lines.select(
+        "symbol", "year", "crawled_date", "line_no", strict_amount(F.col("value")).alias("amount"),
+        F.when((name != "revenue") | net, name).alias("name"),
+    )
+    needed = dict.fromkeys(m for total, parts in STATEMENT_TOTALS.values() for m in (total, *parts))
+    first = [F.min_by("amount", F.when(F.col("name") == m, F.col("line_no"))).alias(m) for m in needed]
+    statements = named.groupBy("symbol", "year", "crawled_date").agg(*first)
+    checks = [
+        F.struct(F.lit(check).alias("check_name"), F.col(total).alias("reported"), (F.col(a) + F.col(b)).alias("computed"))
+        for check, (total, (a, b)) in STATEMENT_TOTALS.items()
+    ]
+    found = statements.select("symbol", "year", "crawled_date", F.inline(F.array(*checks)))
+    found = found.where("reported is not null and computed is not null").withColumn("difference", F.col("reported") - F.col("computed"))
+    allowed = TOTALS_TOLERANCE * F.greatest(F.abs("reported"), F.abs("computed"))
+    return found.withColumn("failed", F.abs("difference") > allowed)

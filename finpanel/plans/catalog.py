@@ -89,6 +89,10 @@ JOBS = {
     "risk_explanations": statements.risk_explanations_from_tables,
     "peer_comparison": statements.peer_comparison_from_tables,
     "ratio_anomalies": statements.ratio_anomalies_from_tables,
+    "industry_trends": statements.industry_trends_from_tables,
+    "check_statement_totals": statements.check_statement_totals_from_tables,
+    "track_directory_changes": extraction.track_directory_changes_from_tables,
+    "crawl_gaps": extraction.crawl_gaps_from_tables,
     "export_company_scores": files.export_company_scores_from_tables,
     "refresh_health_scores": extraction.refresh_health_scores_from_tables,
     "label_after_scaling": models.label_after_scaling_from_tables,

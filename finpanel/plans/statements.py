@@ -181,6 +181,28 @@ def ratio_anomalies_from_tables(spark: SparkSession, tables_dir: str) -> DataFra
     return PE.ratio_anomalies(written_panel(spark, tables_dir, "ratio_anomalies"))
 
 
+def industry_trends_from_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Size, profit, like-for-like growth, return and debt of each industry by fiscal year."""
+    return PE.industry_trends(written_panel(spark, tables_dir, "industry_trends"), T.companies(spark, tables_dir))
+
+
+def run_check_statement_totals(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Write the checked totals of all statements (`checks`, failed ones in a folder of their
+    own) and how many were checked and failed (`report`); return the failed ones."""
+    out = claim_output_dir(spark, out_dir, "check_statement_totals")
+    totals = ST.statement_totals(T.statement_lines(spark, tables_dir))
+    totals.write.mode("overwrite").partitionBy("failed").parquet(f"{out}/checks")
+    checks = spark.read.schema(totals.schema).parquet(f"{out}/checks")
+    report = checks.groupBy("check_name").agg(F.count("*").alias("checked"), F.count_if("failed").alias("failed"))
+    report.write.mode("overwrite").json(f"{out}/report")
+    return checks.where("failed").drop("failed")
+
+
+def check_statement_totals_from_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Totals of crawled statements that don't match the sum of their parts."""
+    return run_check_statement_totals(spark, tables_dir)
+
+
 def risk_trends_from_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
     """First-to-latest direction of leverage, liquidity and profitability."""
     return S.risk_trends(panel_of(spark, tables_dir))
