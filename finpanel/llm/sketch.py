@@ -1,8 +1,12 @@
-"""Document fingerprints: the hashes of all word shingles.
+"""Document fingerprints: every word shingle's hash that lies below a fixed threshold.
 
-Two such sketches of very unequal documents can be compared and merged. None is left
-out: a text of few words has few shingles, and a sample of a long document's hashes would
-often miss them. Only DataFrame functions are used.
+The threshold is the same for all texts, so a sketch of a short text is part of that of any
+long text that holds it, and the union of two sketches is the sketch of both texts.
+
+Half of all hashes are kept. Likeness is therefore an estimate: for a text of n shingles its
+standard error is about 1 / sqrt(2 n), and one text in 2^n has an empty sketch, which is
+like no other. For two short texts of equal length it is a little high on average, by less
+than that error, as it counts from the smaller sketch. Only DataFrame functions are used.
 """
 
 from __future__ import annotations
@@ -13,8 +17,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 HASH_BITS = 48
-SHINGLE = 5
-DOCUMENTS_IN_A_RANGE = 500
+SHINGLE = 3
+KEPT = 0.5
+RANGES_PER_PARTITION = 16
 
 
 def bound(value: Column, body) -> Column:
@@ -22,9 +27,10 @@ def bound(value: Column, body) -> Column:
     return F.element_at(F.transform(F.array(value), body), 1)
 
 
-def sketch(text: Column) -> Column:
-    """The sorted distinct hashes of the text's five-word shingles. Shorter texts are one
-    shingle; no words give no hashes. Case doesn't count."""
+def sketch(text: Column, kept: float = KEPT) -> Column:
+    """The sorted distinct hashes of the text's three-word shingles, as far as they are among
+    the lowest `kept` of all possible hashes. Shorter texts are one shingle; no words give no
+    hashes. Case doesn't count."""
     words = F.filter(F.split(F.lower(F.coalesce(text, F.lit(""))), r"\s+"), lambda w: w != "")
     mask = F.lit((1 << HASH_BITS) - 1)
 
@@ -34,7 +40,9 @@ def sketch(text: Column) -> Column:
 
     hashed = F.transform(words, lambda w: F.xxhash64(w))
     empty = F.array().cast("array<bigint>")
-    return bound(hashed, lambda h: F.when(F.size(h) == 0, empty).otherwise(F.sort_array(F.array_distinct(shingles(h)))))
+    threshold = F.lit(int(kept * (1 << HASH_BITS)))
+    low = lambda h: F.filter(shingles(h), lambda value: value < threshold)
+    return bound(hashed, lambda h: F.when(F.size(h) == 0, empty).otherwise(F.sort_array(F.array_distinct(low(h)))))
 
 
 def containment(a: Column, b: Column) -> Column:
@@ -53,14 +61,13 @@ def with_next(docs: DataFrame, columns: dict[str, str]) -> DataFrame:
     """Add, for each new name in `columns`, that column of the next row by doc_id; the first
     follows the last. Null ids come first, equal ids are ordered by their text.
 
-    Rows are dealt to ranges of ids; the row that opens a range is also sent to the one
-    before it, so that no range needs another."""
+    Rows are dealt to ranges of ids, a fixed number for each shuffle partition; the row that
+    opens a range is also sent to the one before it, so that no range needs another."""
     key = F.coalesce("doc_id", F.lit(-(1 << 63)))
-    count, first = docs.agg(F.count("*"), F.min(key)).first()
-    ranges = max(1, count // DOCUMENTS_IN_A_RANGE)
+    ranges = RANGES_PER_PARTITION * int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     shares = [k / ranges for k in range(1, ranges)]
-    found = docs.agg(F.percentile_approx(key, shares, 10 * ranges)).first()[0] if shares and count else []
-    bounds = sorted({b for b in found if b > first})
+    first, found = docs.agg(F.min(key), F.percentile_approx(key, shares, 10 * ranges)).first()
+    bounds = sorted({b for b in found or [] if b > first})
     wide = max(1, math.isqrt(len(bounds)))
     no_bounds = F.array().cast("array<bigint>")
     every = lambda values: F.array(*map(F.lit, values)) if values else no_bounds
@@ -82,5 +89,6 @@ def with_next(docs: DataFrame, columns: dict[str, str]) -> DataFrame:
 
 
 def fingerprint_documents(docs: DataFrame) -> DataFrame:
-    """Add `sketch` to documents (doc_id, text)."""
+    """Add `sketch` to documents (doc_id, text), in place of a column that has this name. A null
+    text has the empty sketch of a text without words."""
     return docs.withColumn("sketch", sketch(F.col("text")))

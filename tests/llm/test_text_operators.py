@@ -182,26 +182,36 @@ def test_sketches_and_next_documents(spark):
     pair = spark.createDataFrame([(" ".join(words), " ".join(words[:1000]))], "a string, b string")
     both = pair.select(sketch.sketch(F.col("a")).alias("a"), sketch.sketch(F.col("b")).alias("b"))
     assert both.select(sketch.containment(F.col("a"), F.col("b"))).first()[0] == 1.0
-    assert len(both.first().a) == 3996
+    every = pair.select(sketch.sketch(F.col("a"), kept=1.0).alias("a")).first().a
+    assert len(every) == 3998 and both.first().a == [h for h in every if h < 1 << 47]
+    merged = pair.select(sketch.sketch(F.col("a")).alias("a"), sketch.sketch(F.lit(" ".join(words[998:1000] + ["new"]))).alias("b"))
+    whole = pair.select(sketch.sketch(F.concat(F.col("b"), F.lit(" new"))).alias("c")).first().c
+    assert set(whole) == set(both.first().b) | set(merged.first().b)
 
 
 def test_sketches_of_short_texts(spark):
-    """Texts of 5 to 50 words beside a long one that holds them, and with their last quarter changed."""
+    """Texts of 5 to 50 words beside a long one that holds them, and with their last quarter changed:
+    what the long text holds is found whole, and the likeness of edited texts is within its error."""
     words = [f"w{i}" for i in range(3000)]
     rows = []
     for n in range(5, 51):
         text, kept = words[n * 50 : n * 51], n - n // 4
         rows.append((n, " ".join(words), " ".join(text), " ".join(text[:kept] + [f"x{i}" for i in range(n - kept)])))
     found = spark.createDataFrame(rows, "n int, long string, text string, edited string")
-    found = found.select("n", *[sketch.sketch(F.col(c)).alias(c) for c in ("long", "text", "edited")])
-    found = found.select("n", *[sketch.containment(F.col("text"), F.col(c)).alias(c) for c in ("long", "edited")])
-    for r in found.collect():
-        assert r.long == 1.0
-        assert r.edited == pytest.approx(max(0, r.n - r.n // 4 - 4) / (r.n - 4))
+    for kept in (0.5, 1.0):
+        sketches = found.select("n", *[sketch.sketch(F.col(c), kept).alias(c) for c in ("long", "text", "edited")])
+        likeness = [sketch.containment(F.col("text"), F.col(c)).alias(c) for c in ("long", "edited")]
+        errors = []
+        for r in sketches.select("n", F.size("text").alias("hashes"), *likeness).collect():
+            assert r.long == (1.0 if r.hashes else 0.0) and (r.hashes or r.n < 10)
+            errors.append((r.edited - max(0, r.n - r.n // 4 - 2) / (r.n - 2)) * (2 * (r.n - 2)) ** 0.5)
+        assert max(map(abs, errors)) < (4 if kept < 1 else 1e-9)
+        # Counting from the smaller of two sketches gives a little too much, by less than the error.
+        assert -0.5 < sum(errors) / len(errors) < 1
 
 
 def test_next_document_over_many_ranges(spark, monkeypatch):
-    monkeypatch.setattr(sketch, "DOCUMENTS_IN_A_RANGE", 7)
+    monkeypatch.setattr(sketch, "RANGES_PER_PARTITION", 20)
     rows = spark.range(0, 3000, 3).selectExpr("id doc_id", "cast(id as string) text").repartition(5)
     found = {r.doc_id: r.following for r in sketch.with_next(rows, {"following": "text"}).collect()}
     assert found == {i: str((i + 3) % 3000) for i in range(0, 3000, 3)}
