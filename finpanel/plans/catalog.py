@@ -93,6 +93,7 @@ JOBS = {
     "check_statement_totals": statements.check_statement_totals_from_tables,
     "track_directory_changes": extraction.track_directory_changes_from_tables,
     "crawl_gaps": extraction.crawl_gaps_from_tables,
+    "forecast_risk_levels": models.forecast_risk_levels_from_tables,
     "export_company_scores": files.export_company_scores_from_tables,
     "refresh_health_scores": extraction.refresh_health_scores_from_tables,
     "label_after_scaling": models.label_after_scaling_from_tables,

@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from finpanel.operators import classification as C
 from finpanel.operators import dated as D
+from finpanel.operators import forecast as FC
 from finpanel.operators import news as N
 from finpanel.operators import profiles as PR
 from finpanel.operators import scoring as S
@@ -406,3 +407,35 @@ def silhouette_score_from_tables(spark: SparkSession, tables_dir: str) -> DataFr
     assigned = points.join(stored_assignments(spark, tables_dir, points), "symbol")
     assigned = materialise(spark, assigned.select("symbol", "cluster", *FEATURES), f"{out}/points")
     return SG.silhouette_exact(assigned)
+
+
+# ---- early warning ---------------------------------------------------------------------------
+
+
+def run_forecast_risk_levels(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Learn next year's risk level from all outcomes before the latest year that has any, and
+    forecast it for the outcomes of that year and for every company's last year.
+
+    Writes the model (`model`), the forecasts (`forecasts`) and, for the outcomes of the
+    latest year, true against predicted levels (`confusion`). Without earlier outcomes
+    there is nothing to learn from: no model and no rows.
+    """
+    out = claim_output_dir(spark, out_dir, "forecast_risk_levels")
+    rated = materialise(spark, FC.rated_years(panel_of(spark, tables_dir)), f"{out}/rated_years")
+    latest = rated.agg(F.max("next_year")).first()[0]
+    known = rated.where(F.col("next_year") < F.lit(latest).cast("int"))
+    schema = "symbol string, year int, risk_level string, next_level string, p_low double, p_moderate double, p_high double, predicted_level string"
+    if known.isEmpty():
+        return spark.createDataFrame([], schema)
+    FC.fit_next_level(known).write().overwrite().save(f"{out}/model")
+    model = RandomForestClassificationModel.load(f"{out}/model")
+    asked = rated.where((F.col("next_year") == latest) | F.col("is_last"))
+    forecasts = materialise(spark, FC.forecast_next_level(model, asked), f"{out}/forecasts")
+    pairs = forecasts.where("next_level is not null").selectExpr("next_level truth", "predicted_level prediction")
+    C.confusion_matrix(pairs, FC.RISK_LEVELS).write.mode("overwrite").json(f"{out}/confusion")
+    return forecasts
+
+
+def forecast_risk_levels_from_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The risk level that each company is likely to reach in its next fiscal year."""
+    return run_forecast_risk_levels(spark, tables_dir)
