@@ -284,40 +284,99 @@ def choose_k(
     )
 
 
-def point_silhouettes(points: DataFrame, clusterings: list[str], features: list[str] = FEATURES, block: int = 2000) -> DataFrame:
+def by_cell(points: np.ndarray, member: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """(order, cell of each point in that order, sets of each cell): a cell holds the points
+    that are in the same sets, shorter ones first."""
+    sets, cell = np.unique(member, axis=0, return_inverse=True)
+    cell = cell.reshape(-1)
+    order = np.lexsort([(points**2).sum(axis=1), cell])
+    return order, cell[order], sets.astype(float)
+
+
+def distance_sums(x: np.ndarray, x_member: np.ndarray, y: np.ndarray, y_member: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """For each point of `x` the sum of its distances to the members of each set of points of
+    `y` (`y_member`: points x sets, true for a member), and the same for each point of `y`.
+
+    Each distance is measured once, in tiles that fit the processor's cache. Squares come
+    from a matrix product; where points lie so close that it would lose digits, from the
+    differences themselves. So distances are right to a relative 1e-9, and copies have
+    distance 0. They are first added up by cell, of which a tile has few.
+    """
+    middle = x.mean(axis=0)
+    x, y = x - middle, y - middle
+    (x_order, x_cell, x_sets), (y_order, y_cell, y_sets) = by_cell(x, x_member), by_cell(y, y_member)
+    x, y = x[x_order], y[y_order]
+
+    def tiles(points: np.ndarray, cell: np.ndarray, rows: int):
+        for start in range(0, len(points), rows):
+            place = slice(start, start + rows)
+            p, first, last = points[place], cell[start], cell[place][-1]
+            yield place, p, (p**2).sum(axis=1), slice(first, last + 1), np.eye(last + 1 - first)[cell[place] - first]
+
+    right = [(place, q, np.vstack([q.T, np.ones(len(q)), square]), square.max(), cells, which) for place, q, square, cells, which in tiles(y, y_cell, 256)]
+    x_sums, y_sums = np.empty((len(x), y_sets.shape[1])), np.zeros((len(y), x_sets.shape[1]))
+    from_cells, first = np.zeros((256, len(y))), 0  # sums over the cells of x from `first` on
+    for x_place, p, square, x_cells, x_which in tiles(x, x_cell, 128):
+        if x_cells.stop - first > len(from_cells):
+            y_sums += from_cells[: x_cells.start + 1 - first].T @ x_sets[first : x_cells.start + 1]
+            from_cells[:], first = 0, x_cells.start
+        left, longest, x_which = np.column_stack([-2 * p, square, np.ones(len(p))]), square.max(), np.ascontiguousarray(x_which.T)
+        to_cells, from_tile = np.zeros((len(p), len(y_sets))), from_cells[x_cells.start - first : x_cells.stop - first]
+        for y_place, q, product, y_longest, y_cells, y_which in right:
+            d = left @ product
+            close = d < 1e-6 * (longest + y_longest)
+            if close.any():
+                i, j = np.nonzero(close)
+                d[i, j] = ((p[i] - q[j]) ** 2).sum(axis=1)
+            np.sqrt(d, out=d)
+            to_cells[:, y_cells] += d @ y_which
+            from_tile[:, y_place] += x_which @ d
+        x_sums[x_place] = to_cells @ y_sets
+    y_sums += from_cells[: len(x_sets) - first].T @ x_sets[first:]
+    return x_sums[np.argsort(x_order)], y_sums[np.argsort(y_order)]
+
+
+def point_silhouettes(points: DataFrame, clusterings: list[str], features: list[str] = FEATURES, block: int = 50_000) -> DataFrame:
     """(symbol, each of the `clusterings`, and `s_<clustering>`): the silhouette (Euclidean) of
     every point in each of several clusterings, given as columns of cluster numbers. It is
     null in a clustering of one cluster.
 
-    `points` (one row per symbol) are dealt to blocks of about `block` rows. Every pair of
-    blocks is a group of its own, which measures each distance once and adds it up for all
-    clusterings together; no pair rows are produced. The work grows with the square of
-    the number of points.
+    `points` (one row per symbol) are dealt to blocks of at most about `block` rows. Every
+    pair of blocks is a group and a task of its own, which measures each distance once and
+    adds it up for both points and all clusterings together; no pair rows are produced. The
+    measuring grows with the square of the number of points, and each point is sent to as
+    many tasks as there are blocks.
     """
     names = F.inline(F.array(*[F.struct(F.lit(c).alias("clustering"), F.col(c).alias("cluster")) for c in clusterings]))
     found = points.select(names).groupBy("clustering", "cluster").agg(F.count("*").alias("n")).collect()
     sizes = {(r["clustering"], r["cluster"]): r["n"] for r in found}
     slots = sorted(sizes)
-    blocks = max(1, -(-sum(n for (c, _), n in sizes.items() if c == clusterings[0]) // block))
+    n_points = sum(n for (c, _), n in sizes.items() if c == clusterings[0])
+    # Small tables too are shared out among tasks, as long as a block is worth one.
+    blocks = max(1, -(-n_points // block), min(16, n_points // 4000))
     own = F.pmod(F.xxhash64("symbol"), F.lit(blocks)).cast("int").alias("own")
-    every = F.explode(F.sequence(F.lit(0), F.lit(blocks - 1))).alias("other")
-    measured = F.struct(F.col("own").alias("i"), F.col("other").alias("j"), F.lit(False).alias("against"))
-    against = F.struct(F.col("other").alias("i"), F.col("own").alias("j"), F.lit(True).alias("against"))
-    dealt = points.select("symbol", *clusterings, *features, own, every)
-    dealt = dealt.select("symbol", *clusterings, *features, F.inline(F.array(measured, against)))
+    other = F.explode(F.sequence(F.lit(0), F.lit(blocks - 1))).alias("other")
+    dealt = points.select("symbol", *clusterings, *features, own, other)
+    # Pairs of blocks i <= j are numbered row by row.
+    i, j = F.least("own", "other"), F.greatest("own", "other")
+    pair = (i * blocks - F.expr("least(own, other) * (least(own, other) + 1) div 2").cast("int") + j).alias("pair")
+    side = F.when(F.col("own") == F.col("other"), 0).when(F.col("own") < F.col("other"), 1).otherwise(2).alias("side")
+    dealt = dealt.select("symbol", *clusterings, *features, pair, side).repartitionById(blocks * (blocks + 1) // 2, "pair")
     slot_names = [f"t{i}" for i in range(len(slots))]
 
     def distances(rows: pd.DataFrame) -> pd.DataFrame:
-        left, right = rows[~rows["against"]], rows[rows["against"]]
-        x, y = left[features].to_numpy(dtype=float), right[features].to_numpy(dtype=float)
-        member = np.column_stack([right[c].to_numpy() == cluster for c, cluster in slots]).astype(float)
-        step = range(0, len(x), 200)
-        total = [np.sqrt(((x[i : i + 200, None, :] - y[None, :, :]) ** 2).sum(axis=2)) @ member for i in step]
-        totals = np.concatenate([np.empty((0, len(slots))), *total])
-        return pd.concat([left[["symbol", *clusterings]], pd.DataFrame(totals, left.index, slot_names)], axis=1)
+        x, side = rows[features].to_numpy(dtype=float), rows["side"].to_numpy()
+        member = np.column_stack([rows[c].to_numpy() == cluster for c, cluster in slots])
+        totals = np.zeros((len(rows), len(slots)))
+        within, first, second = side == 0, side == 1, side == 2
+        if within.any():
+            totals[within] = distance_sums(x[within], member[within], x[within], member[within])[0]
+        if first.any() and second.any():
+            totals[first], totals[second] = distance_sums(x[first], member[first], x[second], member[second])
+        return pd.concat([rows[["symbol", *clusterings]], pd.DataFrame(totals, rows.index, slot_names)], axis=1)
 
     schema = ["symbol string", *[f"{c} int" for c in clusterings], *[f"{t} double" for t in slot_names]]
-    sums = dealt.groupBy("i", "j").applyInPandas(distances, ", ".join(schema))
+    sums = dealt.groupBy("pair").applyInPandas(distances, ", ".join(schema))
     sums = sums.groupBy("symbol", *clusterings).agg(*[F.sum(t).alias(t) for t in slot_names])
 
     def silhouette(clustering: str) -> Column:
@@ -332,10 +391,10 @@ def point_silhouettes(points: DataFrame, clusterings: list[str], features: list[
     return sums.select("symbol", *clusterings, *[silhouette(c).alias(f"s_{c}") for c in clusterings])
 
 
-def silhouette_exact(points: DataFrame, features: list[str] = FEATURES, block: int = 2000) -> DataFrame:
+def silhouette_exact(points: DataFrame, features: list[str] = FEATURES, block: int = 50_000) -> DataFrame:
     """Exact mean silhouette (Euclidean) of the clustering of `points` (symbol, cluster,
     features; one row per symbol), per cluster and overall (cluster null)."""
     per_point = point_silhouettes(points, ["cluster"], features, block)
     summary = [F.count("*").alias("companies"), F.avg("s_cluster").alias("mean_silhouette")]
-    overall = per_point.agg(*summary).select(F.lit(None).cast("int").alias("cluster"), "companies", "mean_silhouette")
-    return per_point.groupBy("cluster").agg(*summary).unionByName(overall)
+    # One grouping gives both, as the distances would be measured again for a second one.
+    return per_point.rollup("cluster").agg(*summary)

@@ -209,6 +209,25 @@ def test_silhouettes_of_several_clusterings_equal_plain_numpy(spark):
     assert found["s_one"].isna().all()
 
 
+def test_distance_sums_equal_plain_numpy():
+    rng = np.random.default_rng(8)
+    x, y = rng.normal(size=(700, 4)) + 1000, rng.normal(size=(600, 4)) + 1000
+    x[:50] = x[0] + rng.normal(size=(50, 4)) * 1e-7  # close together, far from the origin
+    y[:300] = x[:300]  # copies
+    x_member, y_member = rng.random((700, 12)) < 0.5, rng.random((600, 5)) < 0.5  # sets that split most points
+    d = np.sqrt(((x[:, None] - y[None]) ** 2).sum(-1))
+    to_y, to_x = SG.distance_sums(x, x_member, y, y_member)
+    assert np.allclose(to_y, d @ y_member, rtol=1e-9, atol=0) and np.allclose(to_x, d.T @ x_member, rtol=1e-9, atol=0)
+    copies = SG.distance_sums(x[:1].repeat(9, 0), np.ones((9, 1), bool), x[:1].repeat(5, 0), np.ones((5, 1), bool))
+    assert not copies[0].any() and not copies[1].any()
+
+
+def test_silhouettes_by_cluster_and_overall_measure_distances_once(spark):
+    pts = planted_points(spark, n_per=8).withColumn("cluster", (F.length("symbol") % 3).cast("int"))
+    plan = SG.silhouette_exact(pts)._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("FlatMapGroupsInPandas") == 1
+
+
 def test_choose_k_equals_plain_numpy(spark):
     pts = planted_points(spark, n_per=8)
     got = SG.choose_k(pts, max_k=5, starts=2).toPandas()
