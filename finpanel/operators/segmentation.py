@@ -263,19 +263,19 @@ def choose_k(
 
     def fit(k: int, start_seed: int):
         model = KMeans(k=k, seed=start_seed, maxIter=300, tol=1e-6).fit(data)
-        return float(model.summary.trainingCost), start_seed, [np.asarray(c) for c in model.clusterCenters()]
+        return float(model.summary.trainingCost), start_seed, model
 
-    inertia, clusters = {}, {}
+    inertia, assigned = {}, data
     with ThreadPoolExecutor(max_workers=10) as pool:
         for k in range(2, min(max_k, n - 1) + 1):
             fits = pool.map(lambda i, k=k: fit(k, seed + i), range(starts))
-            inertia[k], _, centers = min(fits, key=lambda r: r[:2])
-            clusters[f"k{k}"] = nearest_center(centers, features)[0].cast("int")
-    data.unpersist()
-    means = {}
+            inertia[k], _, model = min(fits, key=lambda r: r[:2])
+            assigned = model.setPredictionCol(f"k{k}").transform(assigned)
+    means, names = {}, [f"k{k}" for k in inertia]
     if inertia:
-        values = point_silhouettes(points.select("symbol", *features).withColumns(clusters), list(clusters), features)
-        means = values.agg(*[F.avg(f"s_{name}").alias(name) for name in clusters]).first()
+        values = point_silhouettes(assigned, names, features)
+        means = values.agg(*[F.avg(f"s_{name}").alias(name) for name in names]).first()
+    data.unpersist()
     rows = [(k, cost, float(means[f"k{k}"])) for k, cost in inertia.items()]
     best_k = max(rows, key=lambda r: (r[2], -r[0]))[0] if rows else None
     return spark.createDataFrame(

@@ -240,6 +240,18 @@ def test_choose_k_equals_plain_numpy(spark):
     assert SG.choose_k(pts.limit(2)).count() == 0
 
 
+def test_the_sweep_assigns_points_by_the_fitted_models(spark, monkeypatch):
+    plans, measure = [], SG.point_silhouettes
+
+    def seen(points, *args):
+        plans.append(points._jdf.queryExecution().optimizedPlan().toString())
+        return measure(points, *args)
+
+    monkeypatch.setattr(SG, "point_silhouettes", seen)
+    assert SG.choose_k(planted_points(spark, n_per=8), max_k=3, starts=2).count() == 2
+    assert len(plans) == 1 and "CASE WHEN" not in plans[0]  # no arithmetic for each centre and feature
+
+
 def test_cluster_means_of_filled_values_take_one_scan(spark, small_tables_dir):
     from finpanel.plans import models as PM
 
