@@ -8,17 +8,20 @@ arithmetic.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import PCA, VectorAssembler
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from finpanel.schema import FEATURES
+from finpanel.session import ship_package
 
 
 def assemble(points: DataFrame, features: list[str] = FEATURES) -> DataFrame:
@@ -106,6 +109,93 @@ def lloyd_refine(
     raise RuntimeError(f"k-means did not settle in {max_rounds} rounds")
 
 
+def nearest_of_each(x: np.ndarray, centers: np.ndarray) -> np.ndarray:
+    """The nearest centre (fits x points) of every point in each of several fits (`centers`:
+    fits x k x features), the first of equally near ones."""
+    fits, k, size = centers.shape
+    middle = centers.mean(axis=(0, 1))
+    centers = centers - middle
+    distance = (-2 * centers.reshape(-1, size) @ (x - middle).T).reshape(fits, k, len(x))
+    distance += (centers**2).sum(axis=2)[:, :, None]  # less the point's own square
+    least, nearest = distance[:, 0].copy(), np.zeros((fits, len(x)), "i4")
+    for j in range(1, k):
+        np.copyto(nearest, j, where=distance[:, j] < least)
+        np.minimum(least, distance[:, j], out=least)
+    return nearest
+
+
+def feature_rows(batch: pa.RecordBatch, features: list[str]) -> np.ndarray:
+    return np.column_stack([batch.column(f).to_numpy(zero_copy_only=False) for f in features])
+
+
+def lloyd_together(
+    points: DataFrame, centers: list[np.ndarray], features: list[str] = FEATURES, max_iter: int = 300, tol: float = 1e-6
+) -> list[tuple[float, np.ndarray]]:
+    """(cost, centres) of several k-means fits that start from `centers`, each carried on
+    until none of its centres moves by more than `tol`, for at most `max_iter` rounds.
+
+    A round reads the points once for all fits that still move. Each task adds up its points
+    by fit and cluster; only these sums reach the driver.
+    """
+    ship_package(points.sparkSession)
+    points = points.select(*features)
+    middle = np.mean(np.vstack(centers), axis=0)
+    centers, costs = [np.array(c, dtype=float) for c in centers], [0.0] * len(centers)
+    moving = list(range(len(centers)))
+    for _ in range(max_iter):
+        groups = [[i for i in moving if len(centers[i]) == k] for k in sorted({len(centers[i]) for i in moving})]
+        stacks = [np.stack([centers[i] for i in group]) for group in groups]
+
+        def sums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            totals = [np.zeros((*stack.shape[:2], len(features) + 2)) for stack in stacks]
+            for batch in batches:
+                rows = feature_rows(batch, features)
+                for start in range(0, len(rows), 1000):  # distances stay in the processor's cache
+                    x = rows[start : start + 1000]
+                    own = x - middle
+                    values = np.column_stack([own, (own**2).sum(axis=1), np.ones(len(x))])
+                    for total, stack in zip(totals, stacks):
+                        nearest = nearest_of_each(x, stack)
+                        for j in range(stack.shape[1]):
+                            total[:, j] += (nearest == j).astype(float) @ values
+            yield pa.record_batch([pa.array([np.concatenate([t.ravel() for t in totals]).tobytes()])], names=["sums"])
+
+        found = sum(np.frombuffer(r["sums"]) for r in points.mapInArrow(sums, "sums binary").collect())
+        still, place = [], 0
+        for group, stack in zip(groups, stacks):
+            size = stack.size // len(features) * (len(features) + 2)
+            totals = found[place : place + size].reshape(*stack.shape[:2], -1)
+            place += size
+            for i, total in zip(group, totals):
+                n, filled = total[:, -1:], total[:, -1] > 0
+                means = total[:, :-2] / np.maximum(n, 1)
+                costs[i] = max(0.0, float((total[:, -2] - n[:, 0] * (means**2).sum(axis=1)).sum()))
+                moved = np.where(filled[:, None], means + middle, centers[i])
+                if ((moved - centers[i]) ** 2).sum(axis=1).max() > tol**2:
+                    still.append(i)
+                centers[i] = moved
+        moving = still
+        if not moving:
+            break
+    return list(zip(costs, centers))
+
+
+def kmeans_fits(
+    data: DataFrame, starts: list[tuple[int, int]], features: list[str] = FEATURES, max_iter: int = 300, parallelism: int = 10
+) -> list[tuple[float, np.ndarray]]:
+    """(cost, centres) of a k-means fit for each (k, seed) in `starts`. Spark ML chooses the
+    starting centres (k-means||), a few at a time; then all fits go on together.
+    `data` has the `features` and their vector, and should be cached."""
+
+    def seeded(start: tuple[int, int]) -> np.ndarray:
+        k, seed = start
+        return np.array(KMeans(k=k, seed=seed, maxIter=0, featuresCol="features").fit(data).clusterCenters())
+
+    with ThreadPoolExecutor(max_workers=min(parallelism, len(starts))) as pool:
+        centers = list(pool.map(seeded, starts))
+    return lloyd_together(data, centers, features, max_iter)
+
+
 def by_stable_id(centers: list[np.ndarray], features: list[str] = FEATURES) -> list[np.ndarray]:
     """The centres in the order of their stable ids."""
     mapping = stable_ids(centers, features)
@@ -131,15 +221,12 @@ def kmeans_segments(
     data = assemble(points.select("symbol", *features), features).persist()
     points = points.persist()
 
-    def one_start(start_seed: int):
-        model = KMeans(k=k, seed=start_seed, maxIter=max_iter, tol=1e-6, featuresCol="features").fit(data)
-        return float(model.summary.trainingCost), start_seed, [np.asarray(c) for c in model.clusterCenters()]
-
-    # Starts are independent Spark jobs; run them concurrently (as ML tuning
-    # does with its parallelism setting) and keep the lowest cost, earliest seed on ties.
-    with ThreadPoolExecutor(max_workers=min(parallelism, starts)) as pool:
-        results = list(pool.map(one_start, [seed + i for i in range(starts)]))
-    _, used_seed, centers = min(results, key=lambda r: r[:2])
+    # The lowest cost wins, the earliest seed on ties.
+    fits = kmeans_fits(data, [(k, seed + i) for i in range(starts)], features, max_iter, parallelism)
+    best = min(range(starts), key=lambda i: fits[i][0])
+    # Most of the way to the fixed point is shared rounds too: they cost less than exact ones.
+    _, settled = lloyd_together(data, [fits[best][1]], features, max_iter=1000, tol=0.0)[0]
+    used_seed, centers = seed + best, list(settled)
     while True:
         # Refining can change which centre has which stable id, and ids decide ties.
         centers, cost = lloyd_refine(points, by_stable_id(centers, features), features)
@@ -261,16 +348,19 @@ def choose_k(
     n = points.count()
     data = assemble(points.select("symbol", *features), features).persist()
 
-    def fit(k: int, start_seed: int):
-        model = KMeans(k=k, seed=start_seed, maxIter=300, tol=1e-6).fit(data)
-        return float(model.summary.trainingCost), start_seed, model
+    tried = range(2, min(max_k, n - 1) + 1)
+    fits = kmeans_fits(data, [(k, seed + i) for k in tried for i in range(starts)], features) if tried else []
+    best = {k: min(fits[i * starts : (i + 1) * starts], key=lambda fit: fit[0]) for i, k in enumerate(tried)}
+    inertia = {k: cost for k, (cost, _) in best.items()}
+
+    def assign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            x = feature_rows(batch, features)
+            clusters = [pa.array(nearest_of_each(x, centers[None])[0]) for _, centers in best.values()]
+            yield pa.record_batch([*batch.columns, *clusters], names=[*batch.schema.names, *[f"k{k}" for k in best]])
 
-    inertia, assigned = {}, data
-    with ThreadPoolExecutor(max_workers=10) as pool:
-        for k in range(2, min(max_k, n - 1) + 1):
-            fits = pool.map(lambda i, k=k: fit(k, seed + i), range(starts))
-            inertia[k], _, model = min(fits, key=lambda r: r[:2])
-            assigned = model.setPredictionCol(f"k{k}").transform(assigned)
+    schema = ["symbol string", *[f"{f} double" for f in features], *[f"k{k} int" for k in best]]
+    assigned = data.select("symbol", *features).mapInArrow(assign, ", ".join(schema))
     means, names = {}, [f"k{k}" for k in inertia]
     if inertia:
         values = point_silhouettes(assigned, names, features)
@@ -345,7 +435,7 @@ def point_silhouettes(points: DataFrame, clusterings: list[str], features: list[
     pair of blocks is a group and a task of its own, which measures each distance once and
     adds it up for both points and all clusterings together; no pair rows are produced. The
     measuring grows with the square of the number of points, and each point is sent to as
-    many tasks as there are blocks.
+    many tasks as there are blocks. Their sums go on in pieces of a block, not point by point.
     """
     names = F.inline(F.array(*[F.struct(F.lit(c).alias("clustering"), F.col(c).alias("cluster")) for c in clusterings]))
     found = points.select(names).groupBy("clustering", "cluster").agg(F.count("*").alias("n")).collect()
@@ -361,10 +451,10 @@ def point_silhouettes(points: DataFrame, clusterings: list[str], features: list[
     i, j = F.least("own", "other"), F.greatest("own", "other")
     pair = (i * blocks - F.expr("least(own, other) * (least(own, other) + 1) div 2").cast("int") + j).alias("pair")
     side = F.when(F.col("own") == F.col("other"), 0).when(F.col("own") < F.col("other"), 1).otherwise(2).alias("side")
-    dealt = dealt.select("symbol", *clusterings, *features, pair, side).repartitionById(blocks * (blocks + 1) // 2, "pair")
-    slot_names = [f"t{i}" for i in range(len(slots))]
+    dealt = dealt.select("symbol", *clusterings, *features, "own", pair, side).repartitionById(blocks * (blocks + 1) // 2, "pair")
 
     def distances(rows: pd.DataFrame) -> pd.DataFrame:
+        rows = rows.sort_values("symbol")  # every task has the points of a block in this order
         x, side = rows[features].to_numpy(dtype=float), rows["side"].to_numpy()
         member = np.column_stack([rows[c].to_numpy() == cluster for c, cluster in slots])
         totals = np.zeros((len(rows), len(slots)))
@@ -373,22 +463,41 @@ def point_silhouettes(points: DataFrame, clusterings: list[str], features: list[
             totals[within] = distance_sums(x[within], member[within], x[within], member[within])[0]
         if first.any() and second.any():
             totals[first], totals[second] = distance_sums(x[first], member[first], x[second], member[second])
-        return pd.concat([rows[["symbol", *clusterings]], pd.DataFrame(totals, rows.index, slot_names)], axis=1)
-
-    schema = ["symbol string", *[f"{c} int" for c in clusterings], *[f"{t} double" for t in slot_names]]
-    sums = dealt.groupBy("pair").applyInPandas(distances, ", ".join(schema))
-    sums = sums.groupBy("symbol", *clusterings).agg(*[F.sum(t).alias(t) for t in slot_names])
-
-    def silhouette(clustering: str) -> Column:
-        places = [(i, cluster, sizes[c, cluster]) for i, (c, cluster) in enumerate(slots) if c == clustering]
-        if len(places) < 2:
-            return F.lit(None).cast("double")
-        inside = F.coalesce(*[F.when(F.col(clustering) == cluster, F.col(f"t{i}") / (n - 1)) for i, cluster, n in places if n > 1], F.lit(None))
-        outside = F.least(*[F.when(F.col(clustering) != cluster, F.col(f"t{i}") / n) for i, cluster, n in places])
-        # A point alone in its cluster, or one with copies only, has 0.
-        return F.when(inside.isNull(), 0.0).otherwise(F.coalesce(F.try_divide(outside - inside, F.greatest(inside, outside)), F.lit(0.0)))
-
-    return sums.select("symbol", *clusterings, *[silhouette(c).alias(f"s_{c}") for c in clusterings])
+        symbols, clusters = rows["symbol"].to_numpy(), rows[clusterings].to_numpy("i4")
+        pieces = []
+        for here in (within, first, second):
+            place = np.flatnonzero(here)
+            for start in range(0, len(place), 1000):
+                some = place[start : start + 1000]
+                # The task that compares a block with itself says which points these are.
+                known = (list(symbols[some]), clusters[some].tobytes()) if here is within else (None, None)
+                pieces.append((rows["own"].iloc[some[0]], start, *known, totals[some].tobytes()))
+        return pd.DataFrame(pieces, columns=["own", "start", "symbols", "clusters", "sums"])
+
+    def silhouettes(pieces: pa.Table) -> pa.Table:
+        sums = sum(np.frombuffer(s.as_py()) for s in pieces["sums"]).reshape(-1, len(slots))
+        symbols = next(s for s in pieces["symbols"].to_pylist() if s is not None)
+        clusters = np.frombuffer(next(c for c in pieces["clusters"].to_pylist() if c is not None), "i4").reshape(len(symbols), -1)
+        found = []
+        for own, clustering in zip(clusters.T, clusterings):
+            places = [i for i, (c, _) in enumerate(slots) if c == clustering]
+            if len(places) < 2:
+                found.append(pa.nulls(len(symbols), pa.float64()))
+                continue
+            n = np.array([sizes[slots[i]] for i in places])
+            member = own[:, None] == np.array([slots[i][1] for i in places])
+            inside = sums[:, places][member] / np.maximum(member @ n - 1, 1)
+            outside = np.where(member, np.inf, sums[:, places] / n).min(axis=1)
+            larger = np.maximum(inside, outside)
+            # A point alone in its cluster, or one with copies only, has 0.
+            some = (member @ n > 1) & (larger > 0)
+            found.append(pa.array(np.where(some, (outside - inside) / np.where(some, larger, 1), 0.0)))
+        return pa.table([pa.array(symbols, pa.string()), *map(pa.array, clusters.T), *found], names=names_out)
+
+    pieces = dealt.groupBy("pair").applyInPandas(distances, "own int, start int, symbols array<string>, clusters binary, sums binary")
+    names_out = ["symbol", *clusterings, *[f"s_{c}" for c in clusterings]]
+    schema = ["symbol string", *[f"{c} int" for c in clusterings], *[f"s_{c} double" for c in clusterings]]
+    return pieces.groupBy("own", "start").applyInArrow(silhouettes, ", ".join(schema))
 
 
 def silhouette_exact(points: DataFrame, features: list[str] = FEATURES, block: int = 50_000) -> DataFrame:

@@ -252,6 +252,31 @@ def test_the_sweep_assigns_points_by_the_fitted_models(spark, monkeypatch):
     assert len(plans) == 1 and "CASE WHEN" not in plans[0]  # no arithmetic for each centre and feature
 
 
+def test_fits_that_go_on_together_equal_plain_lloyd_rounds(spark):
+    rng = np.random.default_rng(4)
+    x = rng.normal(size=(300, 2)) + 50
+    points = spark.createDataFrame(pd.DataFrame(x, columns=["x", "y"])).persist()
+    starts = [x[rng.choice(300, k, replace=False)] for k in (2, 5, 3, 5)]
+    starts[2][0] = 1e3  # far from every point, so it stays empty
+
+    def plain(c):
+        for rounds in range(1, 300):
+            near = ((x[:, None] - c) ** 2).sum(-1).argmin(1)
+            moved = np.array([x[near == j].mean(0) if (near == j).any() else c[j] for j in range(len(c))])
+            if np.abs(moved - c).max() < 1e-7:
+                return rounds, ((x - moved[near]) ** 2).sum(), moved
+            c = moved
+
+    spark.sparkContext.setJobGroup("lloyd", "")
+    found = SG.lloyd_together(points, starts, ["x", "y"])
+    jobs = len(spark.sparkContext.statusTracker().getJobIdsForGroup("lloyd"))
+    spark.sparkContext.setJobGroup("", "")
+    wanted = [plain(c) for c in starts]
+    for (cost, centers), (_, wanted_cost, wanted_centers) in zip(found, wanted):
+        assert np.isclose(cost, wanted_cost) and np.allclose(centers, wanted_centers)
+    assert jobs <= max(rounds for rounds, _, _ in wanted) + 1  # not their sum
+
+
 def test_cluster_means_of_filled_values_take_one_scan(spark, small_tables_dir):
     from finpanel.plans import models as PM
 
