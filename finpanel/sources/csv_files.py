@@ -7,8 +7,11 @@ in their places; the driver opens no file.
 
 from __future__ import annotations
 
+import csv
+import io
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import batched
 from urllib.parse import unquote
 
 import pyarrow as pa
@@ -16,7 +19,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from finpanel.session import ship_package, work_dir
+from finpanel.session import ship_package, small_files, work_dir
 
 # Text comes back as it was written: an empty text is quoted, a null is not, and reading has
 # a null marker that no text holds.
@@ -24,6 +27,10 @@ EXACT = {"escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSp
 READING = {**EXACT, "header": False, "multiLine": True, "nullValue": "\ue000null\ue000"}
 # Columns that a file may have beside those asked for.
 SPARE = 48
+# Spark's CSV reader needs milliseconds for each file that it opens. A folder's files of up to
+# this many bytes are parsed whole instead.
+WHOLE_FILE = 8 << 20
+ROWS_PER_BATCH = 10_000
 
 
 def files_of(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[str, int, list[str | None], pa.RecordBatch]]:
@@ -52,10 +59,30 @@ def files_of(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[str, int, list
 
 
 def _raw(spark: SparkSession, folder: str, pattern: str | None, width: int, skip_broken: bool) -> DataFrame:
-    schema = T.StructType([T.StructField(f"_c{i}", T.StringType()) for i in range(width + 1)])
-    reader = spark.read.schema(schema).options(**READING, ignoreCorruptFiles=skip_broken)
+    # A row of another width than the schema costs the reader an exception, unless columns are
+    # pruned. So the schema has one more column, which is never read.
+    columns = [f"_c{i}" for i in range(width + 2)]
+    schema = T.StructType([T.StructField(name, T.StringType()) for name in columns])
+    reader = spark.read.schema(schema).options(**READING, columnPruning=True, ignoreCorruptFiles=skip_broken)
     reader = reader.option("pathGlobFilter", pattern) if pattern else reader
-    return reader.csv(folder).select("*", F.col("_metadata.file_path"))
+    return reader.csv(folder).select(*columns[:-1], F.col("_metadata.file_path"))
+
+
+def records(content: bytes) -> list[list[str | None]] | None:
+    """The records of a CSV file as Spark's reader gives them, or None where the two might
+    differ: broken quotes, mixed line ends, other encodings, very long values."""
+    ends = content.count(b"\r")
+    if b"\0" in content or ends and not ends == content.count(b"\n") == content.count(b"\r\n"):
+        return None
+    try:
+        text = io.StringIO(content.decode("utf-8-sig").replace("\r\n", "\n"), newline="")
+        return [record for record in csv.reader(text, quoting=csv.QUOTE_NOTNULL, strict=True) if record]
+    except (UnicodeDecodeError, csv.Error):
+        return None
+
+
+def file_name(path: str) -> str:
+    return unquote(unquote(path.rpartition("/")[2]))  # the path's own encoding, then the name's
 
 
 def _rows(raw: DataFrame, names: list[str], required: tuple[str, ...] = ()) -> DataFrame:
@@ -66,7 +93,7 @@ def _rows(raw: DataFrame, names: list[str], required: tuple[str, ...] = ()) -> D
     def by_name(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         fields = ["_file", "_row", "_missing", *names]
         for path, first, header, part in files_of(batches):
-            file = unquote(unquote(path.rpartition("/")[2]))  # the path's own encoding, then the name's
+            file = file_name(path)
             missing = next((name for name in required if name not in header), None)
             if first == 0:
                 yield pa.record_batch([pa.array([file]), pa.array([-1]), pa.array([missing], pa.string()), *[pa.nulls(1, pa.string())] * len(names)], names=fields)
@@ -80,6 +107,48 @@ def _rows(raw: DataFrame, names: list[str], required: tuple[str, ...] = ()) -> D
     return raw.mapInArrow(by_name, schema)
 
 
+def _whole_files(listing: DataFrame, names: list[str], required: tuple[str, ...]) -> DataFrame:
+    """As `_rows`, from files of up to `WHOLE_FILE` bytes. A file that `records` leaves open
+    gives one row only, with its path as `_left`."""
+    ship_package(listing.sparkSession)
+    text = [T.StructField(name, T.StringType()) for name in ("_missing", "_left", *names)]
+    schema = T.StructType([T.StructField("_file", T.StringType()), T.StructField("_row", T.LongType()), *text])
+
+    def by_name(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        types = [pa.string(), pa.int64(), *[pa.string()] * len(text)]
+        columns: list[list] = [[] for _ in types]
+
+        def batch_of() -> pa.RecordBatch:
+            made = pa.record_batch([pa.array(c, t) for c, t in zip(columns, types)], names=schema.fieldNames())
+            for column in columns:
+                column.clear()
+            return made
+
+        def add(*values: list) -> None:
+            for column, new in zip(columns, values):
+                column.extend(new)
+
+        for batch in batches:
+            for path, content in zip(*batch.columns):
+                path, found = path.as_py(), records(content.as_py())
+                file, nothing = file_name(path), [[None]] * len(names)
+                if found is None:
+                    add([file], [-1], [None], [path], *nothing)
+                elif found:
+                    header, data = found[0], found[1:]
+                    missing = next((name for name in required if name not in header), None)
+                    add([file], [-1], [missing], [None], *nothing)
+                    if missing is None:
+                        places, none = [header.index(name) if name in header else len(header) for name in names], [None] * len(data)
+                        cells = [[row[i] if i < len(row) else None for row in data] if i < len(header) else none for i in places]
+                        add([file] * len(data), range(len(data)), none, none, *cells)
+                if len(columns[0]) >= ROWS_PER_BATCH:
+                    yield batch_of()
+        yield batch_of()
+
+    return listing.where(F.col("length") <= WHOLE_FILE).select("_metadata.file_path", "content").mapInArrow(by_name, schema)
+
+
 def decoded(name: Column) -> Column:
     """A file's name without percent-encoding."""
     return F.coalesce(F.try_url_decode(F.replace(name, F.lit("+"), F.lit("%2B"))), name)
@@ -119,9 +188,13 @@ def column_names(spark: SparkSession, folder: str, pattern: str | None = None, m
 
 def file_names(files: DataFrame) -> DataFrame:
     """(file) for all files that a DataFrame would read, those of 0 bytes included, which
-    scans leave out. Names only, which Spark's file index keeps at the driver anyway."""
-    paths = files.sparkSession.createDataFrame(pa.table({"path": pa.array(files.inputFiles(), pa.string())}))
-    return paths.select(decoded(decoded(F.regexp_extract("path", "[^/]*$", 0))).alias("file"))
+    scans leave out. Names only, which Spark's file index keeps at the driver anyway; they
+    don't pass through Python, which would fetch them one by one."""
+    spark = files.sparkSession
+    jvm = spark.sparkContext._jvm
+    paths = jvm.scala.collection.immutable.ArraySeq.unsafeWrapArray(files._jdf.inputFiles())
+    paths = spark._jsparkSession.createDataset(paths, jvm.org.apache.spark.sql.Encoders.STRING())
+    return DataFrame(paths.toDF(), spark).select(decoded(decoded(F.regexp_extract("value", "[^/]*$", 0))).alias("file"))
 
 
 @dataclass(frozen=True)
@@ -141,11 +214,22 @@ def scan_csv_folder(spark: SparkSession, folder: str, schema: T.StructType, requ
     is kept as a table in the shared work folder.
     """
     path = work_dir(spark, "csv_folder")
-    raw = _rows(_raw(spark, folder, pattern, len(schema) + SPARE, skip_broken=True), schema.fieldNames(), required)
-    raw.write.parquet(path)
-    stored = spark.read.schema(raw.schema).parquet(path)
-    listing = spark.read.format("binaryFile").options(**({"pathGlobFilter": pattern} if pattern else {})).load(folder)
-    filled = listing.select(decoded(F.regexp_extract("path", "[^/]*$", 0)).alias("file"), "length")
+    listing = spark.read.format("binaryFile").options(ignoreCorruptFiles=True, **({"pathGlobFilter": pattern} if pattern else {})).load(folder)
+    names = schema.fieldNames()
+    whole = _whole_files(listing, names, required)
+    with small_files(spark):
+        listing.select(decoded(F.regexp_extract("path", "[^/]*$", 0)).alias("file"), "length").write.parquet(f"{path}/sizes")
+        filled = spark.read.schema("file string, length long").parquet(f"{path}/sizes")
+        whole.write.parquet(f"{path}/rows")
+        left = [r[0] for r in spark.read.schema(whole.schema).parquet(f"{path}/rows").where("_left is not null").select("_left").collect()]
+        others = [F.col("_metadata.file_path").isin(*some) for some in batched(left, 2000)]
+        if not filled.where(F.col("length") > WHOLE_FILE).isEmpty():
+            others.append(F.col("_metadata.file_size") > WHOLE_FILE)
+        if others:
+            raw = _raw(spark, folder, pattern, len(schema) + SPARE, skip_broken=True)
+            for chosen in others:
+                _rows(raw.where(chosen), names, required).write.mode("append").parquet(f"{path}/rows")
+    stored = spark.read.schema(whole.schema).parquet(f"{path}/rows").where("_left is null")
     seen = stored.groupBy(F.col("_file").alias("file")).agg(F.count_if(F.col("_row") >= 0).alias("lines"), F.max("_missing").alias("missing"))
     reason = F.when(F.col("length").isNull(), "empty").when(F.col("missing").isNotNull(), F.concat(F.lit("no_"), "missing")).when(F.col("lines").isNull(), "unreadable")
     files = file_names(listing).join(filled, "file", "left").join(seen, "file", "left").select("file", F.coalesce("lines", F.lit(0)).alias("lines"), reason.alias("reason"))

@@ -71,6 +71,30 @@ def test_broken_files_are_skipped_and_listed(spark):
     assert {r.symbol for r in found.rows.collect()} == {f"C{i}" for i in range(9)}
 
 
+def test_a_folder_of_many_small_files_takes_few_tasks(spark):
+    path = folder(spark, {f"{i}.csv": f"revenue\n{i}\n" for i in range(1000)})
+    cost = spark.conf.get("spark.sql.files.openCostInBytes")
+    found = csv_files.scan_csv_folder(spark, path, PAIR)
+    assert found.rows.agg(F.sum("revenue")).first()[0] == 499_500 and found.files.where("lines = 1").count() == 1000
+    assert len(found.rows.inputFiles()) <= spark.sparkContext.defaultParallelism + 1
+    assert spark.conf.get("spark.sql.files.openCostInBytes") == cost
+
+
+@pytest.mark.parametrize("largest", [csv_files.WHOLE_FILE, 20])
+def test_scanned_files_hold_what_the_csv_reader_gives(spark, monkeypatch, largest):
+    monkeypatch.setattr(csv_files, "WHOLE_FILE", largest)
+    contents = [
+        'note,revenue\n"1,5 ""x""\nz",2\n"",\n,""\n', 'note,revenue\r\n"x\r\ny",3\r\n\r\n4,5', "note\r1\r", "note,revenue\n1\r,2\n3,4\r\n",
+        '\ufeff"note","revenue"\n1,2\n', '\n\nnote,revenue\n\n  \n \t,1\n', 'note,revenue\nx"y,1\n "a" , 2 \n', 'note,revenue\n"x"y,2\n3,4\n',
+        'note,revenue\n"x,2\n3,4\n', 'note,revenue\n"x" ,2\n', "note,revenue\n1\n1,2,3\n,\n", "note,revenue\n\0x,2\n", "note\n\xe9\n".encode("latin1"),
+        f"note,revenue\n{'x' * 200_000},2\n", "note,revenue\nx\u2028y\x0bz\x85,2\n", "revenue,revenue,note\n1,2,#3\n",
+        "note,revenue\n1,2\n" + ",".join(['"p\n""q"'] * 70) + "\n5,6\n",
+    ]
+    path = folder(spark, {f"{i} 100%25 [x].csv": content for i, content in enumerate(contents)})
+    rows = lambda df: sorted(map(tuple, df.collect()), key=repr)
+    assert rows(csv_files.scan_csv_folder(spark, path, PAIR).rows) == rows(csv_files.read_csv_by_name(spark, path, PAIR))
+
+
 def test_a_folder_becomes_panel_files(spark):
     header = "symbol,metric,year,value,crawled_date\n"
     asset = "X,Tổng tài sản,2020,5,2024-01-01\n"
