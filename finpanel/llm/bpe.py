@@ -13,8 +13,10 @@ import json
 import re
 import unicodedata
 from functools import lru_cache
+from itertools import accumulate, chain
 
 import ahocorasick
+import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import regex
@@ -63,6 +65,12 @@ def newer_characters() -> str:
     return "".join(f"\\U{a:08x}-\\U{b:08x}" for a, b in zip(starts, ends))
 
 
+def lowered(text: str) -> str:
+    """The text composed and in lower case."""
+    # Capital sigma has a special form at word ends only in str.lower().
+    return unicodedata.normalize("NFC", text).replace("Σ", "σ").lower()
+
+
 class Vocabulary:
     """Tokens, their merges and the pair test."""
 
@@ -164,9 +172,9 @@ class Encoder:
 
     def __init__(self, definition: str):
         spec = json.loads(definition)
-        self._load(spec["model"])
         self.added = {t["content"]: t["id"] for t in spec["added_tokens"]}
         self.lower = spec["normalizer"] is not None
+        self._load(spec["model"])
         pattern = spec["pre_tokenizer"]["pretokenizers"][0]["pattern"]["Regex"] if self.lower else WORDS
         if self.lower and (newer := newer_characters()):
             for kind in (r"\p{L}", r"\p{N}"):
@@ -225,8 +233,7 @@ class Encoder:
                 pieces.append(self._added(part))
             elif part:
                 if self.lower:
-                    # Capital sigma has a special form at word ends only in str.lower().
-                    part = unicodedata.normalize("NFC", part).replace("Σ", "σ").lower()
+                    part = lowered(part)
                 words, chunks = self._words.get, self._chunks.get
                 pieces += [words(c) or chunks(c) or self._chunk(c) for c in self._cut(part)]
         return pieces
@@ -234,6 +241,12 @@ class Encoder:
     def encode(self, text: str | None) -> list[int]:
         return [i for piece in self.pieces(text) for i in piece]
 
+    def lists(self, texts: pa.Array) -> pa.ListArray:
+        """The ids of each text; null has none."""
+        rows = [np.fromiter(chain.from_iterable(self.pieces(t.as_py())), "i4") for t in texts]
+        ends = np.fromiter(accumulate(map(len, rows), initial=0), "i4")
+        return pa.ListArray.from_arrays(ends, np.concatenate([np.empty(0, "i4"), *rows]))
+
     def forget(self) -> None:
         """Drop remembered words and chunks."""
         self._chunks.clear()
@@ -302,13 +315,14 @@ class PrefixCounter(Encoder):
 class MergingEncoder(Encoder):
     """Gives the same ids by merging pairs in tiktoken, which takes less time for words not
     seen before; for callers that need nothing but ids. A word's end is written as a byte
-    that UTF-8 never has, and joining it to the last symbol is the first merge."""
+    that no word has, and joining it to the last symbol is the first merge. Where white space
+    is dropped, that is the line feed, so that many words can be merged as one text."""
 
     remembered = 500_000
 
     def _load(self, model: dict) -> None:
         suffix = model.get("end_of_word_suffix") or ""
-        self.end = b"\xff" if suffix else b""
+        self.end = (b"\n" if self.lower else b"\xff") if suffix else b""
         value = {c: b for b, c in enumerate(byte_symbols())}
 
         def spelt(token: str) -> bytes:
@@ -317,9 +331,12 @@ class MergingEncoder(Encoder):
 
         order = [bytes([b]) for b in range(256)] + [bytes([b]) + self.end for b in range(256) if suffix]
         order += [b"".join(map(spelt, m.split(" ") if isinstance(m, str) else m)) for m in model["merges"]]
-        self.merging = tiktoken.Encoding("merges", pat_str=r"\S+", mergeable_ranks={t: r for r, t in enumerate(order)}, special_tokens={})
+        # Added tokens are written in capitals, which no text in lower case has.
+        self.marks = {t: str(i).translate(str.maketrans("0123456789", "ABCDEFGHIJ")) for t, i in self.added.items()}
+        special = {f"{mark}\n": rank for rank, mark in enumerate(self.marks.values(), len(order))}
+        self.merging = tiktoken.Encoding("merges", pat_str=r"[^\n]*\n", mergeable_ranks={t: r for r, t in enumerate(order)}, special_tokens=special)
         ids = {spelt(t): i for t, i in model["vocab"].items()}
-        self.by_rank = [ids.get(t, -1) for t in order]
+        self.by_rank = [*[ids.get(t, -1) for t in order], *self.added.values()]
 
     def _word(self, word: str) -> tuple[int, ...]:
         ids = self._words.get(word)
@@ -329,6 +346,29 @@ class MergingEncoder(Encoder):
             remember(self._words, word, ids, self.remembered)
         return ids
 
+    def _marked(self, text: str | None) -> str:
+        """The text in lower case, its added tokens as words in capitals."""
+        parts = self.special.split(text or "") if self.special else [text or ""]
+        return " ".join([self.marks[part] if k % 2 else lowered(part) for k, part in enumerate(parts)])
+
+    def lists(self, texts: pa.Array) -> pa.ListArray:
+        """The ids of each text; null has none. Where white space is dropped, Arrow finds the
+        different chunks of all texts, and one call merges them: each of their words ends with
+        a line feed, and each chunk with one more."""
+        if self.end != b"\n":
+            return super().lists(texts)
+        split = pc.ascii_split_whitespace(pa.array((self._marked(t.as_py()) for t in texts), pa.string()))
+        bounds, chunks = split.offsets, split.values.dictionary_encode()
+        del split  # as large as the texts
+        words = self.words
+        spelt = [f"{c}\n\n" if c.isalpha() else "\n".join([*words(c), "\n"]) for c in chunks.dictionary.to_pylist()]
+        ranks = self.merging.encode_to_numpy("".join(spelt), allowed_special="all")
+        closing = ranks == ord("\n")
+        ends = np.cumsum(~closing, dtype="i4")[closing]
+        known = pa.ListArray.from_arrays(np.append(np.int32(0), ends), np.array(self.by_rank, "i4")[ranks[~closing]])
+        found = known.take(chunks.indices)
+        return pa.ListArray.from_arrays(found.offsets.take(bounds), found.values)
+
 
 @lru_cache(maxsize=4)
 def merging_encoder(definition: str) -> MergingEncoder:

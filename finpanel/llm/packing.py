@@ -13,14 +13,14 @@ a length, so that the next ones cover others.
 from __future__ import annotations
 
 import zlib
-from array import array
 from bisect import bisect_left, insort
 from collections import Counter
 from collections.abc import Iterator
-from itertools import chain
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -30,6 +30,29 @@ from finpanel.llm.tokens import broadcast_tokenizer
 
 ROWS_IN_A_GROUP = 50_000
 IDS_IN_A_BATCH = 500_000
+BYTES_AT_ONCE = 16 * 1024 * 1024
+
+
+def cut_ids(doc_ids: pa.Array, ids: pa.ListArray, capacity: int, end_id: int) -> pa.RecordBatch:
+    """Close each list of ids by `end_id` and cut it into pieces of `capacity` ids."""
+    bounds = ids.offsets.to_numpy()
+    closed = np.insert(ids.values.to_numpy(), bounds[1:], end_id).astype("<i4", copy=False)
+    sizes = np.diff(bounds).astype("i8") + 1
+    counts = -(-sizes // capacity)
+    rows = np.repeat(np.arange(len(sizes)), counts)
+    pieces = np.arange(len(rows)) - (np.cumsum(counts) - counts)[rows]
+    starts = pieces * capacity
+    lengths = np.minimum(sizes[rows] - starts, capacity)
+    ends = np.append(0, np.cumsum(lengths))
+    columns = {
+        "doc_id": doc_ids.cast(pa.int64()).take(pa.array(rows)),
+        "piece": pa.array(pieces.astype("i4")),
+        "start": pa.array(starts),
+        "length": pa.array(lengths),
+        "ids_crc32": pa.array([zlib.crc32(closed[a:b]) for a, b in pairwise(ends.tolist())], pa.int64()),
+        "token_ids": pa.ListArray.from_arrays(ends.astype("i4"), closed),
+    }
+    return pa.record_batch(columns)
 
 
 def cut_documents(docs: DataFrame, tokenizer: str, capacity: int, end_id: int = 0) -> DataFrame:
@@ -40,29 +63,14 @@ def cut_documents(docs: DataFrame, tokenizer: str, capacity: int, end_id: int =
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = bpe.merging_encoder(definition.value)
-        rows: list[tuple[int | None, int, int, int, int]] = []
-        held = array("i")
-
-        def found() -> pa.RecordBatch:
-            doc_ids, pieces, starts, lengths, checksums = list(zip(*rows)) or [[]] * 5
-            ends = pa.array(np.cumsum([0, *lengths], dtype="i4"))
-            token_ids = pa.ListArray.from_arrays(ends, pa.array(np.array(held, "i4")))
-            columns = [pa.array(doc_ids, pa.int64()), pa.array(pieces, pa.int32()), *[pa.array(c, pa.int64()) for c in (starts, lengths, checksums)]]
-            return pa.record_batch([*columns, token_ids], names=["doc_id", "piece", "start", "length", "ids_crc32", "token_ids"])
-
         for batch in batches:
-            for doc_id, text in zip(batch.column(0).to_pylist(), batch.column(1)):
-                before = len(held)
-                held.extend(chain.from_iterable(encoder.pieces(text.as_py())))
-                held.append(end_id)
-                ids = np.array(held[before:], "<i4")
-                for piece, start in enumerate(range(0, len(ids), capacity)):
-                    own = ids[start : start + capacity]
-                    rows.append((doc_id, piece, start, len(own), zlib.crc32(own)))
-                if len(held) >= IDS_IN_A_BATCH:
-                    yield found()
-                    rows, held = [], array("i")
-        yield found()
+            sizes = pc.fill_null(pc.binary_length(batch.column(1)), 0).to_numpy(zero_copy_only=False)
+            shares = np.cumsum(sizes, dtype="i8") // BYTES_AT_ONCE
+            for first, last in pairwise([0, *(np.flatnonzero(np.diff(shares)) + 1).tolist(), len(batch)]):
+                docs = batch.slice(first, last - first)
+                found = cut_ids(docs.column(0), encoder.lists(docs.column(1)), capacity, end_id)
+                rows = max(1, IDS_IN_A_BATCH // capacity)
+                yield from (found.slice(k, rows) for k in range(0, len(found), rows))
         encoder.forget()  # the worker stays, and later steps need its memory
 
     schema = "doc_id long, piece int, start long, length long, ids_crc32 long, token_ids array<int>"

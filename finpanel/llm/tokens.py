@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from collections.abc import Iterator
-from itertools import accumulate, chain
 from pathlib import Path
 
 import numpy as np
@@ -21,12 +20,6 @@ def broadcast_tokenizer(spark: SparkSession, path: str):
     return spark.sparkContext.broadcast(Path(path).read_text(encoding="utf-8"))
 
 
-def id_lists(encoder: bpe.Encoder, texts: pa.Array) -> pa.ListArray:
-    rows = [np.fromiter(chain.from_iterable(encoder.pieces(t.as_py())), "i4") for t in texts]
-    ends = np.fromiter(accumulate(map(len, rows), initial=0), "i4")
-    return pa.ListArray.from_arrays(ends, np.concatenate([np.empty(0, "i4"), *rows]))
-
-
 def encode_texts(docs: DataFrame, tokenizer: str, text: str = "text", ids: str = "token_ids") -> DataFrame:
     """Add the token ids of `text`. Special strings inside a text become their tokens;
     none are added. A null text has no ids. A column named as `ids` is replaced."""
@@ -36,7 +29,7 @@ def encode_texts(docs: DataFrame, tokenizer: str, text: str = "text", ids: str =
     def encode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         encoder = bpe.encoder(definition.value)
         for texts in batches:
-            yield id_lists(encoder, texts)
+            yield encoder.lists(texts)
 
     return docs.withColumn(ids, encode(F.col(text)))
 
@@ -66,7 +59,7 @@ def encode_and_decode(docs: DataFrame, tokenizer: str) -> DataFrame:
     def both(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         encoder, decoder = bpe.encoder(definition.value), bpe.decoder(definition.value)
         for texts in batches:
-            ids = id_lists(encoder, texts)
+            ids = encoder.lists(texts)
             yield pa.StructArray.from_arrays([ids, decoder.decode(ids)], ["token_ids", "decoded"])
 
     return docs.select(*others, both("text").alias("_both")).select(*others, "_both.*")

@@ -61,6 +61,34 @@ def test_ids_equal_the_tokenizers_library(name, kind):
     assert decoder.decode(pa.array(found, pa.list_(pa.int32()))).to_pylist() == [library.decode(ids, skip_special_tokens=False) for ids in found]
 
 
+@pytest.mark.parametrize("name", ["word_bpe_49k.json", "byte_bpe_50k.json"])
+def test_lists_of_ids_equal_the_tokenizers_library(name):
+    library, own = Tokenizer.from_file(path(name)), bpe.MergingEncoder(open(path(name), encoding="utf-8").read())
+    # Made up: added tokens within words, in capitals and at both ends, and what stands for them inside.
+    odd = ["a<|endoftext|>b<|startoftext|>", "<|ENDOFTEXT|> EJEAH ejeah EJEAG,", "\n\na\nb,\n", "\x00 \x0b\x0c\u2003x\u3000y\xa0z", "don't,", "𝐀𝐁 ①² ½"]
+    pick = random.Random(4)
+    made = ["".join(pick.choice("aaabcdeinorst THE'sdlrm  \n09Àéß,.!!漢\x1d\x85") for _ in range(pick.randint(0, 50))) for _ in range(2000)]
+    texts = pa.array([*TEXTS, *odd, *made], pa.string())
+    found = [library.encode(text or "", add_special_tokens=False).ids for text in texts.to_pylist()]
+    assert own.lists(texts).to_pylist() == found
+    assert own.lists(texts[5:40]).to_pylist() == found[5:40]
+    assert own.lists(texts[:0]).to_pylist() == []
+
+
+def test_words_of_many_texts_are_merged_in_one_call(monkeypatch):
+    encoder = bpe.MergingEncoder(open(path("word_bpe_49k.json"), encoding="utf-8").read())
+    merging, merged = encoder.merging, []
+
+    class Counting:
+        def __getattr__(self, name):
+            merged.append(name)
+            return getattr(merging, name)
+
+    monkeypatch.setattr(encoder, "merging", Counting())
+    texts = pa.array([f"unheardof{'x' * n} words, and words again" for n in range(100)])
+    assert len(encoder.lists(texts)) == 100 and len(merged) == 1
+
+
 def test_encode_and_decode_columns(spark):
     docs = documents(spark, TEXTS)
     rows = tokens.decode_ids(tokens.encode_texts(docs, path("byte_bpe_50k.json")), path("byte_bpe_50k.json")).collect()
@@ -99,6 +127,15 @@ def test_packing_is_gapless_and_whole(spark):
     assert packing.pack_documents(docs.limit(0), path("word_bpe_49k.json"), 256).count() == 0
 
 
+def test_pieces_do_not_depend_on_batches(spark, monkeypatch):
+    docs = documents(spark, TEXTS * 3).coalesce(1)
+    whole = packing.cut_documents(docs, path("word_bpe_49k.json"), 256).collect()
+    monkeypatch.setattr(packing, "BYTES_AT_ONCE", 100)
+    monkeypatch.setattr(packing, "IDS_IN_A_BATCH", 300)
+    assert packing.cut_documents(docs, path("word_bpe_49k.json"), 256).collect() == whole
+    assert {r.doc_id for r in whole} == set(range(3 * len(TEXTS)))
+
+
 def test_plan_uses_few_sequences():
     pick = random.Random(5)
     histogram = {n: pick.randint(1, 40) for n in pick.sample(range(1, 513), 200)}
